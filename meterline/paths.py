@@ -1,0 +1,86 @@
+"""Paths on any file system that Spark can reach: local, HDFS or an object store."""
+
+from __future__ import annotations
+
+import os
+import re
+from functools import cached_property
+
+from pyspark.sql import SparkSession
+
+PathLike = str | os.PathLike
+
+
+class StoragePath:
+    """A small ``pathlib`` over Hadoop's file system API. It handles names, never file contents."""
+
+    def __init__(self, spark: SparkSession, path: PathLike):
+        self.spark = spark
+        self._text = os.fspath(path).rstrip("/")
+
+    def __fspath__(self) -> str:
+        return self._text
+
+    def __str__(self) -> str:
+        return self._text
+
+    def __truediv__(self, name: str) -> StoragePath:
+        return StoragePath(self.spark, f"{self._text}/{name}")
+
+    @cached_property
+    def _path(self):
+        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self._text)
+
+    @cached_property
+    def _file_system(self):
+        return self._path.getFileSystem(self.spark._jsc.hadoopConfiguration())
+
+    @property
+    def qualified(self) -> str:
+        """The absolute path with its scheme, as Spark reports it."""
+        return self._file_system.makeQualified(self._path).toString().rstrip("/")
+
+    @property
+    def literal(self) -> str:
+        """The path for Spark's readers, which would take brackets and stars for wildcards."""
+        return re.sub(r"([\\*?\[\]{}])", r"\\\1", self._text)
+
+    def exists(self) -> bool:
+        return self._file_system.exists(self._path)
+
+    def names(self) -> list[str]:
+        """The sorted names directly inside this folder; none if it does not exist."""
+        if not self.exists():
+            return []
+        return sorted(status.getPath().getName() for status in self._file_system.listStatus(self._path))
+
+    def size_bytes(self) -> int:
+        """The size of this file, or of all files under this folder."""
+        return self._file_system.getContentSummary(self._path).getLength()
+
+    def make_folder(self) -> None:
+        self._file_system.mkdirs(self._path)
+
+    def touch(self) -> None:
+        self._file_system.createNewFile(self._path)
+
+    def move_to(self, target: StoragePath) -> None:
+        if not self._file_system.rename(self._path, target._path):
+            raise OSError(f"could not move {self} to {target}")
+
+    def new_child(self, name: str) -> OwnPath:
+        """Claim a name that does not exist yet. Only paths claimed this way can be removed."""
+        child = OwnPath(self.spark, self / name)
+        if child.exists():
+            raise FileExistsError(str(child))
+        return child
+
+
+class OwnPath(StoragePath):
+    """A file or folder that this run makes itself and may therefore remove."""
+
+    def remove(self) -> None:
+        self._file_system.delete(self._path, True)
+
+    def remove_on_exit(self) -> None:
+        self._file_system.deleteOnExit(self._path)

@@ -1,0 +1,40 @@
+"""Working space on storage that every executor shares."""
+
+import tempfile
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+from meterline.paths import StoragePath
+from meterline.session import runs_on_one_machine
+
+SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+
+
+def scratch_folder(spark: SparkSession, purpose: str) -> StoragePath:
+    """A new folder under ``spark.checkpoint.dir`` that lasts until the application ends."""
+    folder = StoragePath(spark, _shared_folder(spark)).new_child(f"{purpose}-{uuid.uuid4().hex}")
+    folder.make_folder()
+    folder.remove_on_exit()
+    return folder
+
+
+def materialize(rows: DataFrame, purpose: str) -> DataFrame:
+    """Write ``rows`` to a scratch table and read them back.
+
+    This cuts the lineage in a way that survives lost executors, freezes values that depend on
+    partitioning, and tells Spark the true size when it decides whether a join may broadcast.
+    """
+    table = scratch_folder(rows.sparkSession, purpose) / "rows"
+    rows.write.parquet(str(table))
+    return rows.sparkSession.read.schema(rows.schema).parquet(table.literal)
+
+
+def _shared_folder(spark: SparkSession) -> str:
+    configured = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    if configured:
+        return configured
+    if not runs_on_one_machine(spark):
+        raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="meterline-"))
+    return spark.sparkContext.getCheckpointDir()

@@ -1,0 +1,77 @@
+"""What makes a write safe to repeat.
+
+A streaming job hands its last batch to the sinks again after a failure. Sinks that keep a folder per
+delivery publish each folder once; partitioned tables append only the rows that they lack. Neither
+way overwrites or deletes what an earlier run wrote.
+"""
+
+import uuid
+from collections.abc import Callable
+from dataclasses import dataclass, field
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from meterline.paths import StoragePath
+
+# Readers skip names that start with an underscore.
+_DRAFTS = "_drafts"
+_READY = ".ready"
+
+
+@dataclass(frozen=True)
+class Delivery:
+    """One hand-over of rows. A retry has the same ``label`` and is marked ``repeated``."""
+
+    label: str = field(default_factory=lambda: uuid.uuid4().hex)
+    repeated: bool = False
+
+
+def publish_folder(parent: StoragePath, name: str, write: Callable[[str], None]) -> bool:
+    """Make ``parent/name`` from the files that ``write`` puts in a hidden draft, unless it exists.
+
+    Returns whether this call wrote them. An object store moves a folder file by file, so a finished
+    draft is marked first, and a later call that finds the mark completes the move.
+    """
+    drafts, target = parent / _DRAFTS, parent / name
+    interrupted = [entry for entry in drafts.names() if entry.startswith(f"{name}.") and entry.endswith(_READY)]
+    if interrupted:
+        _move_files(drafts / interrupted[0].removesuffix(_READY), target)
+    if target.exists():
+        return False
+    draft_name = f"{name}.{uuid.uuid4().hex}"
+    write(str(drafts / draft_name))
+    mark = drafts.new_child(draft_name + _READY)
+    mark.touch()
+    _move_files(drafts / draft_name, target)
+    mark.remove()
+    return True
+
+
+def published_names(parent: StoragePath) -> list[str]:
+    """The sorted names in ``parent`` that readers see."""
+    return [name for name in parent.names() if not name.startswith(("_", "."))]
+
+
+def not_yet_stored(rows: DataFrame, stored: DataFrame, partition: str) -> DataFrame:
+    """The rows of a repeated delivery that ``stored`` lacks. Only the partitions they touch are read.
+
+    Rows name their source message or file, so equal rows are from the same delivery. They are matched
+    one for one, which keeps the repeats that a file holds.
+    """
+    return rows.exceptAll(stored.where(in_partitions_of(rows, partition)).select(*rows.columns))
+
+
+def in_partitions_of(rows: DataFrame, partition: str) -> Column:
+    """A filter that prunes a table to the partitions of ``rows``. It collects one value per partition."""
+    values = [row[0] for row in rows.select(partition).distinct().collect()]
+    listed = F.col(partition).isin([value for value in values if value is not None])
+    return listed | F.isnull(partition) if None in values else listed
+
+
+def _move_files(draft: StoragePath, target: StoragePath) -> None:
+    if not target.exists():
+        draft.move_to(target)
+        return
+    for name in set(draft.names()) - set(target.names()):
+        (draft / name).move_to(target / name)
