@@ -40,7 +40,7 @@ def rolling_forecasts(points: DataFrame, keys: Sequence[str] = SERIES, window_ho
     are also copied into the next, where they only serve as history.
     """
     hour = periods_since_epoch("hour_start", SECONDS_PER_HOUR)
-    blocks = F.sequence(floored_quotient(hour, _HOURS_PER_BLOCK), floored_quotient(hour + window_hours, _HOURS_PER_BLOCK))
+    blocks = F.sequence(*(floored_quotient(hour + ahead, _HOURS_PER_BLOCK) for ahead in (0, window_hours)))
     before = Window.partitionBy(*keys, "block").orderBy("x").rangeBetween(-window_hours, -1)
     slope = F.regr_slope("volume", "x").over(before)
     return (

@@ -2,71 +2,99 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import json
+from collections.abc import Callable, Mapping
+from dataclasses import asdict, dataclass
+from typing import NamedTuple
 
-from pyspark.ml.feature import FeatureHasher, VectorAssembler
-from pyspark.ml.regression import LinearRegression, LinearRegressionModel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterline.functions.clock import day_of_week, hour_of_day
+from meterline.functions.clock import HOURS_PER_DAY, day_of_week, hour_of_day
 from meterline.operators.traffic import USUAL_LIMITS, TripLimits
-from meterline.paths import PathLike
+from meterline.paths import PathLike, StoragePath
 
-_HOUR_SLOTS = 256
-_LOCATION_SLOTS = 256
-_RIDGE = 0.01
+_DISTANCE_BANDS = 80
+_BANDS_PER_DOUBLING = 5
+_LOCATION_SLOTS = 4_096
+_FRIDAY = 5
+
+
+class Factor(NamedTuple):
+    """A property of a trip with a fixed number of ``levels``.
+
+    A level seen in ``half_trust`` trips gets half of the effect that they show.
+    """
+
+    level: Callable[[], Column]
+    levels: int
+    half_trust: int
+
+
+def _distance_band() -> Column:
+    band = F.floor(F.log2("distance") * _BANDS_PER_DOUBLING) + _DISTANCE_BANDS // 2
+    return F.least(F.greatest(band, F.lit(0)), F.lit(_DISTANCE_BANDS - 1)).cast("int")
+
+
+def _time_slot() -> Column:
+    return hour_of_day("pickup_ts") + F.when(day_of_week("pickup_ts") > _FRIDAY, HOURS_PER_DAY).otherwise(0)
+
+
+def _location_slot(column: str) -> Factor:
+    return Factor(lambda: F.pmod(F.hash(column), F.lit(_LOCATION_SLOTS)), _LOCATION_SLOTS, half_trust=100)
+
+
+FACTORS = {
+    "distance": Factor(_distance_band, _DISTANCE_BANDS, half_trust=1),
+    "time": Factor(_time_slot, 2 * HOURS_PER_DAY, half_trust=5),
+    "pickup": _location_slot("pickup_location_id"),
+    "dropoff": _location_slot("dropoff_location_id"),
+}
 
 
 @dataclass(frozen=True)
 class DurationModel:
-    """Ridge regression of log minutes on log distance, the hour, the kind of day and both locations.
+    """Minutes as distance times a pace, which the distance, the hour and both locations each scale.
 
-    Congestion multiplies a duration, which the logarithm turns into a sum. Categories are hashed into
-    a fixed number of slots, so there is no vocabulary to collect, unseen ids need no special case,
-    and training is one pass over the trips.
+    In logarithms that is ``base`` plus one of the ``effects`` per factor. Every factor has a fixed
+    number of levels, locations by hashing, so the model is a few thousand numbers for any amount of
+    data, unseen ids need no special case and scoring needs no join.
     """
 
-    model: LinearRegressionModel
+    base: float
+    effects: Mapping[str, list[float]]
 
     @classmethod
     def fit(cls, trips: DataFrame) -> DurationModel:
-        """Train on trips with a pickup time and a positive distance and duration."""
-        regression = LinearRegression(
-            labelCol="log_minutes", predictionCol="log_prediction", solver="normal", regParam=_RIDGE
-        )
-        return cls(regression.fit(_with_features(trips).withColumn("log_minutes", F.log("trip_minutes"))))
+        """Train on trips with a pickup time and a positive distance and duration.
+
+        Each factor in turn explains what the earlier ones left over, in one aggregation.
+        """
+        log_pace = F.log(F.col("trip_minutes") / F.col("distance"))
+        model = cls(trips.agg(F.avg(log_pace)).first()[0], {})
+        for name, factor in FACTORS.items():
+            effect = F.sum(log_pace - model.log_pace()) / (F.count("*") + factor.half_trust)
+            found = dict(trips.groupBy(factor.level()).agg(effect).collect())
+            model = cls(model.base, {**model.effects, name: [found.get(level, 0.0) for level in range(factor.levels)]})
+        return model
 
     @classmethod
-    def load(cls, path: PathLike) -> DurationModel:
-        return cls(LinearRegressionModel.load(str(path)))
+    def load(cls, spark: SparkSession, path: PathLike) -> DurationModel:
+        return cls(**json.loads(spark.read.text(StoragePath(spark, path).literal).first().value))
 
-    def save(self, path: PathLike) -> None:
-        """Fails if the folder exists."""
-        self.model.save(str(path))
+    def save(self, spark: SparkSession, path: PathLike) -> None:
+        """Write the model as one line of JSON. Fails if the folder exists."""
+        spark.range(0, 1, 1, 1).select(F.lit(json.dumps(asdict(self)))).write.text(str(path))
+
+    def log_pace(self) -> Column:
+        """The logarithm of the minutes per mile that the model expects for the current row."""
+        terms = (
+            F.from_json(F.lit(json.dumps(effects)), "array<double>")[FACTORS[name].level()]
+            for name, effects in self.effects.items()
+        )
+        return sum(terms, F.lit(self.base))
 
     def predict(self, trips: DataFrame, limits: TripLimits = USUAL_LIMITS) -> DataFrame:
         """Add ``predicted_minutes``, held within the durations that ``limits`` finds believable."""
-        minutes = F.least(F.greatest(F.exp("log_prediction"), F.lit(limits.min_minutes)), F.lit(limits.max_minutes))
-        return self.model.transform(_with_features(trips)).select(*trips.columns, minutes.alias("predicted_minutes"))
-
-
-def _with_features(trips: DataFrame) -> DataFrame:
-    kind_of_day = F.when(day_of_week("pickup_ts") > 5, "weekend").otherwise("weekday")
-    rows = trips.withColumns(
-        {
-            "log_distance": F.log("distance"),
-            "log_longer_distance": F.log1p("distance"),
-            "time_slot": F.concat_ws(" ", kind_of_day, hour_of_day("pickup_ts").cast("string")),
-        }
-    )
-    steps = [
-        FeatureHasher(inputCols=["time_slot"], outputCol="when", numFeatures=_HOUR_SLOTS),
-        FeatureHasher(
-            inputCols=["pickup_location_id", "dropoff_location_id"], outputCol="where", numFeatures=_LOCATION_SLOTS
-        ),
-        VectorAssembler(inputCols=["log_distance", "log_longer_distance", "when", "where"], outputCol="features"),
-    ]
-    for step in steps:
-        rows = step.transform(rows)
-    return rows
+        minutes = F.greatest(F.col("distance") * F.exp(self.log_pace()), F.lit(limits.min_minutes))
+        return trips.withColumn("predicted_minutes", F.least(minutes, F.lit(limits.max_minutes)))

@@ -4,7 +4,8 @@ A line follows from five sums. They are added up before the shuffle, so a hot se
 per task, and they are exact integers, so neither row order nor later merging changes a result.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -24,7 +25,8 @@ LINE = record(slope="double", intercept="double")
 LINE_SUMS = record(points="long", sum_x="long", sum_xx="long", sum_y=_WIDE_INTEGER, sum_xy=_WIDE_INTEGER)
 
 
-def line_sums(weight: str | None = None) -> list[Column]:
+@cache
+def line_sums(weight: str | None = None) -> Sequence[Column]:
     """Aggregates: the ``LINE_SUMS`` of points. A row counts ``weight`` times, if that column is named."""
     x, y = F.col("hour_of_day").cast("long"), F.col("volume").cast("decimal(19,0)")
     terms = [F.lit(1), x, x * x, y, x * y]
@@ -34,14 +36,7 @@ def line_sums(weight: str | None = None) -> list[Column]:
 
 def with_line(sums: DataFrame) -> DataFrame:
     """Add ``slope`` and ``intercept`` to ``LINE_SUMS``; both are null without two distinct hours."""
-    n, sum_x, sum_xx, sum_y, sum_xy = (F.col(name) for name in LINE_SUMS.names)
-    spread = _determinant(n, sum_x, sum_x, sum_xx)
-    return sums.withColumns(
-        {
-            "slope": F.try_divide(_determinant(n, sum_y, sum_x, sum_xy), spread),
-            "intercept": F.try_divide(_determinant(sum_y, sum_x, sum_xy, sum_xx), spread),
-        }
-    )
+    return sums.withColumns(_solved_line())
 
 
 def line_at(hour: Column | int) -> Column:
@@ -139,6 +134,17 @@ def daily_lines(trips: DataFrame) -> DataFrame:
     return with_line(sums).select("pickup_location_id", "pickup_date", F.col("sum_y").alias("trips"), *LINE.names)
 
 
+@cache
+def _solved_line() -> Mapping[str, Column]:
+    """The normal equations, solved by Cramer's rule."""
+    n, sum_x, sum_xx, sum_y, sum_xy = (F.col(name) for name in LINE_SUMS.names)
+    spread = _determinant(n, sum_x, sum_x, sum_xx)
+    return {
+        "slope": F.try_divide(_determinant(n, sum_y, sum_x, sum_xy), spread),
+        "intercept": F.try_divide(_determinant(sum_y, sum_x, sum_xy, sum_xx), spread),
+    }
+
+
 def _determinant(a: Column, b: Column, c: Column, d: Column) -> Column:
     """``a * d - b * c``: exact while the products fit 38 digits, and in floating point beyond."""
     exact = F.try_subtract(F.try_multiply(a.cast(_WIDE_INTEGER), d), F.try_multiply(b.cast(_WIDE_INTEGER), c))

@@ -85,4 +85,6 @@ def sample_points(points: DataFrame, size: int = 50, seed: int = 0, keys: Sequen
 
 def _fault(cells: DataFrame) -> Column:
     misshapen = F.col("misshapen") if "misshapen" in cells.columns else F.lit(False)
-    return F.when(misshapen, "cell_count").when(F.isnull("observed_at"), "bad_time").when(F.isnull("volume"), "bad_volume")
+    return (
+        F.when(misshapen, "cell_count").when(F.isnull("observed_at"), "bad_time").when(F.isnull("volume"), "bad_volume")
+    )

@@ -75,8 +75,9 @@ def trimmed_lines(
     if large.isEmpty():
         lines = _solve(_pack(distinct, keys), keys, kernel, _TRIMMED)
     else:
-        lines = _solve(_pack(join_groups(distinct, large, keys, "left_anti"), keys), keys, kernel, _TRIMMED)
-        lines = lines.unionByName(_trim_in_passes(join_groups(distinct, large, keys, "left_semi"), keys, deviations, slack))
+        ordinary = _solve(_pack(join_groups(distinct, large, keys, "left_anti"), keys), keys, kernel, _TRIMMED)
+        hot = _trim_in_passes(join_groups(distinct, large, keys, "left_semi"), keys, deviations, slack)
+        lines = ordinary.unionByName(hot)
     dropped = (F.col("points") - F.col("kept")).alias("dropped_points")
     return join_groups(lines, sizes, keys).select(*keys, "points", dropped, *LINE.names)
 
@@ -87,14 +88,14 @@ def _trim_in_passes(remaining: DataFrame, keys: Sequence[str], deviations: float
     while True:
         lines = fit_lines(remaining, keys, weight="copies").withColumnRenamed("points", "kept")
         limit = slack + deviations * F.sqrt(F.sum(copies * _residual() ** 2) / F.sum(copies))
-        judged = materialize(
+        measured = materialize(
             join_groups(remaining, lines, keys)
             .groupBy(*keys, *_TRIMMED.names)
             .agg(limit.alias("limit"), F.coalesce(F.max(F.abs(_residual())) > limit, F.lit(False)).alias("drops")),
             "trim-lines",
         )
-        settled.append(judged.where(~F.col("drops")).select(*keys, *_TRIMMED.names))
-        unsettled = judged.where("drops")
+        settled.append(measured.where(~F.col("drops")).select(*keys, *_TRIMMED.names))
+        unsettled = measured.where("drops")
         if unsettled.isEmpty():
             return reduce(DataFrame.unionByName, settled)
         inliers = join_groups(remaining, unsettled, keys).where(F.abs(_residual()) <= F.col("limit"))

@@ -1 +1,5 @@
-"""Column expressions. All are built-in Spark functions and ignore the session time zone."""
+"""Column expressions. All are built-in Spark functions and ignore the session time zone.
+
+Building a large expression takes hundreds of calls into the JVM, a noticeable part of a three-second
+batch. Columns are immutable, so the builders of the large ones are cached, here and in the operators.
+"""

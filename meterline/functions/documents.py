@@ -1,5 +1,8 @@
 """The search document: a trip as a JSON object, and the daily index that holds it."""
 
+from collections.abc import Mapping
+from functools import cache
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -26,6 +29,7 @@ _FLOAT_COLUMNS = ("distance", "avg_speed")
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "fault"}
 
 
+@cache
 def encode_document() -> Column:
     """The document of the trip in the current row.
 
@@ -77,11 +81,13 @@ def complete_body(doc: Column, parsed: Column) -> Column:
     return F.when(sealed & parsed["fault"].isNull(), F.get(items, 0))
 
 
-def decode_document(doc: Column, body: Column, bare_ids: bool = True) -> dict[str, Column]:
-    """The trip columns of a parsed document body. A missing, nested or unfit value gives null.
+@cache
+def decode_document(doc_column: str, body_column: str, bare_ids: bool = True) -> Mapping[str, Column]:
+    """The trip columns of a document's ``complete_body``. A missing, nested or unfit value gives null.
 
     Quoted and bare scalars are read alike, unless ``bare_ids`` is off and ids must be JSON strings.
     """
+    doc, body = F.col(doc_column), F.col(body_column)
 
     def text(column: str) -> Column:
         return body[DOCUMENT_KEYS[column]]

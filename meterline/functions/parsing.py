@@ -57,12 +57,8 @@ def parse_loose_meter_time(text: Column, zone: str = "UTC") -> Column:
     Excess carries over: 30 February 2024 is 1 March, and day 0 is the last of the month before.
     """
     numbers = F.split(F.regexp_substr(text, F.lit(_LOOSE_METER_TIME)), "[- :]").cast("array<int>")
-    year, month, day, hour, minute, second = (numbers[position] for position in range(6))
-    date = F.date_add(F.add_months(F.make_date(year, F.lit(1), F.lit(1)), month - 1), day - 1)
-    seconds = hour * SECONDS_PER_HOUR + minute * SECONDS_PER_MINUTE + second
-    wall_time = date.cast("timestamp_ntz") + seconds.cast("interval second")
-    final_year = F.year(F.date_add(date, (seconds / SECONDS_PER_DAY).cast("int")))
-    return _instant(F.when(final_year.between(1, 9999), wall_time), zone)
+    # As the argument of a lambda the numbers are extracted once, and not again for each use.
+    return _instant(F.transform(F.array(numbers), _carried_over)[0], zone)
 
 
 def parse_document_time(text: Column) -> Column:
@@ -82,6 +78,14 @@ def parse_hourly_time(text: Column) -> Column:
     return _instant(F.replace(_shaped(text, _HOURLY_TIME), F.lit("/"), F.lit("-")).try_cast("timestamp_ntz"))
 
 
+def _carried_over(numbers: Column) -> Column:
+    year, month, day, hour, minute, second = (numbers[position] for position in range(6))
+    date = F.date_add(F.add_months(F.make_date(year, F.lit(1), F.lit(1)), month - 1), day - 1)
+    seconds = hour * SECONDS_PER_HOUR + minute * SECONDS_PER_MINUTE + second
+    final_year = F.year(F.date_add(date, (seconds / SECONDS_PER_DAY).cast("int")))
+    return F.when(final_year.between(1, 9999), date.cast("timestamp_ntz") + seconds.cast("interval second"))
+
+
 def _matches(text: Column, pattern: str) -> Column:
     return text.rlike(rf"\A{pattern}\z")
 

@@ -3,6 +3,9 @@
 It is the value of every message on the output topic and a row of the CSV archive.
 """
 
+from collections.abc import Mapping
+from functools import cache
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -16,18 +19,24 @@ RECORD_FIELD_COUNT = 8
 
 # Before version 19, Java prints surplus digits for some floats outside this range of magnitudes.
 _PRINTED_SHORTEST_FROM, _PRINTED_SHORTEST_TO = 1e-7, 1e7
-_MAX_FLOAT_DECIMALS = 8
+_EVERY_PRECISION = " ".join(f"%1$.{decimals}e" for decimals in range(1, 9))
 
 
 def format_float(number: Column) -> Column:
-    """The shortest text that reads back as the same 32-bit float: ``12.0``, ``2.5E-5``, ``1.0E7``."""
+    """The shortest text that reads back as the same 32-bit float: ``12.0``, ``2.5E-5``, ``1.0E7``.
+
+    Unusual magnitudes are spelled at every precision in one call. A branch for each would grow the
+    generated code beyond what the JVM compiles, and slow down every row.
+    """
     size = F.abs(number)
     ordinary = (size == 0) | size.between(_PRINTED_SHORTEST_FROM, _PRINTED_SHORTEST_TO)
-    spellings = (F.format_string(f"%.{decimals}e", number) for decimals in range(1, _MAX_FLOAT_DECIMALS + 1))
-    shortest = F.coalesce(*(F.when(text.try_cast("float") == number, text) for text in spellings))
-    return F.when(ordinary, number.cast("string")).otherwise(F.regexp_replace(shortest, r"e\+?(-?)0?", "E$1"))
+    spellings = F.split(F.format_string(_EVERY_PRECISION, number), " ")
+    place = F.array_position(spellings.try_cast("array<float>"), number)
+    shortest = F.regexp_replace(F.get(spellings, (place - 1).cast("int")), r"e\+?(-?)0?", "E$1")
+    return F.when(ordinary, number.cast("string")).otherwise(shortest)
 
 
+@cache
 def encode_record() -> Column:
     """The output record of the trip in the current row. A null value leaves its field empty."""
     fields = [
@@ -48,8 +57,9 @@ def split_record(line: Column) -> Column:
     return F.split(line, ",", RECORD_FIELD_COUNT + 1)
 
 
-def decode_record(fields: Column) -> dict[str, Column]:
-    """The trip columns held by a split record; an unreadable field gives null."""
+@cache
+def decode_record(fields: str) -> Mapping[str, Column]:
+    """The trip columns held by the split record in column ``fields``; an unreadable field gives null."""
     return {
         "vendor_id": F.get(fields, 0),
         "pickup_ts": parse_record_time(F.get(fields, 1)),

@@ -73,7 +73,8 @@ def score_later_trips(
     """Train and save a duration model on the trips before ``cutoff``; the saved model scores the rest."""
     usable = plausible_trips(trips, limits)
     earlier, later = usable.where(F.col("pickup_ts") < cutoff), usable.where(F.col("pickup_ts") >= cutoff)
+    spark = trips.sparkSession
     if earlier.isEmpty():
-        return no_rows(trips.sparkSession, record(trips.schema, predicted_minutes="double"))
-    DurationModel.fit(earlier).save(model_path)
-    return DurationModel.load(model_path).predict(later, limits)
+        return no_rows(spark, record(trips.schema, predicted_minutes="double"))
+    DurationModel.fit(earlier).save(spark, model_path)
+    return DurationModel.load(spark, model_path).predict(later, limits)

@@ -4,6 +4,8 @@
 ``rules`` are the ``zone`` and ``lenient`` options of ``classify_lines``.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,12 +19,14 @@ from meterline.operators.trips import (
     classify_lines,
     enrich_messages,
     parse_trips,
+    recover_loose_times,
     rejected_lines,
     stamp_clock,
     with_measures,
 )
-from meterline.schemas import record
+from meterline.schemas import POSITION, record
 from meterline.scratch import materialize
+from meterline.session import run_together
 from meterline.sinks.archive import CsvArchive
 from meterline.sinks.delivery import in_partitions_of
 from meterline.sinks.log_table import LogTable
@@ -43,8 +47,8 @@ def load_lines(lines: DataFrame, table: TripTable, quarantine: LogTable, clock:
     The files are read once for each of the two outputs, which costs less than caching all of them.
     """
     classified = classify_lines(lines, "line_text", **rules)
-    quarantine.append(rejected_lines(classified))
-    table.append(_stamped(accepted_trips(classified), "files", clock))
+    rejects, trips = rejected_lines(classified), _stamped(accepted_trips(classified), "files", clock)
+    run_together(table.spark, [partial(quarantine.append, rejects), partial(table.append, trips)])
 
 
 def load_clean_files(
@@ -70,6 +74,13 @@ def backfill(lines: DataFrame, table: TripTable, clock: int | None = None, **rul
     table.append(_stamped(with_measures(unmatched_trips(candidates, stored)), "backfill", clock))
 
 
+def load_recovered(rejects: DataFrame, table: TripTable, clock: int | None = None, zone: str = "UTC") -> None:
+    """Insert the quarantined messages that are trips when read leniently, unless the table has them."""
+    recovered = materialize(with_pickup_date(recover_loose_times(rejects, zone=zone)), "recovered")
+    stored = table.read().where(in_partitions_of(recovered, PARTITION))
+    table.append(_stamped(recovered.join(stored, POSITION.names, "left_anti"), "recovery", clock))
+
+
 def reload_dates(lines: DataFrame, table: TripTable, clock: int | None = None, **rules) -> None:
     """Replace each date that the raw files have trips for by exactly those trips."""
     table.replace_dates(_stamped(parse_trips(lines, "line_text", **rules), "reload", clock))
@@ -78,8 +89,8 @@ def reload_dates(lines: DataFrame, table: TripTable, clock: int | None = None, *
 def restore(archive: CsvArchive, table: TripTable, quarantine: LogTable, clock: int | None = None) -> None:
     """Append the archive's valid records as they stand, recomputing nothing, and quarantine the others."""
     records = decode_records(archive.read(), "archive_line")
-    quarantine.append(records.where(F.isnotnull("reason")))
-    table.append(_stamped(records.where(F.isnull("reason")), "restore", clock))
+    rejects, trips = records.where(F.isnotnull("reason")), _stamped(records.where(F.isnull("reason")), "restore", clock)
+    run_together(table.spark, [partial(quarantine.append, rejects), partial(table.append, trips)])
 
 
 def _stamped(trips: DataFrame, loader: str, clock: int | None) -> DataFrame:

@@ -1,9 +1,12 @@
-"""Upkeep of the trip table: compaction and verified exports."""
+"""Upkeep of the trip table: compaction, removal of replayed rows and verified exports."""
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from meterline.operators.groups import join_groups
+from meterline.operators.quality import first_ingestions
+from meterline.paths import PathLike
+from meterline.schemas import record
 from meterline.scratch import materialize
 from meterline.sinks.delivery import in_partitions_of
 from meterline.sinks.exports import CompressedCopy
@@ -53,6 +56,14 @@ def compact(table: TripTable, rows_per_file: int = ROWS_PER_FILE, dates: Column
     return layout
 
 
+def deduplicate(trips: DataFrame, location: PathLike, name: str | None = None) -> TripTable:
+    """Fill a table with the first ingestion of each trip and its ``copies``. A rerun replaces its dates."""
+    cleaned = TripTable.at(trips.sparkSession, location, name, extra=record(copies="long"))
+    write = cleaned.replace_dates if cleaned.location.names() else cleaned.append
+    write(first_ingestions(trips))
+    return cleaned
+
+
 def export(rows: DataFrame, copy: CompressedCopy) -> None:
     """Write a compressed copy, and fail unless it reads back with the same count and checksum."""
     marks = [F.isnull(name) for name in copy.schema.names]

@@ -35,33 +35,41 @@ def fastest_chains(links: DataFrame) -> DataFrame:
     The best chains so far are written out after every pass, so a lost executor costs one pass at most.
     """
     cost = F.shiftleft(F.col("direct_minutes").cast("long"), _LINK_BITS) + 1
-    best = materialize(links.select(*PAIR, "direct_minutes", cost.alias("cost"), F.lit(True).alias("improved")), "links")
-    steps = best.select(
-        F.col("from_location_id").alias("to_location_id"), F.col("to_location_id").alias("next"), F.col("cost").alias("step")
-    )
-    tasks = links.sparkSession.sparkContext.defaultParallelism
+    direct = best = materialize(links.withColumns({"cost": cost, "improved": F.lit(True)}), "links")
     while not best.where("improved").isEmpty():
-        longer = (
-            best.where("improved")
-            .repartition(tasks, "from_location_id")
-            .join(steps, "to_location_id")
-            .where(F.col("from_location_id") != F.col("next"))
-            .select("from_location_id", F.col("next").alias("to_location_id"), (F.col("cost") + F.col("step")).alias("offer"))
-        )
-        known, offer = F.min("cost"), F.min("offer")
-        merged = (
-            best.unionByName(longer, allowMissingColumns=True)
-            .groupBy(*PAIR)
-            .agg(
-                F.min("direct_minutes").alias("direct_minutes"),
-                F.least(known, offer).alias("cost"),
-                F.coalesce(offer < known, known.isNull()).alias("improved"),
-            )
-        )
-        best = materialize(merged, "chains")
+        best = materialize(_keep_cheapest(best, _extended(best.where("improved"), direct)), "chains")
     return best.select(
         *PAIR,
         F.shiftright("cost", _LINK_BITS).alias("fastest_minutes"),
         F.col("cost").bitwiseAND((1 << _LINK_BITS) - 1).cast("int").alias("links"),
         "direct_minutes",
     )
+
+
+def _extended(chains: DataFrame, links: DataFrame) -> DataFrame:
+    """The ``offer`` of each chain plus one link.
+
+    Chains are few but multiply in the join, so they are first spread by origin. All offers for a pair
+    then arise in one task, which passes on only the cheapest.
+    """
+    onward = links.select(F.col("from_location_id").alias("stop"), "to_location_id", F.col("cost").alias("step"))
+    return (
+        chains.select("from_location_id", F.col("to_location_id").alias("stop"), "cost")
+        .repartition(chains.sparkSession.sparkContext.defaultParallelism, "from_location_id")
+        .join(onward, "stop")
+        .where(F.col("from_location_id") != F.col("to_location_id"))
+        .select(*PAIR, (F.col("cost") + F.col("step")).alias("offer"))
+    )
+
+
+def _keep_cheapest(best: DataFrame, offers: DataFrame) -> DataFrame:
+    known, offer = F.min("cost"), F.min("offer")
+    return (
+        best.unionByName(offers, allowMissingColumns=True)
+        .groupBy(*PAIR)
+        .agg(
+            F.min("direct_minutes").alias("direct_minutes"),
+            F.least(known, offer).alias("cost"),
+            F.coalesce(offer < known, known.isNull()).alias("improved"),
+        )
+    )

@@ -20,12 +20,9 @@ def with_columns_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFra
 
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     """Exactly the columns of ``schema``, matched by name; those that ``rows`` lacks are null."""
-    present = set(rows.columns)
-    columns = [
-        (F.col(field.name) if field.name in present else F.lit(None)).cast(field.dataType).alias(field.name)
-        for field in schema.fields
-    ]
-    return rows.select(columns)
+    sources = {name: f"`{name}`" for name in rows.columns}
+    types = {field.name: field.dataType.simpleString() for field in schema}
+    return rows.selectExpr([f"CAST({sources.get(name, 'NULL')} AS {kind}) AS `{name}`" for name, kind in types.items()])
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:

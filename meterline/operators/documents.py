@@ -50,7 +50,7 @@ def decode_documents(documents: DataFrame, bare_ids: bool = True) -> DataFrame:
     doc = F.col("doc")
     parsed = documents.withColumn("parsed", parse_document(doc))
     bodies = with_columns_once(parsed, {"body": complete_body(doc, F.col("parsed"))})
-    return bodies.withColumns(decode_document(doc, F.col("body"), bare_ids)).drop("parsed", "body")
+    return bodies.withColumns(decode_document("doc", "body", bare_ids)).drop("parsed", "body")
 
 
 def incomplete_updates(updates: DataFrame) -> DataFrame:

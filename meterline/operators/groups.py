@@ -44,7 +44,8 @@ def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name
     )
     slices = ordered.groupBy(*keys, "slice").agg(F.count("*").alias("size"), F.min("sort_position").alias("start"))
     shift = _total_before(keys, "slice", "size") - F.col("start") + 1
-    numbered = join_groups(ordered, slices.select(*keys, "slice", shift.alias("shift")), [*keys, "slice"])
+    shifts = materialize(slices.select(*keys, "slice", shift.alias("shift")), "slice-shifts")
+    numbered = join_groups(ordered, shifts, [*keys, "slice"])
     return numbered.withColumn(name, F.col("sort_position") + F.col("shift")).drop("slice", "shift")
 
 

@@ -42,7 +42,7 @@ def keyed_messages(trips: DataFrame, partitions: int) -> DataFrame:
 def decode_records(rows: DataFrame, line: str) -> DataFrame:
     """Add the trip columns of each output record, and a ``reason`` that is null for a valid one."""
     fields = rows.withColumn("fields", split_record(F.col(line)))
-    decoded = decode_record(F.col("fields")) | {"whole": F.array_size("fields").eqNullSafe(RECORD_FIELD_COUNT)}
+    decoded = {**decode_record("fields"), "whole": F.array_size("fields").eqNullSafe(RECORD_FIELD_COUNT)}
     reason = (
         F.when(~F.col("whole"), "field_count")
         .when(F.isnull("pickup_ts") | F.isnull("dropoff_ts"), "bad_time")

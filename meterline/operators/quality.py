@@ -36,7 +36,7 @@ def profile_fields(lines: DataFrame, line: str = "line_text") -> DataFrame:
             F.max(F.length(value)).alias("max_length"),
         )
     )
-    positions = lines.sparkSession.range(0, RAW_FIELD_COUNT, 1, 1).select(F.col("id").cast("int").alias("field_position"))
+    positions = lines.sparkSession.range(RAW_FIELD_COUNT).select(F.col("id").cast("int").alias("field_position"))
     return positions.join(profile, "field_position", "left").fillna(0, list(counts))
 
 

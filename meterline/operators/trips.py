@@ -3,7 +3,8 @@
 Nothing here shuffles or leaves the JVM, and every function takes batch and streaming rows alike.
 """
 
-from functools import reduce
+from collections.abc import Mapping
+from functools import cache, reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame
@@ -46,24 +47,8 @@ def classify_lines(rows: DataFrame, line: str = "msg_value", *, zone: str = "UTC
     The verdict is ``trip``, ``header`` or the first fault found. Times are wall-clock times of
     ``zone``; ``lenient`` also accepts loosely written ones.
     """
-    parse_time = parse_loose_meter_time if lenient else parse_meter_time
-    typed = project_trip_fields(rows, line).withColumns(
-        {
-            "pickup_ts": parse_time(F.col("pickup_text"), zone),
-            "dropoff_ts": parse_time(F.col("dropoff_text"), zone),
-            "distance": parse_number(F.col("distance_text")),
-        }
-    )
-    verdict = (
-        F.when(F.isnull("dropoff_location_id"), "short_line")
-        .when(reduce(or_, (F.col(name).contains(HEADER_WORD) for name in TRIP_FIELD_POSITIONS)), HEADER)
-        .when(F.isnull("pickup_ts"), "bad_pickup")
-        .when(F.isnull("dropoff_ts"), "bad_dropoff")
-        .when(F.isnull("distance"), "bad_distance")
-        .when(F.col("dropoff_location_id") == "", "no_dropoff_location")
-        .otherwise(TRIP)
-    )
-    parsed = {name: F.col(name) for name in METERED_COLUMNS} | {"verdict": verdict}
+    typed = project_trip_fields(rows, line).withColumns(_typed_fields(zone, lenient))
+    parsed = {name: F.col(name) for name in METERED_COLUMNS} | {"verdict": _verdict()}
     return with_columns_once(typed, parsed).drop("pickup_text", "dropoff_text", "distance_text")
 
 
@@ -90,8 +75,7 @@ def verdict_counts() -> list[Column]:
 
 def with_measures(trips: DataFrame) -> DataFrame:
     """Add ``trip_minutes`` and ``avg_speed``. Negative and extreme values are kept as they come out."""
-    timed = trips.withColumn("trip_minutes", elapsed_minutes("pickup_ts", "dropoff_ts"))
-    return timed.withColumn("avg_speed", average_speed(F.col("distance"), F.col("trip_minutes")))
+    return trips.withColumns(_measures())
 
 
 def accepted_trips(classified: DataFrame) -> DataFrame:
@@ -129,3 +113,32 @@ def recover_loose_times(rejects: DataFrame, line: str = "msg_value", *, zone: st
     """The trips among rejected lines whose only fault is a loosely written time."""
     candidates = rejects.where(F.col("reason").isin("bad_pickup", "bad_dropoff")).drop("reason")
     return parse_trips(candidates, line, zone=zone, lenient=True)
+
+
+@cache
+def _typed_fields(zone: str, lenient: bool) -> Mapping[str, Column]:
+    parse_time = parse_loose_meter_time if lenient else parse_meter_time
+    return {
+        "pickup_ts": parse_time(F.col("pickup_text"), zone),
+        "dropoff_ts": parse_time(F.col("dropoff_text"), zone),
+        "distance": parse_number(F.col("distance_text")),
+    }
+
+
+@cache
+def _verdict() -> Column:
+    return (
+        F.when(F.isnull("dropoff_location_id"), "short_line")
+        .when(reduce(or_, (F.col(name).contains(HEADER_WORD) for name in TRIP_FIELD_POSITIONS)), HEADER)
+        .when(F.isnull("pickup_ts"), "bad_pickup")
+        .when(F.isnull("dropoff_ts"), "bad_dropoff")
+        .when(F.isnull("distance"), "bad_distance")
+        .when(F.col("dropoff_location_id") == "", "no_dropoff_location")
+        .otherwise(TRIP)
+    )
+
+
+@cache
+def _measures() -> Mapping[str, Column]:
+    minutes = elapsed_minutes("pickup_ts", "dropoff_ts")
+    return {"trip_minutes": minutes, "avg_speed": average_speed(F.col("distance"), minutes)}

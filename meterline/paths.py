@@ -17,6 +17,9 @@ class StoragePath:
     def __init__(self, spark: SparkSession, path: PathLike):
         self.spark = spark
         self._text = os.fspath(path).rstrip("/")
+        if re.fullmatch(r"([\w+.-]+://[^/]*)?", self._text) and os.fspath(path):
+            # The root of a file system or bucket is the one path that needs its last slash.
+            self._text += "/"
 
     def __fspath__(self) -> str:
         return self._text
@@ -25,7 +28,7 @@ class StoragePath:
         return self._text
 
     def __truediv__(self, name: str) -> StoragePath:
-        return StoragePath(self.spark, f"{self._text}/{name}")
+        return StoragePath(self.spark, f"{self._text.rstrip('/')}/{name}")
 
     @cached_property
     def _path(self):
@@ -37,9 +40,14 @@ class StoragePath:
 
     @property
     def qualified(self) -> str:
-        """The absolute path with its scheme, as Spark reports it."""
+        """The absolute path with its scheme."""
         return self._file_system.makeQualified(self._path).toString().rstrip("/")
 
+    @property
+    def url(self) -> str:
+        """The qualified path with URL escapes, as Spark reports the files that it reads."""
+        return StoragePath(self.spark, self.qualified)._path.toUri().toString().rstrip("/")
+
     @property
     def literal(self) -> str:
         """The path for Spark's readers, which would take brackets and stars for wildcards."""

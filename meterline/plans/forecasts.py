@@ -1,4 +1,4 @@
-"""Plans that fit, apply and judge models."""
+"""Plans that fit, apply and evaluate models."""
 
 from collections.abc import Sequence
 from datetime import UTC, datetime

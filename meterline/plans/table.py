@@ -6,12 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterline.jobs.loading import backfill, load_messages, reload_dates
-from meterline.jobs.maintenance import export
+from meterline.jobs.maintenance import deduplicate, export
 from meterline.operators.groups import join_groups
-from meterline.operators.quality import first_ingestions, ingest_delays, wrong_measures
+from meterline.operators.quality import ingest_delays, wrong_measures
 from meterline.operators.reconciliation import compare_sinks
 from meterline.operators.trips import METERED_COLUMNS
-from meterline.schemas import record
 from meterline.scratch import materialize, scratch_folder
 from meterline.sinks.exports import CODEC_FORMATS, CompressedCopy
 from meterline.sinks.trip_table import PARTITION, TripTable
@@ -47,8 +46,7 @@ def reload_trip_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dedupe_stored_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """A cleaned trip table with the first ingestion of each trip and the number of its copies."""
-    cleaned = TripTable.at(spark, scratch_folder(spark, "dedupe"), extra=record(copies="long"))
-    cleaned.append(first_ingestions(read_table(spark, data_dir, "stored_trips")))
+    cleaned = deduplicate(read_table(spark, data_dir, "stored_trips"), scratch_folder(spark, "dedupe"))
     return cleaned.read().drop(PARTITION)
 
 

@@ -50,7 +50,7 @@ def trip_output_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The output topic after every trip was sent to it as an unkeyed record."""
     topic = FolderTopic(spark, scratch_folder(spark, "output-topic"))
     topic.send(output_messages(parse_trips(read_table(spark, data_dir, "trip_messages"))))
-    return topic.read().select(*POSITION.names, F.col("msg_key").alias("out_key"), F.col("msg_value").alias("out_value"))
+    return topic.read().drop("arrived_at").withColumnsRenamed({"msg_key": "out_key", "msg_value": "out_value"})
 
 
 def publish_keyed_trips(spark: SparkSession, data_dir: str, partitions: int = KEYED_PARTITIONS) -> DataFrame:

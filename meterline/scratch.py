@@ -6,7 +6,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from meterline.paths import StoragePath
-from meterline.session import runs_on_one_machine
+from meterline.session import PARQUET_SETTINGS, default_settings, runs_on_one_machine
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -26,7 +26,8 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     partitioning, and tells Spark the true size when it decides whether a join may broadcast.
     """
     table = scratch_folder(rows.sparkSession, purpose) / "rows"
-    rows.write.parquet(str(table))
+    with default_settings(rows.sparkSession, PARQUET_SETTINGS):
+        rows.write.parquet(str(table))
     return rows.sparkSession.read.schema(rows.schema).parquet(table.literal)
 
 

@@ -1,23 +1,25 @@
 """Spark sessions and session settings."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-# Results never depend on these; they only make runs faster and files friendlier to other readers.
-RECOMMENDED_SETTINGS = {
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-}
+# Spark's default for times in Parquet is slower to write and has no statistics to skip files by.
+PARQUET_SETTINGS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
+
+# No result depends on any of these.
+_RECOMMENDED_SETTINGS = {"spark.sql.session.timeZone": "UTC", "spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
+_START_SETTINGS = {"spark.ui.enabled": "false", "spark.python.sql.dataFrameDebugging.enabled": "false"}
 
 
 def build_session(app_name: str, master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings wherever neither the caller nor the cluster chose."""
-    builder = SparkSession.builder.appName(app_name).config(map={"spark.ui.enabled": "false", **(settings or {})})
+    builder = SparkSession.builder.appName(app_name).config(map={**_START_SETTINGS, **(settings or {})})
     spark = (builder.master(master) if master else builder).getOrCreate()
-    for key, value in _unset(spark, RECOMMENDED_SETTINGS | machine_settings(spark)).items():
+    for key, value in _unset(spark, _RECOMMENDED_SETTINGS | PARQUET_SETTINGS | machine_settings(spark)).items():
         spark.conf.set(key, value)
     return spark
 
@@ -55,5 +57,16 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def run_together(spark: SparkSession, actions: Sequence[Callable[[], object]]) -> None:
+    """Run independent Spark actions at once, so that one's last tasks and commit overlap the others.
+
+    They belong to the caller's job group. All of them end before the first failure is raised.
+    """
+    with ThreadPoolExecutor(max(len(actions), 1)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    for action in running:
+        action.result()
+
+
 def _unset(spark: SparkSession, settings: Mapping[str, str]) -> dict[str, str]:
     return {key: value for key, value in settings.items() if spark.conf.get(key, None) is None}

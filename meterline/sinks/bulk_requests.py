@@ -37,14 +37,12 @@ class BulkRequestFiles:
         return written.get.get("documents", 0)
 
     def read(self) -> DataFrame:
-        """Each ``doc`` with the ``index_name`` that its action names and its ``place`` in its request."""
+        """Each ``doc``, the ``index_name`` that its request's first action names, and its ``place`` there."""
         requests = self.spark.read.text(self.path.literal, wholetext=True, recursiveFileLookup=True)
-        entries = requests.select(
-            F.posexplode(F.regexp_extract_all("value", F.lit("([^\n]+\n[^\n]+)\n"))).alias("place", "entry")
-        )
-        action = F.substring_index("entry", "\n", 1)
-        return entries.select(
-            F.get_json_object(action, "$.index._index").alias("index_name"),
-            F.substring_index("entry", "\n", -1).alias("doc"),
-            "place",
+        index_name = F.get_json_object(F.substring_index("value", "\n", 1), "$.index._index")
+        return (
+            requests.withColumn("index_name", index_name)
+            .select("index_name", F.posexplode(F.split("value", "\n")).alias("line", "doc"))
+            .where(F.col("line") % 2 == 1)
+            .select("index_name", "doc", F.shiftright("line", 1).alias("place"))
         )

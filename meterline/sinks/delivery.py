@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterline.paths import StoragePath
+from meterline.session import PARQUET_SETTINGS, default_settings
 
 # Readers skip names that start with an underscore.
 _DRAFTS = "_drafts"
@@ -40,7 +41,8 @@ def publish_folder(parent: StoragePath, name: str, write: Callable[[str], None])
     if target.exists():
         return False
     draft_name = f"{name}.{uuid.uuid4().hex}"
-    write(str(drafts / draft_name))
+    with default_settings(parent.spark, PARQUET_SETTINGS):
+        write(str(drafts / draft_name))
     mark = drafts.new_child(draft_name + _READY)
     mark.touch()
     _move_files(drafts / draft_name, target)

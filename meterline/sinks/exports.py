@@ -6,6 +6,7 @@ from pyspark.sql.types import StructType, TimestampType
 
 from meterline.paths import PathLike, StoragePath
 from meterline.schemas import TRIP, record
+from meterline.session import PARQUET_SETTINGS, default_settings
 
 # The file format for each codec. Spark ships an LZO codec for ORC only.
 CODEC_FORMATS = {"snappy": "parquet", "lzo": "orc"}
@@ -31,7 +32,8 @@ class CompressedCopy:
     def write(self, rows: DataFrame) -> None:
         """Write the copy. Fails if the folder exists."""
         stored = rows.select(*self.schema.names).withColumns({name: F.unix_micros(name) for name in self._as_micros})
-        stored.write.save(str(self.path), self._format, compression=self.codec)
+        with default_settings(self.spark, PARQUET_SETTINGS):
+            stored.write.save(str(self.path), self._format, compression=self.codec)
 
     def read(self) -> DataFrame:
         types = {field.name: field.dataType for field in self.schema} | dict.fromkeys(self._as_micros, "long")

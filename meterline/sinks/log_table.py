@@ -6,7 +6,7 @@ from pyspark.sql.types import StructType
 from meterline.operators.columns import conform, no_rows
 from meterline.paths import PathLike, StoragePath
 from meterline.sinks.delivery import Delivery, publish_folder
-from meterline.sources.bucket import ANY_FILE_AGE
+from meterline.sources.bucket import watch_files
 
 
 class LogTable:
@@ -25,7 +25,6 @@ class LogTable:
             return no_rows(self.spark, self.schema)
         return self.spark.read.schema(self.schema).parquet(self.path.literal, recursiveFileLookup=True)
 
-    def read_stream(self) -> DataFrame:
+    def read_stream(self, max_files_per_batch: int | None = None) -> DataFrame:
         """The rows as a stream that takes up each delivery once."""
-        reader = self.spark.readStream.schema(self.schema).option("maxFileAge", ANY_FILE_AGE)
-        return reader.parquet(self.path.literal, recursiveFileLookup=True)
+        return watch_files(self.spark, max_files_per_batch).schema(self.schema).parquet(self.path.literal)

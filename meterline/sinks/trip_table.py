@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import uuid
+import hashlib
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
@@ -13,6 +13,7 @@ from meterline.functions.clock import utc_date
 from meterline.operators.columns import conform
 from meterline.paths import PathLike, StoragePath
 from meterline.schemas import POSITION, TRIP, record
+from meterline.session import PARQUET_SETTINGS, default_settings
 from meterline.sinks.delivery import Delivery, not_yet_stored
 
 # Where a row came from. Each loader fills in what it knows.
@@ -22,6 +23,7 @@ PARTITION = "pickup_date"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _VERSIONS = "_versions"
 _ACCEPTED = "_ACCEPTED"
+_VERSION_PROPERTY = "meterline.version"
 _CATALOG_THREADS = 8
 
 
@@ -34,39 +36,40 @@ class TripTable:
 
     def __init__(self, spark: SparkSession, name: str):
         self.spark = spark
-        self.name = ".".join(f"`{part}`" for part in name.replace("`", "").split("."))
+        self.name = _quoted(name)
         self.schema = spark.table(self.name).schema
         missing = [column for column in (*TRIP.names, PARTITION) if column not in self.schema.names]
         if missing:
             raise ValueError(f"{name} is not a trip table: it lacks {', '.join(missing)}")
+        details = {row.col_name: row.data_type for row in spark.sql(f"DESCRIBE TABLE EXTENDED {self.name}").collect()}
+        self.location = StoragePath(spark, details["Location"])
+        self._known_version = ""
 
     @classmethod
     def at(
         cls, spark: SparkSession, location: PathLike, name: str | None = None, extra: StructType = LINEAGE
     ) -> TripTable:
-        """The table in ``location``, entered in the catalog first if ``name`` is not there yet.
+        """The table in ``location``, entered in the catalog first if it is not there yet.
 
         The folder describes itself, so a session without a lasting catalog finds the same rows.
         """
-        name = name or f"trips_{uuid.uuid4().hex}"
-        if spark.catalog.tableExists(name):
-            return cls(spark, name)
         folder = StoragePath(spark, location)
-        has_files = bool(folder.names())
-        spark.sql(
-            f"CREATE TABLE IDENTIFIER({_sql_text(name)}) ({record(TRIP, extra, pickup_date='date').toDDL()}) "
-            f"USING parquet OPTIONS (compression 'snappy') PARTITIONED BY ({PARTITION}) "
-            f"LOCATION {_sql_text(folder.qualified)}"
-        )
+        name = _quoted(name or f"trips_{hashlib.sha256(folder.qualified.encode()).hexdigest()[:16]}")
+        if not spark.catalog.tableExists(name):
+            spark.sql(
+                f"CREATE TABLE IF NOT EXISTS {name} ({record(TRIP, extra, pickup_date='date').toDDL()}) "
+                f"USING parquet OPTIONS (compression 'snappy') PARTITIONED BY ({PARTITION}) "
+                f"LOCATION {_sql_text(folder.qualified)}"
+            )
+            if folder.names():
+                spark.catalog.recoverPartitions(name)
         table = cls(spark, name)
-        if has_files:
-            spark.catalog.recoverPartitions(table.name)
-            for version in (folder / _VERSIONS).names():
-                if (folder / _VERSIONS / version / _ACCEPTED).exists():
-                    table._switch_to(folder / _VERSIONS / version)
+        if table.location.qualified != folder.qualified:
+            raise ValueError(f"{name} is kept in {table.location}, not in {folder}")
         return table
 
     def read(self) -> DataFrame:
+        self._catch_up()
         self.spark.catalog.refreshTable(self.name)
         return self.spark.table(self.name)
 
@@ -75,10 +78,12 @@ class TripTable:
 
         Rebalancing gives a quiet date one file and spreads a busy date over many tasks.
         """
+        self._catch_up()
         rows = self._arranged(trips)
         if delivery and delivery.repeated:
             rows = not_yet_stored(rows, self.read(), PARTITION)
-        rows.hint("rebalance", PARTITION).write.insertInto(self.name)
+        with default_settings(rows.sparkSession, PARQUET_SETTINGS):
+            rows.hint("rebalance", PARTITION).write.insertInto(self.name)
 
     def replace_dates(self, trips: DataFrame) -> None:
         """Replace every date that ``trips`` has by those trips, and leave the other dates alone."""
@@ -87,24 +92,35 @@ class TripTable:
     def replace_files(self, rows: DataFrame, check: Callable[[DataFrame], None] | None = None) -> None:
         """Replace dates by ``rows``, which have the table's columns and the wanted partitioning.
 
-        The rows go to a new version folder. Once they are all written, and ``check`` has not raised
-        on the copy, each date is pointed at its new folder in one catalog update. A date is thus
-        always wholly old or wholly new, wherever the job stops. The old files are left in place.
+        The rows go to a new version folder, which is accepted once they are all written and ``check``
+        has not raised on the copy. Then the catalog's partitions are pointed at it. A job that stops
+        before the acceptance has changed nothing; after it, the next use of the table does the rest.
+        The old files are left in place.
         """
-        versions = self._location() / _VERSIONS
-        version = versions / f"{max(map(int, versions.names()), default=0) + 1:06d}"
-        rows.write.partitionBy(PARTITION).parquet(str(version), compression="snappy")
+        versions = self.location / _VERSIONS
+        version = versions / f"{max(map(int, versions.names()), default=0) + 1:08d}"
+        with default_settings(rows.sparkSession, PARQUET_SETTINGS):
+            rows.write.partitionBy(PARTITION).parquet(str(version), compression="snappy")
         if check:
             check(self.spark.read.schema(self.schema).parquet(version.literal))
         (version / _ACCEPTED).touch()
-        self._switch_to(version)
+        self._catch_up()
 
     def _arranged(self, trips: DataFrame) -> DataFrame:
         return conform(with_pickup_date(trips), self.schema)
 
-    def _location(self) -> StoragePath:
-        details = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name}").collect()
-        return StoragePath(self.spark, next(row.data_type for row in details if row.col_name == "Location"))
+    def _catch_up(self) -> None:
+        """Enter in the catalog the accepted versions that it does not know yet."""
+        versions = self.location / _VERSIONS
+        if max(versions.names(), default="") <= self._known_version:
+            return
+        properties = dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.name}").collect())
+        self._known_version = properties.get(_VERSION_PROPERTY, "")
+        for number in versions.names():
+            if number > self._known_version and (versions / number / _ACCEPTED).exists():
+                self._switch_to(versions / number)
+                self.spark.sql(f"ALTER TABLE {self.name} SET TBLPROPERTIES ('{_VERSION_PROPERTY}' = '{number}')")
+                self._known_version = number
 
     def _switch_to(self, version: StoragePath) -> None:
         root = version.qualified
@@ -122,6 +138,10 @@ class TripTable:
             list(pool.map(self.spark.sql, switches))
 
 
+def _quoted(table_name: str) -> str:
+    return ".".join(f"`{part}`" for part in table_name.replace("`", "").split("."))
+
+
 def _partition_spec(folder_name: str) -> str:
     date = folder_name.removeprefix(f"{PARTITION}=")
     return f"PARTITION ({PARTITION} = {'NULL' if date == _NULL_PARTITION else _sql_text(date)})"

@@ -4,15 +4,20 @@ from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from meterline.operators.groups import number_rows
 from meterline.paths import PathLike, StoragePath
 from meterline.schemas import FILE_LINE
 
 # By default a file stream ignores files dated a week before its newest, as restored files may be.
-ANY_FILE_AGE = "36500d"
+_ANY_FILE_AGE = "36500d"
 
-_SCHEME_AND_HOST = r"\A[^:/]+:(//[^/]*)?"
+
+def watch_files(spark: SparkSession, max_files_per_batch: int | None = None) -> DataStreamReader:
+    """A stream reader that takes up every file under a path once, through all folders."""
+    reader = spark.readStream.options(recursiveFileLookup=True, maxFileAge=_ANY_FILE_AGE)
+    return reader.option("maxFilesPerTrigger", max_files_per_batch) if max_files_per_batch else reader
 
 
 class Bucket:
@@ -48,11 +53,7 @@ class Bucket:
 
     def stream_lines(self, max_files_per_batch: int | None = None) -> DataFrame:
         """Like ``lines``, as a stream that takes up each file once. Files must appear complete."""
-        reader = self.spark.readStream
-        if max_files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
-        reader = reader.option("maxFileAge", ANY_FILE_AGE)
-        return self._keyed(reader.text(self.path.literal, recursiveFileLookup=True))
+        return self._keyed(watch_files(self.spark, max_files_per_batch).text(self.path.literal))
 
     def _text(self) -> DataFrame:
         return self.spark.read.text(self.path.literal, recursiveFileLookup=True)
@@ -62,8 +63,7 @@ class Bucket:
 
     def _object_key(self) -> Column:
         """Spark reports a file as a URL, in which a plus sign is a plus sign and not a space."""
-        url = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
-        path = F.regexp_replace(url, _SCHEME_AND_HOST, "")
-        root = F.regexp_replace(F.lit(self.path.qualified), _SCHEME_AND_HOST, "")
-        key = F.when(path == root, F.substring_index(path, "/", -1)).otherwise(F.substr(path, F.length(root) + 2))
+        url, root = F.col("_metadata.file_path"), self.path.url
+        relative = F.when(url == root, F.col("_metadata.file_name")).otherwise(F.substr(url, F.lit(len(root) + 2)))
+        key = F.url_decode(F.replace(relative, F.lit("+"), F.lit("%2B")))
         return (self.decode_key(key) if self.decode_key else key).alias("object_key")

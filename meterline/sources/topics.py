@@ -14,7 +14,7 @@ from meterline.paths import PathLike, StoragePath
 from meterline.schemas import MESSAGE, POSITION, record
 from meterline.sinks.delivery import Delivery, publish_folder, published_names
 from meterline.sinks.log_table import LogTable
-from meterline.sources.bucket import ANY_FILE_AGE
+from meterline.sources.bucket import watch_files
 
 # Where a consumer without saved progress begins. A DataFrame gives ``partition_id`` and
 # ``next_offset``; partitions that it lacks begin at their earliest message.
@@ -44,14 +44,23 @@ class Topic(Protocol):
         """Add messages to the partitions of their ``partition_id``, in the order of ``msg_offset``."""
 
 
-def open_topic(spark: SparkSession, address: PathLike, batch_limit: int | None = None, **options) -> Topic:
-    """The topic at ``kafka://host:port[,host:port]/name``, or else in the folder ``address``."""
+def open_topic(
+    spark: SparkSession,
+    address: PathLike,
+    batch_limit: int | None = None,
+    kafka_options: Mapping[str, str] | None = None,
+    headers: StructType = NO_HEADERS,
+) -> Topic:
+    """The topic at ``kafka://host:port[,host:port]/name``, or else in the folder ``address``.
+
+    ``batch_limit`` bounds a micro-batch, in messages for Kafka and in files for a folder.
+    """
     if not str(address).startswith(KAFKA_SCHEME):
-        return FolderTopic(spark, address, max_files_per_batch=batch_limit, **options)
+        return FolderTopic(spark, address, headers, batch_limit)
     brokers, _, name = str(address).removeprefix(KAFKA_SCHEME).partition("/")
     if not brokers or not name:
         raise ValueError(f"expected {KAFKA_SCHEME}host:port/topic, got {address}")
-    return KafkaTopic(spark, brokers, name, max_messages_per_batch=batch_limit, **options)
+    return KafkaTopic(spark, brokers, name, headers, batch_limit, options=kafka_options)
 
 
 class FolderTopic:
@@ -78,10 +87,7 @@ class FolderTopic:
         return self.spark.read.schema(self.schema).parquet(self.path.literal, recursiveFileLookup=True)
 
     def subscribe(self, checkpoint: PathLike, start: Start = "earliest") -> DataFrame:
-        reader = self.spark.readStream.schema(self.schema).option("maxFileAge", ANY_FILE_AGE)
-        if self.max_files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", self.max_files_per_batch)
-        messages = reader.parquet(self.path.literal, recursiveFileLookup=True)
+        messages = watch_files(self.spark, self.max_files_per_batch).schema(self.schema).parquet(self.path.literal)
         if isinstance(start, DataFrame):
             return unread_messages(messages, _pinned(start, checkpoint))
         if start == "latest":

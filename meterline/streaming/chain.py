@@ -33,16 +33,18 @@ class DeliveryChain:
     archive: CsvArchive
     archive_quarantine: LogTable
     checkpoints: StoragePath
+    max_files_per_batch: int | None = None
 
     @classmethod
     def in_folder(cls, bucket: Bucket, path: PathLike) -> DeliveryChain:
         """A chain from files to archive alone, with both topics and all outputs under ``path``."""
         spark = bucket.spark
         root = StoragePath(spark, path)
+        rejects = LogTable(spark, root / "rejects", REJECTED_MESSAGE)
         return cls(
             bucket,
             FolderTopic(spark, root / "input-topic").create(),
-            TripSinks(LogTable(spark, root / "rejects", REJECTED_MESSAGE), FolderTopic(spark, root / "output-topic").create()),
+            TripSinks(rejects, FolderTopic(spark, root / "output-topic").create()),
             CsvArchive(spark, root / "archive").create(),
             LogTable(spark, root / "archive-rejects", REJECTED_MESSAGE),
             root / "checkpoints",
@@ -58,11 +60,11 @@ class DeliveryChain:
         return keep_running(self._stages(interval=interval), **supervision)
 
     def _stages(self, **trigger) -> dict[str, Callable[[], StreamingQuery]]:
-        def options(stage: str) -> StreamOptions:
-            return StreamOptions(self.checkpoints / stage, **trigger)
-
+        publisher, etl, archiver = (
+            StreamOptions(self.checkpoints / stage, **trigger) for stage in ("publisher", "etl", "archiver")
+        )
         return {
-            "publisher": lambda: start_publisher(self.bucket, self.input_topic, options("publisher")),
-            "etl": lambda: start_trip_etl(self.input_topic, self.sinks, options("etl")),
-            "archiver": lambda: start_archiver(self.sinks.topic, self.archive, self.archive_quarantine, options("archiver")),
+            "publisher": lambda: start_publisher(self.bucket, self.input_topic, publisher, self.max_files_per_batch),
+            "etl": lambda: start_trip_etl(self.input_topic, self.sinks, etl),
+            "archiver": lambda: start_archiver(self.sinks.topic, self.archive, self.archive_quarantine, archiver),
         }

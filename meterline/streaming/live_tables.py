@@ -28,6 +28,7 @@ from meterline.streaming.runner import StreamOptions, start_stream
 LOCATION = record(pickup_location_id="string")
 HOUR = record(hour_start="timestamp")
 LATE_TRIP = record(POSITION, TRIP)
+GRACE_PERIOD = timedelta(hours=2)
 
 _SURGE_MARGIN = 0.001
 
@@ -47,11 +48,11 @@ def closed_hour_table(spark: SparkSession, path: PathLike) -> KeyedTable:
 
 
 def start_closed_hours(
-    source: Topic, table: KeyedTable, late_trips: LogTable, options: StreamOptions, grace: timedelta = timedelta(hours=2)
+    source: Topic, table: KeyedTable, late_trips: LogTable, options: StreamOptions, grace: timedelta = GRACE_PERIOD
 ) -> StreamingQuery:
     """Count pickups per hour until ``grace`` after its end; trips that arrive later are set aside.
 
-    Lateness is judged by each message's own time stamp, so a replay gives the same figures.
+    Lateness is decided by each message's own time stamp, so a replay gives the same figures.
     """
 
     def deliver(batch: DataFrame, delivery: Delivery) -> None:
@@ -64,10 +65,10 @@ def start_closed_hours(
                 late_trips.append(trips.where("late"), delivery)
 
     closes_at = F.unix_seconds(clock_hour("pickup_ts")) + int((timedelta(hours=1) + grace).total_seconds())
-    judged = enrich_messages(source.subscribe(options.checkpoint)).select(
+    marked = enrich_messages(source.subscribe(options.checkpoint)).select(
         *LATE_TRIP.names, clock_hour("pickup_ts").alias("hour_start"), (F.col("ingest_ts") >= closes_at).alias("late")
     )
-    return start_stream(judged, deliver, options)
+    return start_stream(marked, deliver, options)
 
 
 def alert_table(spark: SparkSession, path: PathLike) -> KeyedTable:

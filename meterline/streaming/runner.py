@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from meterline.paths import PathLike, StoragePath
-from meterline.session import default_settings, machine_settings
+from meterline.session import PARQUET_SETTINGS, default_settings, machine_settings
 from meterline.sinks.delivery import Delivery
 
 BATCH_INTERVAL = "3 seconds"
@@ -62,7 +62,7 @@ def start_stream(
 
     trigger = {"availableNow": True} if options.drain else {"processingTime": options.interval}
     writer = rows.writeStream.outputMode(mode).foreachBatch(deliver_batch).trigger(**trigger)
-    with default_settings(spark, _STATE_SETTINGS | machine_settings(spark)):
+    with default_settings(spark, _STATE_SETTINGS | PARQUET_SETTINGS | machine_settings(spark)):
         query = writer.start(checkpointLocation=os.fspath(options.checkpoint))
     query_id.set_result(query.id)
     return query

@@ -19,10 +19,9 @@ from meterline.sources.topics import Topic
 from meterline.streaming.live_tables import LOCATION, volume_table
 from meterline.streaming.runner import StreamOptions, start_stream
 
-PROVISIONAL_FORECAST = record(
+_PROVISIONAL_FORECAST = record(
     published_at="timestamp", as_of="timestamp", window_hours="integer", last_hour_volume="long", forecast="double"
 )
-
 _MODEL = record(LINE_SUMS, LINE, new_trips="long", forecast="double")
 _HISTORY = Delivery("history")
 
@@ -79,27 +78,34 @@ def start_trend_models(source: Topic, store: TrendStore, options: StreamOptions)
     return start_stream(pickups, store.absorb, options)
 
 
-def minute_table(spark: SparkSession, path: PathLike) -> KeyedTable:
-    return KeyedTable(spark, path, record(minute_start="timestamp"), record(volume="long"))
+class ProvisionalForecasts:
+    """Citywide pickups per minute, and a log of the next-hour forecasts that were made from them."""
+
+    def __init__(self, spark: SparkSession, path: PathLike):
+        root = StoragePath(spark, path)
+        self.minutes = KeyedTable(spark, root / "minutes", record(minute_start="timestamp"), record(volume="long"))
+        self.log = LogTable(spark, root / "forecasts", _PROVISIONAL_FORECAST)
+
+    def read(self) -> DataFrame:
+        """Every forecast, with the wall-clock time it was ``published_at`` and the trip time it is ``as_of``."""
+        return self.log.read()
+
+    def publish(self, changed_minutes: DataFrame, delivery: Delivery) -> None:
+        self.minutes.upsert(changed_minutes, delivery)
+        forecast = next_hour_forecast(self.minutes.read())
+        self.log.append(forecast.withColumn("published_at", F.current_timestamp()), delivery)
 
 
 def start_provisional_forecasts(
-    source: Topic, minutes: KeyedTable, forecasts: LogTable, options: StreamOptions
+    source: Topic, forecasts: ProvisionalForecasts, options: StreamOptions
 ) -> StreamingQuery:
-    """After every batch, append a ``PROVISIONAL_FORECAST`` of the citywide pickups of the next hour.
+    """Forecast the next hour's citywide pickups after every batch, while the last hours are still filling.
 
     A trip that claims to start after it was reported is left out, since it would move "now" ahead.
     """
-
-    def deliver(changed: DataFrame, delivery: Delivery) -> None:
-        minutes.upsert(changed, delivery)
-        forecasts.append(next_hour_forecast(minutes.read()).withColumn("published_at", F.current_timestamp()), delivery)
-
     trips = parse_trips(source.subscribe(options.checkpoint)).where(F.col("pickup_ts") <= F.col("arrived_at"))
-    counts = trips.groupBy(period_start("pickup_ts", SECONDS_PER_MINUTE).alias("minute_start")).agg(
-        F.count("*").alias("volume")
-    )
-    return start_stream(counts, deliver, options, "update")
+    minute = period_start("pickup_ts", SECONDS_PER_MINUTE).alias("minute_start")
+    return start_stream(trips.groupBy(minute).agg(F.count("*").alias("volume")), forecasts.publish, options, "update")
 
 
 def next_hour_forecast(minutes: DataFrame, window_hours: int = WINDOW_HOURS) -> DataFrame:

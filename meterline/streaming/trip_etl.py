@@ -2,6 +2,7 @@
 
 import logging
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +22,7 @@ from meterline.operators.trips import (
 )
 from meterline.paths import PathLike, StoragePath
 from meterline.schemas import REJECTED_MESSAGE
-from meterline.session import cached
+from meterline.session import cached, run_together
 from meterline.sinks.delivery import Delivery
 from meterline.sinks.document_index import DocumentIndex, DocumentSink
 from meterline.sinks.log_table import LogTable
@@ -36,8 +37,8 @@ log = logging.getLogger(__name__)
 class TripSinks:
     """The quarantine for ``schemas.REJECTED_MESSAGE`` rows, and up to three places that get every trip.
 
-    They share no transaction. After a stop between two of them the whole batch is delivered again, and
-    each takes only what it lacks.
+    They share no transaction. If the job stops when only some of them have a batch, the whole batch is
+    delivered again and each takes only what it lacks.
     """
 
     quarantine: LogTable
@@ -58,23 +59,21 @@ class TripSinks:
         )
 
     def deliver(self, classified: DataFrame, delivery: Delivery) -> None:
-        """Parse a batch once and write it to each sink that it has rows for."""
+        """Parse a batch once and write it, side by side, to each sink that it has rows for."""
         with cached(classified) as lines:
             counts = lines.agg(*verdict_counts()).first()
+            trips, writes = accepted_trips(lines), []
             if counts.rejects:
-                self.quarantine.append(rejected_lines(lines), delivery)
-            if counts.trips:
-                self._deliver_trips(accepted_trips(lines), delivery)
+                writes.append(partial(self.quarantine.append, rejected_lines(lines), delivery))
+            if counts.trips and self.topic:
+                writes.append(partial(self.topic.send, output_messages(trips), delivery))
+            if counts.trips and self.table:
+                writes.append(partial(self.table.append, trips, delivery))
+            if counts.trips and self.index:
+                writes.append(partial(self.index.add, identified_documents(trips, self.index_prefix), delivery))
+            run_together(lines.sparkSession, writes)
         log.info("delivered %s: %s", delivery.label, counts.asDict())
 
-    def _deliver_trips(self, trips: DataFrame, delivery: Delivery) -> None:
-        if self.topic:
-            self.topic.send(output_messages(trips), delivery)
-        if self.table:
-            self.table.append(trips, delivery)
-        if self.index:
-            self.index.add(identified_documents(trips, self.index_prefix), delivery)
-
 
 def start_trip_etl(
     source: Topic,

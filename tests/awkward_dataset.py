@@ -92,7 +92,7 @@ def _file_lines(chance: random.Random) -> list[tuple]:
     lines = _raw_lines()
     files = {key: chance.sample(lines, 25) for key in OBJECT_KEYS}
     files["all.csv"] = lines[::2]
-    files["clean.csv"] = [BOM + RAW_HEADER, raw_line(), raw_line(), raw_line(pickup="2031-01-01 00:00:00", vendor="new")]
+    files["clean.csv"] = [BOM + RAW_HEADER, raw_line(), raw_line(), raw_line("new", "2031-01-01 00:00:00")]
     files["copy of clean.csv"] = files["clean.csv"]
     files["marked.csv"] = [BOM + raw_line()]
     files["header only.csv"] = [RAW_HEADER]
@@ -193,7 +193,8 @@ def _index_documents(chance: random.Random, trips: list[dict]) -> list[tuple]:
         *(None, "", "{}", "[]", "null", "7", '"text"', f"[{document(sound)}]", f" \n{document(sound)}\t"),
         *(document(sound)[:-1], document(sound) + "x", document(sound) * 2, document(sound) + "}"),
         *(document(sound).lower(), document(sound).replace('"', "'"), document(sound) + ',"seal":1}'),
-        *(document(sound) + ',"more":1', document(sound) + ',"body":{}', document(sound).replace("puLID", "pu\\u004cID")),
+        *(document(sound) + ',"more":1', document(sound) + ',{"seal":1}]}', document(sound) + "," + document(sound)),
+        *(document(sound, puLID=name).replace("puLID", "pu\\u004cID") for name in ("41", 41)),
         *(document(sound, **{key: value}) for key, values in odd_values.items() for value in values),
         *(document(trip) for trip in trips[30:120]),
     ]

@@ -2,14 +2,32 @@
 
 import math
 from pathlib import Path
+from types import ModuleType
 
 import duckdb
+import pandas as pd
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame
 
 from meterline.sources.datasets import TABLES
 
 
+def plans_with_sql(*modules: tuple[ModuleType, ModuleType]) -> list:
+    """Test parameters: each plan of a module that has a statement of the same name in the other."""
+    return [
+        pytest.param(getattr(plans, name.lower()), sql, id=name.lower())
+        for plans, statements in modules
+        for name, sql in vars(statements).items()
+        if name.isupper() and hasattr(plans, name.lower())
+    ]
+
+
+def query(data_dir: str | Path, sql: str) -> pd.DataFrame:
+    with open_database(data_dir) as database:
+        return database.sql(sql).df()
+
+
 def open_database(data_dir: str | Path) -> duckdb.DuckDBPyConnection:
     """An in-memory DuckDB connection with a view of each table of the dataset."""
     database = duckdb.connect()

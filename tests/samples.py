@@ -1,9 +1,12 @@
 """Builders for the small inputs of the tests. Every trip, line and document here is made up."""
 
+from collections.abc import Callable
 from datetime import UTC, datetime
+from pathlib import Path
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -60,6 +63,12 @@ def messages(spark: SparkSession, values: list[str | None], **position) -> DataF
     return frame(spark, message_rows(values, **position), schemas.MESSAGE)
 
 
+def evaluate(spark: SparkSession, function: Callable[[Column], Column], values: list, kind: str = "string") -> list:
+    """A column function's result for each of the values, in order."""
+    rows = frame(spark, list(enumerate(values)), schemas.record(place="long", value=kind)).repartition(1)
+    return [result for _, result in rows_of(rows.select("place", function(F.col("value"))))]
+
+
 def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     """The rows as sorted tuples, nulls first, with times in UTC whatever the zone of the machine."""
     table = (result.select(*columns) if columns else result).toArrow()
@@ -69,3 +78,18 @@ def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
 
 def values_of(result: DataFrame, column: str) -> list:
     return [value for (value,) in rows_of(result, column)]
+
+
+def write_files(root: Path, texts: dict[str, str]) -> Path:
+    for key, text in texts.items():
+        (root / key).parent.mkdir(parents=True, exist_ok=True)
+        (root / key).write_bytes(text.encode())
+    return root
+
+
+class Outage(RuntimeError):
+    """A failure that a test causes."""
+
+
+def fail(*arguments, **options) -> None:
+    raise Outage
