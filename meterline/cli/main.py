@@ -6,7 +6,7 @@ import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -45,14 +45,14 @@ def run_command(spark: SparkSession, args: Namespace) -> None:
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run a command and return the exit status: 1 for input that cannot be used."""
+    """Run a command and return the exit status: 1 if it failed."""
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("meterline").setLevel(logging.INFO)
     spark = build_session(f"meterline {args.run.__name__}", args.master, dict(args.conf or []))
     try:
         run_command(spark, args)
-    except (AnalysisException, FileNotFoundError, ValueError) as error:
+    except (PySparkException, FileNotFoundError, ValueError) as error:
         print(f"meterline: {error}", file=sys.stderr)
         return 1
     finally:

@@ -5,6 +5,7 @@ from argparse import ArgumentTypeError, Namespace
 from collections.abc import Callable
 from pathlib import Path
 from typing import NamedTuple
+from zoneinfo import available_timezones
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -58,6 +59,12 @@ def positive(text: str) -> int:
     return int(text)
 
 
+def zone_name(text: str) -> str:
+    if text != "UTC" and text not in available_timezones():
+        raise ArgumentTypeError(f"expected a zone like America/New_York, got {text!r}")
+    return text
+
+
 TOPIC_FORMS = "kafka://host:port/name or a folder"
 
 BUCKET = option("bucket", "folder or file of raw trip lines, such as s3a://bucket/prefix")
@@ -71,7 +78,7 @@ HOUR = option("--hour", "hour of day to forecast", type=int, default=FORECAST_HO
 OUTPUT = option("--output", "new folder to write the whole result to as Parquet, instead of showing its start")
 PREFIX = option("--index-prefix", "what index names start with", default=INDEX_PREFIX)
 KAFKA = option("--kafka-option", "option of Spark's Kafka connector", type=key_value, action="append", metavar="K=V")
-ZONE = option("--zone", "time zone of the meters' clocks", default="UTC")
+ZONE = option("--zone", "time zone of the meters' clocks", type=zone_name, default="UTC")
 RULES = (ZONE, option("--lenient", "also accept unpadded and overflowing times", action="store_true"))
 STREAM = (
     option("--checkpoint", "folder in which the job saves its progress", required=True),

@@ -5,8 +5,10 @@ delivery publish each folder once; partitioned tables append only the rows that
 way overwrites or deletes what an earlier run wrote.
 """
 
+import secrets
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
@@ -55,6 +57,19 @@ def published_names(parent: StoragePath) -> list[str]:
     return [name for name in parent.names() if not name.startswith(("_", "."))]
 
 
+@contextmanager
+def own_pending_folder(table: StoragePath) -> Iterator[dict[str, str]]:
+    """Write options that keep an append's unfinished files apart from those of other appends.
+
+    By default all appends to a folder wait in ``_temporary/0``, and whichever commits next takes all
+    that is there, including the files that a killed run left behind.
+    """
+    attempt = str(secrets.randbelow(2**31 - 1) + 1)
+    pending = (table / "_temporary").new_child(attempt)
+    yield {"mapreduce.job.application.attempt.id": attempt, "mapreduce.fileoutputcommitter.cleanup.skipped": "true"}
+    pending.remove()
+
+
 def not_yet_stored(rows: DataFrame, stored: DataFrame, partition: str) -> DataFrame:
     """The rows of a repeated delivery that ``stored`` lacks. Only the partitions they touch are read.
 

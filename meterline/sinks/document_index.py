@@ -10,7 +10,7 @@ from meterline.operators.documents import newest_documents, winning_updates
 from meterline.paths import PathLike, StoragePath
 from meterline.schemas import DOCUMENT, DOCUMENT_KEY, record
 from meterline.session import cached
-from meterline.sinks.delivery import Delivery, in_partitions_of
+from meterline.sinks.delivery import Delivery, in_partitions_of, own_pending_folder
 
 INSERTED = "inserted"
 REPLACED = "replaced"
@@ -88,7 +88,8 @@ class DocumentIndex:
     def _append(self, rows: DataFrame) -> None:
         partitions = ("action", "index_folder")
         arranged = conform(rows, _STORED).hint("rebalance", *partitions)
-        arranged.write.partitionBy(*partitions).parquet(str(self.path), mode="append")
+        with own_pending_folder(self.path) as options:
+            arranged.write.options(**options).partitionBy(*partitions).parquet(str(self.path), mode="append")
 
 
 def _index_folder() -> Column:

@@ -14,7 +14,7 @@ from meterline.operators.columns import conform
 from meterline.paths import PathLike, StoragePath
 from meterline.schemas import POSITION, TRIP, record
 from meterline.session import PARQUET_SETTINGS, default_settings
-from meterline.sinks.delivery import Delivery, not_yet_stored
+from meterline.sinks.delivery import Delivery, not_yet_stored, own_pending_folder
 
 # Where a row came from. Each loader fills in what it knows.
 LINEAGE = record(POSITION, object_key="string", loaded_by="string")
@@ -56,6 +56,7 @@ class TripTable:
         folder = StoragePath(spark, location)
         name = _quoted(name or f"trips_{hashlib.sha256(folder.qualified.encode()).hexdigest()[:16]}")
         if not spark.catalog.tableExists(name):
+            folder.make_folder()
             spark.sql(
                 f"CREATE TABLE IF NOT EXISTS {name} ({record(TRIP, extra, pickup_date='date').toDDL()}) "
                 f"USING parquet OPTIONS (compression 'snappy') PARTITIONED BY ({PARTITION}) "
@@ -82,8 +83,11 @@ class TripTable:
         rows = self._arranged(trips)
         if delivery and delivery.repeated:
             rows = not_yet_stored(rows, self.read(), PARTITION)
-        with default_settings(rows.sparkSession, PARQUET_SETTINGS):
-            rows.hint("rebalance", PARTITION).write.insertInto(self.name)
+        with default_settings(rows.sparkSession, PARQUET_SETTINGS), own_pending_folder(self.location) as options:
+            # In SQL, because ``insertInto`` ignores write options.
+            listed = ", ".join(f"'{key}' = '{value}'" for key, value in options.items())
+            statement = f"INSERT INTO {self.name} WITH ({listed}) SELECT /*+ REBALANCE({PARTITION}) */ * FROM {{rows}}"
+            rows.sparkSession.sql(statement, rows=rows)
 
     def replace_dates(self, trips: DataFrame) -> None:
         """Replace every date that ``trips`` has by those trips, and leave the other dates alone."""

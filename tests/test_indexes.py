@@ -43,6 +43,14 @@ def test_a_repeated_delivery_adds_only_the_missing_documents(spark, tmp_path):
     assert rows_of(index.read(), "doc_id") == [("a",), ("b",)]
 
 
+def test_the_unfinished_files_of_a_killed_run_stay_out(spark, tmp_path):
+    leftovers = tmp_path / "_temporary/0/task_202403050000_0001_m_000000/action=inserted/index_folder=day"
+    documents(spark, ("a", 1, "text")).write.parquet(str(leftovers))
+    index = DocumentIndex(spark, tmp_path)
+    index.add(documents(spark, ("a", 1, "text")), Delivery("batch", repeated=True))
+    assert index.read().count() == 1
+
+
 def test_a_request_file_pairs_each_document_with_an_action(spark, tmp_path):
     trips = frame(spark, [stored_trip(vendor_id="two\nlines")] * 5 + [stored_trip(ingest_ts=0)], TRIP).coalesce(1)
     assert indexing.rebuild(trips, BulkRequestFiles(spark, tmp_path, documents_per_request=2)) == 6

@@ -1,6 +1,7 @@
 """The trip table, and the jobs that rewrite and copy it."""
 
 from datetime import date
+from functools import partial
 
 import pyarrow.parquet as pq
 import pytest
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from meterline.jobs import loading, maintenance
 from meterline.operators.trips import classify_lines, rejected_lines
 from meterline.schemas import TRIP, record
+from meterline.session import run_together
 from meterline.sinks.delivery import Delivery
 from meterline.sinks.exports import CompressedCopy
 from meterline.sinks.trip_table import TripTable
@@ -80,6 +82,20 @@ def test_a_repeated_delivery_adds_only_what_is_missing(spark, table):
         assert rows_of(table.read(), "pickup_date") == [(None,), (MONDAY,), (MONDAY,), (TUESDAY,)]
 
 
+def test_an_append_ignores_the_unfinished_files_of_a_killed_run(spark, table):
+    leftovers = table.location / f"_temporary/0/task_202403050000_0001_m_000000/pickup_date={MONDAY}"
+    trips_on(spark, MONDAY).write.parquet(str(leftovers))
+    table.append(trips_on(spark, MONDAY), Delivery("batch", repeated=True))
+    table.append(trips_on(spark, TUESDAY))
+    assert rows_of(table.read(), "pickup_date") == [(MONDAY,), (TUESDAY,)]
+    assert (table.location / "_temporary").names() == ["0"]
+
+
+def test_several_jobs_can_append_at_once(spark, table):
+    run_together(spark, [partial(table.append, trips_on(spark, *[MONDAY, TUESDAY] * size)) for size in (1, 10, 5_000)])
+    assert table.read().count() == 10_022
+
+
 def test_replaced_dates_take_appends_and_outlive_the_catalog(spark, table):
     table.append(trips_on(spark, MONDAY, TUESDAY, None, vendor_id="old"))
     for _ in range(2):
