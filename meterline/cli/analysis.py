@@ -11,9 +11,9 @@ from meterline.jobs.forecasts import estimator_forecast, least_squares_forecast,
 from meterline.operators.volumes import hourly_volumes
 from meterline.plans import forecasts, indexes, live, reports, table, topics, trips
 from meterline.schemas import REJECTED_CELLS
-from meterline.scratch import materialize
 from meterline.sinks.log_table import LogTable
 from meterline.sources.hourly_csv import HourlyCsv
+from meterline.storage.scratch import materialize
 from meterline.streaming import live_tables, trends
 
 PLANS = {

@@ -8,12 +8,12 @@ from meterline.cli import options as opt
 from meterline.cli.options import Outcome, command, option
 from meterline.operators.messages import KEYED_HEADERS, committed_positions, keyed_messages
 from meterline.operators.trips import parse_trips
-from meterline.paths import PathLike, StoragePath
 from meterline.schemas import COMMIT, REJECTED_MESSAGE
 from meterline.sinks.archive import RECORDS_PER_HEADER, CsvArchive
 from meterline.sinks.log_table import LogTable
 from meterline.sources.bucket import Bucket
 from meterline.sources.topics import open_topic
+from meterline.storage.paths import PathLike, StoragePath
 from meterline.streaming.archiver import start_archiver
 from meterline.streaming.chain import DeliveryChain
 from meterline.streaming.files import start_publisher

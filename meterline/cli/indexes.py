@@ -18,7 +18,7 @@ _UPDATES = option("updates", "Parquet files with index_name, doc_id, doc_version
 _DOCUMENTS = option("documents", "folder of document indexes, or a Parquet export of a search cluster's")
 _INDEX = option("index", "document indexes: the http(s) address of a search cluster, or a folder")
 _REQUESTS = (
-    option("requests", "folder for the bulk request files"),
+    option("requests", "new folder for the bulk request files"),
     option("--per-request", "most documents in one request", type=opt.positive, default=DOCUMENTS_PER_REQUEST),
     opt.PREFIX,
 )
@@ -38,6 +38,12 @@ def repair_index(spark: SparkSession, args: Namespace) -> Outcome:
     return indexing.repair(opt.existing_table(spark, args).read(), _documents(spark, args), requests, args.index_prefix)
 
 
+@command(option("requests", "folder of bulk request files"), _INDEX, *opt.SEARCH)
+def post_requests(spark: SparkSession, args: Namespace) -> Outcome:
+    """Index the documents that rebuild-index or repair-index wrote, checking every answer."""
+    indexing.post_requests(BulkRequestFiles(spark, args.requests), opt.document_sink(spark, args))
+
+
 @command(_UPDATES, _INDEX, opt.QUARANTINE, *opt.SEARCH)
 def upsert(spark: SparkSession, args: Namespace) -> Outcome:
     """Write documents under their ids, a higher version replacing a lower one."""

@@ -12,13 +12,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from meterline.forecasting.lines import FORECAST_HOUR
 from meterline.functions.documents import DOCUMENT_TYPE, INDEX_PREFIX
-from meterline.paths import StoragePath
 from meterline.sinks.bulk_client import BulkClient
 from meterline.sinks.document_index import DocumentIndex, DocumentSink
 from meterline.sinks.log_table import LogTable
 from meterline.sinks.search_cluster import RECEIPT, SearchCluster
 from meterline.sinks.trip_table import TripTable
 from meterline.sources.topics import FolderTopic, Topic, open_topic
+from meterline.storage.paths import StoragePath
 from meterline.streaming.runner import BATCH_INTERVAL, StreamOptions
 
 # A stream is waited for, rows are shown or saved, and text is printed.
@@ -85,6 +85,7 @@ STREAM = (
     option("--interval", "time between batches", default=BATCH_INTERVAL),
     option("--drain", "work off what is waiting, then end", action="store_true"),
     option("--batch-limit", "most files, or Kafka messages, in one batch", type=positive),
+    option("--state-partitions", "tasks that share the job's state; fixed at its first start", type=positive),
     KAFKA,
 )
 SEARCH = (
@@ -99,7 +100,7 @@ def rules(args: Namespace) -> dict:
 
 
 def stream_options(args: Namespace) -> StreamOptions:
-    return StreamOptions(args.checkpoint, args.interval, args.drain)
+    return StreamOptions(args.checkpoint, args.interval, args.drain, args.state_partitions)
 
 
 def topic_to_read(spark: SparkSession, args: Namespace, address: str) -> Topic:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from meterline.functions.clock import HOURS_PER_DAY, hour_of_day
 from meterline.operators.volumes import located_pickups
-from meterline.scratch import materialize
+from meterline.storage.scratch import materialize
 
 _MAX_ITERATIONS = 1_000
 _STARTS = 20

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Callable, Mapping
-from dataclasses import asdict, dataclass
+from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from meterline.functions.clock import HOURS_PER_DAY, day_of_week, hour_of_day
 from meterline.operators.traffic import USUAL_LIMITS, TripLimits
-from meterline.paths import PathLike, StoragePath
+from meterline.session import cached
+from meterline.storage.paths import PathLike, StoragePath
 
 _DISTANCE_BANDS = 80
 _BANDS_PER_DOUBLING = 5
@@ -44,57 +45,69 @@ def _location_slot(column: str) -> Factor:
     return Factor(lambda: F.pmod(F.hash(column), F.lit(_LOCATION_SLOTS)), _LOCATION_SLOTS, half_trust=100)
 
 
-FACTORS = {
-    "distance": Factor(_distance_band, _DISTANCE_BANDS, half_trust=1),
-    "time": Factor(_time_slot, 2 * HOURS_PER_DAY, half_trust=5),
-    "pickup": _location_slot("pickup_location_id"),
-    "dropoff": _location_slot("dropoff_location_id"),
-}
+# Factors are fitted in this order, and those of one stage share a pass over the trips.
+_STAGES = (
+    {
+        "overall": Factor(lambda: F.lit(0), 1, half_trust=0),
+        "distance": Factor(_distance_band, _DISTANCE_BANDS, half_trust=1),
+        "time": Factor(_time_slot, 2 * HOURS_PER_DAY, half_trust=5),
+    },
+    {"pickup": _location_slot("pickup_location_id"), "dropoff": _location_slot("dropoff_location_id")},
+)
+FACTORS = {name: factor for stage in _STAGES for name, factor in stage.items()}
 
 
 @dataclass(frozen=True)
 class DurationModel:
     """Minutes as distance times a pace, which the distance, the hour and both locations each scale.
 
-    In logarithms that is ``base`` plus one of the ``effects`` per factor. Every factor has a fixed
+    In logarithms the pace is a sum with one of the ``effects`` per factor. Every factor has a fixed
     number of levels, locations by hashing, so the model is a few thousand numbers for any amount of
     data, unseen ids need no special case and scoring needs no join.
     """
 
-    base: float
     effects: Mapping[str, list[float]]
 
     @classmethod
     def fit(cls, trips: DataFrame) -> DurationModel:
-        """Train on trips with a pickup time and a positive distance and duration.
-
-        Each factor in turn explains what the earlier ones left over, in one aggregation.
-        """
-        log_pace = F.log(F.col("trip_minutes") / F.col("distance"))
-        model = cls(trips.agg(F.avg(log_pace)).first()[0], {})
-        for name, factor in FACTORS.items():
-            effect = F.sum(log_pace - model.log_pace()) / (F.count("*") + factor.half_trust)
-            found = dict(trips.groupBy(factor.level()).agg(effect).collect())
-            model = cls(model.base, {**model.effects, name: [found.get(level, 0.0) for level in range(factor.levels)]})
+        """Train on trips with a pickup time and a positive distance and duration."""
+        model = cls({})
+        for stage in _STAGES:
+            unexplained = F.log(F.col("trip_minutes") / F.col("distance")) - model.log_pace()
+            levels = [factor.level().alias(name) for name, factor in stage.items()]
+            sums = trips.groupBy(*levels).agg(F.sum(unexplained).alias("unexplained"), F.count("*").alias("trips"))
+            with cached(sums):
+                model = cls({**model.effects, **_fit_effects(sums, stage)})
         return model
 
     @classmethod
     def load(cls, spark: SparkSession, path: PathLike) -> DurationModel:
-        return cls(**json.loads(spark.read.text(StoragePath(spark, path).literal).first().value))
+        return cls(json.loads(spark.read.text(StoragePath(spark, path).literal).first().value))
 
     def save(self, spark: SparkSession, path: PathLike) -> None:
         """Write the model as one line of JSON. Fails if the folder exists."""
-        spark.range(0, 1, 1, 1).select(F.lit(json.dumps(asdict(self)))).write.text(str(path))
+        spark.range(0, 1, 1, 1).select(F.lit(json.dumps(self.effects))).write.text(str(path))
 
     def log_pace(self) -> Column:
         """The logarithm of the minutes per mile that the model expects for the current row."""
-        terms = (
-            F.from_json(F.lit(json.dumps(effects)), "array<double>")[FACTORS[name].level()]
-            for name, effects in self.effects.items()
-        )
-        return sum(terms, F.lit(self.base))
+        return sum((_lookup(effects, FACTORS[name].level()) for name, effects in self.effects.items()), F.lit(0.0))
 
     def predict(self, trips: DataFrame, limits: TripLimits = USUAL_LIMITS) -> DataFrame:
         """Add ``predicted_minutes``, held within the durations that ``limits`` finds believable."""
         minutes = F.greatest(F.col("distance") * F.exp(self.log_pace()), F.lit(limits.min_minutes))
         return trips.withColumn("predicted_minutes", F.least(minutes, F.lit(limits.max_minutes)))
+
+
+def _fit_effects(sums: DataFrame, factors: Mapping[str, Factor]) -> dict[str, list[float]]:
+    """Let each factor in turn explain what those before it left over. One row per level is collected."""
+    effects, unexplained = {}, F.col("unexplained")
+    for name, factor in factors.items():
+        found = dict(sums.groupBy(name).agg(F.sum(unexplained) / (F.sum("trips") + factor.half_trust)).collect())
+        effects[name] = [found.get(level, 0.0) for level in range(factor.levels)]
+        unexplained -= F.col("trips") * _lookup(effects[name], F.col(name))
+    return effects
+
+
+def _lookup(values: list[float], place: Column) -> Column:
+    """The list goes to Spark as one JSON text, which the optimizer folds into a constant array."""
+    return F.from_json(F.lit(json.dumps(values)), "array<double>")[place]

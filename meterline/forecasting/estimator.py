@@ -9,7 +9,7 @@ from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterline.paths import PathLike
+from meterline.storage.paths import PathLike
 
 
 @dataclass(frozen=True)

@@ -61,7 +61,7 @@ def forecast_hours(lines: DataFrame, hours: Sequence[int]) -> DataFrame:
 
 def apply_lines(rows: DataFrame, lines: DataFrame, keys: Sequence[str], hour: Column, name: str) -> DataFrame:
     """Add each row's line at ``hour`` as column ``name``; null where its key has no line."""
-    joined = join_groups(rows, lines.select(*keys, *LINE.names), keys, "left")
+    joined = join_groups(rows, lines.select(*keys, *LINE.names), keys)
     return joined.withColumn(name, line_at(hour)).drop(*LINE.names)
 
 

@@ -14,7 +14,7 @@ from meterline.forecasting.lines import LINE, fit_lines, line_at
 from meterline.forecasting.points import SERIES
 from meterline.operators.groups import join_groups
 from meterline.schemas import record
-from meterline.scratch import materialize
+from meterline.storage.scratch import materialize
 
 # A series with more distinct points than this is trimmed by the whole cluster instead of one task.
 MAX_POINTS_PER_TASK = 100_000
@@ -37,6 +37,7 @@ def least_absolute_lines(points: DataFrame, keys: Sequence[str] = SERIES) -> Dat
     the points themselves.
     """
     hour_keys = [*keys, "hour_of_day"]
+    points = materialize(points.select(*hour_keys, "volume"), "points")
     medians = points.groupBy(*hour_keys).agg(F.percentile_approx("volume", 0.5, _MEDIAN_ACCURACY).alias("median"))
     offset = F.col("volume").cast("double") - F.col("median")
     band = F.signum(offset) * F.ceil(F.log(_BAND_GROWTH, F.abs(offset) + 1))
@@ -50,6 +51,7 @@ def least_absolute_lines(points: DataFrame, keys: Sequence[str] = SERIES) -> Dat
         join_groups(points, _solve(series, keys, kernels.least_absolute_line, LINE), keys)
         .groupBy(*keys, *LINE.names)
         .agg(F.count("*").alias("points"), F.sum(F.abs(_residual())).alias("total_abs_error"))
+        .where(F.isnotnull("total_abs_error"))
         .select(*keys, "points", *LINE.names, "total_abs_error")
     )
 

@@ -12,7 +12,7 @@ from meterline.forecasting.lines import apply_lines, line_sums, with_line
 from meterline.forecasting.points import SERIES, mark_last_date
 from meterline.functions.clock import day_of_week
 from meterline.operators.groups import join_groups
-from meterline.scratch import materialize
+from meterline.storage.scratch import materialize
 
 MIN_DATES = 3
 
@@ -57,7 +57,7 @@ class SeasonalModel:
     def predict(self, points: DataFrame) -> DataFrame:
         """Add ``predicted``, which is never negative, and the ``line_forecast`` to compare it with."""
         rows = apply_lines(_with_weekday(points), self.lines, self.keys, F.col("hour_of_day"), "line_forecast")
-        rows = join_groups(rows, self.daily, [*self.keys, "hour_of_day"], "left")
+        rows = join_groups(rows, self.daily, [*self.keys, "hour_of_day"])
         # A week has 168 hours, whatever the size of the data.
         rows = rows.join(F.broadcast(self.weekly), _WEEK_HOUR, "left")
         seasonal = F.expm1(F.col("level") + F.coalesce("effect", F.lit(0.0)))

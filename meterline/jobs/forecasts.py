@@ -13,12 +13,12 @@ from meterline.operators.columns import no_rows
 from meterline.operators.traffic import USUAL_LIMITS, TripLimits, plausible_trips
 from meterline.operators.trips import parse_trips
 from meterline.operators.volumes import hourly_volumes, located_pickups
-from meterline.paths import PathLike
 from meterline.schemas import record
 from meterline.session import cached
 from meterline.sinks.keyed_table import KeyedTable
 from meterline.sinks.log_table import LogTable
 from meterline.sources.hourly_csv import HourlyCsv
+from meterline.storage.paths import PathLike
 
 _HOUR_PREDICTION = record(hour_of_day="integer", coefficient="double", intercept="double", predicted="double")
 

@@ -3,15 +3,16 @@
 import logging
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from meterline.functions.documents import INDEX_PREFIX
-from meterline.operators.documents import by_pickup_day, incomplete_updates, trip_documents
+from meterline.operators.documents import FIRST_VERSION, by_pickup_day, incomplete_updates, trip_documents
 from meterline.operators.reconciliation import unindexed_trips
-from meterline.scratch import materialize
 from meterline.sinks.bulk_requests import BulkRequestFiles
-from meterline.sinks.delivery import Delivery
 from meterline.sinks.document_index import DocumentSink
 from meterline.sinks.log_table import LogTable
+from meterline.storage.delivery import Delivery
+from meterline.storage.scratch import materialize
 
 log = logging.getLogger(__name__)
 
@@ -30,6 +31,12 @@ def repair(trips: DataFrame, documents: DataFrame, requests: BulkRequestFiles, p
     return missing
 
 
+def post_requests(requests: BulkRequestFiles, index: DocumentSink) -> None:
+    """Index the documents of request files. Each is named after its place, so a rerun adds nothing."""
+    names = {"doc_id": F.md5(F.concat_ws(":", "request", "place")), "doc_version": F.lit(FIRST_VERSION)}
+    index.add(requests.read().withColumns(names), Delivery(repeated=True))
+
+
 def upsert(updates: DataFrame, index: DocumentSink, quarantine: LogTable, delivery: Delivery | None = None) -> None:
     """Merge the complete updates into the indexes and quarantine the others."""
     quarantine.append(incomplete_updates(updates), delivery)

@@ -9,6 +9,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from meterline.operators.columns import in_partitions_of
 from meterline.operators.groups import join_groups
 from meterline.operators.messages import decode_records
 from meterline.operators.quality import account_for_files
@@ -25,12 +26,11 @@ from meterline.operators.trips import (
     with_measures,
 )
 from meterline.schemas import POSITION, record
-from meterline.scratch import materialize
 from meterline.session import run_together
 from meterline.sinks.archive import CsvArchive
-from meterline.sinks.delivery import in_partitions_of
 from meterline.sinks.log_table import LogTable
 from meterline.sinks.trip_table import PARTITION, TripTable, with_pickup_date
+from meterline.storage.scratch import materialize
 
 REFUSED_FILE = record(object_key="string", bad_lines="long", first_bad_line="long")
 REJECTED_RECORD = record(archive_line="string", reason="string")

@@ -3,14 +3,14 @@
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from meterline.operators.columns import in_partitions_of
 from meterline.operators.groups import join_groups
 from meterline.operators.quality import first_ingestions
-from meterline.paths import PathLike
 from meterline.schemas import record
-from meterline.scratch import materialize
-from meterline.sinks.delivery import in_partitions_of
 from meterline.sinks.exports import CompressedCopy
 from meterline.sinks.trip_table import PARTITION, TripTable
+from meterline.storage.paths import PathLike
+from meterline.storage.scratch import materialize
 
 ROWS_PER_FILE = 1_000_000
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from meterline.operators.routes import travel_times
 from meterline.operators.traffic import USUAL_LIMITS, TripLimits
-from meterline.scratch import materialize
+from meterline.storage.scratch import materialize
 
 PAIR = ["from_location_id", "to_location_id"]
 

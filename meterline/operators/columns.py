@@ -6,6 +6,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+# ``monotonically_increasing_id`` counts a task's rows in its low 33 bits.
+MAX_ROWS_PER_TASK = 1 << 33
+
+
+def row_in_task() -> Column:
+    """The number of rows that came before the current one in its task."""
+    return F.monotonically_increasing_id() % MAX_ROWS_PER_TASK
+
 
 def with_columns_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
     """Like ``withColumns``, for costly expressions that later steps filter on.
@@ -28,3 +36,10 @@ def conform(rows: DataFrame, schema: StructType) -> DataFrame:
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty DataFrame that the optimizer knows to be empty."""
     return conform(spark.range(0).select().limit(0), schema)
+
+
+def in_partitions_of(rows: DataFrame, partition: str) -> Column:
+    """A filter that prunes a table to the partitions of ``rows``. It collects one value per partition."""
+    texts = [row[0] for row in rows.select(partition).distinct().select(F.col(partition).cast("string")).collect()]
+    listed = F.col(partition).cast("string").isin([text for text in texts if text is not None])
+    return listed | F.isnull(partition) if None in texts else listed

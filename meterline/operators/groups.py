@@ -11,13 +11,13 @@ from operator import and_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterline.scratch import materialize
+from meterline.storage.scratch import materialize
 
 # A block of a running total spans 2**20 positions, so no task holds more rows of a group than that.
 BLOCK_BITS = 20
 
 
-def join_groups(rows: DataFrame, per_group: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def join_groups(rows: DataFrame, per_group: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join rows to a table with one row per group. A null key is a group, as in ``groupBy``.
 
     Nothing is broadcast by hint: Spark does that when it finds ``per_group`` small, and otherwise

@@ -9,6 +9,7 @@ from meterline.functions.records import RECORD_FIELD_COUNT, decode_record, encod
 from meterline.operators.columns import with_columns_once
 from meterline.operators.groups import join_groups, number_rows
 from meterline.schemas import POSITION, record
+from meterline.storage.scratch import materialize
 
 # What a keyed message carries besides its key and value.
 KEYED_HEADERS = record(source_partition="long", source_offset="long", key_sequence="long")
@@ -66,7 +67,7 @@ def end_positions(messages: DataFrame, moment: datetime | None = None) -> DataFr
 
 def unread_messages(messages: DataFrame, positions: DataFrame) -> DataFrame:
     """The messages, batch or streaming, at or after their partition's position; all, if it has none."""
-    return join_groups(messages, positions, ["partition_id"], "left").where(_is_unread()).drop("next_offset")
+    return join_groups(messages, positions, ["partition_id"]).where(_is_unread()).drop("next_offset")
 
 
 def consumer_backlog(messages: DataFrame, commits: DataFrame) -> DataFrame:
@@ -74,9 +75,9 @@ def consumer_backlog(messages: DataFrame, commits: DataFrame) -> DataFrame:
 
     Offsets have gaps, so the backlog is counted and not taken as a difference.
     """
-    positions = committed_positions(commits)
+    positions = materialize(committed_positions(commits), "positions")
     held = (
-        join_groups(messages, positions, ["partition_id"], "left")
+        join_groups(messages, positions, ["partition_id"])
         .groupBy("partition_id")
         .agg(
             F.min("msg_offset").alias("first_offset"),

@@ -1,5 +1,6 @@
 """Comparing what the files, the table, the topic and the indexes hold, since they share no transaction."""
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -13,6 +14,7 @@ from meterline.operators.groups import join_groups
 from meterline.operators.messages import decode_records
 from meterline.operators.trips import METERED_COLUMNS
 from meterline.schemas import MEASURED_TRIP, TRIP
+from meterline.storage.scratch import materialize
 
 # The values that every sink keeps exactly, and by which a trip is recognised across them.
 TRIP_KEY = ("pickup_ts", "dropoff_ts", "pickup_location_id", "dropoff_location_id")
@@ -50,36 +52,37 @@ def sink_totals(trips: DataFrame, messages: DataFrame, documents: DataFrame) ->
 def unindexed_trips(trips: DataFrame, documents: DataFrame, prefix: str = INDEX_PREFIX) -> DataFrame:
     """The first ingestion of each stored trip that no index holds, with the ``index_name`` it belongs in.
 
-    Trips whose index no longer exists have expired with it and are not reported.
+    Trips whose index no longer exists have expired with it and are not reported. So only the rows
+    ingested on the days still indexed are compared, and the rest of the history is merely searched for
+    earlier copies of the few that are missing.
     """
-    measures = [name for name in MEASURED_TRIP.names if name not in TRIP_KEY]
-    stored = trips.dropna(subset=TRIP_KEY).withColumns({name: period_start(name, 1) for name in TRIP_KEY[:2]})
-    first = (
-        stored.groupBy(*TRIP_KEY)
-        .agg(F.min(F.struct("ingest_ts", *measures)).alias("first"))
-        .select(*TRIP_KEY, "first.*")
-        .select(*TRIP.names, processing_day_index(prefix).alias("index_name"))
-    )
-    absent = first.join(_index_keys(documents).distinct(), list(TRIP_KEY), "left_anti")
-    return join_groups(absent, documents.select("index_name").distinct(), ["index_name"], "left_semi")
+    indexes = materialize(documents.select("index_name").distinct(), "index-names")
 
+    def still_indexed(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("index_name", processing_day_index(prefix)).join(indexes, "index_name", "left_semi")
 
-def unmatched_trips(candidates: DataFrame, stored: DataFrame) -> DataFrame:
-    """Each distinct candidate trip, once, whose six metered values no stored trip has.
+    key = list(TRIP_KEY)
+    stored = trips.dropna(subset=key).withColumns({name: period_start(name, 1) for name in ("pickup_ts", "dropoff_ts")})
+    missing = materialize(_only_in_first(still_indexed(stored), _index_keys(documents), key), "missing-keys")
+    first = F.min(F.struct("ingest_ts", *(name for name in MEASURED_TRIP.names if name not in key)))
+    firsts = join_groups(stored, missing, key, "left_semi").groupBy(key).agg(first.alias("first"))
+    return still_indexed(firsts.select(*key, "first.*")).select(*TRIP.names, "index_name")
 
-    One aggregation over both sides shuffles less than a distinct and an anti join would.
-    """
 
-    def marked(trips: DataFrame, is_stored: bool) -> DataFrame:
-        return trips.select(*METERED_COLUMNS, F.lit(is_stored).alias("stored"))
+def unmatched_trips(candidates: DataFrame, stored: DataFrame) -> DataFrame:
+    """Each distinct candidate trip, once, whose six metered values no stored trip has."""
+    return _only_in_first(candidates, stored, METERED_COLUMNS)
+
 
+def _only_in_first(first: DataFrame, second: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Like ``subtract``, but as one aggregation, so that a much repeated row shrinks before the shuffle."""
     return (
-        marked(candidates, False)
-        .unionByName(marked(stored, True))
-        .groupBy(*METERED_COLUMNS)
-        .agg(F.bool_or("stored").alias("stored"))
-        .where(~F.col("stored"))
-        .drop("stored")
+        first.select(*columns, F.lit(False).alias("matched"))
+        .unionByName(second.select(*columns, F.lit(True).alias("matched")))
+        .groupBy(*columns)
+        .agg(F.bool_or("matched").alias("matched"))
+        .where(~F.col("matched"))
+        .drop("matched")
     )
 
 

@@ -56,7 +56,7 @@ def frequent_routes(trips: DataFrame, min_share: float = 0.001) -> DataFrame:
 
 def daily_route_sketches(trips: DataFrame) -> DataFrame:
     """Per pickup date, the number of trips and a mergeable HyperLogLog sketch of their routes."""
-    route = F.concat_ws(":", F.length("pickup_location_id").cast("string"), *ROUTE.names)
+    route = F.xxhash64(*ROUTE.names)
     return (
         routed_trips(trips)
         .where(F.isnotnull("pickup_ts"))

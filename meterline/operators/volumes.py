@@ -14,7 +14,7 @@ from meterline.functions.clock import (
     utc_date,
 )
 from meterline.operators.groups import running_total
-from meterline.scratch import materialize
+from meterline.storage.scratch import materialize
 
 
 def hourly_volumes(trips: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
@@ -30,11 +30,8 @@ def located_pickups(trips: DataFrame) -> DataFrame:
 
 def busiest_locations(trips: DataFrame, top: int = 10) -> DataFrame:
     """Each day's ``top`` pickup locations, with their share of the day and their count a week earlier."""
-    daily = (
-        located_pickups(trips)
-        .groupBy(utc_date("pickup_ts").alias("pickup_date"), "pickup_location_id")
-        .agg(F.count("*").alias("trips"))
-    )
+    days = located_pickups(trips).groupBy(utc_date("pickup_ts").alias("pickup_date"), "pickup_location_id")
+    daily = materialize(days.agg(F.count("*").alias("trips")), "daily-pickups")
     by_volume = Window.partitionBy("pickup_date").orderBy(F.desc("trips"), "pickup_location_id")
     leaders = daily.withColumn("day_rank", F.row_number().over(by_volume)).where(F.col("day_rank") <= top)
     totals = daily.groupBy("pickup_date").agg(F.sum("trips").alias("day_trips"))

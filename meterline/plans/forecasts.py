@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from meterline.forecasting import backtests, clusters, lines, points, robust, seasonal
 from meterline.jobs.forecasts import pickup_forecast, score_later_trips, series_model_table, store_series_lines
 from meterline.schemas import ROUTE
-from meterline.scratch import scratch_folder
 from meterline.sources.datasets import read_table
+from meterline.storage.scratch import scratch_folder
 
 AFTERNOON_HOURS = (13, 14, 15, 16, 17)
 TRAINING_CUTOFF = datetime(2024, 2, 26, tzinfo=UTC)

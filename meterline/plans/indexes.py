@@ -8,12 +8,12 @@ from meterline.operators.documents import decode_documents, identified_documents
 from meterline.operators.reconciliation import TRIP_KEY
 from meterline.operators.trips import enrich_messages
 from meterline.schemas import DOCUMENT, DOCUMENT_KEY, REJECTED_DOCUMENT, TRIP
-from meterline.scratch import scratch_folder
 from meterline.sinks.bulk_requests import DOCUMENTS_PER_REQUEST, BulkRequestFiles
-from meterline.sinks.delivery import Delivery
 from meterline.sinks.document_index import DocumentIndex
 from meterline.sinks.log_table import LogTable
 from meterline.sources.datasets import read_table
+from meterline.storage.delivery import Delivery
+from meterline.storage.scratch import scratch_folder
 
 
 def trip_index_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,7 +30,7 @@ def decode_trip_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bulk_index_requests(spark: SparkSession, data_dir: str, per_request: int = DOCUMENTS_PER_REQUEST) -> DataFrame:
     """What the bulk requests that rebuild the indexes from the trip table hold, per index."""
-    requests = BulkRequestFiles(spark, scratch_folder(spark, "bulk"), per_request)
+    requests = BulkRequestFiles(spark, scratch_folder(spark, "bulk") / "requests", per_request)
     indexing.rebuild(read_table(spark, data_dir, "stored_trips"), requests)
     entries = requests.read().withColumn("doc", F.from_json("doc", "diffDT int, ts bigint"))
     return entries.groupBy("index_name").agg(
@@ -56,8 +56,8 @@ def upsert_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def repair_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored trips that the indexes lack, for which bulk requests have now been written."""
     trips, documents = read_table(spark, data_dir, "stored_trips"), read_table(spark, data_dir, "index_documents")
-    missing = indexing.repair(trips, documents, BulkRequestFiles(spark, scratch_folder(spark, "repair")))
-    return missing.select(*TRIP_KEY, "index_name", "ingest_ts")
+    requests = BulkRequestFiles(spark, scratch_folder(spark, "repair") / "requests")
+    return indexing.repair(trips, documents, requests).select(*TRIP_KEY, "index_name", "ingest_ts")
 
 
 def reindex_by_pickup_date(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,11 +7,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from meterline.forecasting.lines import LINE
 from meterline.jobs.forecasts import location_lines
-from meterline.paths import PathLike
-from meterline.scratch import materialize, scratch_folder
 from meterline.sinks.keyed_table import KeyedTable
 from meterline.sinks.log_table import LogTable
 from meterline.sources.datasets import read_table, table_topic
+from meterline.storage.paths import PathLike
+from meterline.storage.scratch import materialize, scratch_folder
 from meterline.streaming import live_tables
 from meterline.streaming.runner import StreamOptions
 from meterline.streaming.trends import TrendStore, start_trend_models

@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from meterline.functions.parsing import parse_hourly_time
 from meterline.operators import chains, routes, traffic, volumes
-from meterline.scratch import scratch_folder
 from meterline.sinks.keyed_table import KeyedTable
 from meterline.sources.bucket import Bucket
 from meterline.sources.datasets import read_table
 from meterline.sources.hourly_csv import HourlyCsv
+from meterline.storage.scratch import scratch_folder
 
 
 def hourly_volume(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,10 +11,10 @@ from meterline.operators.groups import join_groups
 from meterline.operators.quality import ingest_delays, wrong_measures
 from meterline.operators.reconciliation import compare_sinks
 from meterline.operators.trips import METERED_COLUMNS
-from meterline.scratch import materialize, scratch_folder
 from meterline.sinks.exports import CODEC_FORMATS, CompressedCopy
 from meterline.sinks.trip_table import PARTITION, TripTable
 from meterline.sources.datasets import read_table
+from meterline.storage.scratch import materialize, scratch_folder
 
 
 def append_trip_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,5 +97,5 @@ def _changes_by_date(table: TripTable, before: DataFrame) -> DataFrame:
         F.count("*").alias("rows_after"),
         F.sum("trip_minutes").alias("total_minutes"),
     )
-    changes = join_groups(after, before, [PARTITION], "left").fillna(0, ["rows_before"])
+    changes = join_groups(after, before, [PARTITION]).fillna(0, ["rows_before"])
     return changes.select(PARTITION, "reloaded", "rows_before", "rows_after", "total_minutes")

@@ -5,20 +5,14 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterline.operators.messages import (
-    KEYED_HEADERS,
-    consumer_backlog,
-    end_positions,
-    keyed_messages,
-    output_messages,
-)
+from meterline.operators.messages import KEYED_HEADERS, consumer_backlog, end_positions, keyed_messages, output_messages
 from meterline.operators.trips import parse_trips
 from meterline.schemas import POSITION, REJECTED_MESSAGE, TRIP
-from meterline.scratch import scratch_folder
 from meterline.sinks.archive import RECORDS_PER_HEADER, CsvArchive
 from meterline.sinks.log_table import LogTable
 from meterline.sources.datasets import read_table, table_topic
 from meterline.sources.topics import FolderTopic
+from meterline.storage.scratch import scratch_folder
 from meterline.streaming.archiver import start_archiver
 from meterline.streaming.relays import start_value_relay
 from meterline.streaming.runner import StreamOptions

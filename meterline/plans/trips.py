@@ -7,10 +7,10 @@ from meterline.jobs.loading import REFUSED_FILE, load_clean_files
 from meterline.operators import trips
 from meterline.operators.quality import profile_fields
 from meterline.schemas import POSITION, REJECTED_MESSAGE, TRIP
-from meterline.scratch import scratch_folder
 from meterline.sinks.log_table import LogTable
 from meterline.sinks.trip_table import TripTable
 from meterline.sources.datasets import read_table
+from meterline.storage.scratch import scratch_folder
 
 CITY_ZONE = "America/New_York"
 

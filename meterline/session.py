@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -13,13 +13,14 @@ PARQUET_SETTINGS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
 # No result depends on any of these.
 _RECOMMENDED_SETTINGS = {"spark.sql.session.timeZone": "UTC", "spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
 _START_SETTINGS = {"spark.ui.enabled": "false", "spark.python.sql.dataFrameDebugging.enabled": "false"}
+_CACHE_SETTINGS = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
 
 
 def build_session(app_name: str, master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings wherever neither the caller nor the cluster chose."""
     builder = SparkSession.builder.appName(app_name).config(map={**_START_SETTINGS, **(settings or {})})
     spark = (builder.master(master) if master else builder).getOrCreate()
-    for key, value in _unset(spark, _RECOMMENDED_SETTINGS | PARQUET_SETTINGS | machine_settings(spark)).items():
+    for key, value in _unset(spark, _RECOMMENDED_SETTINGS | PARQUET_SETTINGS | shuffle_settings(spark)).items():
         spark.conf.set(key, value)
     return spark
 
@@ -28,31 +29,41 @@ def runs_on_one_machine(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
 
-def machine_settings(spark: SparkSession) -> dict[str, str]:
-    """One shuffle partition per core on a single machine. A cluster sizes its own shuffles."""
-    if not runs_on_one_machine(spark):
-        return {}
-    return {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+def shuffle_settings(spark: SparkSession, partitions: int | None = None) -> dict[str, str]:
+    """The given number of shuffle partitions, or one per core on a single machine. A cluster has its own."""
+    if not partitions and runs_on_one_machine(spark):
+        partitions = spark.sparkContext.defaultParallelism
+    return {"spark.sql.shuffle.partitions": str(partitions)} if partitions else {}
 
 
 @contextmanager
-def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply, for the length of the block, those of ``settings`` that the session has not set."""
-    applied = _unset(spark, settings)
-    for key, value in applied.items():
+def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply ``settings`` for the length of the block."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
         spark.conf.set(key, value)
     try:
         yield
     finally:
-        for key in applied:
-            spark.conf.unset(key)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> AbstractContextManager[None]:
+    """Apply, for the length of the block, those of ``settings`` that the session has not set."""
+    return temporary_settings(spark, _unset(spark, settings))
 
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache ``rows`` for the length of the block. Lineage is kept, so lost blocks are recomputed."""
+    with default_settings(rows.sparkSession, _CACHE_SETTINGS):
+        rows.persist()
     try:
-        yield rows.persist()
+        yield rows
     finally:
         rows.unpersist()
 

@@ -4,15 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterline.functions.records import RECORD_HEADER
-from meterline.paths import PathLike, StoragePath
-from meterline.sinks.delivery import Delivery, publish_folder
+from meterline.operators.columns import row_in_task
+from meterline.storage.delivery import Delivery, publish_folder, published_names
+from meterline.storage.paths import PathLike, StoragePath
 
 LINE_ENDING = "\r\n"
 RECORDS_PER_HEADER = 100
 
-# The low 33 bits of ``monotonically_increasing_id`` count the rows of a task.
-_ROW_IN_TASK = (1 << 33) - 1
-
 
 class CsvArchive:
     """UTF-8 files with CRLF endings, where a header comes first and again after every so many records.
@@ -42,10 +40,18 @@ class CsvArchive:
 
     def append(self, messages: DataFrame, delivery: Delivery | None = None) -> None:
         """Write each ``msg_value`` verbatim. Values that ``unarchivable_reason`` names do not belong here."""
-        opens_block = F.monotonically_increasing_id().bitwiseAND(_ROW_IN_TASK) % self.records_per_header == 0
+        opens_block = row_in_task() % self.records_per_header == 0
         text = F.concat(F.when(opens_block, RECORD_HEADER + LINE_ENDING).otherwise(""), "msg_value")
         writer = messages.select(text).write.options(lineSep=LINE_ENDING, maxRecordsPerFile=self.records_per_file)
-        publish_folder(self.path, (delivery or Delivery()).label, writer.text)
+
+        def write(folder: str) -> None:
+            """Spark's CSV writer would quote the records, so they are written as text and renamed."""
+            writer.text(folder)
+            draft = StoragePath(self.spark, folder)
+            for name in published_names(draft):
+                (draft / name).move_to(draft / name.replace(".txt", ".csv"))
+
+        publish_folder(self.path, (delivery or Delivery()).label, write)
 
     def read(self) -> DataFrame:
         """Every ``archive_line`` other than the headers, from all files under the archive's folder."""

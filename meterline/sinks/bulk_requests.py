@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from meterline.functions.documents import bulk_action
-from meterline.paths import PathLike, StoragePath
+from meterline.storage.paths import PathLike, StoragePath
 
 DOCUMENTS_PER_REQUEST = 5_000
 
@@ -23,26 +23,26 @@ class BulkRequestFiles:
         """Write ``index_name`` and ``doc`` rows as requests without ids, and return their number.
 
         There is no shuffle. A task opens a file only when it has a document for it, so no request is
-        empty, and a busy index is written by every task that reads a part of it.
+        empty, and a busy index is written by every task that reads a part of it. Fails if the folder
+        exists, since posting two sets of requests would index every trip twice.
         """
         written = Observation()
         entries = documents.select("index_name", F.concat_ws("\n", bulk_action(F.col("index_name")), "doc"))
         (
             entries.observe(written, F.count("*").alias("documents"))
-            .write.mode("append")
-            .partitionBy("index_name")
+            .write.partitionBy("index_name")
             .option("maxRecordsPerFile", self.documents_per_request)
             .text(str(self.path))
         )
         return written.get.get("documents", 0)
 
     def read(self) -> DataFrame:
-        """Each ``doc``, the ``index_name`` that its request's first action names, and its ``place`` there."""
+        """Each ``doc`` with the ``index_name`` of its ``request`` file and its ``place`` in that file."""
         requests = self.spark.read.text(self.path.literal, wholetext=True, recursiveFileLookup=True)
         index_name = F.get_json_object(F.substring_index("value", "\n", 1), "$.index._index")
         return (
-            requests.withColumn("index_name", index_name)
-            .select("index_name", F.posexplode(F.split("value", "\n")).alias("line", "doc"))
+            requests.select(index_name.alias("index_name"), F.col("_metadata.file_name").alias("request"), "value")
+            .select("index_name", "request", F.posexplode(F.split("value", "\n")).alias("line", "doc"))
             .where(F.col("line") % 2 == 1)
-            .select("index_name", "doc", F.shiftright("line", 1).alias("place"))
+            .select("index_name", "doc", "request", F.shiftright("line", 1).alias("place"))
         )

@@ -5,12 +5,12 @@ from typing import Protocol
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterline.operators.columns import conform, no_rows
+from meterline.operators.columns import conform, in_partitions_of, no_rows
 from meterline.operators.documents import newest_documents, winning_updates
-from meterline.paths import PathLike, StoragePath
 from meterline.schemas import DOCUMENT, DOCUMENT_KEY, record
 from meterline.session import cached
-from meterline.sinks.delivery import Delivery, in_partitions_of, own_pending_folder
+from meterline.storage.delivery import Delivery, own_pending_folder
+from meterline.storage.paths import PathLike, StoragePath
 
 INSERTED = "inserted"
 REPLACED = "replaced"

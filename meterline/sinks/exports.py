@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType, TimestampType
 
-from meterline.paths import PathLike, StoragePath
 from meterline.schemas import TRIP, record
 from meterline.session import PARQUET_SETTINGS, default_settings
+from meterline.storage.paths import PathLike, StoragePath
 
 # The file format for each codec. Spark ships an LZO codec for ORC only.
 CODEC_FORMATS = {"snappy": "parquet", "lzo": "orc"}

@@ -2,15 +2,15 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from meterline.operators.columns import conform, no_rows
 from meterline.operators.groups import join_groups
-from meterline.paths import OwnPath, PathLike, StoragePath
 from meterline.schemas import record
-from meterline.sinks.delivery import Delivery, publish_folder, published_names
+from meterline.storage.delivery import Delivery, numbered_name, publish_folder, published_names
+from meterline.storage.paths import OwnPath, PathLike, StoragePath
 
 _CHANGES = "changes"
 _SNAPSHOT = "snapshot"
@@ -56,7 +56,8 @@ class KeyedTable:
         delivery = delivery or Delivery()
         self._publish(changes, _CHANGES, delivery.label)
         names = published_names(self.path)
-        if len(_since_snapshot(names)) > self.snapshot_every or names[-1].endswith(f".{_SNAPSHOT}.{delivery.label}"):
+        snapshot_to_finish = names[-1].endswith(f".{_SNAPSHOT}.{delivery.label}")
+        if snapshot_to_finish or len(_since_snapshot(names)) > self.snapshot_every:
             self.replace(self.read(), delivery)
 
     def accumulate(self, increments: DataFrame, delivery: Delivery | None = None) -> None:
@@ -66,8 +67,8 @@ class KeyedTable:
     def added_to_stored(self, increments: DataFrame, columns: Sequence[str]) -> DataFrame:
         """``increments`` with each key's stored value added to the given columns."""
         stored = self.read(among=increments).select(*self.keys, F.struct(*columns).alias("stored"))
-        totals = {name: F.col(name) + _or_zero(F.col("stored")[name]) for name in columns}
-        return join_groups(increments, stored, self.keys, "left").withColumns(totals).drop("stored")
+        totals = {name: F.col(name) + F.coalesce(F.col("stored")[name], F.lit(0)) for name in columns}
+        return join_groups(increments, stored, self.keys).withColumns(totals).drop("stored")
 
     def replace(self, rows: DataFrame, delivery: Delivery | None = None) -> None:
         """Make ``rows`` the whole table."""
@@ -76,10 +77,7 @@ class KeyedTable:
             self._remove_own_folders(before=still_read[0])
 
     def _publish(self, rows: DataFrame, kind: str, label: str) -> bool:
-        names = published_names(self.path)
-        revision = int(names[-1].partition(".")[0]) + 1 if names else 0
-        ending = f".{kind}.{label}"
-        name = next((name for name in names if name.endswith(ending)), f"{revision:012d}{ending}")
+        revision, name = numbered_name(self.path, f"{kind}.{label}")
         revised = conform(rows, self.schema).withColumn("revision", F.lit(revision).cast("long"))
         written = publish_folder(self.path, name, revised.write.parquet)
         if written:
@@ -96,7 +94,3 @@ class KeyedTable:
 def _since_snapshot(names: list[str]) -> list[str]:
     snapshots = [place for place, name in enumerate(names) if name.split(".")[1] == _SNAPSHOT]
     return names[max(snapshots, default=0) :]
-
-
-def _or_zero(value: Column) -> Column:
-    return F.coalesce(value, F.lit(0))

@@ -4,9 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from meterline.operators.columns import conform, no_rows
-from meterline.paths import PathLike, StoragePath
-from meterline.sinks.delivery import Delivery, publish_folder
-from meterline.sources.bucket import watch_files
+from meterline.storage.delivery import Delivery, publish_folder, watch_files
+from meterline.storage.paths import PathLike, StoragePath
 
 
 class LogTable:

@@ -1,7 +1,8 @@
 """Daily document indexes in a live search cluster that speaks the Elasticsearch bulk API."""
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from itertools import chain
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -15,8 +16,8 @@ from meterline.operators.documents import winning_updates
 from meterline.schemas import DOCUMENT, REJECTED_DOCUMENT, record
 from meterline.sinks import bulk_client
 from meterline.sinks.bulk_client import REFUSED, BulkClient, Item, Result
-from meterline.sinks.delivery import Delivery
 from meterline.sinks.log_table import LogTable
+from meterline.storage.delivery import Delivery
 
 # A refused document has a receipt of its own; the others are only counted, per index and outcome.
 RECEIPT = record(REJECTED_DOCUMENT, outcome="string", documents="long")
@@ -31,8 +32,8 @@ class SearchCluster:
     """Posts documents from the executors and keeps ``receipts``, a table of ``RECEIPT`` rows.
 
     A document with an id and a version can be sent any number of times: the cluster answers a resend
-    or a stale version with a conflict, which counts as ``superseded``. Clusters from version 8 on
-    have no document types and need ``document_type=None``.
+    or a stale version with a conflict, which counts as ``superseded``. One without an id is doubled if
+    its task is retried. Clusters from version 8 on have no types and need ``document_type=None``.
     """
 
     def __init__(self, client: BulkClient, receipts: LogTable, document_type: str | None = DOCUMENT_TYPE):
@@ -67,24 +68,21 @@ class SearchCluster:
         return self.receipts.read().where(F.col("outcome") == REFUSED).select(*REJECTED_DOCUMENT.names)
 
 
-def _sender(client: BulkClient):
+def _sender(client: BulkClient) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """A task that posts its documents and returns their receipts."""
     receipt_schema = to_arrow_schema(RECEIPT)
 
-    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = batch.to_pylist()
-            results = [Result(row, REFUSED, row["reason"]) for row in rows if row["reason"]]
-            results += client.send(Item(row, row["lines"]) for row in rows if not row["reason"])
-            counts = Counter((row["index_name"], outcome) for row, outcome, _ in results if outcome != REFUSED)
-            receipts = [
-                {"index_name": index, "outcome": outcome, "documents": count}
-                for (index, outcome), count in counts.items()
-            ]
-            receipts += [
-                row | {"reason": reason, "outcome": outcome, "documents": 1}
-                for row, outcome, reason in results
-                if outcome == REFUSED
-            ]
-            yield pa.RecordBatch.from_pylist(receipts, receipt_schema)
-
-    return send
+    def receipts_for(batch: pa.RecordBatch) -> Iterator[dict]:
+        indexes, reasons, lines = (batch[name].to_pylist() for name in ("index_name", "reason", "lines"))
+        held_back = (Result(row, REFUSED, reason) for row, reason in enumerate(reasons) if reason)
+        answered = client.send(Item(row, lines[row]) for row, reason in enumerate(reasons) if not reason)
+        counts = Counter()
+        for row, outcome, reason in chain(held_back, answered):
+            if outcome == REFUSED:
+                yield batch.slice(row, 1).to_pylist()[0] | {"reason": reason, "outcome": outcome, "documents": 1}
+            else:
+                counts[indexes[row], outcome] += 1
+        for (index_name, outcome), count in counts.items():
+            yield {"index_name": index_name, "outcome": outcome, "documents": count}
+
+    return lambda batches: (pa.RecordBatch.from_pylist(list(receipts_for(batch)), receipt_schema) for batch in batches)

@@ -7,14 +7,15 @@ from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from meterline.functions.clock import utc_date
-from meterline.operators.columns import conform
-from meterline.paths import PathLike, StoragePath
+from meterline.operators.columns import conform, in_partitions_of
 from meterline.schemas import POSITION, TRIP, record
 from meterline.session import PARQUET_SETTINGS, default_settings
-from meterline.sinks.delivery import Delivery, not_yet_stored, own_pending_folder
+from meterline.storage.delivery import Delivery, own_pending_folder
+from meterline.storage.paths import PathLike, StoragePath
 
 # Where a row came from. Each loader fills in what it knows.
 LINEAGE = record(POSITION, object_key="string", loaded_by="string")
@@ -82,7 +83,7 @@ class TripTable:
         self._catch_up()
         rows = self._arranged(trips)
         if delivery and delivery.repeated:
-            rows = not_yet_stored(rows, self.read(), PARTITION)
+            rows = self._not_yet_stored(rows)
         with default_settings(rows.sparkSession, PARQUET_SETTINGS), own_pending_folder(self.location) as options:
             # In SQL, because ``insertInto`` ignores write options.
             listed = ", ".join(f"'{key}' = '{value}'" for key, value in options.items())
@@ -113,6 +114,18 @@ class TripTable:
     def _arranged(self, trips: DataFrame) -> DataFrame:
         return conform(with_pickup_date(trips), self.schema)
 
+    def _not_yet_stored(self, rows: DataFrame) -> DataFrame:
+        """The rows of a repeated delivery that the table lacks, read from their dates and times only.
+
+        Rows name their source message or file, so equal rows are from the same delivery. They are
+        matched one for one, which keeps the repeats that a file holds.
+        """
+        # The first attempt may have stopped between writing a new date and entering it in the catalog.
+        self.spark.catalog.recoverPartitions(self.name)
+        first, last = rows.agg(F.min("ingest_ts"), F.max("ingest_ts")).first()
+        same_time = F.col("ingest_ts").between(F.lit(first), F.lit(last))
+        return rows.exceptAll(self.read().where(in_partitions_of(rows, PARTITION) & same_time))
+
     def _catch_up(self) -> None:
         """Enter in the catalog the accepted versions that it does not know yet."""
         versions = self.location / _VERSIONS

@@ -4,20 +4,11 @@ from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
 from meterline.operators.groups import number_rows
-from meterline.paths import PathLike, StoragePath
 from meterline.schemas import FILE_LINE
-
-# By default a file stream ignores files dated a week before its newest, as restored files may be.
-_ANY_FILE_AGE = "36500d"
-
-
-def watch_files(spark: SparkSession, max_files_per_batch: int | None = None) -> DataStreamReader:
-    """A stream reader that takes up every file under a path once, through all folders."""
-    reader = spark.readStream.options(recursiveFileLookup=True, maxFileAge=_ANY_FILE_AGE)
-    return reader.option("maxFilesPerTrigger", max_files_per_batch) if max_files_per_batch else reader
+from meterline.storage.delivery import watch_files
+from meterline.storage.paths import PathLike, StoragePath
 
 
 class Bucket:

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from meterline import schemas
-from meterline.paths import PathLike, StoragePath
 from meterline.sources.topics import FolderTopic
+from meterline.storage.paths import PathLike, StoragePath
 
 TABLES = {
     "trip_file_lines": schemas.FILE_LINE,

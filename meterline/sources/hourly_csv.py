@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterline.functions.clock import format_utc
-from meterline.paths import PathLike, StoragePath
 from meterline.schemas import record
+from meterline.storage.paths import PathLike, StoragePath
 
 # The two column names of an hourly file, and the way it writes a time.
 TIME_COLUMN = "Hourly"

@@ -8,13 +8,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, StructType
 
-from meterline.operators.columns import conform
+from meterline.operators.columns import MAX_ROWS_PER_TASK, conform, row_in_task
 from meterline.operators.messages import end_positions, unread_messages
-from meterline.paths import PathLike, StoragePath
 from meterline.schemas import MESSAGE, POSITION, record
-from meterline.sinks.delivery import Delivery, publish_folder, published_names
-from meterline.sinks.log_table import LogTable
-from meterline.sources.bucket import watch_files
+from meterline.storage.delivery import Delivery, numbered_name, publish_folder, published_names, watch_files
+from meterline.storage.paths import PathLike, StoragePath
 
 # Where a consumer without saved progress begins. A DataFrame gives ``partition_id`` and
 # ``next_offset``; partitions that it lacks begin at their earliest message.
@@ -25,7 +23,6 @@ NO_HEADERS = record()
 
 _START_POSITIONS = record(partition_id="long", next_offset=DecimalType(20, 0))
 _KAFKA_EARLIEST = -2
-_ROW_BITS = 33
 
 
 class Topic(Protocol):
@@ -99,17 +96,16 @@ class FolderTopic:
 
         Others get their task as partition, and offsets that rise from one delivery to the next.
         """
+        number, name = numbered_name(self.path, (delivery or Delivery()).label)
         if "msg_offset" not in messages.columns:
-            row_in_task = F.monotonically_increasing_id().bitwiseAND((1 << _ROW_BITS) - 1)
-            first_offset = len(published_names(self.path)) << _ROW_BITS
             messages = messages.withColumns(
                 {
                     "partition_id": F.spark_partition_id(),
-                    "msg_offset": row_in_task + first_offset,
+                    "msg_offset": row_in_task() + number * MAX_ROWS_PER_TASK,
                     "arrived_at": F.current_timestamp(),
                 }
             )
-        publish_folder(self.path, (delivery or Delivery()).label, conform(messages, self.schema).write.parquet)
+        publish_folder(self.path, name, conform(messages, self.schema).write.parquet)
 
     def send_in_order(self, messages: DataFrame) -> None:
         """The offsets carry the order, so many tasks can write one partition. The topic must be empty."""
@@ -163,7 +159,10 @@ class KafkaTopic:
         records.write.save(format="kafka", mode="append", **self.producer_options())
 
     def consumer_options(self, start: Start) -> dict[str, str]:
-        """Seeking to given positions needs the number of partitions; without it the rest is filtered out."""
+        """The connector's options for reading. ``minPartitions`` lets several tasks share a busy partition.
+
+        Seeking to given positions needs the number of partitions; without it the rest is filtered out.
+        """
         if not isinstance(start, DataFrame):
             offsets = start
         elif self.partitions:
@@ -172,7 +171,8 @@ class KafkaTopic:
             offsets = json.dumps({self.name: dict.fromkeys(range(self.partitions), _KAFKA_EARLIEST) | positions})
         else:
             offsets = "earliest"
-        options = {"subscribe": self.name, "startingOffsets": offsets, "includeHeaders": "true"}
+        tasks = str(self.spark.sparkContext.defaultParallelism)
+        options = {"subscribe": self.name, "startingOffsets": offsets, "includeHeaders": "true", "minPartitions": tasks}
         if self.max_messages_per_batch:
             options["maxOffsetsPerTrigger"] = str(self.max_messages_per_batch)
         return options | self.options
@@ -213,7 +213,6 @@ class KafkaTopic:
 
 def _pinned(positions: DataFrame, checkpoint: PathLike) -> DataFrame:
     """Keep the positions of a consumer's first start, so that a restart cannot skip what came since."""
-    spark = positions.sparkSession
-    saved = LogTable(spark, StoragePath(spark, checkpoint) / "start", _START_POSITIONS)
-    saved.append(positions, Delivery("positions"))
-    return saved.read()
+    folder = StoragePath(positions.sparkSession, checkpoint)
+    publish_folder(folder, "start", conform(positions, _START_POSITIONS).write.parquet)
+    return positions.sparkSession.read.schema(_START_POSITIONS).parquet((folder / "start").literal)

@@ -11,16 +11,19 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
-from meterline.paths import StoragePath
 from meterline.session import PARQUET_SETTINGS, default_settings
+from meterline.storage.paths import StoragePath
 
 # Readers skip names that start with an underscore.
 _DRAFTS = "_drafts"
 _READY = ".ready"
 
+# By default a file stream ignores files dated a week before its newest, as restored files may be.
+_ANY_FILE_AGE = "36500d"
+
 
 @dataclass(frozen=True)
 class Delivery:
@@ -57,6 +60,20 @@ def published_names(parent: StoragePath) -> list[str]:
     return [name for name in parent.names() if not name.startswith(("_", "."))]
 
 
+def numbered_name(parent: StoragePath, label: str) -> tuple[int, str]:
+    """The number and the name ``NUMBER.LABEL`` of a delivery: its own if it has one, or else the next."""
+    numbered = (name.partition(".") for name in published_names(parent))
+    numbers = {known_label: int(digits) for digits, _, known_label in numbered if digits.isdecimal()}
+    number = numbers.get(label, max(numbers.values(), default=-1) + 1)
+    return number, f"{number:012d}.{label}"
+
+
+def watch_files(spark: SparkSession, max_files_per_batch: int | None = None) -> DataStreamReader:
+    """A stream reader that takes up every file under a path once, through all folders."""
+    reader = spark.readStream.options(recursiveFileLookup=True, maxFileAge=_ANY_FILE_AGE)
+    return reader.option("maxFilesPerTrigger", max_files_per_batch) if max_files_per_batch else reader
+
+
 @contextmanager
 def own_pending_folder(table: StoragePath) -> Iterator[dict[str, str]]:
     """Write options that keep an append's unfinished files apart from those of other appends.
@@ -70,22 +87,6 @@ def own_pending_folder(table: StoragePath) -> Iterator[dict[str, str]]:
     pending.remove()
 
 
-def not_yet_stored(rows: DataFrame, stored: DataFrame, partition: str) -> DataFrame:
-    """The rows of a repeated delivery that ``stored`` lacks. Only the partitions they touch are read.
-
-    Rows name their source message or file, so equal rows are from the same delivery. They are matched
-    one for one, which keeps the repeats that a file holds.
-    """
-    return rows.exceptAll(stored.where(in_partitions_of(rows, partition)).select(*rows.columns))
-
-
-def in_partitions_of(rows: DataFrame, partition: str) -> Column:
-    """A filter that prunes a table to the partitions of ``rows``. It collects one value per partition."""
-    values = [row[0] for row in rows.select(partition).distinct().collect()]
-    listed = F.col(partition).isin([value for value in values if value is not None])
-    return listed | F.isnull(partition) if None in values else listed
-
-
 def _move_files(draft: StoragePath, target: StoragePath) -> None:
     if not target.exists():
         draft.move_to(target)

@@ -30,9 +30,12 @@ class StoragePath:
     def __truediv__(self, name: str) -> StoragePath:
         return StoragePath(self.spark, f"{self._text.rstrip('/')}/{name}")
 
+    def _java(self, class_name: str):
+        return getattr(self.spark._jvm, class_name)
+
     @cached_property
     def _path(self):
-        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self._text)
+        return self._java("org.apache.hadoop.fs.Path")(self._text)
 
     @cached_property
     def _file_system(self):
@@ -60,7 +63,10 @@ class StoragePath:
         """The sorted names directly inside this folder; none if it does not exist."""
         if not self.exists():
             return []
-        return sorted(status.getPath().getName() for status in self._file_system.listStatus(self._path))
+        # Joined inside the JVM, because fetching the entries one by one takes a call for each.
+        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(self._file_system.listStatus(self._path))
+        joined = "," + self._java("org.apache.commons.lang3.ArrayUtils").toString(paths)[1:-1]
+        return sorted(joined.split(f",{self.qualified}/")[1:])
 
     def size_bytes(self) -> int:
         """The size of this file, or of all files under this folder."""

@@ -5,8 +5,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from meterline.paths import StoragePath
 from meterline.session import PARQUET_SETTINGS, default_settings, runs_on_one_machine
+from meterline.storage.paths import StoragePath
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 

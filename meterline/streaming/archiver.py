@@ -8,9 +8,9 @@ from meterline.functions.records import unarchivable_reason
 from meterline.schemas import POSITION
 from meterline.session import cached
 from meterline.sinks.archive import CsvArchive
-from meterline.sinks.delivery import Delivery
 from meterline.sinks.log_table import LogTable
 from meterline.sources.topics import Start, Topic
+from meterline.storage.delivery import Delivery
 from meterline.streaming.runner import StreamOptions, start_stream
 
 

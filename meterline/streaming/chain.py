@@ -8,12 +8,12 @@ from dataclasses import dataclass
 
 from pyspark.sql.streaming import StreamingQuery
 
-from meterline.paths import PathLike, StoragePath
 from meterline.schemas import REJECTED_MESSAGE
 from meterline.sinks.archive import CsvArchive
 from meterline.sinks.log_table import LogTable
 from meterline.sources.bucket import Bucket
 from meterline.sources.topics import FolderTopic, Topic
+from meterline.storage.paths import PathLike, StoragePath
 from meterline.streaming.archiver import start_archiver
 from meterline.streaming.files import start_publisher
 from meterline.streaming.runner import BATCH_INTERVAL, StreamOptions, keep_running

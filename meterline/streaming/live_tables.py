@@ -16,13 +16,13 @@ from meterline.functions.clock import clock_hour, hour_of_day, period_start
 from meterline.operators.traffic import USUAL_LIMITS, TripLimits, sliding_speed
 from meterline.operators.trips import classify_lines, enrich_messages, parse_trips, verdict_counts
 from meterline.operators.volumes import hourly_volumes
-from meterline.paths import PathLike
 from meterline.schemas import POSITION, TRIP, record
 from meterline.session import cached
-from meterline.sinks.delivery import Delivery
 from meterline.sinks.keyed_table import KeyedTable
 from meterline.sinks.log_table import LogTable
 from meterline.sources.topics import Topic
+from meterline.storage.delivery import Delivery
+from meterline.storage.paths import PathLike
 from meterline.streaming.runner import StreamOptions, start_stream
 
 LOCATION = record(pickup_location_id="string")

@@ -9,10 +9,10 @@ from meterline.operators.documents import incomplete_updates
 from meterline.operators.trips import classify_lines, is_trip
 from meterline.schemas import MESSAGE
 from meterline.session import cached
-from meterline.sinks.delivery import Delivery
 from meterline.sinks.document_index import DocumentIndex
 from meterline.sinks.log_table import LogTable
 from meterline.sources.topics import Start, Topic
+from meterline.storage.delivery import Delivery
 from meterline.streaming.runner import StreamOptions, start_stream
 
 

@@ -12,9 +12,9 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from meterline.paths import PathLike, StoragePath
-from meterline.session import PARQUET_SETTINGS, default_settings, machine_settings
-from meterline.sinks.delivery import Delivery
+from meterline.session import PARQUET_SETTINGS, default_settings, shuffle_settings, temporary_settings
+from meterline.storage.delivery import Delivery
+from meterline.storage.paths import PathLike, StoragePath
 
 BATCH_INTERVAL = "3 seconds"
 
@@ -38,11 +38,13 @@ class StreamOptions:
 
     A job takes one every ``interval`` until it is stopped. With ``drain`` it works off what is waiting
     and ends, which suits a scheduled run. Started again on the same ``checkpoint``, it continues.
+    ``state_partitions`` is fixed at the first start; see ``shuffle_settings`` for its default.
     """
 
     checkpoint: PathLike
     interval: str = BATCH_INTERVAL
     drain: bool = False
+    state_partitions: int | None = None
 
 
 def start_stream(
@@ -62,7 +64,9 @@ def start_stream(
 
     trigger = {"availableNow": True} if options.drain else {"processingTime": options.interval}
     writer = rows.writeStream.outputMode(mode).foreachBatch(deliver_batch).trigger(**trigger)
-    with default_settings(spark, _STATE_SETTINGS | PARQUET_SETTINGS | machine_settings(spark)):
+    # A stream keeps the settings that the session has when it starts.
+    partitions = shuffle_settings(spark, options.state_partitions)
+    with default_settings(spark, _STATE_SETTINGS | PARQUET_SETTINGS), temporary_settings(spark, partitions):
         query = writer.start(checkpointLocation=os.fspath(options.checkpoint))
     query_id.set_result(query.id)
     return query

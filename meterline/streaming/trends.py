@@ -9,13 +9,13 @@ from meterline.forecasting.lines import FORECAST_HOUR, LINE, LINE_SUMS, with_for
 from meterline.functions.clock import SECONDS_PER_HOUR, SECONDS_PER_MINUTE, hour_of_day, period_start
 from meterline.operators.trips import parse_trips
 from meterline.operators.volumes import hourly_volumes, located_pickups
-from meterline.paths import PathLike, StoragePath
 from meterline.schemas import record
 from meterline.session import cached
-from meterline.sinks.delivery import Delivery
 from meterline.sinks.keyed_table import KeyedTable
 from meterline.sinks.log_table import LogTable
 from meterline.sources.topics import Topic
+from meterline.storage.delivery import Delivery
+from meterline.storage.paths import PathLike, StoragePath
 from meterline.streaming.live_tables import LOCATION, volume_table
 from meterline.streaming.runner import StreamOptions, start_stream
 

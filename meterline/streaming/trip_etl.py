@@ -20,14 +20,14 @@ from meterline.operators.trips import (
     stamp_clock,
     verdict_counts,
 )
-from meterline.paths import PathLike, StoragePath
 from meterline.schemas import REJECTED_MESSAGE
 from meterline.session import cached, run_together
-from meterline.sinks.delivery import Delivery
 from meterline.sinks.document_index import DocumentIndex, DocumentSink
 from meterline.sinks.log_table import LogTable
 from meterline.sinks.trip_table import TripTable
 from meterline.sources.topics import FolderTopic, Start, Topic
+from meterline.storage.delivery import Delivery
+from meterline.storage.paths import PathLike, StoragePath
 from meterline.streaming.runner import StreamOptions, start_stream
 
 log = logging.getLogger(__name__)

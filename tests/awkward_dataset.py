@@ -32,7 +32,7 @@ NUMBERS = [
 ]
 VOLUMES = [
     *("1,234", " 87 ", "+5", "-1,456", ",7,", "007", "0", "12.5", "1 250", "", None, "n/a", "1e3", "\t4", "５"),
-    *('say "9"', "9223372036854775808", "x\n2024/1/1 8:00,5\ny", "5\n", "5\r", "\\", "#3"),
+    *('say "9"', "9223372036854775808", "x\n2024/1/1 8:00,5\ny", "5\n", "5\r", "\\", "#3", "5\0", "\0" + "6"),
 ]
 HOURLY_TIMES = [
     *("2024/02/07 09:00", "2024/2/7 9:5", "2024/2/7 24:00", "2024/2/30 9:00", "2024/2/7 9:60", " 2024/2/7 9:00"),
@@ -83,6 +83,7 @@ def _raw_lines() -> list[str]:
         *(raw_line(vendor=name, origin=name) for name in IDS),
         *(raw_line(destination=name) for name in IDS),
         raw_line(pickup="2024-03-10 01:45:00", dropoff="2024-03-10 03:05:00"),
+        *(raw_line("1", f"{day} 23:50:00", f"{day} 23:54:59") for day in ("0001-01-01", "1582-10-10", "9999-12-31")),
         raw_line(pickup="2024-3-5 7:4:9", distance="far"),
         raw_line(pickup="2024-03-05 07:10:27", distance="0"),
     ]
@@ -142,6 +143,8 @@ def _stored_trips(chance: random.Random) -> list[dict]:
         "ingest_ts": [0, -1],
     }
     odd = [stored_trip(**{column: value}) for column, values in odd_values.items() for value in values]
+    for day in ("0001-01-01", "1582-10-10", "9999-12-31"):
+        odd.append(stored_trip(pickup_ts=at(f"{day} 23:50:00"), dropoff_ts=at(f"{day} 23:54:59")))
     return trips + odd * 2 + [trip | {"ingest_ts": trip["ingest_ts"] + 86_400} for trip in trips[:20] + odd]
 
 

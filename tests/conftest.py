@@ -1,12 +1,13 @@
 import os
 from collections.abc import Iterator
+from contextlib import ExitStack
 from pathlib import Path
 
 import pytest
 from hypothesis import settings
 from pyspark.sql import SparkSession
 
-from meterline.session import build_session
+from meterline.session import build_session, temporary_settings
 from meterline.streaming.runner import StreamOptions
 from tests.awkward_dataset import awkward_tables, write_dataset
 
@@ -65,16 +66,5 @@ def drain(tmp_path: Path) -> StreamOptions:
 @pytest.fixture
 def with_settings(spark: SparkSession) -> Iterator:
     """A function that changes session settings until the end of the test."""
-    before = {}
-
-    def change(settings: dict[str, str]) -> None:
-        for key, value in settings.items():
-            before.setdefault(key, spark.conf.get(key, None))
-            spark.conf.set(key, value)
-
-    yield change
-    for key, value in before.items():
-        if value is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, value)
+    with ExitStack() as changes:
+        yield lambda settings: changes.enter_context(temporary_settings(spark, settings))

@@ -52,6 +52,9 @@ def test_from_files_to_the_archive_and_back(spark, tmp_path, bucket, run):
     run("reconcile ~/trips ~/out ~/index --output ~/report")
     assert rows_of(spark.read.parquet(str(tmp_path / "report")).drop("pickup_date")) == [(5, 4, 4, 4, 0, 1, 1)]
     assert run("rebuild-index ~/trips ~/requests") == "5 documents written\n"
+    for _ in range(2):
+        run("post-requests ~/requests ~/rebuilt")
+        assert DocumentIndex(spark, tmp_path / "rebuilt").read().count() == 5
 
 
 def test_all_three_programs_in_one_command(spark, tmp_path, bucket, run):

@@ -5,12 +5,12 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from meterline import scratch
 from meterline.operators.documents import identified_documents
 from meterline.operators.messages import decode_records, output_messages
 from meterline.operators.trips import enrich_messages
 from meterline.plans import forecasts, indexes, reports, table, trips
 from meterline.sources.datasets import read_table
+from meterline.storage import scratch
 
 # The JVM interprets, and never compiles, a method of more bytes than this.
 LARGEST_COMPILED_METHOD = 8_000

@@ -7,12 +7,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from meterline.functions.records import RECORD_HEADER
-from meterline.paths import StoragePath
 from meterline.schemas import record
 from meterline.sinks.archive import CsvArchive
-from meterline.sinks.delivery import Delivery, published_names
 from meterline.sinks.keyed_table import KeyedTable
 from meterline.sinks.log_table import LogTable
+from meterline.storage.delivery import Delivery, published_names
+from meterline.storage.paths import StoragePath
 from tests.samples import Outage, frame, rows_of, values_of
 
 KEY, COUNT = record(key="string"), record(count="long")
@@ -82,7 +82,7 @@ def test_the_archive_repeats_its_header_and_ends_lines_with_crlf(spark, tmp_path
     archive = CsvArchive(spark, tmp_path, headers_per_file=2)
     archive.append(values)
     blocks_by_file = []
-    for file in tmp_path.glob("*/part-*"):
+    for file in tmp_path.glob("*/part-*.csv"):
         before, *blocks = file.read_bytes().decode().split(RECORD_HEADER + "\r\n")
         assert before == ""
         assert all(block.count("\n") == block.count("\r\n") and block.endswith("\r\n") for block in blocks)

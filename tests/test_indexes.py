@@ -14,11 +14,11 @@ from meterline.schemas import DOCUMENT, TRIP
 from meterline.sinks import bulk_client
 from meterline.sinks.bulk_client import BulkClient, DeliveryError, Item
 from meterline.sinks.bulk_requests import BulkRequestFiles
-from meterline.sinks.delivery import Delivery
 from meterline.sinks.document_index import DocumentIndex
 from meterline.sinks.log_table import LogTable
 from meterline.sinks.search_cluster import RECEIPT, SearchCluster
 from meterline.sources.datasets import read_table
+from meterline.storage.delivery import Delivery
 from tests.samples import frame, rows_of, stored_trip
 
 
@@ -53,9 +53,9 @@ def test_the_unfinished_files_of_a_killed_run_stay_out(spark, tmp_path):
 
 def test_a_request_file_pairs_each_document_with_an_action(spark, tmp_path):
     trips = frame(spark, [stored_trip(vendor_id="two\nlines")] * 5 + [stored_trip(ingest_ts=0)], TRIP).coalesce(1)
-    assert indexing.rebuild(trips, BulkRequestFiles(spark, tmp_path, documents_per_request=2)) == 6
+    assert indexing.rebuild(trips, BulkRequestFiles(spark, tmp_path / "bulk", documents_per_request=2)) == 6
     sizes = []
-    for file in tmp_path.glob("*/part-*"):
+    for file in tmp_path.glob("bulk/*/part-*"):
         index_name = file.parent.name.removeprefix("index_name=")
         *lines, last = file.read_text().split("\n")
         assert last == ""
@@ -66,7 +66,7 @@ def test_a_request_file_pairs_each_document_with_an_action(spark, tmp_path):
 
 
 def test_no_trips_make_no_request(spark, tmp_path):
-    assert indexing.rebuild(frame(spark, [], TRIP), BulkRequestFiles(spark, tmp_path)) == 0
+    assert indexing.rebuild(frame(spark, [], TRIP), BulkRequestFiles(spark, tmp_path / "bulk")) == 0
     assert not list(tmp_path.rglob("part-*"))
 
 
@@ -74,7 +74,7 @@ def test_after_a_repair_nothing_is_missing(spark, awkward_data, tmp_path):
     trips, held = read_table(spark, awkward_data, "stored_trips"), read_table(spark, awkward_data, "index_documents")
     requests = BulkRequestFiles(spark, tmp_path / "first")
     assert indexing.repair(trips, held, requests).count() == requests.read().count() > 0
-    repaired = held.unionByName(requests.read().drop("place"), allowMissingColumns=True)
+    repaired = held.unionByName(requests.read(), allowMissingColumns=True)
     assert indexing.repair(trips, repaired, BulkRequestFiles(spark, tmp_path / "second")).isEmpty()
 
 

@@ -2,6 +2,7 @@
 
 import gzip
 import json
+import os
 
 import pytest
 from pyspark.errors import AnalysisException
@@ -9,11 +10,11 @@ from pyspark.sql import functions as F
 
 from meterline.operators.messages import KEYED_HEADERS, keyed_messages
 from meterline.operators.trips import parse_trips
-from meterline.paths import StoragePath
 from meterline.schemas import record
 from meterline.sources.bucket import Bucket
 from meterline.sources.hourly_csv import HourlyCsv
 from meterline.sources.topics import FolderTopic, KafkaTopic, open_topic
+from meterline.storage.paths import StoragePath
 from tests.samples import at, frame, messages, raw_line, rows_of, values_of, write_files
 
 
@@ -31,6 +32,14 @@ def test_a_bucket_may_be_a_url_or_one_compressed_file(spark, tmp_path):
         assert rows_of(Bucket(spark, path).lines()) == [("day one.csv.gz", "first"), ("day one.csv.gz", "second")]
 
 
+def test_a_folder_lists_any_names(spark, tmp_path):
+    names = [",", "a, b", "{x}", "é 50%"]
+    folder = write_files(tmp_path / "one, two", dict.fromkeys(names, ""))
+    for path in (folder, f"file://{folder}/", os.path.relpath(folder)):
+        assert StoragePath(spark, path).names() == names
+    assert StoragePath(spark, tmp_path / "missing").names() == []
+
+
 def test_the_root_of_a_bucket_keeps_its_slash(spark):
     root = StoragePath(spark, "s3a://rides")
     assert (str(root), str(root / "2024" / "march")) == ("s3a://rides/", "s3a://rides/2024/march")
@@ -79,6 +88,7 @@ def test_an_address_chooses_the_kind_of_topic(spark, tmp_path):
         "subscribe": "raw",
         "startingOffsets": "latest",
         "includeHeaders": "true",
+        "minPartitions": str(spark.sparkContext.defaultParallelism),
         "maxOffsetsPerTrigger": "500",
     }
     assert topic.producer_options().items() >= {"topic": "raw", "kafka.acks": "all"}.items()

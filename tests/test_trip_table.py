@@ -11,10 +11,10 @@ from meterline.jobs import loading, maintenance
 from meterline.operators.trips import classify_lines, rejected_lines
 from meterline.schemas import TRIP, record
 from meterline.session import run_together
-from meterline.sinks.delivery import Delivery
 from meterline.sinks.exports import CompressedCopy
 from meterline.sinks.trip_table import TripTable
 from meterline.sources.datasets import read_table
+from meterline.storage.delivery import Delivery
 from tests.samples import Outage, at, fail, frame, messages, raw_line, rows_of, stored_trip
 
 MONDAY, TUESDAY = date(2024, 2, 5), date(2024, 2, 6)
@@ -82,6 +82,12 @@ def test_a_repeated_delivery_adds_only_what_is_missing(spark, table):
         assert rows_of(table.read(), "pickup_date") == [(None,), (MONDAY,), (MONDAY,), (TUESDAY,)]
 
 
+def test_a_repeated_delivery_finds_a_date_that_missed_the_catalog(spark, table):
+    trips_on(spark, MONDAY).write.parquet(str(table.location / f"pickup_date={MONDAY}"))
+    table.append(trips_on(spark, MONDAY), Delivery("batch", repeated=True))
+    assert table.read().count() == 1
+
+
 def test_an_append_ignores_the_unfinished_files_of_a_killed_run(spark, table):
     leftovers = table.location / f"_temporary/0/task_202403050000_0001_m_000000/pickup_date={MONDAY}"
     trips_on(spark, MONDAY).write.parquet(str(leftovers))
@@ -130,7 +136,7 @@ def test_compaction_leaves_other_dates_alone(fragmented):
     assert layout(fragmented) == [(None, 3, 3), (MONDAY, 1, 60), (TUESDAY, 3, 3)]
 
 
-@pytest.mark.parametrize("step", ["paths.StoragePath.touch", "sinks.trip_table.TripTable._switch_to"])
+@pytest.mark.parametrize("step", ["storage.paths.StoragePath.touch", "sinks.trip_table.TripTable._switch_to"])
 def test_a_stopped_compaction_loses_no_rows(fragmented, monkeypatch, step):
     before = rows_of(fragmented.read())
     with monkeypatch.context() as patch, pytest.raises(Outage):
