@@ -12,7 +12,7 @@ from meterline.operators.volumes import hourly_volumes
 from meterline.plans import forecasts, indexes, live, reports, table, topics, trips
 from meterline.schemas import REJECTED_CELLS
 from meterline.sinks.log_table import LogTable
-from meterline.sources.hourly_csv import HourlyCsv
+from meterline.sources.hourly_csv import TIME_COLUMN, VOLUME_COLUMN, HourlyCsv
 from meterline.storage.scratch import materialize
 from meterline.streaming import live_tables, trends
 
@@ -39,21 +39,25 @@ _WATCHERS = {
     "sessions": live_tables.start_feed_sessions,
     "ledger": live_tables.start_feed_ledger,
 }
-_FILES = option("files", "hourly volume CSV file, or a folder of them")
+_FILES = (
+    option("files", "hourly volume CSV file, or a folder of them"),
+    option("--columns", "the files' header", default=f"{TIME_COLUMN},{VOLUME_COLUMN}"),
+    option("--split", "share large files among tasks; no cell may hold a line break", action="store_true"),
+)
 _FOLDER = option("folder", "folder in which the results are kept")
 
 
-@command(_FILES, opt.HOUR, opt.QUARANTINE, opt.OUTPUT)
+@command(*_FILES, opt.HOUR, opt.QUARANTINE, opt.OUTPUT)
 def forecast(spark: SparkSession, args: Namespace) -> Outcome:
     """Fit a least-squares line to hourly volume files and forecast an hour."""
     quarantine = LogTable(spark, args.quarantine, REJECTED_CELLS)
-    return least_squares_forecast(HourlyCsv(spark, args.files), quarantine, args.hour)
+    return least_squares_forecast(_hourly_files(spark, args), quarantine, args.hour)
 
 
-@command(_FILES, option("model", "new folder for the trained model"), opt.HOUR, opt.OUTPUT)
+@command(*_FILES, option("model", "new folder for the trained model"), opt.HOUR, opt.OUTPUT)
 def train_forecast(spark: SparkSession, args: Namespace) -> Outcome:
     """Train and save a linear model of hourly volume files, and predict with it."""
-    return estimator_forecast(HourlyCsv(spark, args.files), args.model, args.hour)
+    return estimator_forecast(_hourly_files(spark, args), args.model, args.hour)
 
 
 @command(opt.SOURCE, opt.HOUR, opt.KAFKA, opt.OUTPUT)
@@ -128,3 +132,7 @@ def show(spark: SparkSession, args: Namespace) -> Outcome:
 def plan(spark: SparkSession, args: Namespace) -> Outcome:
     """Run one of the ready-made reports or analyses on a dataset folder."""
     return PLANS[args.name](spark, args.data_dir)
+
+
+def _hourly_files(spark: SparkSession, args: Namespace) -> HourlyCsv:
+    return HourlyCsv(spark, args.files, args.columns.split(","), args.split)

@@ -107,13 +107,9 @@ def run_all(spark: SparkSession, args: Namespace) -> Outcome:
         _trip_sinks(spark, args, quarantine / "lines"),
         CsvArchive(spark, args.archive, args.records_per_header),
         LogTable(spark, quarantine / "records", REJECTED_MESSAGE),
-        StoragePath(spark, args.checkpoint),
         args.batch_limit,
     )
-    if args.drain:
-        chain.drain()
-    else:
-        chain.run(args.interval)
+    chain.run(opt.stream_options(args))
 
 
 @command(

@@ -59,6 +59,21 @@ def rolling_forecasts(points: DataFrame, keys: Sequence[str] = SERIES, window_ho
     )
 
 
+def forecast_errors(forecasts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per key, how far ``forecast`` was from ``volume``. A positive ``bias`` means too high on average."""
+    error = F.col("forecast") - F.col("volume")
+    return (
+        forecasts.where(F.isnotnull("forecast"))
+        .groupBy(*keys)
+        .agg(
+            F.count("*").alias("forecasts"),
+            F.avg(error).alias("bias"),
+            F.avg(F.abs(error)).alias("mean_abs_error"),
+            F.try_divide(F.sum(F.abs(error)), F.sum(F.abs("volume"))).alias("relative_error"),
+        )
+    )
+
+
 def select_degrees(
     points: DataFrame, keys: Sequence[str] = SERIES, max_degree: int = 3, tolerance: float = 0.01
 ) -> DataFrame:

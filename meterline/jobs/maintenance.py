@@ -1,6 +1,6 @@
 """Upkeep of the trip table: compaction, removal of replayed rows and verified exports."""
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterline.operators.columns import in_partitions_of
@@ -66,10 +66,9 @@ def deduplicate(trips: DataFrame, location: PathLike, name: str | None = None) -
 
 def export(rows: DataFrame, copy: CompressedCopy) -> None:
     """Write a compressed copy, and fail unless it reads back with the same count and checksum."""
+    # A hash skips nulls, so it has to be told in which columns they stand.
     marks = [F.isnull(name) for name in copy.schema.names]
-    checksum = F.sum(F.xxhash64(*copy.schema.names, *marks).cast("decimal(20,0)"))
-    fingerprint = [F.count("*").alias("rows"), checksum.cast("string").alias("checksum")]
-    written = Observation()
-    copy.write(rows.observe(written, *fingerprint))
-    if copy.read().agg(*fingerprint).first().asDict() != written.get:
+    fingerprint = [F.count("*"), F.sum(F.xxhash64(*copy.schema.names, *marks).cast("decimal(20,0)"))]
+    copy.write(rows)
+    if copy.read().agg(*fingerprint).first() != rows.agg(*fingerprint).first():
         raise CopyMismatchError(f"the {copy.codec} copy in {copy.path} differs from its source")

@@ -1,9 +1,9 @@
 """Checks on raw files and on the trip table."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterline.functions.clock import SECONDS_PER_HOUR, date_of_epoch_seconds
+from meterline.functions.clock import SECONDS_PER_HOUR, date_of_epoch_seconds, utc_date
 from meterline.functions.measures import average_speed, elapsed_minutes
 from meterline.functions.parsing import finite, parse_number
 from meterline.operators.columns import with_columns_once
@@ -53,6 +53,13 @@ def account_for_files(classified: DataFrame) -> DataFrame:
     )
 
 
+def reject_rates(classified_messages: DataFrame) -> DataFrame:
+    """Per arrival date and reason: the ``rejects`` and their ``share`` of that date's messages."""
+    counts = classified_messages.groupBy(utc_date("arrived_at").alias("arrival_date"), "verdict").count()
+    share = F.col("count") / F.sum("count").over(Window.partitionBy("arrival_date"))
+    return counts.withColumn("share", share).where(is_reject()).toDF("arrival_date", "reason", "rejects", "share")
+
+
 def first_ingestions(trips: DataFrame) -> DataFrame:
     """One row per trip that replays stored several times: its first ``ingest_ts`` and its ``copies``."""
     return trips.groupBy(*MEASURED_TRIP.names).agg(F.min("ingest_ts").alias("ingest_ts"), F.count("*").alias("copies"))

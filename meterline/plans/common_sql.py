@@ -41,6 +41,7 @@ def float_text(value: str) -> str:
     spellings = f"list_transform(range(1, 9), lambda d: printf('%.' || d || 'e', {value}::DOUBLE))"
     shortest = f"list_filter({spellings}, lambda s: TRY_CAST(s AS FLOAT) = {value})[1]"
     return rf"""CASE
+        WHEN isnan({value}) THEN 'NaN'
         WHEN isinf({value}) THEN if({value} > 0, 'Infinity', '-Infinity')
         WHEN {value} = 0 OR (abs({value}) >= 0.001::FLOAT AND abs({value}) < 1e7) THEN {shortest}::DOUBLE::VARCHAR
         ELSE regexp_replace({shortest}, 'e\+?(-?)0?', 'E\1') END"""

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterline.forecasting import backtests, clusters, lines, points, robust, seasonal
+from meterline.functions.clock import hour_of_day
 from meterline.jobs.forecasts import pickup_forecast, score_later_trips, series_model_table, store_series_lines
 from meterline.schemas import ROUTE
 from meterline.sources.datasets import read_table
@@ -81,6 +82,12 @@ def rolling_trend_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return backtests.rolling_forecasts(_points(spark, data_dir))
 
 
+def forecast_error_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """At which hours of day the five-hour line can be trusted: it overshoots wherever demand turns."""
+    forecasts = rolling_trend_forecast(spark, data_dir).withColumn("hour_of_day", hour_of_day("hour_start"))
+    return backtests.forecast_errors(forecasts, ["hour_of_day"])
+
+
 def trend_degree_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether a straight, quadratic or cubic trend best predicts each series' last day."""
     return backtests.select_degrees(_points(spark, data_dir))

@@ -67,6 +67,11 @@ SELECT w.series_id, w.hour_start, any_value(w.volume) AS volume, count(h.volume)
 FROM wanted w LEFT JOIN hours h ON h.series_id = w.series_id AND h.hour_start = w.hour_start + to_hours(x)
 GROUP BY w.series_id, w.hour_start"""
 
+FORECAST_ERROR_BY_HOUR = f"""
+SELECT hour(hour_start)::INTEGER AS hour_of_day, count(*) AS forecasts, avg(forecast - volume) AS bias,
+    avg(abs(forecast - volume)) AS mean_abs_error, mean_abs_error / nullif(avg(abs(volume)), 0) AS relative_error
+FROM ({ROLLING_TREND_FORECAST}) WHERE forecast IS NOT NULL GROUP BY hour_of_day"""
+
 # All of ``volume_seasonal_model`` but the model's own prediction.
 HELD_OUT_LINE_FORECASTS = f"""
 WITH split AS (

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterline.jobs import indexing
-from meterline.operators.documents import decode_documents, identified_documents, source_position
+from meterline.operators.documents import decode_documents, identified_documents, source_position, trip_documents
 from meterline.operators.reconciliation import TRIP_KEY
 from meterline.operators.trips import enrich_messages
 from meterline.schemas import DOCUMENT, DOCUMENT_KEY, REJECTED_DOCUMENT, TRIP
@@ -23,6 +23,11 @@ def trip_index_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return index.read().select(*source_position(), "index_name", "doc")
 
 
+def encode_trip_json(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stored trip as its JSON document, with the name of its daily index."""
+    return trip_documents(read_table(spark, data_dir, "stored_trips"))
+
+
 def decode_trip_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every indexed document as a typed trip, with nulls for what cannot be read."""
     return decode_documents(read_table(spark, data_dir, "index_documents")).select(*DOCUMENT_KEY.names, *TRIP.names)

@@ -11,6 +11,13 @@ SELECT partition_id, msg_offset, {sql.index_of_day(sql.utc("arrived_at"))} AS in
     pickup_location_id, dropoff_location_id, {sql.epoch_seconds("arrived_at")} AS ingest_ts
 FROM ({sql.MESSAGE_TRIPS})"""
 
+# What the documents of ``encode_trip_json`` decode to.
+DOCUMENTED_STORED_TRIPS = f"""
+SELECT {sql.index_of_day("make_timestamp(ingest_ts * 1000000)")} AS index_name, * REPLACE (
+    date_trunc('second', pickup_ts) AS pickup_ts, date_trunc('second', dropoff_ts) AS dropoff_ts,
+    if(isfinite(distance), distance, NULL) AS distance, if(isfinite(avg_speed), avg_speed, NULL) AS avg_speed)
+FROM ({sql.STORED_TRIPS})"""
+
 DECODE_TRIP_DOCUMENTS = f"""
 SELECT index_name, doc_id, {sql.json_scalar("vendorID")} AS vendor_id, pickup_ts, dropoff_ts,
     {sql.integer(sql.json_scalar("diffDT"), "INTEGER")} AS trip_minutes,

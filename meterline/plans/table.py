@@ -5,6 +5,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meterline.functions.records import encode_record
 from meterline.jobs.loading import backfill, load_messages, reload_dates
 from meterline.jobs.maintenance import deduplicate, export
 from meterline.operators.groups import join_groups
@@ -68,6 +69,11 @@ def export_compressed_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce(DataFrame.unionByName, map(totals, CODEC_FORMATS))
 
 
+def encode_trip_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stored trip as its output record, to fill an output topic or an archive again."""
+    return read_table(spark, data_dir, "stored_trips").select(encode_record().alias("msg_value"))
+
+
 def audit_stored_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored trips whose minutes or speed are wrong, with the right values."""
     return wrong_measures(read_table(spark, data_dir, "stored_trips"))

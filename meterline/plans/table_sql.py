@@ -40,6 +40,8 @@ SELECT unnest(['snappy', 'lzo']) AS codec, vendor_id, count(*) AS trips, sum(tri
     min(pickup_ts) AS first_pickup, max(pickup_ts) AS last_pickup
 FROM ({sql.STORED_TRIPS}) GROUP BY vendor_id"""
 
+ENCODE_TRIP_CSV = f"SELECT {sql.OUTPUT_RECORD} AS msg_value FROM ({sql.STORED_TRIPS})"
+
 AUDIT_STORED_MEASURES = f"""
 SELECT *, {sql.minutes("pickup_ts", "dropoff_ts")} AS expected_minutes,
     {sql.speed("distance", "expected_minutes")} AS expected_speed,

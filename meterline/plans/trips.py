@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from meterline.jobs.loading import REFUSED_FILE, load_clean_files
 from meterline.operators import trips
-from meterline.operators.quality import profile_fields
+from meterline.operators.quality import profile_fields, reject_rates
 from meterline.schemas import POSITION, REJECTED_MESSAGE, TRIP
 from meterline.sinks.log_table import LogTable
 from meterline.sinks.trip_table import TripTable
@@ -45,6 +45,11 @@ def trip_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return quarantine.read()
 
 
+def daily_reject_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each day's feed was rejected and why; a jump shows that a producer has changed."""
+    return reject_rates(trips.classify_lines(read_table(spark, data_dir, "trip_messages")))
+
+
 def recover_lenient_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rejected messages that are trips after all once their times are read leniently."""
     recovered = trips.recover_loose_times(_rejects(spark, data_dir))

@@ -33,6 +33,11 @@ TRIP_REJECTS = f"""
 SELECT partition_id, msg_offset, msg_value, verdict AS reason
 FROM ({sql.MESSAGE_LINES}) WHERE verdict NOT IN ('trip', 'header')"""
 
+DAILY_REJECT_RATES = f"""
+SELECT {sql.utc("arrived_at")}::DATE AS arrival_date, verdict AS reason, count(*) AS rejects,
+    count(*) / sum(count(*)) OVER (PARTITION BY arrival_date) AS share
+FROM ({sql.MESSAGE_LINES}) GROUP BY arrival_date, verdict QUALIFY verdict NOT IN ('trip', 'header')"""
+
 
 def _loose_time(text: str) -> str:
     shape = r"^(\d{4})-(\d\d?)-(\d\d?) (\d\d?):(\d\d?):(\d\d?)(\D|$)"

@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import AbstractContextManager, contextmanager
+from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +12,12 @@ PARQUET_SETTINGS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
 
 # No result depends on any of these.
 _RECOMMENDED_SETTINGS = {"spark.sql.session.timeZone": "UTC", "spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
-_START_SETTINGS = {"spark.ui.enabled": "false", "spark.python.sql.dataFrameDebugging.enabled": "false"}
+_START_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Beyond 2,000 shuffle partitions Spark otherwise averages block sizes and cannot see a hot key.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
+}
 _CACHE_SETTINGS = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
 
 
@@ -52,9 +57,20 @@ def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iter
                 spark.conf.set(key, value)
 
 
-def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> AbstractContextManager[None]:
-    """Apply, for the length of the block, those of ``settings`` that the session has not set."""
-    return temporary_settings(spark, _unset(spark, settings))
+@contextmanager
+def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply, for the length of the block, those of ``settings`` that the session has not set.
+
+    They are unset afterwards and not restored, so that blocks in parallel threads leave none behind.
+    """
+    applied = _unset(spark, settings)
+    for key, value in applied.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key in applied:
+            spark.conf.unset(key)
 
 
 @contextmanager

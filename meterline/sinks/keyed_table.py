@@ -33,7 +33,7 @@ class KeyedTable:
         self.values = values.names
         self.schema = record(keys, values)
         self.snapshot_every = snapshot_every
-        self._written_here: list[str] = []
+        self._written_here: dict[str, OwnPath] = {}
 
     def read(self, among: DataFrame | None = None) -> DataFrame:
         """The current rows, or only those whose key occurs in ``among``."""
@@ -48,8 +48,10 @@ class KeyedTable:
             return rows.drop("revision")
         return rows.groupBy(*self.keys).agg(*(F.max_by(name, "revision").alias(name) for name in self.values))
 
-    def is_new(self) -> bool:
-        return not published_names(self.path)
+    def latest_label(self) -> str | None:
+        """The label of the last delivery, or None for a new table."""
+        names = published_names(self.path)
+        return names[-1].split(".", 2)[2] if names else None
 
     def upsert(self, changes: DataFrame, delivery: Delivery | None = None) -> None:
         """Insert or replace the rows of ``changes``, which holds each key at most once."""
@@ -81,14 +83,13 @@ class KeyedTable:
         revised = conform(rows, self.schema).withColumn("revision", F.lit(revision).cast("long"))
         written = publish_folder(self.path, name, revised.write.parquet)
         if written:
-            self._written_here.append(name)
-        return written
+            self._written_here[name] = written
+        return written is not None
 
     def _remove_own_folders(self, before: str) -> None:
         """Keep a long run from filling the disk. Folders of other runs, and those in use, stay."""
         for name in [name for name in self._written_here if name < before]:
-            OwnPath(self.spark, self.path / name).remove()
-            self._written_here.remove(name)
+            self._written_here.pop(name).remove()
 
 
 def _since_snapshot(names: list[str]) -> list[str]:

@@ -44,6 +44,7 @@ class TripTable:
             raise ValueError(f"{name} is not a trip table: it lacks {', '.join(missing)}")
         details = {row.col_name: row.data_type for row in spark.sql(f"DESCRIBE TABLE EXTENDED {self.name}").collect()}
         self.location = StoragePath(spark, details["Location"])
+        self._is_parquet = details.get("Provider", "").lower() == "parquet"
         self._known_version = ""
 
     @classmethod
@@ -102,6 +103,9 @@ class TripTable:
         before the acceptance has changed nothing; after it, the next use of the table does the rest.
         The old files are left in place.
         """
+        partitions = [column.name for column in self.spark.catalog.listColumns(self.name) if column.isPartition]
+        if not self._is_parquet or partitions != [PARTITION]:
+            raise ValueError(f"dates can only be replaced in a Parquet table partitioned by {PARTITION} alone")
         versions = self.location / _VERSIONS
         version = versions / f"{max(map(int, versions.names()), default=0) + 1:08d}"
         with default_settings(rows.sparkSession, PARQUET_SETTINGS):

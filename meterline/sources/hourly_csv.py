@@ -20,26 +20,36 @@ _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ig
 
 
 class HourlyCsv:
-    """One such file or a folder of them. ``columns`` declares the header of files that have more."""
+    """One such file or a folder of them. ``columns`` declares the header of files that have more.
 
-    def __init__(self, spark: SparkSession, path: PathLike, columns: Sequence[str] = (TIME_COLUMN, VOLUME_COLUMN)):
+    A quoted cell may hold a line break, so each file is read by one task. Where none does, ``split``
+    lets many tasks share a very large file.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: PathLike,
+        columns: Sequence[str] = (TIME_COLUMN, VOLUME_COLUMN),
+        split: bool = False,
+    ):
         self.spark = spark
         self.path = StoragePath(spark, path)
         self.columns = columns
+        self.split = split
 
     def read(self) -> DataFrame:
         """``source_file`` and the text cells ``hourly`` and ``trading_volume`` of every row.
 
         A file with another header is an error. A row with too many or too few cells is ``misshapen``,
-        so that an unquoted ``1,234`` is not taken for 1. Since quoted cells may hold line breaks,
-        tasks get whole files.
+        so that an unquoted ``1,234`` is not taken for 1.
         """
         schema = record(**dict.fromkeys([*self.columns, _MISSHAPEN], "string"))
         rows = self.spark.read.csv(
             self.path.literal,
             schema,
             enforceSchema=False,
-            multiLine=True,
+            multiLine=not self.split,
             columnNameOfCorruptRecord=_MISSHAPEN,
             recursiveFileLookup=True,
             **_DIALECT,

@@ -23,6 +23,7 @@ NO_HEADERS = record()
 
 _START_POSITIONS = record(partition_id="long", next_offset=DecimalType(20, 0))
 _KAFKA_EARLIEST = -2
+_BATCH_MESSAGES_PER_CORE = 1_000_000
 
 
 class Topic(Protocol):
@@ -171,11 +172,14 @@ class KafkaTopic:
             offsets = json.dumps({self.name: dict.fromkeys(range(self.partitions), _KAFKA_EARLIEST) | positions})
         else:
             offsets = "earliest"
-        tasks = str(self.spark.sparkContext.defaultParallelism)
-        options = {"subscribe": self.name, "startingOffsets": offsets, "includeHeaders": "true", "minPartitions": tasks}
-        if self.max_messages_per_batch:
-            options["maxOffsetsPerTrigger"] = str(self.max_messages_per_batch)
-        return options | self.options
+        cores = self.spark.sparkContext.defaultParallelism
+        return {
+            "subscribe": self.name,
+            "startingOffsets": offsets,
+            "includeHeaders": "true",
+            "minPartitions": str(cores),
+            "maxOffsetsPerTrigger": str(self.max_messages_per_batch or _BATCH_MESSAGES_PER_CORE * cores),
+        } | self.options
 
     def producer_options(self) -> dict[str, str]:
         """Wait for all replicas, and let the producer retry without doubling or reordering messages."""

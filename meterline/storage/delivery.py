@@ -15,7 +15,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
 from meterline.session import PARQUET_SETTINGS, default_settings
-from meterline.storage.paths import StoragePath
+from meterline.storage.paths import OwnPath, StoragePath
 
 # Readers skip names that start with an underscore.
 _DRAFTS = "_drafts"
@@ -23,6 +23,7 @@ _READY = ".ready"
 
 # By default a file stream ignores files dated a week before its newest, as restored files may be.
 _ANY_FILE_AGE = "36500d"
+_BATCH_BYTES_PER_CORE = 128 * 1024 * 1024
 
 
 @dataclass(frozen=True)
@@ -33,26 +34,26 @@ class Delivery:
     repeated: bool = False
 
 
-def publish_folder(parent: StoragePath, name: str, write: Callable[[str], None]) -> bool:
+def publish_folder(parent: StoragePath, name: str, write: Callable[[str], None]) -> OwnPath | None:
     """Make ``parent/name`` from the files that ``write`` puts in a hidden draft, unless it exists.
 
-    Returns whether this call wrote them. An object store moves a folder file by file, so a finished
-    draft is marked first, and a later call that finds the mark completes the move.
+    Returns the folder if this call wrote it. An object store moves a folder file by file, so a
+    finished draft is marked first, and a later call that finds the mark completes the move.
     """
-    drafts, target = parent / _DRAFTS, parent / name
+    drafts = parent / _DRAFTS
     interrupted = [entry for entry in drafts.names() if entry.startswith(f"{name}.") and entry.endswith(_READY)]
     if interrupted:
-        _move_files(drafts / interrupted[0].removesuffix(_READY), target)
-    if target.exists():
-        return False
+        _move_files(drafts / interrupted[0].removesuffix(_READY), parent / name)
+    if (parent / name).exists():
+        return None
     draft_name = f"{name}.{uuid.uuid4().hex}"
     with default_settings(parent.spark, PARQUET_SETTINGS):
         write(str(drafts / draft_name))
-    mark = drafts.new_child(draft_name + _READY)
+    target, mark = parent.new_child(name), drafts.new_child(draft_name + _READY)
     mark.touch()
     _move_files(drafts / draft_name, target)
     mark.remove()
-    return True
+    return target
 
 
 def published_names(parent: StoragePath) -> list[str]:
@@ -69,9 +70,14 @@ def numbered_name(parent: StoragePath, label: str) -> tuple[int, str]:
 
 
 def watch_files(spark: SparkSession, max_files_per_batch: int | None = None) -> DataStreamReader:
-    """A stream reader that takes up every file under a path once, through all folders."""
+    """A stream reader that takes up every file under a path once, through all folders.
+
+    Without a limit in files, a backlog is worked off in batches that give each core one full task.
+    """
     reader = spark.readStream.options(recursiveFileLookup=True, maxFileAge=_ANY_FILE_AGE)
-    return reader.option("maxFilesPerTrigger", max_files_per_batch) if max_files_per_batch else reader
+    if max_files_per_batch:
+        return reader.option("maxFilesPerTrigger", max_files_per_batch)
+    return reader.option("maxBytesPerTrigger", _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism)
 
 
 @contextmanager

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql.streaming import StreamingQuery
 
@@ -16,7 +16,8 @@ from meterline.sources.topics import FolderTopic, Topic
 from meterline.storage.paths import PathLike, StoragePath
 from meterline.streaming.archiver import start_archiver
 from meterline.streaming.files import start_publisher
-from meterline.streaming.runner import BATCH_INTERVAL, StreamOptions, keep_running
+from meterline.streaming.runner import StreamOptions
+from meterline.streaming.supervision import keep_running
 from meterline.streaming.trip_etl import TripSinks, start_trip_etl
 
 
@@ -24,7 +25,7 @@ from meterline.streaming.trip_etl import TripSinks, start_trip_etl
 class DeliveryChain:
     """Raw files to ``input_topic``, to the ``sinks``, and from their topic to the ``archive``.
 
-    Each stage keeps its own progress under ``checkpoints``, so one can fail while the others go on.
+    Each stage keeps its own progress, so one can fail while the others go on.
     """
 
     bucket: Bucket
@@ -32,7 +33,6 @@ class DeliveryChain:
     sinks: TripSinks
     archive: CsvArchive
     archive_quarantine: LogTable
-    checkpoints: StoragePath
     max_files_per_batch: int | None = None
 
     @classmethod
@@ -47,21 +47,24 @@ class DeliveryChain:
             TripSinks(rejects, FolderTopic(spark, root / "output-topic").create()),
             CsvArchive(spark, root / "archive").create(),
             LogTable(spark, root / "archive-rejects", REJECTED_MESSAGE),
-            root / "checkpoints",
         )
 
-    def drain(self) -> None:
-        """Let each stage in turn work off what is waiting for it."""
-        for start in self._stages(drain=True).values():
-            start().awaitTermination()
+    def run(self, options: StreamOptions, **supervision) -> Counter[str]:
+        """Run all stages at once, or one after the other to drain them, and return their restarts.
 
-    def run(self, interval: str = BATCH_INTERVAL, **supervision) -> Counter[str]:
-        """Run all stages at once and restart any that fails; ``supervision`` goes to ``keep_running``."""
-        return keep_running(self._stages(interval=interval), **supervision)
+        ``supervision`` goes to ``keep_running``. A drained stage that fails is not started again.
+        """
+        stages = self._stages(options)
+        if not options.drain:
+            return keep_running(stages, **supervision)
+        for start in stages.values():
+            start().awaitTermination()
+        return Counter()
 
-    def _stages(self, **trigger) -> dict[str, Callable[[], StreamingQuery]]:
+    def _stages(self, options: StreamOptions) -> dict[str, Callable[[], StreamingQuery]]:
+        checkpoints = StoragePath(self.bucket.spark, options.checkpoint)
         publisher, etl, archiver = (
-            StreamOptions(self.checkpoints / stage, **trigger) for stage in ("publisher", "etl", "archiver")
+            replace(options, checkpoint=checkpoints / stage) for stage in ("publisher", "etl", "archiver")
         )
         return {
             "publisher": lambda: start_publisher(self.bucket, self.input_topic, publisher, self.max_files_per_batch),

@@ -1,5 +1,9 @@
 """Jobs that pass messages or documents on without enriching them."""
 
+from collections.abc import Iterator
+
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -30,12 +34,10 @@ def start_resend_filter(
     good, so no message is ever too late. ``remember_days`` bounds it, at the price of dropping messages
     whose arrival date is that many days behind the newest.
     """
+    day = period_start("arrived_at", SECONDS_PER_DAY)
+    digest = F.unhex(F.sha2(F.concat_ws(" ", F.unix_seconds(day), "msg_value"), 256))
     lines = classify_lines(source.subscribe(options.checkpoint)).where(is_trip())
-    marked = lines.select(
-        *MESSAGE.names,
-        period_start("arrived_at", SECONDS_PER_DAY).alias("arrival_day"),
-        F.unhex(F.sha2("msg_value", 256)).alias("digest"),
-    )
+    marked = _thin_copies(lines.select(*MESSAGE.names, day.alias("arrival_day"), digest.alias("digest")), "digest")
     if remember_days:
         marked = marked.withWatermark("arrival_day", f"{remember_days} days")
     return start_stream(marked.dropDuplicates(["arrival_day", "digest"]), target.send, options)
@@ -54,3 +56,17 @@ def start_document_upserts(
                 quarantine.append(incomplete, delivery)
 
     return start_stream(updates, deliver, options)
+
+
+def _thin_copies(rows: DataFrame, key: str) -> DataFrame:
+    """Keep the first row of each key in every Arrow batch.
+
+    A stream's ``dropDuplicates`` has no step before its shuffle, so without this all copies of a line
+    that a stuck producer repeats would meet in one task.
+    """
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(pc.index_in(pc.unique(batch[key]), batch[key]))
+
+    return rows.mapInArrow(thin, rows.schema)

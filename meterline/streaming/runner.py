@@ -1,14 +1,10 @@
-"""Starting streams the same way for every job, and keeping them running."""
+"""Starting streams the same way for every job."""
 
-import logging
 import os
-import time
-from collections import Counter
-from collections.abc import Callable, Mapping
+from collections.abc import Callable
 from concurrent.futures import Future
 from dataclasses import dataclass
 
-from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
@@ -26,10 +22,6 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
-_WATCH_SECONDS = 1
-_LONGEST_PAUSE_SECONDS = 300
-
-log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
@@ -72,54 +64,6 @@ def start_stream(
     return query
 
 
-def keep_running(
-    jobs: Mapping[str, Callable[[], StreamingQuery]],
-    *,
-    until_idle: bool = False,
-    max_failures: int = 10,
-    first_pause_seconds: float = 1.0,
-) -> Counter[str]:
-    """Run jobs side by side, starting any that fails again from its checkpoint. Returns the restarts.
-
-    The pause doubles with each failure, and a job that fails ``max_failures`` times without finishing
-    a batch in between ends them all. With ``until_idle`` they end once each, in the order given, has
-    caught up with its input.
-    """
-    running: dict[str, StreamingQuery] = {}
-    restarts: Counter[str] = Counter()
-    failures: Counter[str] = Counter()
-
-    def is_healthy(name: str) -> bool:
-        query = running[name]
-        try:
-            if until_idle:
-                query.processAllAvailable()
-            else:
-                query.awaitTermination(_WATCH_SECONDS)
-            return True
-        except StreamingQueryException as error:
-            failures[name] = 1 if query.lastProgress else failures[name] + 1
-            if failures[name] >= max_failures:
-                raise
-            pause = min(first_pause_seconds * 2 ** (failures[name] - 1), _LONGEST_PAUSE_SECONDS)
-            log.warning("%s failed and starts again in %.1f s: %s", name, pause, str(error).partition("\n")[0])
-        time.sleep(pause)
-        running[name] = jobs[name]()
-        restarts[name] += 1
-        return False
-
-    try:
-        for name, start in jobs.items():
-            running[name] = start()
-        while True:
-            healthy = [is_healthy(name) for name in jobs]
-            if all(healthy) and (until_idle or not any(query.isActive for query in running.values())):
-                return restarts
-    finally:
-        for query in running.values():
-            query.stop()
-
-
 def _unfinished_batches(checkpoint: StoragePath) -> set[int]:
     """The batch, if any, that an earlier run began but did not commit."""
     begun, committed = (

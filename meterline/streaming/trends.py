@@ -47,10 +47,10 @@ class TrendStore:
 
     def load_history(self, trips: DataFrame) -> None:
         """Start a new store from stored trips. A store that has been started is left as it is."""
-        if self.volumes.is_new():
-            self.absorb(trips, _HISTORY)
+        if self.volumes.latest_label() in (None, _HISTORY.label):
+            self.absorb(trips, _HISTORY, as_new=False)
 
-    def absorb(self, trips: DataFrame, delivery: Delivery) -> None:
+    def absorb(self, trips: DataFrame, delivery: Delivery, as_new: bool = True) -> None:
         """Count ``trips`` in, once per delivery.
 
         The models are written first. If the job stops there, the retry finds the volumes unchanged.
@@ -65,7 +65,7 @@ class TrendStore:
                 F.sum(new_point * x * x).alias("sum_xx"),
                 F.sum(added).alias("sum_y"),
                 F.sum(added * x).alias("sum_xy"),
-                F.sum(F.lit(0) if delivery is _HISTORY else added).alias("new_trips"),
+                F.sum(added if as_new else F.lit(0)).alias("new_trips"),
             )
             sums = self.models.added_to_stored(growth, [*LINE_SUMS.names, "new_trips"])
             self.models.upsert(with_forecast(with_line(sums), self.forecast_hour), delivery)

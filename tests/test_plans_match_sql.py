@@ -51,6 +51,11 @@ def test_indexed_documents_decode_to_the_trips(spark, data_dir):
     assert_matches_sql(decoded, indexes_sql.INDEXED_TRIPS, data_dir)
 
 
+def test_documents_of_stored_trips_decode_to_those_trips(spark, data_dir):
+    decoded = decode_documents(indexes.encode_trip_json(spark, data_dir)).drop("doc")
+    assert_matches_sql(decoded, indexes_sql.DOCUMENTED_STORED_TRIPS, data_dir)
+
+
 def test_bulk_requests_hold_every_trip(spark, data_dir):
     result = indexes.bulk_index_requests(spark, data_dir, per_request=300)
     assert_matches_sql(result.drop("requests"), indexes_sql.DOCUMENTS_BY_INDEX, data_dir)

@@ -121,6 +121,14 @@ def test_hourly_files_quote_only_volumes_with_separators(spark, tmp_path):
     assert lines == {"Hourly,Trading volume", '2024/3/5 7:00,"1,234,567"', "2024/12/25 23:00,87"}
 
 
+def test_a_large_hourly_file_can_be_shared_among_tasks(spark, tmp_path, with_settings):
+    with_settings({"spark.sql.files.maxPartitionBytes": "1000"})
+    write_files(tmp_path, {"long.csv": "Hourly,Trading volume\n" + '2024/3/5 7:00,"1,200"\n' * 300})
+    cells = HourlyCsv(spark, tmp_path, split=True).read().withColumn("task", F.spark_partition_id())
+    assert values_of(cells, "trading_volume") == ["1,200"] * 300
+    assert len(set(values_of(cells, "task"))) > 5
+
+
 def test_hourly_columns_are_found_by_name(spark, tmp_path):
     write_files(tmp_path, {"wide.csv": 'Trading volume,Note,Hourly\n"1,200",busy,2024/3/5 7:00\n'})
     declared = HourlyCsv(spark, tmp_path, ["Trading volume", "Note", "Hourly"])

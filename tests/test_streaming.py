@@ -4,8 +4,10 @@ import os
 import time
 from datetime import timedelta
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from meterline.operators.reconciliation import sink_totals
 from meterline.plans import live_sql
@@ -22,7 +24,8 @@ from meterline.streaming.archiver import start_archiver
 from meterline.streaming.chain import DeliveryChain
 from meterline.streaming.files import start_file_loader
 from meterline.streaming.relays import start_document_upserts, start_resend_filter, start_value_relay
-from meterline.streaming.runner import StreamOptions, keep_running, start_stream
+from meterline.streaming.runner import StreamOptions, start_stream
+from meterline.streaming.supervision import keep_running
 from meterline.streaming.trip_etl import TripSinks, start_trip_etl
 from tests.comparison import assert_matches_sql
 from tests.samples import RAW_HEADER, Outage, at, fail, frame, messages, raw_line, rows_of, values_of, write_files
@@ -84,6 +87,16 @@ def test_a_batch_without_trips_writes_to_no_trip_sink(spark, tmp_path, source, d
     assert written == {"quarantine"}
 
 
+def test_several_tasks_write_a_busy_date(spark, tmp_path, source, drain, with_settings):
+    with_settings({"spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k"})
+    source.send(spark.range(0, 40_000, 1, 4).select(F.lit(raw_line()).alias("msg_value")))
+    sinks = TripSinks.in_folder(spark, tmp_path / "sinks")
+    start_trip_etl(source, sinks, drain).awaitTermination()
+    for sink in ("table", "index"):
+        sizes = [pq.read_metadata(file).num_rows for file in (tmp_path / "sinks" / sink).rglob("*.parquet")]
+        assert sum(sizes) == 40_000 and max(sizes) <= 20_000
+
+
 def test_a_restart_does_not_skip_to_the_new_end(spark, source, target, drain):
     for offset, value in enumerate(["before subscribing", "while stopped", "while stopped again"]):
         source.send(messages(spark, [value], first_offset=offset))
@@ -140,6 +153,14 @@ def test_seen_lines_are_remembered_across_a_failure(spark, source, target, drain
     ]
 
 
+def test_the_copies_of_a_stuck_producer_do_not_reach_the_state(spark, source, target, drain):
+    source.send(spark.range(0, 40_000, 1, 4).select(F.lit(raw_line()).alias("msg_value")))
+    query = start_resend_filter(source, target, drain)
+    query.awaitTermination()
+    assert target.read().count() == 1
+    assert query.lastProgress.stateOperators[0].customMetrics["numDroppedDuplicateRows"] < 10
+
+
 def test_a_limited_memory_forgets_old_dates(spark, source, target, drain):
     for offset, day in enumerate(["01", "02", "09"]):
         source.send(messages(spark, [raw_line()], first_offset=offset, arrived=f"2024-03-{day} 12:00:00"))
@@ -236,13 +257,24 @@ def test_the_chain_outlives_an_outage_of_its_output_topic(spark, tmp_path, monke
     chain = DeliveryChain.in_folder(bucket, tmp_path / "chain")
     sends = iter([fail, fail, chain.sinks.topic.send])
     monkeypatch.setattr(chain.sinks.topic, "send", lambda *arguments: next(sends)(*arguments))
-    assert chain.run("100 milliseconds", until_idle=True, first_pause_seconds=0) == {"etl": 2}
+    options = StreamOptions(tmp_path / "checkpoints", "100 milliseconds")
+    assert chain.run(options, until_idle=True, first_pause_seconds=0) == {"etl": 2}
     assert rows_of(chain.archive.read()) == [
         ("2,Tue Mar 05 07:04:09 UTC 2024,Tue Mar 05 07:08:57 UTC 2024,4,1.2,18.0,41,87",)
     ]
     assert not spark.streams.active
 
 
+def test_a_restart_that_fails_is_tried_again(spark, source, target, drain):
+    def start(deliver):
+        return start_stream(source.subscribe(drain.checkpoint), deliver, drain)
+
+    source.send(messages(spark, ["any"]))
+    starts = iter([lambda: start(fail), fail, lambda: start(target.send)])
+    assert keep_running({"job": lambda: next(starts)()}, first_pause_seconds=0) == {"job": 2}
+    assert target.read().count() == 1
+
+
 def test_a_job_that_keeps_failing_ends_all_jobs(spark, tmp_path, source):
     def job(name, deliver):
         options = StreamOptions(tmp_path / name, "100 milliseconds")

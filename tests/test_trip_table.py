@@ -63,14 +63,18 @@ def test_rows_choose_their_snappy_partitions(spark, table, tmp_path, with_settin
     assert {codec_in_footer(spark, file) for file in tmp_path.rglob("*.parquet")} == {"SNAPPY"}
 
 
-def test_an_existing_table_is_filled_by_column_name(spark, tmp_path):
+def test_an_existing_table_keeps_its_columns_partitions_and_codec(spark, tmp_path):
     columns = ", ".join(f"{field.name} {field.dataType.simpleString()}" for field in reversed(TRIP.fields))
     spark.sql(
-        f"CREATE TABLE old_trips ({columns}) USING parquet PARTITIONED BY (pickup_date date) LOCATION '{tmp_path}'"
+        f"CREATE TABLE old_trips ({columns}, pickup_date date) USING orc OPTIONS (compression 'lzo') "
+        f"PARTITIONED BY (pickup_date, vendor_id) LOCATION '{tmp_path}'"
     )
     table = TripTable(spark, "default.old_trips")
     table.append(trips_on(spark, MONDAY).withColumn("loaded_by", F.lit("files")))
     assert rows_of(table.read(), *TRIP.names) == rows_of(trips_on(spark, MONDAY))
+    assert [codec_in_footer(spark, file) for file in tmp_path.glob("*/vendor_id=2/*.orc")] == ["LZO"]
+    with pytest.raises(ValueError, match="can only be replaced"):
+        table.replace_dates(trips_on(spark, MONDAY))
     with pytest.raises(ValueError, match="is kept in"):
         TripTable.at(spark, tmp_path / "elsewhere", "old_trips")
 
