@@ -1,28 +1,17 @@
-"""Commands that forecast, report and keep live aggregates."""
+"""Commands that keep results current as trips stream in."""
 
-import inspect
 from argparse import Namespace
+from datetime import timedelta
 
 from pyspark.sql import SparkSession
 
 from meterline.cli import options as opt
 from meterline.cli.options import Outcome, command, option
-from meterline.jobs.forecasts import estimator_forecast, least_squares_forecast, location_lines, pickup_forecast
-from meterline.operators.volumes import hourly_volumes
-from meterline.plans import forecasts, indexes, live, reports, table, topics, trips
-from meterline.schemas import REJECTED_CELLS
+from meterline.jobs.forecasts import location_lines
 from meterline.sinks.log_table import LogTable
-from meterline.sources.hourly_csv import TIME_COLUMN, VOLUME_COLUMN, HourlyCsv
 from meterline.storage.scratch import materialize
 from meterline.streaming import live_tables, trends
 
-PLANS = {
-    name: function
-    for module in (trips, topics, table, indexes, reports, forecasts, live)
-    for name, function in inspect.getmembers(module, inspect.isfunction)
-    if function.__module__ == module.__name__ and not name.startswith("_")
-}
-
 _LIVE_RESULTS = {
     "volumes": live_tables.volume_table,
     "speed": live_tables.speed_table,
@@ -39,52 +28,32 @@ _WATCHERS = {
     "sessions": live_tables.start_feed_sessions,
     "ledger": live_tables.start_feed_ledger,
 }
-_FILES = (
-    option("files", "hourly volume CSV file, or a folder of them"),
-    option("--columns", "the files' header", default=f"{TIME_COLUMN},{VOLUME_COLUMN}"),
-    option("--split", "share large files among tasks; no cell may hold a line break", action="store_true"),
-)
 _FOLDER = option("folder", "folder in which the results are kept")
 
 
-@command(*_FILES, opt.HOUR, opt.QUARANTINE, opt.OUTPUT)
-def forecast(spark: SparkSession, args: Namespace) -> Outcome:
-    """Fit a least-squares line to hourly volume files and forecast an hour."""
-    quarantine = LogTable(spark, args.quarantine, REJECTED_CELLS)
-    return least_squares_forecast(_hourly_files(spark, args), quarantine, args.hour)
-
-
-@command(*_FILES, option("model", "new folder for the trained model"), opt.HOUR, opt.OUTPUT)
-def train_forecast(spark: SparkSession, args: Namespace) -> Outcome:
-    """Train and save a linear model of hourly volume files, and predict with it."""
-    return estimator_forecast(_hourly_files(spark, args), args.model, args.hour)
+def _hours(text: str) -> timedelta:
+    return timedelta(hours=float(text))
 
 
-@command(opt.SOURCE, opt.HOUR, opt.KAFKA, opt.OUTPUT)
-def forecast_pickups(spark: SparkSession, args: Namespace) -> Outcome:
-    """Forecast an hour's pickups straight from the raw lines of a topic."""
-    return pickup_forecast(opt.topic_to_read(spark, args, args.source).read(), args.hour)
-
-
-@command(*opt.TABLE, option("files", "new folder for the CSV files"))
-def export_hourly(spark: SparkSession, args: Namespace) -> Outcome:
-    """Write the table's pickups per hour as files that the forecast commands read."""
-    HourlyCsv(spark, args.files).write(hourly_volumes(opt.existing_table(spark, args).read()))
-
-
-@command(option("kind", "what to keep current", choices=_WATCHERS), opt.SOURCE, _FOLDER, *opt.STREAM)
+@command(opt.one_of("kind", _WATCHERS), opt.SOURCE, _FOLDER, *opt.STREAM)
 def watch(spark: SparkSession, args: Namespace) -> Outcome:
     """Keep hourly volumes, sliding speed, feed sessions or the feed ledger current."""
     source, results = opt.topic_to_read(spark, args, args.source), _LIVE_RESULTS[args.kind](spark, args.folder)
     return _WATCHERS[args.kind](source, results, opt.stream_options(args))
 
 
-@command(opt.SOURCE, _FOLDER, option("--late", "folder for the trips that came too late", required=True), *opt.STREAM)
+@command(
+    opt.SOURCE,
+    _FOLDER,
+    option("--late", "folder for the trips that came too late", required=True),
+    option("--grace", "hours that an hour stays open after its end", type=_hours, default=live_tables.GRACE_PERIOD),
+    *opt.STREAM,
+)
 def close_hours(spark: SparkSession, args: Namespace) -> Outcome:
-    """Keep hourly volumes that stay final two hours after each hour's end."""
+    """Keep hourly volumes that stay final once a grace period has passed."""
     source, hours = opt.topic_to_read(spark, args, args.source), live_tables.closed_hour_table(spark, args.folder)
     late = LogTable(spark, args.late, live_tables.LATE_TRIP)
-    return live_tables.start_closed_hours(source, hours, late, opt.stream_options(args))
+    return live_tables.start_closed_hours(source, hours, late, opt.stream_options(args), args.grace)
 
 
 @command(opt.SOURCE, *opt.TABLE, _FOLDER, *opt.STREAM)
@@ -118,21 +87,7 @@ def watch_next_hour(spark: SparkSession, args: Namespace) -> Outcome:
     return trends.start_provisional_forecasts(source, published, opt.stream_options(args))
 
 
-@command(option("kind", "which kind of results", choices=_LIVE_RESULTS), _FOLDER, opt.OUTPUT)
+@command(opt.one_of("kind", _LIVE_RESULTS), _FOLDER, opt.OUTPUT)
 def show(spark: SparkSession, args: Namespace) -> Outcome:
     """Read the current results of one of the watch commands or of close-hours."""
     return _LIVE_RESULTS[args.kind](spark, opt.existing(spark, args.folder)).read()
-
-
-@command(
-    option("name", "one of: %(choices)s", choices=sorted(PLANS), metavar="name"),
-    option("data_dir", "folder with one NAME.parquet for each table"),
-    opt.OUTPUT,
-)
-def plan(spark: SparkSession, args: Namespace) -> Outcome:
-    """Run one of the ready-made reports or analyses on a dataset folder."""
-    return PLANS[args.name](spark, args.data_dir)
-
-
-def _hourly_files(spark: SparkSession, args: Namespace) -> HourlyCsv:
-    return HourlyCsv(spark, args.files, args.columns.split(","), args.split)

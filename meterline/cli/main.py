@@ -10,7 +10,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from meterline.cli import analysis, delivery, indexes, table
+from meterline.cli import delivery, forecasts, indexes, live, reports, table
 from meterline.cli.options import Command, key_value
 from meterline.session import build_session
 
@@ -22,7 +22,7 @@ def build_parser() -> ArgumentParser:
     parser.add_argument("--master", help="Spark master, if spark-submit has not set one")
     parser.add_argument("--conf", help="Spark setting", type=key_value, action="append", metavar="K=V")
     commands = parser.add_subparsers(title="commands", required=True, metavar="COMMAND")
-    for module in (delivery, table, indexes, analysis):
+    for module in (delivery, table, indexes, forecasts, live, reports):
         for run, options in (value for value in vars(module).values() if isinstance(value, Command)):
             text = inspect.getdoc(run)
             subparser = commands.add_parser(run.__name__.replace("_", "-"), help=text.splitlines()[0], description=text)

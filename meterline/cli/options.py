@@ -2,7 +2,8 @@
 
 import json
 from argparse import ArgumentTypeError, Namespace
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
+from datetime import date
 from pathlib import Path
 from typing import NamedTuple
 from zoneinfo import available_timezones
@@ -42,6 +43,14 @@ def option(name: str, description: str, **settings) -> Option:
     return Option(name, {"help": description + shown_default, **settings})
 
 
+def one_of(name: str, choices: Iterable[str]) -> Option:
+    return option(name, "one of: %(choices)s", choices=choices, metavar=name)
+
+
+def date_option(name: str, description: str, **settings) -> Option:
+    return option(name, description, type=date.fromisoformat, metavar="YYYY-MM-DD", **settings)
+
+
 def command(*options: Option) -> Callable[[Callable], Command]:
     return lambda run: Command(run, options)
 

@@ -1,7 +1,6 @@
 """Commands that load and look after the trip table."""
 
 from argparse import Namespace
-from datetime import date
 
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
@@ -73,7 +72,7 @@ def restore(spark: SparkSession, args: Namespace) -> Outcome:
 @command(
     *opt.TABLE,
     option("--rows-per-file", "rows that a file should hold", type=opt.positive, default=maintenance.ROWS_PER_FILE),
-    option("--before", "compact only earlier pickup dates", type=date.fromisoformat, metavar="YYYY-MM-DD"),
+    opt.date_option("--before", "compact only earlier pickup dates"),
 )
 def compact(spark: SparkSession, args: Namespace) -> Outcome:
     """Rewrite the table's small files into few large ones."""

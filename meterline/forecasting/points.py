@@ -60,7 +60,7 @@ def extents(points: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
     )
 
 
-def sample_points(points: DataFrame, size: int = 50, seed: int = 0, keys: Sequence[str] = SERIES) -> DataFrame:
+def sample_points(points: DataFrame, keys: Sequence[str] = SERIES, size: int = 50, seed: int = 0) -> DataFrame:
     """``size`` points of each series, drawn uniformly without replacement, whatever the row order.
 
     Every point gets an exponential waiting time from a hash, and the first to arrive are drawn. Of

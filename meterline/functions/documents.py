@@ -48,6 +48,12 @@ def daily_index_name(date: Column, prefix: str = INDEX_PREFIX) -> Column:
     return F.concat(F.lit(prefix), F.replace(date.cast("string"), F.lit("-")))
 
 
+def index_date(name: Column, prefix: str = INDEX_PREFIX) -> Column:
+    """The date that a daily index is named for; null for any other name."""
+    date = F.regexp_replace(F.right(name, F.lit(8)), r"(\d{4})(\d\d)(\d\d)", "$1-$2-$3").try_cast("date")
+    return F.when(daily_index_name(date, prefix) == name, date)
+
+
 def bulk_action(
     index_name: Column,
     doc_id: Column | None = None,

@@ -1,5 +1,6 @@
 """Trips as messages, and consumers' positions in a topic."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from meterline.functions.records import RECORD_FIELD_COUNT, decode_record, encode_record, split_record
 from meterline.operators.columns import with_columns_once
 from meterline.operators.groups import join_groups, number_rows
-from meterline.schemas import POSITION, record
+from meterline.schemas import MEASURED_TRIP, POSITION, record
 from meterline.storage.scratch import materialize
 
 # What a keyed message carries besides its key and value.
@@ -40,16 +41,21 @@ def keyed_messages(trips: DataFrame, partitions: int) -> DataFrame:
     )
 
 
+def read_records(rows: DataFrame, line: str, columns: Sequence[str]) -> DataFrame:
+    """Add some of the trip columns of each output record, and whether the record is ``whole``."""
+    decoded = {name: decode_record("fields")[name] for name in columns}
+    decoded["whole"] = F.array_size("fields").eqNullSafe(RECORD_FIELD_COUNT)
+    return with_columns_once(rows.withColumn("fields", split_record(F.col(line))), decoded).drop("fields")
+
+
 def decode_records(rows: DataFrame, line: str) -> DataFrame:
-    """Add the trip columns of each output record, and a ``reason`` that is null for a valid one."""
-    fields = rows.withColumn("fields", split_record(F.col(line)))
-    decoded = {**decode_record("fields"), "whole": F.array_size("fields").eqNullSafe(RECORD_FIELD_COUNT)}
+    """Add all trip columns of each output record, and a ``reason`` that is null for a valid one."""
     reason = (
         F.when(~F.col("whole"), "field_count")
         .when(F.isnull("pickup_ts") | F.isnull("dropoff_ts"), "bad_time")
         .when(F.isnull("trip_minutes") | F.isnull("distance") | F.isnull("avg_speed"), "bad_number")
     )
-    return with_columns_once(fields, decoded).withColumn("reason", reason).drop("fields", "whole")
+    return read_records(rows, line, MEASURED_TRIP.names).withColumn("reason", reason).drop("whole")
 
 
 def committed_positions(commits: DataFrame) -> DataFrame:

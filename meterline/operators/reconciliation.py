@@ -6,12 +6,12 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterline.functions.clock import period_start, utc_date
-from meterline.functions.documents import INDEX_PREFIX
+from meterline.functions.clock import date_of_epoch_seconds, period_start, utc_date
+from meterline.functions.documents import INDEX_PREFIX, index_date
 from meterline.operators.columns import with_columns_once
 from meterline.operators.documents import decode_documents, processing_day_index
 from meterline.operators.groups import join_groups
-from meterline.operators.messages import decode_records
+from meterline.operators.messages import read_records
 from meterline.operators.trips import METERED_COLUMNS
 from meterline.schemas import MEASURED_TRIP, TRIP
 from meterline.storage.scratch import materialize
@@ -37,7 +37,8 @@ def compare_sinks(trips: DataFrame, messages: DataFrame, documents: DataFrame) -
 
 def sink_totals(trips: DataFrame, messages: DataFrame, documents: DataFrame) -> DataFrame:
     """Trips and minutes per sink and pickup date: a quick check, with no large shuffle, that they agree."""
-    sinks = {"topic": decode_records(messages, "msg_value"), "table": trips, "index": decode_documents(documents)}
+    records = read_records(messages, "msg_value", ["pickup_ts", "trip_minutes"])
+    sinks = {"topic": records, "table": trips, "index": decode_documents(documents)}
     stacked = (
         rows.select(F.lit(sink).alias("sink"), utc_date("pickup_ts").alias("pickup_date"), "trip_minutes")
         for sink, rows in sinks.items()
@@ -56,17 +57,19 @@ def unindexed_trips(trips: DataFrame, documents: DataFrame, prefix: str = INDEX_
     ingested on the days still indexed are compared, and the rest of the history is merely searched for
     earlier copies of the few that are missing.
     """
-    indexes = materialize(documents.select("index_name").distinct(), "index-names")
+    names = documents.select("index_name").distinct()
+    days = materialize(names.select(index_date(F.col("index_name"), prefix).alias("day")), "indexed-days")
 
     def still_indexed(rows: DataFrame) -> DataFrame:
-        return rows.withColumn("index_name", processing_day_index(prefix)).join(indexes, "index_name", "left_semi")
+        return rows.join(days, date_of_epoch_seconds(F.col("ingest_ts")) == F.col("day"), "left_semi")
 
     key = list(TRIP_KEY)
     stored = trips.dropna(subset=key).withColumns({name: period_start(name, 1) for name in ("pickup_ts", "dropoff_ts")})
     missing = materialize(_only_in_first(still_indexed(stored), _index_keys(documents), key), "missing-keys")
     first = F.min(F.struct("ingest_ts", *(name for name in MEASURED_TRIP.names if name not in key)))
     firsts = join_groups(stored, missing, key, "left_semi").groupBy(key).agg(first.alias("first"))
-    return still_indexed(firsts.select(*key, "first.*")).select(*TRIP.names, "index_name")
+    index_name = processing_day_index(prefix).alias("index_name")
+    return still_indexed(firsts.select(*key, "first.*")).select(*TRIP.names, index_name)
 
 
 def unmatched_trips(candidates: DataFrame, stored: DataFrame) -> DataFrame:
@@ -91,7 +94,7 @@ def _whole_keys(trips: DataFrame) -> DataFrame:
 
 
 def _topic_keys(messages: DataFrame) -> DataFrame:
-    return _whole_keys(decode_records(messages, "msg_value").where(~F.col("reason").eqNullSafe("field_count")))
+    return _whole_keys(read_records(messages, "msg_value", TRIP_KEY).where("whole"))
 
 
 def _index_keys(documents: DataFrame) -> DataFrame:

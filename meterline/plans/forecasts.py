@@ -34,7 +34,7 @@ def series_extent(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sample_plot_points(spark: SparkSession, data_dir: str, size: int = 50, seed: int = 0) -> DataFrame:
     """A repeatable random sample of each series for its scatter plot."""
-    return points.sample_points(_points(spark, data_dir), size, seed)
+    return points.sample_points(_points(spark, data_dir), size=size, seed=seed)
 
 
 def trend_by_series(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,13 +8,17 @@ from pathlib import Path
 import pytest
 
 import meterline
+from meterline.cli.forecasts import SERIES_ANALYSES
 from meterline.cli.main import build_parser, run_command
-from meterline.schemas import DOCUMENT
+from meterline.cli.reports import TABLE_REPORTS
+from meterline.forecasting.duration import FACTORS, DurationModel
+from meterline.schemas import COMMIT, DOCUMENT
 from meterline.sinks.archive import CsvArchive
 from meterline.sinks.document_index import DocumentIndex
 from meterline.sinks.trip_table import TripTable
+from meterline.sources.datasets import read_table
 from meterline.sources.topics import FolderTopic
-from tests.samples import RAW_HEADER, frame, messages, raw_line, rows_of, values_of, write_files
+from tests.samples import RAW_HEADER, at, frame, messages, raw_line, rows_of, values_of, write_files
 
 LINES = [raw_line(pickup=f"2024-03-05 0{hour}:00:00") for hour in (5, 6, 6)]
 
@@ -36,6 +40,13 @@ def bucket(tmp_path):
     return write_files(tmp_path / "bucket", {key: "\n".join(lines) for key, lines in texts.items()})
 
 
+@pytest.fixture(scope="module")
+def stored_table(spark, awkward_data, tmp_path_factory):
+    table = TripTable.at(spark, tmp_path_factory.mktemp("stored"))
+    table.append(read_table(spark, awkward_data, "stored_trips"))
+    return shlex.quote(str(table.location))
+
+
 def loaders(spark, folder):
     return values_of(TripTable.at(spark, folder).read(), "loaded_by")
 
@@ -133,6 +144,40 @@ def test_maintaining_indexes(spark, tmp_path, bucket, run):
     assert run("repair-index ~/trips ~/updates ~/requests").count("trip_info_19700101") == 3
 
 
+@pytest.mark.parametrize("name", TABLE_REPORTS)
+def test_every_report_runs_on_a_trip_table(run, stored_table, name):
+    assert len(run(f"report {name} {stored_table}").splitlines()) > 5
+
+
+def test_a_report_can_be_limited_to_dates(spark, tmp_path, run, stored_table):
+    run(f"report daily-trends {stored_table} --since 2024-02-19 --before 2024-02-21 --output ~/trends")
+    assert {day.day for day in values_of(spark.read.parquet(str(tmp_path / "trends")), "pickup_date")} == {19, 20}
+
+
+def test_a_duration_model_is_trained_on_a_trip_table(spark, tmp_path, run, stored_table):
+    assert "predicted_minutes" in run(f"train-duration {stored_table} ~/model --cutoff 2024-02-26")
+    assert set(DurationModel.load(spark, tmp_path / "model").effects) == set(FACTORS)
+
+
+@pytest.mark.parametrize("name", SERIES_ANALYSES)
+def test_every_hourly_file_is_a_series_of_its_own(spark, tmp_path, run, name):
+    text = "".join(f"2024/3/{day} {hour}:00,{day + hour * hour}\n" for day in (4, 5, 6) for hour in range(8, 14))
+    write_files(tmp_path / "hourly", dict.fromkeys(["a.csv", "b.csv"], "Hourly,Trading volume\n" + text))
+    run(f"series {name} ~/hourly --output ~/result")
+    files = values_of(spark.read.parquet(str(tmp_path / "result")), "source_file")
+    assert {Path(file).name for file in files} == {"a.csv", "b.csv"}
+
+
+def test_checks_before_a_load_and_after_a_stop(spark, tmp_path, bucket, run):
+    assert len(run("profile ~/bucket").strip().splitlines()) == 18 + 4
+    FolderTopic(spark, tmp_path / "out").send(messages(spark, ["a", "b", "c"]))
+    frame(spark, [(0, 1, at("2024-03-05 08:00"))], COMMIT).write.parquet(str(tmp_path / "commits"))
+    run("backlog ~/out ~/commits --output ~/backlog")
+    assert values_of(spark.read.parquet(str(tmp_path / "backlog")), "backlog") == [2]
+    run("archive ~/out ~/csv --resume-from ~/commits --quarantine ~/unfit --checkpoint ~/c --drain")
+    assert values_of(CsvArchive(spark, tmp_path / "csv").read(), "archive_line") == ["b", "c"]
+
+
 def test_a_plan_runs_by_name(ordinary_data, run):
     assert "oldest_waiting" in run(f"plan archive_backlog {shlex.quote(ordinary_data)}")
 
