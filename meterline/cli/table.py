@@ -80,6 +80,12 @@ def compact(spark: SparkSession, args: Namespace) -> Outcome:
     maintenance.compact(opt.existing_table(spark, args), args.rows_per_file, dates)
 
 
+@command(*opt.TABLE)
+def list_superseded(spark: SparkSession, args: Namespace) -> Outcome:
+    """Print the folders that reload and compact have replaced, for a clean-up job to remove."""
+    return "\n".join(opt.existing_table(spark, args).superseded_folders()) or None
+
+
 @command(*opt.TABLE, option("cleaned", "folder of the cleaned table"))
 def dedupe(spark: SparkSession, args: Namespace) -> Outcome:
     """Write a table without the copies that replays left, keeping each trip's first ingestion."""

@@ -35,7 +35,7 @@ def estimator_forecast(files: HourlyCsv, model_path: PathLike, hour: int = FOREC
 
     The result has ``hour`` and every hour of day that the files have; without points it is empty.
     """
-    with cached(mean_by_hour(points_of_cells(files.read())).coalesce(1)) as means:
+    with cached(mean_by_hour(points_of_cells(files.read()))) as means:
         observed = {row.hour_of_day for row in means.collect()}
         if not observed:
             return no_rows(files.spark, _HOUR_PREDICTION)

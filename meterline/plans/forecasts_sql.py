@@ -85,3 +85,6 @@ FROM split JOIN trained USING (series_id) WHERE held_out"""
 SCORED_TRIPS = f"""
 SELECT pickup_ts, pickup_location_id, dropoff_location_id, distance, trip_minutes
 FROM ({sql.STORED_TRIPS}) WHERE pickup_ts >= TIMESTAMP '2024-02-26' AND {sql.PLAUSIBLE}"""
+
+# What the profiles of ``location_demand_clusters`` are counted from.
+PICKUP_HOURS = f"SELECT pickup_location_id, hour(pickup_ts) AS hour FROM ({sql.STORED_TRIPS})"

@@ -90,3 +90,17 @@ best(origin, target, minutes, links) USING KEY (origin, target) AS (
 SELECT origin AS from_location_id, target AS to_location_id, best.minutes AS fastest_minutes,
     links::INTEGER AS links, direct.minutes AS direct_minutes
 FROM best LEFT JOIN direct USING (origin, target)"""
+
+# The exact values that ``approx_speed_percentiles`` and ``approx_distinct_routes`` estimate.
+SORTED_SPEEDS = """
+SELECT pickup_location_id, list(avg_speed::DOUBLE ORDER BY avg_speed) FROM stored_trips
+WHERE pickup_location_id IS NOT NULL AND trip_minutes > 0 AND isfinite(avg_speed) GROUP BY ALL"""
+
+EXACT_ROUTE_COUNTS = f"""
+SELECT grain, period_start, count(*), count(DISTINCT [pickup_location_id, dropoff_location_id])
+FROM (
+    SELECT *, unnest(['day', 'week', 'all']) AS grain,
+        unnest([pickup_ts::DATE, date_trunc('week', pickup_ts)::DATE, NULL]) AS period_start
+    FROM ({sql.STORED_TRIPS})
+    WHERE pickup_ts IS NOT NULL AND pickup_location_id IS NOT NULL AND dropoff_location_id IS NOT NULL)
+GROUP BY ALL ORDER BY ALL"""

@@ -115,6 +115,22 @@ class TripTable:
         (version / _ACCEPTED).touch()
         self._catch_up()
 
+    def superseded_folders(self) -> list[str]:
+        """The date folders that later versions have replaced. They can go once their readers are done."""
+        current: dict[str, str] = {}
+        superseded = []
+        for root in (self.location, *self._accepted_versions().values()):
+            for name in _date_folders(root):
+                if name in current:
+                    superseded.append(current[name])
+                current[name] = str(root / name)
+        return superseded
+
+    def _accepted_versions(self, after: str = "") -> dict[str, StoragePath]:
+        versions = self.location / _VERSIONS
+        later = {number: versions / number for number in versions.names() if number > after}
+        return {number: version for number, version in later.items() if (version / _ACCEPTED).exists()}
+
     def _arranged(self, trips: DataFrame) -> DataFrame:
         return conform(with_pickup_date(trips), self.schema)
 
@@ -132,24 +148,18 @@ class TripTable:
 
     def _catch_up(self) -> None:
         """Enter in the catalog the accepted versions that it does not know yet."""
-        versions = self.location / _VERSIONS
-        if max(versions.names(), default="") <= self._known_version:
+        if not self._accepted_versions(after=self._known_version):
             return
         properties = dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.name}").collect())
         self._known_version = properties.get(_VERSION_PROPERTY, "")
-        for number in versions.names():
-            if number > self._known_version and (versions / number / _ACCEPTED).exists():
-                self._switch_to(versions / number)
-                self.spark.sql(f"ALTER TABLE {self.name} SET TBLPROPERTIES ('{_VERSION_PROPERTY}' = '{number}')")
-                self._known_version = number
+        for number, version in self._accepted_versions(after=self._known_version).items():
+            self._switch_to(version)
+            self.spark.sql(f"ALTER TABLE {self.name} SET TBLPROPERTIES ('{_VERSION_PROPERTY}' = '{number}')")
+            self._known_version = number
 
     def _switch_to(self, version: StoragePath) -> None:
         root = version.qualified
-        locations = {
-            _partition_spec(name): _sql_text(f"{root}/{name}")
-            for name in version.names()
-            if name.startswith(f"{PARTITION}=")
-        }
+        locations = {_partition_spec(name): _sql_text(f"{root}/{name}") for name in _date_folders(version)}
         if not locations:
             return
         additions = " ".join(f"{spec} LOCATION {location}" for spec, location in locations.items())
@@ -163,6 +173,10 @@ def _quoted(table_name: str) -> str:
     return ".".join(f"`{part}`" for part in table_name.replace("`", "").split("."))
 
 
+def _date_folders(root: StoragePath) -> list[str]:
+    return [name for name in root.names() if name.startswith(f"{PARTITION}=")]
+
+
 def _partition_spec(folder_name: str) -> str:
     date = folder_name.removeprefix(f"{PARTITION}=")
     return f"PARTITION ({PARTITION} = {'NULL' if date == _NULL_PARTITION else _sql_text(date)})"

@@ -1,4 +1,4 @@
-"""The commands, chained the way an operator would use them."""
+"""The commands, chained the way an operator would use them. The faulty lines are made up."""
 
 import shlex
 import subprocess
@@ -84,6 +84,7 @@ def test_loading_and_looking_after_the_table(spark, tmp_path, bucket, run):
     run("load ~/bucket ~/trips --quarantine ~/bad --clock 7")
     run("load-new ~/bucket ~/trips --quarantine ~/bad --checkpoint ~/c --drain")
     run("compact ~/trips --before 2024-03-06")
+    assert len(run("list-superseded ~/trips").splitlines()) == 2
     run("dedupe ~/trips ~/cleaned")
     assert values_of(TripTable.at(spark, tmp_path / "cleaned").read(), "copies") == [1, 3, 3, 6]
     assert "verified" in run("export ~/cleaned ~/copy --codec lzo")

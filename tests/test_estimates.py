@@ -3,28 +3,15 @@
 import math
 
 from meterline.operators.chains import fastest_chains
-from meterline.plans import common_sql, reports
+from meterline.plans import reports, reports_sql
 from meterline.schemas import record
 from tests.comparison import open_database
 from tests.samples import frame, rows_of
 
-SORTED_SPEEDS = """
-SELECT pickup_location_id, list(avg_speed::DOUBLE ORDER BY avg_speed) FROM stored_trips
-WHERE pickup_location_id IS NOT NULL AND trip_minutes > 0 AND isfinite(avg_speed) GROUP BY ALL"""
-
-EXACT_ROUTE_COUNTS = f"""
-SELECT grain, period_start, count(*), count(DISTINCT [pickup_location_id, dropoff_location_id])
-FROM (
-    SELECT *, unnest(['day', 'week', 'all']) AS grain,
-        unnest([pickup_ts::DATE, date_trunc('week', pickup_ts)::DATE, NULL]) AS period_start
-    FROM ({common_sql.STORED_TRIPS})
-    WHERE pickup_ts IS NOT NULL AND pickup_location_id IS NOT NULL AND dropoff_location_id IS NOT NULL)
-GROUP BY ALL ORDER BY ALL"""
-
 
 def test_speed_percentiles_are_within_a_hundredth_of_their_rank(spark, data_dir):
     with open_database(data_dir) as database:
-        speeds = dict(database.sql(SORTED_SPEEDS).fetchall())
+        speeds = dict(database.sql(reports_sql.SORTED_SPEEDS).fetchall())
     found = rows_of(reports.approx_speed_percentiles(spark, data_dir))
     assert [row[:2] for row in found] == sorted((location, len(values)) for location, values in speeds.items())
     for location, count, *estimates in found:
@@ -36,7 +23,7 @@ def test_speed_percentiles_are_within_a_hundredth_of_their_rank(spark, data_dir)
 
 def test_distinct_routes_are_within_three_percent(spark, data_dir):
     with open_database(data_dir) as database:
-        exact = database.sql(EXACT_ROUTE_COUNTS).fetchall()
+        exact = database.sql(reports_sql.EXACT_ROUTE_COUNTS).fetchall()
     found = rows_of(reports.approx_distinct_routes(spark, data_dir))
     assert [row[:3] for row in found] == [row[:3] for row in exact]
     assert all(abs(row[3] - true[3]) <= 0.03 * true[3] for row, true in zip(found, exact, strict=True))

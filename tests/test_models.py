@@ -165,7 +165,7 @@ def test_the_duration_model_beats_the_mean_without_seeing_later_outcomes(spark,
 
 
 def test_every_location_is_nearest_to_the_mean_of_its_own_cluster(spark, data_dir):
-    pickups = query(data_dir, f"SELECT pickup_location_id, hour(pickup_ts) AS hour FROM ({common_sql.STORED_TRIPS})")
+    pickups = query(data_dir, forecasts_sql.PICKUP_HOURS)
     counts = pd.crosstab(pickups.pickup_location_id, pickups.hour).reindex(columns=range(24), fill_value=0)
     counts = counts[counts.sum(axis=1) >= 24]
     result = forecasts.location_demand_clusters(spark, data_dir).toPandas().set_index("pickup_location_id")

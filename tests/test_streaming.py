@@ -1,4 +1,4 @@
-"""Streaming jobs across batches, stops and failures."""
+"""Streaming jobs across batches, stops and failures. The faulty lines are made up for these tests."""
 
 import os
 import time

@@ -2,6 +2,7 @@
 
 from datetime import date
 from functools import partial
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -117,6 +118,19 @@ def test_replaced_dates_take_appends_and_outlive_the_catalog(spark, table):
     assert rows_of(reopened(table).read(), "pickup_date", "vendor_id") == expected
 
 
+def test_superseded_folders_can_go_without_changing_the_table(spark, table, tmp_path):
+    table.append(trips_on(spark, MONDAY, TUESDAY, None))
+    table.replace_dates(trips_on(spark, MONDAY, None))
+    table.replace_dates(trips_on(spark, MONDAY))
+    with pytest.raises(Outage):
+        table.replace_files(table.read(), check=fail)
+    before, superseded = rows_of(table.read()), table.superseded_folders()
+    assert len(superseded) == 3
+    for place, folder in enumerate(superseded):
+        Path(folder.removeprefix("file:")).rename(tmp_path / f"retired-{place}")
+    assert rows_of(table.read()) == rows_of(reopened(table).read()) == before
+
+
 def test_a_writer_with_its_own_catalog_follows_a_compaction(spark, fragmented):
     writer = TripTable.at(spark, fragmented.location, "trips_of_another_job")
     maintenance.compact(fragmented)
