@@ -32,21 +32,24 @@ def join_groups(rows: DataFrame, per_group: DataFrame, keys: Sequence[str], how:
 def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
     """Number each group's rows from 1 in the given order, as ``row_number`` would.
 
-    All rows are sorted across the cluster, so a hot group spreads over many slices. Only one count
-    per group and slice goes through a window. ``sort_position`` is added too: it rises, with gaps,
-    through the whole result.
+    All rows are sorted across the cluster, so a hot group spreads over many slices. ``row_position`` is
+    added too: it rises, with gaps, through the whole result.
     """
-    ordered = materialize(
-        rows.orderBy(*keys, *order).withColumns(
-            {"slice": F.spark_partition_id(), "sort_position": F.monotonically_increasing_id()}
-        ),
-        "sorted",
-    )
-    slices = ordered.groupBy(*keys, "slice").agg(F.count("*").alias("size"), F.min("sort_position").alias("start"))
+    return number_slices(rows.orderBy(*keys, *order).withColumn("slice", F.spark_partition_id()), keys, name)
+
+
+def number_slices(rows: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
+    """Number each group's rows from 1, by ``slice`` and then in the order in which they are read.
+
+    A group's rows of one slice must follow each other in one task. They are stored with their position
+    there, and only one count per group and slice goes through a window.
+    """
+    ordered = materialize(rows.withColumn("row_position", F.monotonically_increasing_id()), "positioned")
+    slices = ordered.groupBy(*keys, "slice").agg(F.count("*").alias("size"), F.min("row_position").alias("start"))
     shift = _total_before(keys, "slice", "size") - F.col("start") + 1
     shifts = materialize(slices.select(*keys, "slice", shift.alias("shift")), "slice-shifts")
     numbered = join_groups(ordered, shifts, [*keys, "slice"])
-    return numbered.withColumn(name, F.col("sort_position") + F.col("shift")).drop("slice", "shift")
+    return numbered.withColumn(name, F.col("row_position") + F.col("shift")).drop("slice", "shift")
 
 
 def running_total(rows: DataFrame, keys: Sequence[str], position: str, amount: str) -> DataFrame:

@@ -37,7 +37,7 @@ def keyed_messages(trips: DataFrame, partitions: int) -> DataFrame:
     return (
         number_rows(keyed, ["msg_key"], ["arrived_at", "source_partition", "source_offset"], "key_sequence")
         .withColumn("partition_id", F.crc32(F.col("msg_key").cast("binary")) % partitions)
-        .withColumnRenamed("sort_position", "msg_offset")
+        .withColumnRenamed("row_position", "msg_offset")
     )
 
 

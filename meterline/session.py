@@ -87,10 +87,15 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 def run_together(spark: SparkSession, actions: Sequence[Callable[[], object]]) -> None:
     """Run independent Spark actions at once, so that one's last tasks and commit overlap the others.
 
-    They belong to the caller's job group. All of them end before the first failure is raised.
+    They run in ``spark`` and the caller's job group. All of them end before the first failure is raised.
     """
+
+    def run(action: Callable[[], object]) -> None:
+        getattr(spark._jvm, "org.apache.spark.sql.SparkSession").setActiveSession(spark._jsparkSession)
+        action()
+
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [pool.submit(inheritable_thread_target(spark)(run), action) for action in actions]
     for action in running:
         action.result()
 

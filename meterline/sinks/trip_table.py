@@ -14,7 +14,7 @@ from meterline.functions.clock import utc_date
 from meterline.operators.columns import conform, in_partitions_of
 from meterline.schemas import POSITION, TRIP, record
 from meterline.session import PARQUET_SETTINGS, default_settings
-from meterline.storage.delivery import Delivery, own_pending_folder
+from meterline.storage.delivery import Delivery, own_pending_folder, published_names
 from meterline.storage.paths import PathLike, StoragePath
 
 # Where a row came from. Each loader fills in what it knows.
@@ -54,13 +54,15 @@ class TripTable:
         """The table in ``location``, entered in the catalog first if it is not there yet.
 
         The folder describes itself, so a session without a lasting catalog finds the same rows.
+        ``extra`` declares the columns that a new table has besides those of a trip.
         """
         folder = StoragePath(spark, location)
         name = _quoted(name or f"trips_{hashlib.sha256(folder.qualified.encode()).hexdigest()[:16]}")
         if not spark.catalog.tableExists(name):
             folder.make_folder()
+            columns = _stored_columns(folder) or record(TRIP, extra)
             spark.sql(
-                f"CREATE TABLE IF NOT EXISTS {name} ({record(TRIP, extra, pickup_date='date').toDDL()}) "
+                f"CREATE TABLE IF NOT EXISTS {name} ({record(columns, pickup_date='date').toDDL()}) "
                 f"USING parquet OPTIONS (compression 'snappy') PARTITIONED BY ({PARTITION}) "
                 f"LOCATION {_sql_text(folder.qualified)}"
             )
@@ -119,26 +121,21 @@ class TripTable:
         """The date folders that later versions have replaced. They can go once their readers are done."""
         current: dict[str, str] = {}
         superseded = []
-        for root in (self.location, *self._accepted_versions().values()):
+        for root in (self.location, *_accepted_versions(self.location).values()):
             for name in _date_folders(root):
                 if name in current:
                     superseded.append(current[name])
                 current[name] = str(root / name)
         return superseded
 
-    def _accepted_versions(self, after: str = "") -> dict[str, StoragePath]:
-        versions = self.location / _VERSIONS
-        later = {number: versions / number for number in versions.names() if number > after}
-        return {number: version for number, version in later.items() if (version / _ACCEPTED).exists()}
-
     def _arranged(self, trips: DataFrame) -> DataFrame:
         return conform(with_pickup_date(trips), self.schema)
 
     def _not_yet_stored(self, rows: DataFrame) -> DataFrame:
         """The rows of a repeated delivery that the table lacks, read from their dates and times only.
 
-        Rows name their source message or file, so equal rows are from the same delivery. They are
-        matched one for one, which keeps the repeats that a file holds.
+        With the ``LINEAGE`` columns a row names its message or file, so equal rows are from the same
+        delivery. They are matched one for one, which keeps the repeats that a file holds.
         """
         # The first attempt may have stopped between writing a new date and entering it in the catalog.
         self.spark.catalog.recoverPartitions(self.name)
@@ -148,11 +145,11 @@ class TripTable:
 
     def _catch_up(self) -> None:
         """Enter in the catalog the accepted versions that it does not know yet."""
-        if not self._accepted_versions(after=self._known_version):
+        if not _accepted_versions(self.location, after=self._known_version):
             return
         properties = dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.name}").collect())
         self._known_version = properties.get(_VERSION_PROPERTY, "")
-        for number, version in self._accepted_versions(after=self._known_version).items():
+        for number, version in _accepted_versions(self.location, after=self._known_version).items():
             self._switch_to(version)
             self.spark.sql(f"ALTER TABLE {self.name} SET TBLPROPERTIES ('{_VERSION_PROPERTY}' = '{number}')")
             self._known_version = number
@@ -173,6 +170,20 @@ def _quoted(table_name: str) -> str:
     return ".".join(f"`{part}`" for part in table_name.replace("`", "").split("."))
 
 
+def _accepted_versions(location: StoragePath, after: str = "") -> dict[str, StoragePath]:
+    versions = location / _VERSIONS
+    later = {number: versions / number for number in versions.names() if number > after}
+    return {number: version for number, version in later.items() if (version / _ACCEPTED).exists()}
+
+
+def _stored_columns(location: StoragePath) -> StructType | None:
+    for root in (location, *_accepted_versions(location).values()):
+        for name in _date_folders(root):
+            if published_names(root / name):
+                return location.spark.read.parquet((root / name).literal).schema
+    return None
+
+
 def _date_folders(root: StoragePath) -> list[str]:
     return [name for name in root.names() if name.startswith(f"{PARTITION}=")]
 

@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterline.operators.groups import number_rows
+from meterline.operators.groups import number_slices
 from meterline.schemas import FILE_LINE
 from meterline.storage.delivery import watch_files
 from meterline.storage.paths import PathLike, StoragePath
@@ -34,13 +34,9 @@ class Bucket:
         return self._keyed(self._text())
 
     def numbered_lines(self) -> DataFrame:
-        """Like ``lines``, with each line's ``line_no`` in its file. This costs a sort."""
-        lines = self._keyed(
-            self._text(),
-            F.col("_metadata.file_block_start").alias("split_start"),
-            F.monotonically_increasing_id().alias("read_order"),
-        )
-        return number_rows(lines, ["object_key"], ["split_start", "read_order"], "line_no").select(*FILE_LINE.names)
+        """Like ``lines``, with each line's ``line_no`` in its file. This makes a scratch copy of them."""
+        lines = self._keyed(self._text(), F.col("_metadata.file_block_start").alias("slice"))
+        return number_slices(lines, ["object_key"], "line_no").select(*FILE_LINE.names)
 
     def stream_lines(self, max_files_per_batch: int | None = None) -> DataFrame:
         """Like ``lines``, as a stream that takes up each file once. Files must appear complete."""

@@ -18,6 +18,7 @@ from meterline.storage.paths import PathLike, StoragePath
 # ``next_offset``; partitions that it lacks begin at their earliest message.
 Start = Literal["earliest", "latest"] | DataFrame
 
+KAFKA_FORMAT = "kafka"
 KAFKA_SCHEME = "kafka://"
 NO_HEADERS = record()
 
@@ -142,22 +143,22 @@ class KafkaTopic:
         self.options = {"kafka.bootstrap.servers": brokers, **(options or {})}
 
     def read(self) -> DataFrame:
-        return self.from_records(self.spark.read.load(format="kafka", **self.consumer_options("earliest")))
+        return self.from_records(self.spark.read.load(format=KAFKA_FORMAT, **self.consumer_options("earliest")))
 
     def subscribe(self, checkpoint: PathLike, start: Start = "earliest") -> DataFrame:
         if isinstance(start, DataFrame):
             start = _pinned(start, checkpoint)
-        messages = self.from_records(self.spark.readStream.load(format="kafka", **self.consumer_options(start)))
+        messages = self.from_records(self.spark.readStream.load(format=KAFKA_FORMAT, **self.consumer_options(start)))
         return unread_messages(messages, start) if isinstance(start, DataFrame) else messages
 
     def send(self, messages: DataFrame, delivery: Delivery | None = None) -> None:
-        self.to_records(messages).write.save(format="kafka", mode="append", **self.producer_options())
+        self.to_records(messages).write.save(format=KAFKA_FORMAT, mode="append", **self.producer_options())
 
     def send_in_order(self, messages: DataFrame) -> None:
         """A broker keeps the order of one producer only, so each partition is sent by one task."""
         ordered = messages.repartition("partition_id").sortWithinPartitions(*POSITION.names)
         records = self.to_records(ordered, choose_partition=True)
-        records.write.save(format="kafka", mode="append", **self.producer_options())
+        records.write.save(format=KAFKA_FORMAT, mode="append", **self.producer_options())
 
     def consumer_options(self, start: Start) -> dict[str, str]:
         """The connector's options for reading. ``minPartitions`` lets several tasks share a busy partition.

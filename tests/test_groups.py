@@ -19,7 +19,7 @@ def test_numbering_equals_a_window_and_spreads_the_hot_key(spark, with_settings)
     numbered = number_rows(rows, ["key"], ["order"], "number")
     expected = rows.withColumn("number", F.row_number().over(Window.partitionBy("key").orderBy("order")))
     assert rows_of(numbered, "id", "number") == rows_of(expected, "id", "number")
-    assert numbered.where("key = 0").select(F.shiftright("sort_position", 33)).distinct().count() >= 3
+    assert numbered.where("key = 0").select(F.shiftright("row_position", 33)).distinct().count() >= 3
 
 
 def test_running_totals_carry_across_blocks(spark):

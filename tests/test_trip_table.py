@@ -192,6 +192,11 @@ def test_deduplicating_again_removes_nothing(spark, tmp_path):
     assert rows_of(again, *TRIP.names) == rows_of(cleaned, *TRIP.names)
 
 
+def test_a_table_keeps_its_own_columns_when_it_is_opened_again(spark, tmp_path):
+    cleaned = maintenance.deduplicate(trips_on(spark, MONDAY, MONDAY), tmp_path / "cleaned")
+    assert rows_of(reopened(cleaned).read(), "pickup_date", "copies") == [(MONDAY, 2)]
+
+
 def test_recovered_trips_are_inserted_once(spark, table):
     loose = raw_line(pickup="2024-3-5 7:4:9")
     rejects = rejected_lines(classify_lines(messages(spark, [raw_line(), loose, loose, raw_line(pickup="later")])))
