@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import re
+from contextlib import closing
 from functools import cached_property
 
 from pyspark.sql import SparkSession
@@ -12,7 +13,7 @@ PathLike = str | os.PathLike
 
 
 class StoragePath:
-    """A small ``pathlib`` over Hadoop's file system API. It handles names, never file contents."""
+    """A small ``pathlib`` over Hadoop's file system API, for names and small control files."""
 
     def __init__(self, spark: SparkSession, path: PathLike):
         self.spark = spark
@@ -78,6 +79,15 @@ class StoragePath:
     def touch(self) -> None:
         self._file_system.createNewFile(self._path)
 
+    def write_bytes(self, content: bytes) -> None:
+        """Create this file, which must not exist yet."""
+        with closing(self._file_system.create(self._path, False)) as stream:
+            stream.write(content)
+
+    def read_bytes(self) -> bytes:
+        with closing(self._file_system.open(self._path)) as stream:
+            return bytes(stream.readAllBytes())
+
     def move_to(self, target: StoragePath) -> None:
         if not self._file_system.rename(self._path, target._path):
             raise OSError(f"could not move {self} to {target}")

@@ -2,16 +2,30 @@
 
 import tempfile
 import uuid
+from dataclasses import dataclass
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
 from meterline.session import PARQUET_SETTINGS, default_settings, runs_on_one_machine
-from meterline.storage.paths import StoragePath
+from meterline.storage.paths import OwnPath, StoragePath
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
-def scratch_folder(spark: SparkSession, purpose: str) -> StoragePath:
+@dataclass(frozen=True)
+class ScratchTable:
+    """Rows in a scratch folder. They last until they are released or the application ends."""
+
+    rows: DataFrame
+    folder: OwnPath
+
+    def release(self) -> None:
+        """Remove the files. No DataFrame that reads them may run afterwards."""
+        self.folder.remove()
+
+
+def scratch_folder(spark: SparkSession, purpose: str) -> OwnPath:
     """A new folder under ``spark.checkpoint.dir`` that lasts until the application ends."""
     folder = StoragePath(spark, _shared_folder(spark)).new_child(f"{purpose}-{uuid.uuid4().hex}")
     folder.make_folder()
@@ -19,16 +33,22 @@ def scratch_folder(spark: SparkSession, purpose: str) -> StoragePath:
     return folder
 
 
-def materialize(rows: DataFrame, purpose: str) -> DataFrame:
-    """Write ``rows`` to a scratch table and read them back.
+def scratch_table(rows: DataFrame, purpose: str, **parquet_options: str) -> ScratchTable:
+    """Write ``rows`` to a scratch folder and read them back.
 
     This cuts the lineage in a way that survives lost executors, freezes values that depend on
     partitioning, and tells Spark the true size when it decides whether a join may broadcast.
     """
-    table = scratch_folder(rows.sparkSession, purpose) / "rows"
-    with default_settings(rows.sparkSession, PARQUET_SETTINGS):
-        rows.write.parquet(str(table))
-    return rows.sparkSession.read.schema(rows.schema).parquet(table.literal)
+    spark = rows.sparkSession
+    folder = scratch_folder(spark, purpose)
+    with default_settings(spark, PARQUET_SETTINGS):
+        rows.write.options(**parquet_options).parquet(str(folder / "rows"))
+    return ScratchTable(spark.read.schema(rows.schema).parquet((folder / "rows").literal), folder)
+
+
+def materialize(rows: DataFrame, purpose: str) -> DataFrame:
+    """The rows of a scratch table that is kept until the application ends."""
+    return scratch_table(rows, purpose).rows
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -37,5 +57,9 @@ def _shared_folder(spark: SparkSession) -> str:
         return configured
     if not runs_on_one_machine(spark):
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
-    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="meterline-"))
-    return spark.sparkContext.getCheckpointDir()
+    return _single_machine_folder()
+
+
+@cache
+def _single_machine_folder() -> str:
+    return tempfile.mkdtemp(prefix="meterline-")
