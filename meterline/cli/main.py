@@ -5,6 +5,7 @@ import logging
 import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Sequence
+from types import ModuleType
 
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
@@ -18,11 +19,17 @@ _ROWS_SHOWN = 50
 
 
 def build_parser() -> ArgumentParser:
-    parser = ArgumentParser("meterline", description="Clean, deliver and forecast taxi trips with Spark.")
+    modules = (delivery, table, indexes, forecasts, live, reports)
+    return command_parser("meterline", "Clean, deliver and forecast taxi trips with Spark.", modules)
+
+
+def command_parser(program: str, description: str, modules: Sequence[ModuleType]) -> ArgumentParser:
+    """A parser with the session's options and every command that ``modules`` declare."""
+    parser = ArgumentParser(program, description=description)
     parser.add_argument("--master", help="Spark master, if spark-submit has not set one")
     parser.add_argument("--conf", help="Spark setting", type=key_value, action="append", metavar="K=V")
     commands = parser.add_subparsers(title="commands", required=True, metavar="COMMAND")
-    for module in (delivery, table, indexes, forecasts, live, reports):
+    for module in modules:
         for run, options in (value for value in vars(module).values() if isinstance(value, Command)):
             text = inspect.getdoc(run)
             subparser = commands.add_parser(run.__name__.replace("_", "-"), help=text.splitlines()[0], description=text)
@@ -44,9 +51,9 @@ def run_command(spark: SparkSession, args: Namespace) -> None:
         print(outcome)
 
 
-def main(argv: Sequence[str] | None = None) -> int:
+def main(argv: Sequence[str] | None = None, parser: ArgumentParser | None = None) -> int:
     """Run a command and return the exit status: 1 if it failed."""
-    args = build_parser().parse_args(argv)
+    args = (parser or build_parser()).parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("meterline").setLevel(logging.INFO)
     spark = build_session(f"meterline {args.run.__name__}", args.master, dict(args.conf or []))

@@ -10,8 +10,6 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrame
 
-from meterline.sources.datasets import TABLES
-
 
 def plans_with_sql(*modules: tuple[ModuleType, ModuleType]) -> list:
     """Test parameters: each plan of a module that has a statement of the same name in the other."""
@@ -32,10 +30,9 @@ def open_database(data_dir: str | Path) -> duckdb.DuckDBPyConnection:
     """An in-memory DuckDB connection with a view of each table of the dataset."""
     database = duckdb.connect()
     database.execute("SET TimeZone = 'UTC'")
-    for name in TABLES:
-        path = Path(data_dir) / f"{name}.parquet"
+    for path in Path(data_dir).glob("*.parquet"):
         files = path / "*.parquet" if path.is_dir() else path
-        database.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{files}')")
+        database.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{files}')")
     return database
 
 
