@@ -54,15 +54,17 @@ def train(
 ) -> tuple[np.ndarray, np.ndarray]:
     """Weights of the given shape, labels by features, and the transition potentials between labels.
 
-    AdaGrad climbs the conditional log-likelihood with an L2 ``penalty``. Its gradient is the observed count of
-    each feature and transition minus the count that forward-backward expects.
+    AdaGrad climbs the conditional log-likelihood, with an L2 ``penalty`` on the weights. Its gradient is the
+    observed count of each feature and transition minus the count that forward-backward expects. Transitions
+    start from their relative frequencies, since they get little gradient once the words alone decide.
     """
     used, renumbered = np.unique(features.feature, return_inverse=True)
     features = Features(features.terms, features.term, renumbered)
     truth = np.arange(shape[0])[:, None] == labels
     follows = np.flatnonzero(~starts)
     seen_transitions = truth[:, follows - 1].astype(float) @ truth[:, follows].T
-    parameters = weights, log_transitions = np.zeros((shape[0], len(used))), np.zeros((shape[0], shape[0]))
+    frequencies = (seen_transitions + 1) / (seen_transitions + 1).sum(axis=1, keepdims=True)
+    parameters = weights, log_transitions = np.zeros((shape[0], len(used))), np.log(frequencies)
     squares = [np.full_like(values, 1.0) for values in parameters]
 
     for _ in range(steps):
@@ -73,8 +75,8 @@ def train(
         errors = truth - _normalised(forward * potentials * backward)
         per_term = (np.bincount(term_of_word, row, features.terms) for row in errors)
         per_feature = np.stack([np.bincount(features.feature, row[features.term]) for row in per_term])
-        for values, total, gradient in zip(parameters, squares, (per_feature, seen_transitions - expected_transitions)):
-            gradient = gradient - penalty * values
+        gradients = per_feature - penalty * weights, seen_transitions - expected_transitions
+        for values, total, gradient in zip(parameters, squares, gradients):
             total += gradient**2
             values += rate * gradient / np.sqrt(total)
 

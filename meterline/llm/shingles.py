@@ -110,6 +110,7 @@ def linked_texts(texts: pa.ChunkedArray, similarity: Similarity) -> np.ndarray:
         holds = np.zeros((len(texts), column[end - 1] - first + 1), np.float32)
         holds[text[start:end], column[start:end] - first] = 1
         overlaps += (holds @ holds.T).astype(np.int64)
+    np.fill_diagonal(overlaps, sizes)
     unions = sizes[:, None] + sizes - overlaps
     return (overlaps > 0) & (100 * overlaps >= similarity.percent * unions)
 
