@@ -1,6 +1,6 @@
-"""NumPy fits of one series of bounded size, for ``robust`` to run inside tasks.
+"""The NumPy fit of a series' bounded summary, for ``robust`` to run inside tasks.
 
-Each takes the hours ``x``, the volumes ``y`` and how often each such point occurs.
+It takes the hours ``x``, the volumes ``y`` and how often each such point occurs.
 """
 
 import numpy as np
@@ -29,22 +29,3 @@ def least_absolute_line(x: np.ndarray, y: np.ndarray, weights: np.ndarray) -> tu
             break
         low, high = (low, slope) if derivative > 0 else (slope, high)
     return slope, float(residuals[order[cumulative.searchsorted(half)]])
-
-
-def trimmed_line(
-    x: np.ndarray, y: np.ndarray, weights: np.ndarray, deviations: float, slack: float
-) -> tuple[int, float | None, float | None]:
-    """The number of points kept and their least-squares line, once refitting drops no more of them."""
-    y = y.astype(np.longdouble)
-    while len(x) and x.min() < x.max():
-        total = weights.sum()
-        base = y.min()
-        mean_x, mean_rise = weights @ x / np.longdouble(total), weights @ (y - base) / total
-        dx, dy = x - mean_x, y - base - mean_rise
-        slope = (weights * dx) @ dy / ((weights * dx) @ dx)
-        residuals = dy - slope * dx
-        kept = np.abs(residuals) <= slack + deviations * np.sqrt(weights @ residuals**2 / total)
-        if kept.all():
-            return int(total), float(slope), float(base + mean_rise - slope * mean_x)
-        x, y, weights = x[kept], y[kept], weights[kept]
-    return int(weights.sum()), None, None

@@ -65,7 +65,8 @@ def sample_points(points: DataFrame, keys: Sequence[str] = SERIES, size: int = 5
 
     Every point gets an exponential waiting time from a hash, and the first to arrive are drawn. Of
     ``n`` equal points the first arrives ``n`` times as fast, the next ``n - 1`` times, and so on, so
-    only the first ``size`` of them need a time. Spark cuts to ``size`` per series before the shuffle.
+    only the first ``size`` of them need a time. Each task's share of a series is cut to ``size`` first,
+    so a hot series never meets in one task.
     """
     identity = [*keys, "observed_at", "volume"]
 
@@ -74,11 +75,13 @@ def sample_points(points: DataFrame, keys: Sequence[str] = SERIES, size: int = 5
         return -F.log((bits + 0.5) / 2**_FRACTION_BITS) / (F.col("copies") - copy + 1)
 
     distinct = points.groupBy(*identity).agg(F.count("*").alias("copies"))
-    arrivals = distinct.withColumn("copy", F.explode(F.sequence(F.lit(1), F.least("copies", F.lit(size))))).withColumn(
-        "arrival", F.aggregate(F.sequence(F.lit(1), "copy"), F.lit(0.0), lambda total, copy: total + wait(copy))
-    )
-    by_arrival = Window.partitionBy(*keys).orderBy("arrival", "observed_at", "volume")
-    drawn = arrivals.withColumn("sample_no", F.row_number().over(by_arrival)).where(F.col("sample_no") <= size)
+    copies = distinct.withColumn("copy", F.explode(F.sequence(F.lit(1), F.least("copies", F.lit(size)))))
+    so_far = Window.partitionBy(*identity).orderBy("copy")
+    arrivals = copies.withColumn("arrival", F.sum(wait(F.col("copy"))).over(so_far))
+    drawn = arrivals.withColumn("slice", F.spark_partition_id())
+    for group in ([*keys, "slice"], keys):
+        by_arrival = Window.partitionBy(*group).orderBy("arrival", "observed_at", "volume")
+        drawn = drawn.withColumn("sample_no", F.row_number().over(by_arrival)).where(F.col("sample_no") <= size)
     sizes = distinct.groupBy(*keys).agg(F.sum("copies").alias("series_points"))
     return join_groups(drawn, sizes, keys).select(*keys, "sample_no", "observed_at", "volume", "series_points")
 

@@ -1,27 +1,21 @@
 """Trend lines that spikes and typing errors do not bend."""
 
-from collections.abc import Callable, Sequence
-from functools import partial, reduce
+from collections.abc import Sequence
+from functools import reduce
 
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from meterline.forecasting import kernels
-from meterline.forecasting.lines import LINE, fit_lines, line_at
+from meterline.forecasting.lines import LINE, line_at, line_sums, with_line
 from meterline.forecasting.points import SERIES
 from meterline.operators.groups import join_groups
-from meterline.schemas import record
-from meterline.storage.scratch import materialize
-
-# A series with more distinct points than this is trimmed by the whole cluster instead of one task.
-MAX_POINTS_PER_TASK = 100_000
+from meterline.storage.scratch import materialize, scratch_table
 
 _BAND_GROWTH = 1.01
 _MEDIAN_ACCURACY = 100
-_TRIMMED = record(record(kept="long"), LINE)
 
 # The kernels travel with the tasks, so executors do not need this package installed.
 cloudpickle.register_pickle_by_value(kernels)
@@ -48,7 +42,7 @@ def least_absolute_lines(points: DataFrame, keys: Sequence[str] = SERIES) -> Dat
     )
     series = _pack(bands, keys).where(F.array_min("packed.hour_of_day") < F.array_max("packed.hour_of_day"))
     return (
-        join_groups(points, _solve(series, keys, kernels.least_absolute_line, LINE), keys)
+        join_groups(points, _solve(series, keys), keys)
         .groupBy(*keys, *LINE.names)
         .agg(F.count("*").alias("points"), F.sum(F.abs(_residual())).alias("total_abs_error"))
         .where(F.isnotnull("total_abs_error"))
@@ -57,51 +51,57 @@ def least_absolute_lines(points: DataFrame, keys: Sequence[str] = SERIES) -> Dat
 
 
 def trimmed_lines(
-    points: DataFrame,
-    keys: Sequence[str] = SERIES,
-    deviations: float = 3.0,
-    slack: float = 0.5,
-    max_points_per_task: int = MAX_POINTS_PER_TASK,
+    points: DataFrame, keys: Sequence[str] = SERIES, deviations: float = 3.0, slack: float = 0.5
 ) -> DataFrame:
     """Per series, the least-squares line after outliers were dropped and it was refitted until none is left.
 
-    An outlier lies more than ``slack`` plus ``deviations`` root mean squared residuals from the line.
-    A series of ordinary size goes through all its passes inside one task. Larger ones take a few
-    Spark jobs per pass, with the same result.
+    An outlier lies more than ``slack`` plus ``deviations`` root mean squared residuals from the line. A pass
+    consists of aggregations and joins, so a series may have any size. It leaves the loop with the pass that
+    drops nothing.
     """
-    copies = points.groupBy(*keys, "hour_of_day", "volume").agg(F.count("*").alias("copies"))
-    distinct = materialize(copies, "distinct-points")
-    sizes = distinct.groupBy(*keys).agg(F.sum("copies").alias("points"), F.count("*").alias("distinct_points"))
-    large = sizes.where(F.col("distinct_points") > max_points_per_task).select(*keys)
-    kernel = partial(kernels.trimmed_line, deviations=deviations, slack=slack)
-    if large.isEmpty():
-        lines = _solve(_pack(distinct, keys), keys, kernel, _TRIMMED)
-    else:
-        ordinary = _solve(_pack(join_groups(distinct, large, keys, "left_anti"), keys), keys, kernel, _TRIMMED)
-        hot = _trim_in_passes(join_groups(distinct, large, keys, "left_semi"), keys, deviations, slack)
-        lines = ordinary.unionByName(hot)
-    dropped = (F.col("points") - F.col("kept")).alias("dropped_points")
-    return join_groups(lines, sizes, keys).select(*keys, "points", dropped, *LINE.names)
-
-
-def _trim_in_passes(remaining: DataFrame, keys: Sequence[str], deviations: float, slack: float) -> DataFrame:
-    """Trim with aggregations and joins only. A series leaves the loop with the pass that drops nothing."""
-    copies, settled = F.col("copies"), []
+    distinct = points.groupBy(*keys, "hour_of_day", "volume").agg(F.count("*").alias("copies"))
+    remaining, passes = scratch_table(distinct, "trim-points"), []
     while True:
-        lines = fit_lines(remaining, keys, weight="copies").withColumnRenamed("points", "kept")
-        limit = slack + deviations * F.sqrt(F.sum(copies * _residual() ** 2) / F.sum(copies))
-        measured = materialize(
-            join_groups(remaining, lines, keys)
-            .groupBy(*keys, *_TRIMMED.names)
-            .agg(limit.alias("limit"), F.coalesce(F.max(F.abs(_residual())) > limit, F.lit(False)).alias("drops")),
-            "trim-lines",
-        )
-        settled.append(measured.where(~F.col("drops")).select(*keys, *_TRIMMED.names))
-        unsettled = measured.where("drops")
+        passes.append(materialize(_fit_and_measure(remaining.rows, keys, deviations, slack), "trim-lines"))
+        unsettled, previous = passes[-1].where("drops"), remaining
         if unsettled.isEmpty():
-            return reduce(DataFrame.unionByName, settled)
-        inliers = join_groups(remaining, unsettled, keys).where(F.abs(_residual()) <= F.col("limit"))
-        remaining = materialize(inliers.select(*remaining.columns), "trim-points")
+            break
+        inliers = join_groups(previous.rows, unsettled, keys, "inner").where(_miss() <= F.col("limit"))
+        remaining = scratch_table(inliers.select(*distinct.columns), "trim-points")
+        previous.release()
+    remaining.release()
+    history = reduce(DataFrame.unionByName, passes).groupBy(*keys).agg(
+        F.max("points").alias("points"), F.min(F.struct("points", *LINE.names)).alias("last")
+    )
+    dropped = (F.col("points") - F.col("last.points")).alias("dropped_points")
+    return history.select(*keys, "points", dropped, "last.slope", "last.intercept")
+
+
+def _fit_and_measure(points: DataFrame, keys: Sequence[str], deviations: float, slack: float) -> DataFrame:
+    """Each series' line, the ``limit`` of its residuals, and whether the limit ``drops`` any point.
+
+    Doubles cannot tell huge volumes apart, so residuals are taken from an exact integer ``centre``, above
+    which the line starts at ``rise``.
+    """
+    sums = points.groupBy(*keys).agg(*line_sums("copies"), F.min("volume").cast("decimal(19,0)").alias("centre"))
+    centred = {
+        "sum_y": F.col("sum_y") - F.col("centre") * F.col("points"),
+        "sum_xy": F.col("sum_xy") - F.col("centre") * F.col("sum_x"),
+    }
+    lines = with_line(with_line(sums).withColumnRenamed("intercept", "level").withColumns(centred)).select(
+        *keys, "points", "centre", "slope", F.col("intercept").alias("rise"), F.col("level").alias("intercept")
+    )
+    limit = slack + deviations * F.sqrt(F.sum(F.col("copies") * _miss() ** 2) / F.sum("copies"))
+    return (
+        join_groups(points, lines, keys)
+        .groupBy(*lines.columns)
+        .agg(limit.alias("limit"), F.coalesce(F.max(_miss()) > limit, F.lit(False)).alias("drops"))
+    )
+
+
+def _miss() -> Column:
+    above_centre = (F.col("volume") - F.col("centre")).cast("double")
+    return F.abs(above_centre - F.col("rise") - F.col("slope") * F.col("hour_of_day"))
 
 
 def _residual() -> Column:
@@ -114,12 +114,12 @@ def _pack(points: DataFrame, keys: Sequence[str]) -> DataFrame:
     return points.groupBy(*keys).agg(packed.alias("packed"))
 
 
-def _solve(series: DataFrame, keys: Sequence[str], kernel: Callable[..., tuple], result: StructType) -> DataFrame:
-    names = result.names
+def _solve(series: DataFrame, keys: Sequence[str]) -> DataFrame:
+    names = LINE.names
 
-    @F.pandas_udf(result)
+    @F.pandas_udf(LINE)
     def solve(hours: pd.Series, volumes: pd.Series, copies: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame(map(kernel, hours, volumes, copies), columns=names)
+        return pd.DataFrame(map(kernels.least_absolute_line, hours, volumes, copies), columns=names)
 
     solved = series.select(*keys, solve("packed.hour_of_day", "packed.volume", "packed.copies").alias("solved"))
     return solved.select(*keys, "solved.*")

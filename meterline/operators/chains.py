@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from meterline.operators.routes import travel_times
 from meterline.operators.traffic import USUAL_LIMITS, TripLimits
-from meterline.storage.scratch import materialize
+from meterline.storage.scratch import materialize, scratch_table
 
 PAIR = ["from_location_id", "to_location_id"]
 
@@ -36,8 +36,12 @@ def fastest_chains(links: DataFrame) -> DataFrame:
     """
     cost = F.shiftleft(F.col("direct_minutes").cast("long"), _LINK_BITS) + 1
     direct = best = materialize(links.withColumns({"cost": cost, "improved": F.lit(True)}), "links")
+    previous = None
     while not best.where("improved").isEmpty():
-        best = materialize(_keep_cheapest(best, _extended(best.where("improved"), direct)), "chains")
+        current = scratch_table(_keep_cheapest(best, _extended(best.where("improved"), direct)), "chains")
+        if previous:
+            previous.release()
+        best, previous = current.rows, current
     return best.select(
         *PAIR,
         F.shiftright("cost", _LINK_BITS).alias("fastest_minutes"),

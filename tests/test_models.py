@@ -69,19 +69,22 @@ def trimmed_by_hand(points):
     return len(points), len(points) - len(x), None, None
 
 
-@pytest.mark.parametrize("max_points_per_task", [100_000, 40, 0], ids=["in tasks", "mixed", "in passes"])
-def test_trimmed_lines_equal_a_plain_loop(spark, data_dir, max_points_per_task):
-    found = rows_of(trimmed_lines(points_in(spark, data_dir), max_points_per_task=max_points_per_task))
+def test_trimmed_lines_equal_a_plain_loop(spark, data_dir):
+    found = rows_of(trimmed_lines(points_in(spark, data_dir)))
     expected = [(name, *trimmed_by_hand(points)) for name, points in series_of(data_dir).items()]
     assert [row[:3] for row in found] == [row[:3] for row in expected]
     np.testing.assert_allclose(np.array(found, float), np.array(expected, float), rtol=1e-9, atol=1e-6)
 
 
-@pytest.mark.parametrize("max_points_per_task", [100, 0])
-def test_trimming_can_leave_too_few_hours_for_a_line(spark, max_points_per_task):
+def test_trimming_can_leave_too_few_hours_for_a_line(spark):
     rows = [(1, 9, 50)] * 100 + [(1, 10, 9_000), (1, 10, -9_000)]
-    found = trimmed_lines(frame(spark, rows, POINT), max_points_per_task=max_points_per_task)
-    assert rows_of(found) == [(1, 102, 2, None, None)]
+    assert rows_of(trimmed_lines(frame(spark, rows, POINT))) == [(1, 102, 2, None, None)]
+
+
+def test_a_small_spike_is_trimmed_from_huge_volumes(spark):
+    points = [(hour, 10**17 + 7 * hour + noise) for hour in range(24) for noise in (0, 1)] + [(5, 10**17 + 35 + 9)]
+    rows = [(series, *point) for series in (1, 2) for point in points] + [(2, 12, -(2**63))]
+    assert rows_of(trimmed_lines(frame(spark, rows, POINT))) == [(1, 49, 1, 7.0, 1e17), (2, 50, 2, 7.0, 1e17)]
 
 
 def test_degree_errors_equal_those_of_numpy_polynomials(spark, data_dir):
@@ -118,6 +121,14 @@ def test_a_sample_depends_on_the_seed_but_not_on_row_order(spark, ordinary_data)
     assert rows_of(sample_points(points)) != rows_of(sample_points(points, seed=1))
 
 
+def test_a_large_sample_of_a_hot_series_is_the_same_however_it_is_sliced(spark, with_settings):
+    points = spark.range(30_000).selectExpr("1 AS series_id", "timestamp_seconds(0) AS observed_at", "id % 7 AS volume")
+    whole = rows_of(sample_points(points, size=5_000))
+    with_settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    assert rows_of(sample_points(points, size=5_000)) == whole
+    assert [number for _, number, *_ in whole] == list(range(1, 5_001))
+
+
 def test_equal_points_are_drawn_as_often_as_any_others(spark):
     place = F.col("id") % 100
     points = spark.range(100_000).select(
