@@ -26,7 +26,12 @@ DOCUMENT_KEYS = {
 DOCUMENT_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss'Z'"
 
 _FLOAT_COLUMNS = ("distance", "avg_speed")
+_ANY_SIZE = dict.fromkeys(("maxNestingDepth", "maxStringLen"), str(2**31 - 1))
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "fault"}
+# The text up to the next number outside a string, and that number if it stands as a whole value.
+_NEXT_NUMBER = (
+    r'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+)(-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+)(?=\s*+[,}\]])'
+)
 
 
 @cache
@@ -65,7 +70,7 @@ def bulk_action(
     if doc_id is not None:
         target.append(doc_id.alias("_id"))
     if doc_version is not None:
-        target += [doc_version.alias("version"), F.lit("external").alias("version_type")]
+        target += [doc_version.alias("version"), F.when(doc_version.isNotNull(), "external").alias("version_type")]
     return F.to_json(F.struct(F.struct(*target).alias("index")), {"ignoreNullFields": "true"})
 
 
@@ -73,11 +78,13 @@ def parse_document(doc: Column) -> Column:
     """Parse a document once, for ``complete_body`` to read from.
 
     Spark's parser stops after the first JSON value and ignores the rest. To notice trailing text, the
-    document is put in an array whose only other item holds the document's own hash.
+    document is put in an array whose only other item holds the document's own hash. Numbers are quoted
+    first, because the parser would respell them, and give up on the document at a very long one.
     """
-    wrapped = F.concat(F.lit('{"items":['), doc, F.lit(',{"seal":'), _seal(doc), F.lit("}]}"))
+    quoted = F.regexp_replace(doc, _NEXT_NUMBER, '$1"$2"')
+    wrapped = F.concat(F.lit('{"items":['), quoted, F.lit(',{"seal":'), _seal(doc), F.lit("}]}"))
     keys = ", ".join(f"{key} string" for key in (*DOCUMENT_KEYS.values(), "seal"))
-    return F.from_json(wrapped, f"items array<struct<{keys}>>, fault string", _STRICT_JSON)
+    return F.from_json(wrapped, f"items array<struct<{keys}>>, fault string", _STRICT_JSON | _ANY_SIZE)
 
 
 def complete_body(doc: Column, parsed: Column) -> Column:
@@ -126,4 +133,5 @@ def _may_be_unquoted(doc: Column, key: str) -> Column:
 
 
 def _is_json_string(doc: Column, key: str) -> Column:
-    return F.schema_of_variant(F.from_json(doc, f"{key} variant")[key]) == "STRING"
+    short_numbers = F.regexp_replace(doc, _NEXT_NUMBER, "$1 0")
+    return F.schema_of_variant(F.from_json(short_numbers, f"{key} variant", _ANY_SIZE)[key]) == "STRING"

@@ -11,10 +11,11 @@ MINUTES_PER_HOUR = 60
 def elapsed_minutes(pickup: Column | str, dropoff: Column | str) -> Column:
     """Whole minutes between two instants, truncated toward zero: 288 s is 4 and -90 s is -1.
 
-    Null for a span of more than 4,083 years, which a 32-bit integer cannot hold.
+    The result is a 32-bit integer, and wraps around for a span of more than 4,083 years.
     """
     micros = F.try_subtract(F.unix_micros(dropoff), F.unix_micros(pickup))
-    return truncated_quotient(micros, SECONDS_PER_MINUTE * MICROS_PER_SECOND).try_cast("int")
+    minutes = truncated_quotient(micros, SECONDS_PER_MINUTE * MICROS_PER_SECOND)
+    return F.shiftright(F.shiftleft(minutes, 32), 32).cast("int")
 
 
 def average_speed(distance: Column, minutes: Column) -> Column:

@@ -19,7 +19,9 @@ RECORD_FIELD_COUNT = 8
 
 # Before version 19, Java prints surplus digits for some floats outside this range of magnitudes.
 _PRINTED_SHORTEST_FROM, _PRINTED_SHORTEST_TO = 1e-7, 1e7
-_EVERY_PRECISION = " ".join(f"%1$.{decimals}e" for decimals in range(1, 9))
+_EVERY_PRECISION = " ".join(f"%1$.{decimals}e %2$.{decimals}e" for decimals in range(1, 9))
+# More decimals read back as a power of two above it than below. This factor leads to the middle of them all.
+_TO_MIDDLE = 1 + 2**-26
 
 
 def format_float(number: Column) -> Column:
@@ -30,7 +32,7 @@ def format_float(number: Column) -> Column:
     """
     size = F.abs(number)
     ordinary = (size == 0) | size.between(_PRINTED_SHORTEST_FROM, _PRINTED_SHORTEST_TO)
-    spellings = F.split(F.format_string(_EVERY_PRECISION, number), " ")
+    spellings = F.split(F.format_string(_EVERY_PRECISION, number, number * _TO_MIDDLE), " ")
     place = F.array_position(spellings.try_cast("array<float>"), number)
     shortest = F.regexp_replace(F.get(spellings, (place - 1).cast("int")), r"e\+?(-?)0?", "E$1")
     return F.when(ordinary, number.cast("string")).otherwise(shortest)

@@ -41,6 +41,12 @@ def project_trip_fields(rows: DataFrame, line: str = "msg_value") -> DataFrame:
     return rows.withColumn("raw_fields", fields).withColumns(picked).drop("raw_fields")
 
 
+def drop_headers(rows: DataFrame, line: str = "msg_value") -> DataFrame:
+    """The lines that ``classify_lines`` would not call headers, found without parsing any field."""
+    marked = with_columns_once(project_trip_fields(rows, line), {"is_header": _is_header_line()})
+    return marked.where(~F.col("is_header")).select(*rows.columns)
+
+
 def classify_lines(rows: DataFrame, line: str = "msg_value", *, zone: str = "UTC", lenient: bool = False) -> DataFrame:
     """Add the typed ``METERED_COLUMNS`` of each line and its ``verdict``.
 
@@ -125,11 +131,16 @@ def _typed_fields(zone: str, lenient: bool) -> Mapping[str, Column]:
     }
 
 
+def _is_header_line() -> Column:
+    has_word = reduce(or_, (F.col(name).contains(HEADER_WORD) for name in TRIP_FIELD_POSITIONS))
+    return F.isnotnull("dropoff_location_id") & has_word
+
+
 @cache
 def _verdict() -> Column:
     return (
         F.when(F.isnull("dropoff_location_id"), "short_line")
-        .when(reduce(or_, (F.col(name).contains(HEADER_WORD) for name in TRIP_FIELD_POSITIONS)), HEADER)
+        .when(_is_header_line(), HEADER)
         .when(F.isnull("pickup_ts"), "bad_pickup")
         .when(F.isnull("dropoff_ts"), "bad_dropoff")
         .when(F.isnull("distance"), "bad_distance")

@@ -29,7 +29,8 @@ def exact_time(text: str, pattern: str) -> str:
 
 
 def minutes(pickup: str, dropoff: str) -> str:
-    return f"TRY_CAST((epoch_us({dropoff}) - epoch_us({pickup})) // 60000000 AS INTEGER)"
+    elapsed = f"(epoch_us({dropoff}) - epoch_us({pickup})) // 60000000"
+    return f"((({elapsed} + {2**31}) & {2**32 - 1}) - {2**31})::INTEGER"
 
 
 def speed(distance: str, trip_minutes: str) -> str:
@@ -38,7 +39,8 @@ def speed(distance: str, trip_minutes: str) -> str:
 
 def float_text(value: str) -> str:
     """The shortest digits of a 32-bit float, with an exponent below 0.001 and from 10,000,000."""
-    spellings = f"list_transform(range(1, 9), lambda d: printf('%.' || d || 'e', {value}::DOUBLE))"
+    nudged = f"{value}::DOUBLE * (1 + d % 2 / {2**26})"
+    spellings = f"list_transform(range(2, 18), lambda d: printf('%.' || d // 2 || 'e', {nudged}))"
     shortest = f"list_filter({spellings}, lambda s: TRY_CAST(s AS FLOAT) = {value})[1]"
     return rf"""CASE
         WHEN isnan({value}) THEN 'NaN'

@@ -23,8 +23,7 @@ def project_trip_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def drop_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every message that is not a header line, sound or not."""
-    classified = trips.classify_lines(read_table(spark, data_dir, "trip_messages"))
-    return classified.where(~trips.is_header()).select(*POSITION.names, "msg_value")
+    return trips.drop_headers(read_table(spark, data_dir, "trip_messages")).select(*POSITION.names, "msg_value")
 
 
 def enrich_trips(spark: SparkSession, data_dir: str) -> DataFrame:

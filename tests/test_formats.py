@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from meterline.functions.records import encode_record, format_float
 from meterline.operators.documents import decode_documents, trip_documents
 from meterline.operators.messages import decode_records
-from meterline.schemas import MEASURED_TRIP, TRIP
+from meterline.schemas import MEASURED_TRIP, TRIP, record
 from tests.awkward_dataset import IDS
 from tests.samples import at, evaluate, frame, rows_of, stored_trip, values_of
 
@@ -38,6 +38,14 @@ def test_floats_of_any_size_have_their_shortest_digits(spark):
     assert [float(text) for text in found] == [float(np.format_float_scientific(number)) for number in numbers]
 
 
+def test_powers_of_two_have_their_shortest_digits(spark):
+    cases = {2.0**87: "1.5474251E26", -(2.0**90): "-1.2379401E27", 2.0**-96: "1.2621775E-29"}
+    assert evaluate(spark, format_float, list(cases), "float") == list(cases.values())
+    powers = [2.0**exponent for exponent in range(-126, 128)]
+    found = evaluate(spark, format_float, powers, "float")
+    assert [float(text) for text in found] == [float(np.format_float_scientific(np.float32(n))) for n in powers]
+
+
 def test_records_read_back_as_their_trips(spark):
     trips = frame(spark, TRIPS, TRIP)
     decoded = decode_records(trips.select(encode_record().alias("line")), "line").where(F.isnull("reason"))
@@ -65,3 +73,26 @@ def test_documents_read_back_as_their_trips(spark):
     trips = frame(spark, TRIPS, TRIP)
     for bare_ids in (True, False):
         assert rows_of(decode_documents(trip_documents(trips), bare_ids), *TRIP.names) == rows_of(trips)
+
+
+def decoded(spark, docs, *columns, bare_ids=True):
+    rows = frame(spark, list(enumerate(docs)), record(place="long", doc="string"))
+    return [row[1:] for row in rows_of(decode_documents(rows, bare_ids), "place", *columns)]
+
+
+def test_a_bare_id_keeps_its_spelling_unless_ids_must_be_strings(spark):
+    ids = ["2.50", "1E1", "-0", "1e400", "7" * 1_200, "true"]
+    docs = [f'{{"note":"1, \\"2\\", 3\\\\","vendorID": {text} ,"puLID":"{text}"}}' for text in ids]
+    assert decoded(spark, docs, "vendor_id", "pickup_location_id") == [(text, text) for text in ids]
+    assert decoded(spark, docs, "vendor_id", "pickup_location_id", bare_ids=False) == [(None, text) for text in ids]
+
+
+def test_a_huge_value_affects_only_its_own_column(spark):
+    members = ['"ts":' + "9" * 1_200, '"extra":[0.' + "9" * 1_200 + "]", '"extra":' + "[" * 5_000 + "]" * 5_000]
+    docs = [f'{{"vendorID":"[2]",{member},"diffDT":4}}' for member in members]
+    assert decoded(spark, docs, "vendor_id", "trip_minutes", "ingest_ts") == [("[2]", 4, None)] * 3
+
+
+def test_a_malformed_number_still_spoils_the_document(spark):
+    docs = [f'{{"vendorID":"2",{member}}}' for member in ('"ts":01', '"ts":1.', '"ts":-', '"ts":+1', '"ts":1 2', "1:2")]
+    assert decoded(spark, docs, "vendor_id") == [(None,)] * 6

@@ -48,9 +48,11 @@ def test_minutes_are_truncated_toward_zero(spark):
     assert [row[1:] for row in found] == list(cases.values())
 
 
-def test_a_span_beyond_32_bits_keeps_the_trip_without_measures(spark):
+def test_the_minutes_of_a_span_beyond_32_bits_wrap_around(spark):
     line = raw_line(dropoff="9999-01-01 00:00:00")
-    assert rows_of(trips.parse_trips(messages(spark, [line])), "trip_minutes", "avg_speed") == [(None, None)]
+    minutes = (at("9999-01-01") - at("2024-03-05 07:04:09")).total_seconds() // 60 - 2**32
+    speed = np.float32(1.2) / np.float32(minutes) * np.float32(60)
+    assert rows_of(trips.parse_trips(messages(spark, [line])), "trip_minutes", "avg_speed") == [(minutes, speed)]
 
 
 def test_speed_is_32_bit_arithmetic_to_the_last_bit(spark):
