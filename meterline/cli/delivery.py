@@ -6,12 +6,13 @@ from pyspark.sql import SparkSession
 
 from meterline.cli import options as opt
 from meterline.cli.options import Outcome, command, option
+from meterline.jobs import resending
 from meterline.operators.messages import KEYED_HEADERS, committed_positions, keyed_messages
 from meterline.operators.trips import parse_trips
-from meterline.schemas import COMMIT, REJECTED_MESSAGE
+from meterline.schemas import COMMIT, REJECTED_MESSAGE, TRIP
 from meterline.sinks.archive import RECORDS_PER_HEADER, CsvArchive
+from meterline.sinks.catalog_table import PositionalTable
 from meterline.sinks.log_table import LogTable
-from meterline.sources.bucket import Bucket
 from meterline.sources.topics import open_topic
 from meterline.storage.paths import PathLike, StoragePath
 from meterline.streaming.archiver import start_archiver
@@ -36,17 +37,17 @@ def _start(default: str) -> opt.Option:
     return option("--start", "where to begin without saved progress", choices=("earliest", "latest"), default=default)
 
 
-@command(opt.BUCKET, opt.OUTPUT)
+@command(*opt.BUCKET, opt.OUTPUT)
 def list_objects(spark: SparkSession, args: Namespace) -> Outcome:
     """List the key and size of every object in a bucket."""
-    return Bucket(spark, args.bucket).objects()
+    return opt.bucket(spark, args).objects()
 
 
-@command(opt.BUCKET, opt.TARGET, *opt.STREAM)
+@command(*opt.BUCKET, opt.TARGET, *opt.STREAM)
 def publish(spark: SparkSession, args: Namespace) -> Outcome:
     """Send every line of a bucket's files to the input topic."""
     target = opt.topic_to_write(spark, args, args.target)
-    return start_publisher(Bucket(spark, args.bucket), target, opt.stream_options(args), args.batch_limit)
+    return start_publisher(opt.bucket(spark, args), target, opt.stream_options(args), args.batch_limit)
 
 
 @command(
@@ -68,28 +69,60 @@ def etl(spark: SparkSession, args: Namespace) -> Outcome:
     return start_trip_etl(source, sinks, opt.stream_options(args), **settings)
 
 
+@command(
+    opt.SOURCE,
+    option("name", "name of an existing table in the catalog"),
+    option("--columns", "the trip's columns that go into the table's, in order", nargs="+", default=TRIP.names),
+    opt.QUARANTINE,
+    _start("earliest"),
+    *opt.RULES,
+    *opt.STREAM,
+)
+def append_to(spark: SparkSession, args: Namespace) -> Outcome:
+    """Stream the input topic's trips into a table of your own, matching columns by position."""
+    table = PositionalTable(spark, args.name, args.columns)
+    sinks = TripSinks(LogTable(spark, args.quarantine, REJECTED_MESSAGE), table=table)
+    source = opt.topic_to_read(spark, args, args.source)
+    return start_trip_etl(source, sinks, opt.stream_options(args), start=args.start, **opt.rules(args))
+
+
 @command(
     opt.SOURCE,
     option("archive", "folder of the CSV archive"),
     opt.QUARANTINE,
+    option("--commits", "folder for the log of this archiver's commits"),
     option("--resume-from", "Parquet log of another consumer's commits, to continue where it stopped"),
     _RECORDS_PER_HEADER,
     *opt.STREAM,
 )
 def archive(spark: SparkSession, args: Namespace) -> Outcome:
     """Archive the output topic as CSV files."""
-    start = committed_positions(spark.read.schema(COMMIT).parquet(args.resume_from)) if args.resume_from else "earliest"
+    start = committed_positions(opt.commit_log(spark, args.resume_from)) if args.resume_from else "earliest"
     return start_archiver(
         opt.topic_to_read(spark, args, args.source),
         CsvArchive(spark, args.archive, args.records_per_header),
         LogTable(spark, args.quarantine, REJECTED_MESSAGE),
         opt.stream_options(args),
         start,
+        commits=LogTable(spark, args.commits, COMMIT) if args.commits else None,
     )
 
 
 @command(
-    opt.BUCKET,
+    *opt.TABLE,
+    option("topic", f"output topic: {opt.TOPIC_FORMS}"),
+    option("--retained-from", "epoch second of the oldest ingestion that the topic keeps", type=int, required=True),
+    opt.KAFKA,
+    opt.OUTPUT,
+)
+def repair_topic(spark: SparkSession, args: Namespace) -> Outcome:
+    """Send the stored trips that the output topic lacks, and list them."""
+    topic = opt.topic_to_read(spark, args, args.topic)
+    return resending.repair_topic(opt.existing_table(spark, args).read(), topic, args.retained_from)
+
+
+@command(
+    *opt.BUCKET,
     option("--input-topic", f"topic of raw lines: {opt.TOPIC_FORMS}", required=True),
     option("--topic", f"output topic: {opt.TOPIC_FORMS}", required=True),
     option("--archive", "folder of the CSV archive", required=True),
@@ -102,7 +135,7 @@ def run_all(spark: SparkSession, args: Namespace) -> Outcome:
     """Run publish, etl and archive side by side, restarting any of them that fails."""
     quarantine = StoragePath(spark, args.quarantine)
     chain = DeliveryChain(
-        Bucket(spark, args.bucket),
+        opt.bucket(spark, args),
         opt.topic_to_write(spark, args, args.input_topic),
         _trip_sinks(spark, args, quarantine / "lines"),
         CsvArchive(spark, args.archive, args.records_per_header),
@@ -132,16 +165,11 @@ def relay(spark: SparkSession, args: Namespace) -> Outcome:
     return start_value_relay(source, target, opt.stream_options(args), args.start)
 
 
-@command(
-    opt.SOURCE,
-    opt.TARGET,
-    option("--remember-days", "forget, and drop, arrival dates this far behind the newest", type=opt.positive),
-    *opt.STREAM,
-)
+@command(opt.SOURCE, opt.TARGET, *opt.STREAM)
 def drop_resends(spark: SparkSession, args: Namespace) -> Outcome:
     """Pass on each trip line only once per arrival date."""
     source, target = opt.topic_to_read(spark, args, args.source), opt.topic_to_write(spark, args, args.target)
-    return start_resend_filter(source, target, opt.stream_options(args), args.remember_days)
+    return start_resend_filter(source, target, opt.stream_options(args))
 
 
 def _trip_sinks(spark: SparkSession, args: Namespace, quarantine: PathLike) -> TripSinks:

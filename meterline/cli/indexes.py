@@ -65,6 +65,20 @@ def reindex(spark: SparkSession, args: Namespace) -> Outcome:
     indexing.reindex(_documents(spark, args), opt.document_sink(spark, args), args.index_prefix)
 
 
+@command(
+    option("index", "folder of the document indexes"),
+    option("cold", "folder of the table that takes the expired documents"),
+    opt.date_option("--keep-from", "first day whose index stays", required=True),
+    opt.PREFIX,
+    opt.OUTPUT,
+)
+def expire_indexes(spark: SparkSession, args: Namespace) -> Outcome:
+    """Move old days' documents to a cold table, drop their indexes, and list the files that can go."""
+    index = DocumentIndex(spark, opt.existing(spark, args.index))
+    indexing.expire(index, LogTable(spark, args.cold, DOCUMENT), args.keep_from, args.index_prefix)
+    return index.dropped_files()
+
+
 @command(*opt.TABLE, option("topic", f"output topic: {opt.TOPIC_FORMS}"), _DOCUMENTS, opt.KAFKA, opt.OUTPUT)
 def reconcile(spark: SparkSession, args: Namespace) -> Outcome:
     """Compare the table, the output topic and the indexes for lost and doubled trips per day."""

@@ -10,12 +10,12 @@ from meterline.cli.options import Outcome, command, option
 from meterline.jobs.forecasts import location_lines
 from meterline.sinks.log_table import LogTable
 from meterline.storage.scratch import materialize
-from meterline.streaming import live_tables, trends
+from meterline.streaming import live_tables, sessions, trends
 
 _LIVE_RESULTS = {
     "volumes": live_tables.volume_table,
     "speed": live_tables.speed_table,
-    "sessions": live_tables.session_table,
+    "sessions": sessions.FeedSessions,
     "ledger": live_tables.ledger_table,
     "closed-hours": live_tables.closed_hour_table,
     "surges": live_tables.alert_table,
@@ -25,7 +25,7 @@ _LIVE_RESULTS = {
 _WATCHERS = {
     "volumes": live_tables.start_hourly_volumes,
     "speed": live_tables.start_sliding_speed,
-    "sessions": live_tables.start_feed_sessions,
+    "sessions": sessions.start_feed_sessions,
     "ledger": live_tables.start_feed_ledger,
 }
 _FOLDER = option("folder", "folder in which the results are kept")

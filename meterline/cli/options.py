@@ -13,11 +13,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from meterline.forecasting.lines import FORECAST_HOUR
 from meterline.functions.documents import DOCUMENT_TYPE, INDEX_PREFIX
+from meterline.schemas import COMMIT
 from meterline.sinks.bulk_client import BulkClient
 from meterline.sinks.document_index import DocumentIndex, DocumentSink
 from meterline.sinks.log_table import LogTable
 from meterline.sinks.search_cluster import RECEIPT, SearchCluster
 from meterline.sinks.trip_table import TripTable
+from meterline.sources.bucket import Bucket
 from meterline.sources.topics import FolderTopic, Topic, open_topic
 from meterline.storage.paths import StoragePath
 from meterline.streaming.runner import BATCH_INTERVAL, StreamOptions
@@ -76,7 +78,10 @@ def zone_name(text: str) -> str:
 
 TOPIC_FORMS = "kafka://host:port/name or a folder"
 
-BUCKET = option("bucket", "folder or file of raw trip lines, such as s3a://bucket/prefix")
+BUCKET = (
+    option("bucket", "folder or file of raw trip lines, such as s3a://bucket/prefix"),
+    option("--ignore", "names that are not objects, such as '.*.part'", action="append", default=[], metavar="PATTERN"),
+)
 SOURCE = option("source", f"topic to read: {TOPIC_FORMS}")
 TARGET = option("target", f"topic to write: {TOPIC_FORMS}")
 TABLE_NAME = option("--table-name", "the trip table's name in the catalog")
@@ -112,6 +117,14 @@ def stream_options(args: Namespace) -> StreamOptions:
     return StreamOptions(args.checkpoint, args.interval, args.drain, args.state_partitions)
 
 
+def bucket(spark: SparkSession, args: Namespace) -> Bucket:
+    return Bucket(spark, args.bucket, ignore=args.ignore)
+
+
+def commit_log(spark: SparkSession, path: str) -> DataFrame:
+    return LogTable(spark, existing(spark, path), COMMIT).read()
+
+
 def topic_to_read(spark: SparkSession, args: Namespace, address: str) -> Topic:
     return open_topic(spark, address, getattr(args, "batch_limit", None), dict(args.kafka_option or []))
 

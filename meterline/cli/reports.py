@@ -13,9 +13,7 @@ from meterline.forecasting.lines import daily_lines, with_forecast
 from meterline.operators import chains, quality, routes, traffic, volumes
 from meterline.operators.messages import consumer_backlog
 from meterline.plans import forecasts, indexes, live, reports, table, topics, trips
-from meterline.schemas import COMMIT
 from meterline.sinks.trip_table import PARTITION
-from meterline.sources.bucket import Bucket
 
 TABLE_REPORTS = {
     "hourly-volumes": lambda rows: volumes.hourly_volumes(rows, ["pickup_location_id"]),
@@ -60,17 +58,16 @@ def report(spark: SparkSession, args: Namespace) -> Outcome:
     return TABLE_REPORTS[args.name](rows)
 
 
-@command(opt.BUCKET, opt.OUTPUT)
+@command(*opt.BUCKET, opt.OUTPUT)
 def profile(spark: SparkSession, args: Namespace) -> Outcome:
     """Show what each field of the raw files holds, to notice a changed layout before loading."""
-    return quality.profile_fields(Bucket(spark, args.bucket).lines()).orderBy("field_position")
+    return quality.profile_fields(opt.bucket(spark, args).lines()).orderBy("field_position")
 
 
 @command(opt.SOURCE, option("commits", "Parquet log of a consumer's commits"), opt.KAFKA, opt.OUTPUT)
 def backlog(spark: SparkSession, args: Namespace) -> Outcome:
     """Show how far a consumer lags behind each partition of a topic."""
-    commits = spark.read.schema(COMMIT).parquet(args.commits)
-    return consumer_backlog(opt.topic_to_read(spark, args, args.source).read(), commits)
+    return consumer_backlog(opt.topic_to_read(spark, args, args.source).read(), opt.commit_log(spark, args.commits))
 
 
 @command(opt.one_of("name", sorted(PLANS)), option("data_dir", "folder with a NAME.parquet per table"), opt.OUTPUT)

@@ -13,30 +13,29 @@ from meterline.sinks.archive import CsvArchive
 from meterline.sinks.exports import CODEC_FORMATS, CompressedCopy
 from meterline.sinks.log_table import LogTable
 from meterline.sinks.trip_table import PARTITION
-from meterline.sources.bucket import Bucket
 from meterline.streaming.files import start_file_loader
 
-_LOAD = (opt.BUCKET, *opt.TABLE, opt.CLOCK, *opt.RULES)
+_LOAD = (*opt.BUCKET, *opt.TABLE, opt.CLOCK, *opt.RULES)
 
 
 @command(*_LOAD, opt.QUARANTINE)
 def load(spark: SparkSession, args: Namespace) -> Outcome:
     """Append the trips of raw files to the trip table in one run."""
-    lines, quarantine = Bucket(spark, args.bucket).lines(), LogTable(spark, args.quarantine, REJECTED_LINE)
+    lines, quarantine = opt.bucket(spark, args).lines(), LogTable(spark, args.quarantine, REJECTED_LINE)
     loading.load_lines(lines, opt.table_to_write(spark, args), quarantine, args.clock, **opt.rules(args))
 
 
 @command(*_LOAD, option("--refusals", "folder for the record of refused files", required=True), opt.OUTPUT)
 def load_strict(spark: SparkSession, args: Namespace) -> Outcome:
     """Load only the files without any bad line, and account for every file."""
-    lines, refusals = Bucket(spark, args.bucket).numbered_lines(), LogTable(spark, args.refusals, loading.REFUSED_FILE)
+    lines, refusals = opt.bucket(spark, args).numbered_lines(), LogTable(spark, args.refusals, loading.REFUSED_FILE)
     return loading.load_clean_files(lines, opt.table_to_write(spark, args), refusals, args.clock, **opt.rules(args))
 
 
-@command(opt.BUCKET, *opt.TABLE, opt.QUARANTINE, *opt.RULES, *opt.STREAM)
+@command(*opt.BUCKET, *opt.TABLE, opt.QUARANTINE, *opt.RULES, *opt.STREAM)
 def load_new(spark: SparkSession, args: Namespace) -> Outcome:
     """Load each raw file once, as it lands in the bucket."""
-    bucket, quarantine = Bucket(spark, args.bucket), LogTable(spark, args.quarantine, REJECTED_LINE)
+    bucket, quarantine = opt.bucket(spark, args), LogTable(spark, args.quarantine, REJECTED_LINE)
     table, options = opt.table_to_write(spark, args), opt.stream_options(args)
     return start_file_loader(bucket, table, quarantine, options, args.batch_limit, **opt.rules(args))
 
@@ -44,13 +43,13 @@ def load_new(spark: SparkSession, args: Namespace) -> Outcome:
 @command(*_LOAD)
 def backfill(spark: SparkSession, args: Namespace) -> Outcome:
     """Insert the trips of raw files that the table lacks."""
-    loading.backfill(Bucket(spark, args.bucket).lines(), opt.existing_table(spark, args), args.clock, **opt.rules(args))
+    loading.backfill(opt.bucket(spark, args).lines(), opt.existing_table(spark, args), args.clock, **opt.rules(args))
 
 
 @command(*_LOAD)
 def reload(spark: SparkSession, args: Namespace) -> Outcome:
     """Replace every pickup date that the raw files have by their trips."""
-    lines = Bucket(spark, args.bucket).lines()
+    lines = opt.bucket(spark, args).lines()
     loading.reload_dates(lines, opt.existing_table(spark, args), args.clock, **opt.rules(args))
 
 

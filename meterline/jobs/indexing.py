@@ -1,15 +1,19 @@
-"""Building, updating and repairing the document indexes in batch."""
+"""Building, updating, repairing and expiring the document indexes in batch."""
 
 import logging
+from datetime import MINYEAR, date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterline.functions.documents import INDEX_PREFIX
+from meterline.functions.documents import INDEX_PREFIX, index_date
+from meterline.jobs.maintenance import CopyMismatchError
 from meterline.operators.documents import FIRST_VERSION, by_pickup_day, incomplete_updates, trip_documents
+from meterline.operators.groups import join_groups
 from meterline.operators.reconciliation import unindexed_trips
+from meterline.schemas import DOCUMENT
 from meterline.sinks.bulk_requests import BulkRequestFiles
-from meterline.sinks.document_index import DocumentSink
+from meterline.sinks.document_index import DocumentIndex, DocumentSink
 from meterline.sinks.log_table import LogTable
 from meterline.storage.delivery import Delivery
 from meterline.storage.scratch import materialize
@@ -46,3 +50,25 @@ def upsert(updates: DataFrame, index: DocumentSink, quarantine: LogTable, delive
 def reindex(documents: DataFrame, target: DocumentSink, prefix: str = INDEX_PREFIX) -> None:
     """Fill empty indexes with the documents, each under its id in the index of its pickup date."""
     target.add(by_pickup_day(documents, prefix))
+
+
+def expire(index: DocumentIndex, cold: LogTable, keep_from: date, prefix: str = INDEX_PREFIX) -> None:
+    """Move the documents of the daily indexes before ``keep_from`` to a ``cold`` table, and drop those indexes.
+
+    Only the name of an index decides. It is dropped once the cold table has been read back and holds all its
+    documents, and a run that was stopped copies just the rest when it is repeated.
+    """
+
+    def save(documents: DataFrame) -> None:
+        first, last = documents.agg(F.min("index_name"), F.max("index_name")).first()
+
+        def unsaved() -> DataFrame:
+            saved = cold.read().where(F.col("index_name").between(first, last))
+            return join_groups(documents, saved, DOCUMENT.names, "left_anti")
+
+        cold.append(unsaved())
+        if not unsaved().isEmpty():
+            raise CopyMismatchError(f"{cold.path} lacks documents of the expired indexes")
+
+    day = index_date(F.col("index_name"), prefix)
+    index.drop((F.year(day) >= MINYEAR) & (day < keep_from), save)

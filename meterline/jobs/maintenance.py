@@ -24,36 +24,35 @@ class CopyMismatchError(RuntimeError):
 
 def file_layout(rows: DataFrame) -> DataFrame:
     """``files`` and ``trips`` per pickup date of rows read from a trip table. No column is decoded."""
-    per_file = rows.groupBy(PARTITION, F.col("_metadata.file_path")).count()
-    return per_file.groupBy(PARTITION).agg(F.count("*").alias("files"), F.sum("count").alias("trips"))
+    return _per_date(_per_file(rows))
 
 
 def compact(table: TripTable, rows_per_file: int = ROWS_PER_FILE, dates: Column | None = None) -> DataFrame:
     """Rewrite the dates that have more files than their rows need. Returns the layout found before.
 
     A date's rows are dealt out to as many tasks as it will have files, so a busy date is rewritten in
-    parallel. Nothing else may write to the chosen ``dates`` meanwhile; if the table turns out to have
-    grown there when the copy is complete, the job fails and leaves the table as it is.
+    parallel. Only the files found at the start are rewritten, and a stream may go on appending to any date.
     """
     rows = table.read() if dates is None else table.read().where(dates)
-    layout = materialize(file_layout(rows), "layout")
-    plan = layout.withColumn("needed", F.ceil(F.col("trips") / rows_per_file)).where(F.col("files") > F.col("needed"))
-    trips = plan.agg(F.sum("trips")).first()[0]
+    found = materialize(_per_file(rows), "table-files")
+    needs = _per_date(found).withColumn("needed", F.ceil(F.col("trips") / rows_per_file)).where("files > needed")
+    small_files = materialize(join_groups(found, needs, [PARTITION], "inner"), "small-files")
+    trips = small_files.agg(F.sum("count")).first()[0]
     if not trips:
-        return layout
-    fragmented = in_partitions_of(plan, PARTITION)
+        return _per_date(found)
     tasks = max(_TASKS_PER_FULL_FILE * trips // rows_per_file, table.spark.sparkContext.defaultParallelism)
-    placed = rows.where(fragmented).withColumn("place", F.xxhash64("_metadata.file_path", "_metadata.row_index"))
-    dealt = join_groups(placed, plan.select(PARTITION, "needed"), [PARTITION]).repartition(
-        tasks, PARTITION, F.pmod("place", "needed")
+    fragmented = rows.where(in_partitions_of(small_files, PARTITION))
+    placed = fragmented.select("*", "_metadata.file_path", "_metadata.row_index")
+    dealt = placed.join(small_files.select("file_path", "needed"), "file_path").repartition(
+        tasks, PARTITION, F.pmod(F.xxhash64("file_path", "row_index"), "needed")
     )
 
     def check(copy: DataFrame) -> None:
-        if copy.count() != table.read().where(fragmented).count():
-            raise CopyMismatchError(f"{table.name} changed while it was being compacted")
+        if copy.count() != trips:
+            raise CopyMismatchError(f"the compacted files of {table.name} do not hold the {trips} rows of the old ones")
 
-    table.replace_files(dealt.drop("place", "needed"), check)
-    return layout
+    table.replace_files(dealt.select(*rows.columns), check, small_files)
+    return _per_date(found)
 
 
 def deduplicate(trips: DataFrame, location: PathLike, name: str | None = None) -> TripTable:
@@ -72,3 +71,11 @@ def export(rows: DataFrame, copy: CompressedCopy) -> None:
     copy.write(rows)
     if copy.read().agg(*fingerprint).first() != rows.agg(*fingerprint).first():
         raise CopyMismatchError(f"the {copy.codec} copy in {copy.path} differs from its source")
+
+
+def _per_file(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(PARTITION, F.col("_metadata.file_path")).count()
+
+
+def _per_date(files: DataFrame) -> DataFrame:
+    return files.groupBy(PARTITION).agg(F.count("*").alias("files"), F.sum("count").alias("trips"))

@@ -8,6 +8,7 @@ from pyspark.sql.types import StructType
 
 # ``monotonically_increasing_id`` counts a task's rows in its low 33 bits.
 MAX_ROWS_PER_TASK = 1 << 33
+MAX_LISTED_PARTITIONS = 5_000
 
 
 def row_in_task() -> Column:
@@ -38,8 +39,16 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return conform(spark.range(0).select().limit(0), schema)
 
 
+def partitions_of(rows: DataFrame, partition: Column) -> list[str | None] | None:
+    """The distinct values of ``partition`` as text, or None if they are too many to be worth pruning by."""
+    values = rows.select(partition.cast("string")).distinct().limit(MAX_LISTED_PARTITIONS + 1).collect()
+    return [value for (value,) in values] if len(values) <= MAX_LISTED_PARTITIONS else None
+
+
 def in_partitions_of(rows: DataFrame, partition: str) -> Column:
-    """A filter that prunes a table to the partitions of ``rows``. It collects one value per partition."""
-    texts = [row[0] for row in rows.select(partition).distinct().select(F.col(partition).cast("string")).collect()]
+    """A filter that spares reading a table's other partitions. It is only a saving, and may pass all rows."""
+    texts = partitions_of(rows, F.col(partition))
+    if texts is None:
+        return F.lit(True)
     listed = F.col(partition).cast("string").isin([text for text in texts if text is not None])
     return listed | F.isnull(partition) if None in texts else listed

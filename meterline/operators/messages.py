@@ -76,6 +76,11 @@ def unread_messages(messages: DataFrame, positions: DataFrame) -> DataFrame:
     return join_groups(messages, positions, ["partition_id"]).where(_is_unread()).drop("next_offset")
 
 
+def messages_before(messages: DataFrame, positions: DataFrame) -> DataFrame:
+    """The messages that ``unread_messages`` leaves out."""
+    return join_groups(messages, positions, ["partition_id"]).where(~_is_unread()).drop("next_offset")
+
+
 def consumer_backlog(messages: DataFrame, commits: DataFrame) -> DataFrame:
     """How far a consumer lags in each partition, and whether unread messages may have expired.
 

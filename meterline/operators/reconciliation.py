@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from meterline.functions.clock import date_of_epoch_seconds, period_start, utc_date
 from meterline.functions.documents import INDEX_PREFIX, index_date
+from meterline.functions.records import encode_record
 from meterline.operators.columns import with_columns_once
 from meterline.operators.documents import decode_documents, processing_day_index
 from meterline.operators.groups import join_groups
@@ -64,7 +65,7 @@ def unindexed_trips(trips: DataFrame, documents: DataFrame, prefix: str = INDEX_
         return rows.join(days, date_of_epoch_seconds(F.col("ingest_ts")) == F.col("day"), "left_semi")
 
     key = list(TRIP_KEY)
-    stored = trips.dropna(subset=key).withColumns({name: period_start(name, 1) for name in ("pickup_ts", "dropoff_ts")})
+    stored = _with_whole_keys(trips)
     missing = materialize(_only_in_first(still_indexed(stored), _index_keys(documents), key), "missing-keys")
     first = F.min(F.struct("ingest_ts", *(name for name in MEASURED_TRIP.names if name not in key)))
     firsts = join_groups(stored, missing, key, "left_semi").groupBy(key).agg(first.alias("first"))
@@ -72,6 +73,25 @@ def unindexed_trips(trips: DataFrame, documents: DataFrame, prefix: str = INDEX_
     return still_indexed(firsts.select(*key, "first.*")).select(*TRIP.names, index_name)
 
 
+def unsent_trips(trips: DataFrame, messages: DataFrame, retained_from: int) -> DataFrame:
+    """The ``TRIP_KEY``, first ``ingest_ts`` and record ``msg_value`` of each stored trip that a topic lacks.
+
+    The topic keeps what was ingested from the epoch second ``retained_from`` on, so only those rows are
+    compared, and the rest of the history is merely searched for earlier copies of the few that are missing.
+    A trip with a comma in an id has no record that could be recognised, and is left out.
+    """
+    key = list(TRIP_KEY)
+    has_comma = F.concat_ws("", "vendor_id", "pickup_location_id", "dropoff_location_id").contains(",")
+    stored = _with_whole_keys(trips).where(~has_comma)
+    is_retained = F.col("ingest_ts") >= retained_from
+    missing = materialize(_only_in_first(stored.where(is_retained), _topic_keys(messages), key), "missing-keys")
+    first = F.min(F.struct("ingest_ts", encode_record().alias("msg_value")))
+    firsts = join_groups(stored, missing, key, "left_semi").groupBy(key).agg(first.alias("first"))
+    # A record with a year of more than four digits has no readable key, and is recognised by its text.
+    unreadable = messages.where(F.col("msg_value").rlike(r" UTC [+-]\d| UTC 0000")).select("msg_value")
+    return firsts.select(*key, "first.*").where(is_retained).join(unreadable, "msg_value", "left_anti")
+
+
 def unmatched_trips(candidates: DataFrame, stored: DataFrame) -> DataFrame:
     """Each distinct candidate trip, once, whose six metered values no stored trip has."""
     return _only_in_first(candidates, stored, METERED_COLUMNS)
@@ -89,6 +109,12 @@ def _only_in_first(first: DataFrame, second: DataFrame, columns: Sequence[str])
     )
 
 
+def _with_whole_keys(trips: DataFrame) -> DataFrame:
+    """The trips that have all of their key, with its times cut to the second as in records and documents."""
+    seconds = {name: period_start(name, 1) for name in ("pickup_ts", "dropoff_ts")}
+    return trips.dropna(subset=list(TRIP_KEY)).withColumns(seconds)
+
+
 def _whole_keys(trips: DataFrame) -> DataFrame:
     return trips.select(*TRIP_KEY).dropna()
 

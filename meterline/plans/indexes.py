@@ -1,5 +1,7 @@
 """Plans that build, read and maintain the document indexes."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,8 @@ from meterline.sources.datasets import read_table
 from meterline.storage.delivery import Delivery
 from meterline.storage.scratch import scratch_folder
 
+FIRST_DAY_KEPT = date(2024, 3, 1)
+
 
 def trip_index_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily indexes after every trip of the input topic was added as a JSON document."""
@@ -72,3 +76,13 @@ def reindex_by_pickup_date(spark: SparkSession, data_dir: str) -> DataFrame:
     return target.read().select(
         F.col("index_name").alias("target_index"), "doc_id", F.col("origin").alias("source_index"), "doc_version", "doc"
     )
+
+
+def expire_daily_indexes(spark: SparkSession, data_dir: str, keep_from: date = FIRST_DAY_KEPT) -> DataFrame:
+    """Every document, and whether it is ``held_in`` an index or the cold table once the old days have expired."""
+    work = scratch_folder(spark, "expire")
+    index, cold = DocumentIndex(spark, work / "index"), LogTable(spark, work / "cold", DOCUMENT)
+    index.add(read_table(spark, data_dir, "index_documents"))
+    indexing.expire(index, cold, keep_from)
+    remaining = index.read().select(*DOCUMENT.names, F.lit("index").alias("held_in"))
+    return remaining.unionByName(cold.read().withColumn("held_in", F.lit("cold")))

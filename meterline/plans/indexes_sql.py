@@ -62,3 +62,8 @@ SELECT coalesce({sql.index_of_day("pickup_ts")}, index_name) AS target_index, do
     doc_version, doc
 FROM ({sql.DOCUMENT_TRIP_KEYS})
 QUALIFY row_number() OVER (PARTITION BY target_index, doc_id ORDER BY doc_version DESC, index_name DESC) = 1"""
+
+EXPIRE_DAILY_INDEXES = f"""
+SELECT index_name, doc_id, doc_version, doc,
+    if({sql.exact_time("index_name", "trip_info_%Y%m%d")} < DATE '2024-03-01', 'cold', 'index') AS held_in
+FROM index_documents"""

@@ -14,6 +14,7 @@ from meterline.storage.paths import PathLike
 from meterline.storage.scratch import materialize, scratch_folder
 from meterline.streaming import live_tables
 from meterline.streaming.runner import StreamOptions
+from meterline.streaming.sessions import FeedSessions, start_feed_sessions
 from meterline.streaming.trends import TrendStore, start_trend_models
 
 
@@ -36,7 +37,7 @@ def stream_sliding_speed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_feed_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unbroken stretches of each partition's feed; the gaps between them are outages."""
-    return _caught_up(spark, data_dir, live_tables.session_table, live_tables.start_feed_sessions)
+    return _caught_up(spark, data_dir, FeedSessions, start_feed_sessions)
 
 
 def stream_batch_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,7 +59,7 @@ def trend_model_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 def _caught_up(
     spark: SparkSession,
     data_dir: str,
-    open_table: Callable[[SparkSession, PathLike], KeyedTable],
+    open_table: Callable[[SparkSession, PathLike], KeyedTable | FeedSessions],
     start: Callable[..., StreamingQuery],
     **arguments,
 ) -> DataFrame:

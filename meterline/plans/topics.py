@@ -1,24 +1,39 @@
 """Plans that consume or fill topics: the main job, the producers and the archiver."""
 
+import uuid
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterline.operators.messages import KEYED_HEADERS, consumer_backlog, end_positions, keyed_messages, output_messages
+from meterline.functions.documents import DOCUMENT_KEYS
+from meterline.jobs.resending import repair_topic
+from meterline.operators.messages import (
+    KEYED_HEADERS,
+    committed_positions,
+    consumer_backlog,
+    end_positions,
+    keyed_messages,
+    output_messages,
+)
+from meterline.operators.reconciliation import TRIP_KEY
 from meterline.operators.trips import parse_trips
-from meterline.schemas import POSITION, REJECTED_MESSAGE, TRIP
+from meterline.schemas import COMMIT, POSITION, REJECTED_MESSAGE, TRIP
+from meterline.session import PARQUET_SETTINGS, default_settings
 from meterline.sinks.archive import RECORDS_PER_HEADER, CsvArchive
+from meterline.sinks.catalog_table import PositionalTable
 from meterline.sinks.log_table import LogTable
 from meterline.sources.datasets import read_table, table_topic
 from meterline.sources.topics import FolderTopic
-from meterline.storage.scratch import scratch_folder
+from meterline.storage.scratch import materialize, scratch_folder
 from meterline.streaming.archiver import start_archiver
 from meterline.streaming.relays import start_value_relay
 from meterline.streaming.runner import StreamOptions
 from meterline.streaming.trip_etl import TripSinks, start_trip_etl
 
 SUBSCRIPTION_TIME = datetime(2024, 3, 11, tzinfo=UTC)
+HANDOVER_TIME = datetime(2024, 3, 1, tzinfo=UTC)
+RETENTION_START = int(datetime(2024, 2, 26, tzinfo=UTC).timestamp())
 KEYED_PARTITIONS = 12
 
 
@@ -31,6 +46,19 @@ def trip_etl_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return sinks.table.read().select(*POSITION.names, *TRIP.names)
 
 
+def append_by_position(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A user's table of the stored trips, under other column names, after the main job has streamed into it."""
+    work, name = scratch_folder(spark, "by-position"), f"own_trips_{uuid.uuid4().hex}"
+    stored = read_table(spark, data_dir, "stored_trips").withColumnsRenamed(DOCUMENT_KEYS)
+    with default_settings(spark, PARQUET_SETTINGS):
+        stored.write.saveAsTable(name, "parquet", path=(work / "table").qualified)
+    table = PositionalTable(spark, name)
+    sinks = TripSinks(LogTable(spark, work / "quarantine", REJECTED_MESSAGE), table=table)
+    options = StreamOptions(work / "checkpoint", drain=True)
+    start_trip_etl(table_topic(spark, data_dir, "trip_messages"), sinks, options).awaitTermination()
+    return table.read()
+
+
 def read_topic_from_latest(spark: SparkSession, data_dir: str, moment: datetime = SUBSCRIPTION_TIME) -> DataFrame:
     """The values that reach a consumer which subscribed to the input topic's end at ``moment``."""
     work = scratch_folder(spark, "from-latest")
@@ -75,3 +103,29 @@ def archive_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the archiver's commits lag behind each partition of the output topic."""
     messages, commits = read_table(spark, data_dir, "output_messages"), read_table(spark, data_dir, "committed_offsets")
     return consumer_backlog(messages, commits)
+
+
+def archive_commit_log(spark: SparkSession, data_dir: str, handover: datetime = HANDOVER_TIME) -> DataFrame:
+    """Each partition's commit and backlog after one archiver stops, and after a second resumes from its log."""
+    work, topic = scratch_folder(spark, "commit-log"), table_topic(spark, data_dir, "output_messages")
+    archive, commits = CsvArchive(spark, work / "archive").create(), LogTable(spark, work / "commits", COMMIT)
+    quarantine = LogTable(spark, work / "quarantine", REJECTED_MESSAGE)
+
+    def run(name: str, **bounds: DataFrame) -> DataFrame:
+        options = StreamOptions(work / f"{name}-checkpoint", drain=True)
+        start_archiver(topic, archive, quarantine, options, commits=commits, **bounds).awaitTermination()
+        progress = consumer_backlog(topic.read(), commits.read()).select("partition_id", "committed_offset", "backlog")
+        return progress.toDF("partition_id", f"{name}_offset", f"{name}_backlog")
+
+    first = run("stop", stop=materialize(end_positions(topic.read(), handover), "handover"))
+    both = first.join(run("final", start=committed_positions(commits.read())), "partition_id")
+    records = F.lit(archive.read().count()).cast("long").alias("archive_records")
+    return both.select("partition_id", "stop_offset", "final_offset", "stop_backlog", "final_backlog", records)
+
+
+def repair_output_topic(spark: SparkSession, data_dir: str, retained_from: int = RETENTION_START) -> DataFrame:
+    """The stored trips that a copy of the output topic lacked, with the records that were now sent to it."""
+    topic = FolderTopic(spark, scratch_folder(spark, "repaired-topic"))
+    topic.send(read_table(spark, data_dir, "output_messages"))
+    sent = repair_topic(read_table(spark, data_dir, "stored_trips"), topic, retained_from)
+    return sent.select(*TRIP_KEY, "ingest_ts", F.col("msg_value").alias("out_value"))

@@ -5,6 +5,10 @@ from meterline.plans.trips_sql import ENRICH_TRIPS
 
 TRIP_ETL_STREAM = ENRICH_TRIPS
 
+APPEND_BY_POSITION = f"""
+FROM ({sql.STORED_TRIPS} UNION ALL SELECT {sql.MEASURED_COLUMNS}, ingest_ts FROM ({ENRICH_TRIPS}))
+    AS own_table(vendorID, puDT, doDT, diffDT, distance, avgSpeed, puLID, doLID, ts)"""
+
 READ_TOPIC_FROM_LATEST = f"""
 SELECT partition_id, msg_offset, msg_value FROM trip_messages
 QUALIFY coalesce(
@@ -31,3 +35,29 @@ SELECT partition_id, next_offset AS committed_offset, min(msg_offset) AS first_o
     coalesce(next_offset < first_offset, false) AS expired
 FROM output_messages FULL JOIN ({sql.COMMITTED_POSITIONS}) USING (partition_id)
 GROUP BY partition_id, next_offset"""
+
+ARCHIVE_COMMIT_LOG = f"""
+WITH positions AS (
+    SELECT partition_id, TRY_CAST(max(msg_offset)::HUGEINT + 1 AS BIGINT) AS final_offset,
+        TRY_CAST(max(msg_offset) FILTER ({sql.utc("arrived_at")} < TIMESTAMP '2024-03-01')::HUGEINT + 1 AS BIGINT)
+            AS stop_offset
+    FROM output_messages GROUP BY partition_id)
+SELECT partition_id, stop_offset, final_offset,
+    count(*) FILTER (coalesce(msg_offset >= stop_offset, true)) AS stop_backlog,
+    count(*) FILTER (coalesce(msg_offset >= final_offset, true)) AS final_backlog,
+    (SELECT count(*) FROM ({ARCHIVE_OUTPUT_TOPIC})) AS archive_records
+FROM output_messages JOIN positions USING (partition_id)
+GROUP BY partition_id, stop_offset, final_offset"""
+
+_TRIP_KEY = "pickup_ts, dropoff_ts, pickup_location_id, dropoff_location_id"
+
+REPAIR_OUTPUT_TOPIC = f"""
+WITH firsts AS (
+    SELECT {_TRIP_KEY}, ingest_ts, {sql.OUTPUT_RECORD} AS out_value
+    FROM (
+        SELECT * REPLACE (date_trunc('second', pickup_ts) AS pickup_ts, date_trunc('second', dropoff_ts) AS dropoff_ts)
+        FROM ({sql.STORED_TRIPS}))
+    WHERE COLUMNS('^(pickup|dropoff)_') IS NOT NULL
+        AND NOT contains(concat(vendor_id, pickup_location_id, dropoff_location_id), ',')
+    QUALIFY row_number() OVER (PARTITION BY {_TRIP_KEY} ORDER BY ingest_ts, out_value) = 1)
+SELECT * FROM firsts ANTI JOIN ({sql.DECODED_RECORDS}) USING ({_TRIP_KEY}) WHERE ingest_ts >= 1708905600"""

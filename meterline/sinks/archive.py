@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from meterline.functions.records import RECORD_HEADER
 from meterline.operators.columns import row_in_task
-from meterline.storage.delivery import Delivery, publish_folder, published_names
+from meterline.storage.delivery import Delivery, publish_folder
 from meterline.storage.paths import PathLike, StoragePath
 
 LINE_ENDING = "\r\n"
@@ -16,7 +16,8 @@ class CsvArchive:
     """UTF-8 files with CRLF endings, where a header comes first and again after every so many records.
 
     Repeating the header inside large files keeps the format without making a file of every hundred
-    records. Each task counts its own records, so writing needs no shuffle.
+    records. Each task counts its own records, so writing needs no shuffle. Spark's CSV writer would quote
+    the records, so they are written as text, and the files' names end in ``.txt``.
     """
 
     def __init__(
@@ -43,15 +44,7 @@ class CsvArchive:
         opens_block = row_in_task() % self.records_per_header == 0
         text = F.concat(F.when(opens_block, RECORD_HEADER + LINE_ENDING).otherwise(""), "msg_value")
         writer = messages.select(text).write.options(lineSep=LINE_ENDING, maxRecordsPerFile=self.records_per_file)
-
-        def write(folder: str) -> None:
-            """Spark's CSV writer would quote the records, so they are written as text and renamed."""
-            writer.text(folder)
-            draft = StoragePath(self.spark, folder)
-            for name in published_names(draft):
-                (draft / name).move_to(draft / name.replace(".txt", ".csv"))
-
-        publish_folder(self.path, (delivery or Delivery()).label, write)
+        publish_folder(self.path, (delivery or Delivery()).label, writer.text)
 
     def read(self) -> DataFrame:
         """Every ``archive_line`` other than the headers, from all files under the archive's folder."""

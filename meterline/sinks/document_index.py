@@ -1,22 +1,30 @@
 """Daily document indexes kept in a folder."""
 
+from collections.abc import Callable
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterline.operators.columns import conform, in_partitions_of, no_rows
-from meterline.operators.documents import newest_documents, winning_updates
+from meterline.operators.columns import conform, no_rows, partitions_of
+from meterline.operators.documents import winning_updates
 from meterline.schemas import DOCUMENT, DOCUMENT_KEY, record
 from meterline.session import cached
-from meterline.storage.delivery import Delivery, own_pending_folder
+from meterline.sinks.keyed_table import KeyedTable
+from meterline.sinks.log_table import LogTable
+from meterline.storage.delivery import OWN_FILE_PREFIX, Delivery, own_pending_folder, remove_own_files
 from meterline.storage.paths import PathLike, StoragePath
+from meterline.storage.scratch import materialize
 
 INSERTED = "inserted"
 REPLACED = "replaced"
 
+_FOLDER = "index_folder"
 # ``origin`` is the delivery or the former index that a document came from.
-_STORED = record(DOCUMENT, origin="string", action="string", index_folder="string")
+_ADDED = record(DOCUMENT, origin="string", index_folder="string")
+_MERGED = record(doc_version="long", doc="string", origin="string", action="string")
+_FILE = record(index_folder="string", file_name="string")
+_INDEX_GROUPS, _PARTS_PER_INDEX = 256, 16
 
 
 class DocumentSink(Protocol):
@@ -30,22 +38,28 @@ class DocumentSink(Protocol):
 
 
 class DocumentIndex:
-    """Versioned documents by index name and id, as Parquet partitioned by index.
+    """Versioned documents by index name and id.
 
-    Files are only ever added. Replacements are kept apart from first insertions, so a read compares
-    versions for the few documents that changed and merely scans the rest.
+    Added documents are appended to Parquet files, a folder for each index. Merged ones are kept apart in a
+    ``KeyedTable`` that is divided by index and by a hash of the id, and take the place of added ones. Any
+    number of jobs may add at once, but only one may merge or drop.
     """
 
     def __init__(self, spark: SparkSession, path: PathLike):
         self.spark = spark
         self.path = StoragePath(spark, path)
+        part = F.pmod(F.hash("index_name"), F.lit(_INDEX_GROUPS)) * _PARTS_PER_INDEX
+        part += F.pmod(F.hash("doc_id"), F.lit(_PARTS_PER_INDEX))
+        self.merged = KeyedTable(spark, self.path / "_merged", DOCUMENT_KEY, _MERGED, part)
+        self._dropped = LogTable(spark, self.path / "_dropped" / "files", _FILE)
 
     def add(self, documents: DataFrame, delivery: Delivery | None = None) -> None:
         """Insert documents whose ids are new to their index."""
-        rows = documents.withColumns({"action": F.lit(INSERTED), "index_folder": _index_folder()})
         if delivery and delivery.repeated:
-            rows = rows.join(self._versions_beside(rows), DOCUMENT_KEY.names, "left_anti")
-        self._append(rows)
+            documents = documents.join(self._added(beside=documents), DOCUMENT_KEY.names, "left_anti")
+        arranged = conform(documents.withColumn(_FOLDER, _index_folder()), _ADDED).hint("rebalance", _FOLDER)
+        with own_pending_folder(self.path) as options:
+            arranged.write.options(**options).partitionBy(_FOLDER).parquet(str(self.path), mode="append")
 
     def merge(self, updates: DataFrame, delivery: Delivery | None = None, *, text_breaks_ties: bool = False) -> None:
         """Apply each document's best complete update, if it is new or has a higher version.
@@ -53,46 +67,67 @@ class DocumentIndex:
         With ``text_breaks_ties`` an equal version also replaces if its text is greater, which makes
         the result independent of how updates are divided among merges. Merging twice changes nothing.
         """
+        delivery, key = delivery or Delivery(), DOCUMENT_KEY.names
         precedence = F.struct("doc_version", "doc") if text_breaks_ties else F.struct("doc_version")
-        with cached(winning_updates(updates).withColumn("index_folder", _index_folder())) as winners:
-            stored = (
-                self._versions_beside(winners)
-                .join(winners.select(*DOCUMENT_KEY.names), DOCUMENT_KEY.names, "left_semi")
-                .groupBy(*DOCUMENT_KEY.names)
-                .agg(F.max(precedence).alias("stored"))
-            )
+        with cached(winning_updates(updates)) as winners:
+            added = self._added(beside=winners).select(*DOCUMENT.names)
+            if text_breaks_ties and added.join(winners, [*key, "doc_version"], "left_semi").isEmpty():
+                # Without a tie the stored texts, which are most of an index, need not be read.
+                added = added.withColumn("doc", F.lit(""))
+            versions = added.join(winners, key, "left_semi").union(self.merged.read(winners).select(*DOCUMENT.names))
+            stored = versions.groupBy(*key).agg(F.max(precedence).alias("stored"))
             action = F.when(F.isnull("stored"), INSERTED).when(precedence > F.col("stored"), REPLACED)
-            self._append(
-                winners.join(stored, DOCUMENT_KEY.names, "left")
-                .withColumns({"action": action, "origin": F.lit((delivery or Delivery()).label)})
-                .where(F.isnotnull("action"))
-            )
+            changes = winners.join(stored, key, "left").withColumn("action", action).where(F.isnotnull("action"))
+            self.merged.upsert(changes.withColumn("origin", F.lit(delivery.label)), delivery)
 
     def read(self) -> DataFrame:
         """The current documents, each with its ``origin`` and the ``action`` that wrote it."""
-        rows = self._all_versions().drop("index_folder")
-        if not (self.path / f"action={REPLACED}").exists():
-            return rows
-        replacements = rows.where(F.col("action") == REPLACED)
-        unchanged = rows.where(F.col("action") == INSERTED).join(replacements, DOCUMENT_KEY.names, "left_anti")
-        return unchanged.unionByName(newest_documents(replacements))
-
-    def _all_versions(self) -> DataFrame:
-        if not self.path.exists():
-            return no_rows(self.spark, _STORED)
-        return self.spark.read.schema(_STORED).parquet(self.path.literal)
-
-    def _versions_beside(self, rows: DataFrame) -> DataFrame:
-        return self._all_versions().where(in_partitions_of(rows, "index_folder"))
-
-    def _append(self, rows: DataFrame) -> None:
-        partitions = ("action", "index_folder")
-        arranged = conform(rows, _STORED).hint("rebalance", *partitions)
-        with own_pending_folder(self.path) as options:
-            arranged.write.options(**options).partitionBy(*partitions).parquet(str(self.path), mode="append")
+        return _overlay(self._added(), self.merged.read() if self.merged.path.exists() else None)
+
+    def drop(self, indexes: Column, save: Callable[[DataFrame], None]) -> None:
+        """Drop the indexes that a condition on ``index_name`` chooses, once ``save`` has taken their documents.
+
+        A document that is added meanwhile stays. The files of a dropped index are no longer read; those that
+        this run wrote are removed, and ``dropped_files`` lists the others.
+        """
+        files = materialize(self._added().where(indexes).select("index_name", *_FILE.names).distinct(), "index-files")
+        merged = self.merged.read().where(indexes)
+        has_files, has_merged = not files.isEmpty(), not merged.isEmpty()
+        if has_files or has_merged:
+            save(_overlay(self._added(beside=files).join(files, _FILE.names, "left_semi"), merged))
+        # In this order, so that a job which stops in between cannot bring back a replaced version.
+        if has_files:
+            self._dropped.append(files)
+            for file in files.where(F.col("file_name").startswith(OWN_FILE_PREFIX)).toLocalIterator():
+                remove_own_files(self.path / f"{_FOLDER}={file[_FOLDER]}", [file.file_name])
+        if has_merged:
+            self.merged.upsert(merged.select(*DOCUMENT_KEY.names, F.lit(True).alias("removed")))
+
+    def dropped_files(self) -> DataFrame:
+        """The ``path`` of every file of a dropped index that is still there, for a clean-up job to remove."""
+        left_over = self._scan([self.path]).join(self._dropped.read(), _FILE.names, "left_semi")
+        return left_over.select("path").distinct()
+
+    def _added(self, beside: DataFrame | None = None) -> DataFrame:
+        """The added documents. With ``beside``, only the indexes that it names are listed and read."""
+        names = None if beside is None else partitions_of(beside, _index_folder())
+        rows = self._scan([self.path] if names is None else [self.path / f"{_FOLDER}={name}" for name in names])
+        return rows.join(self._dropped.read(), _FILE.names, "left_anti") if self._dropped.path.exists() else rows
+
+    def _scan(self, folders: list[StoragePath]) -> DataFrame:
+        paths = [folder.literal for folder in folders if folder.exists()]
+        if not paths:
+            return no_rows(self.spark, record(_ADDED, file_name="string", path="string"))
+        rows = self.spark.read.schema(_ADDED).option("basePath", str(self.path)).parquet(*paths)
+        return rows.select("*", "_metadata.file_name", F.col("_metadata.file_path").alias("path"))
+
+
+def _overlay(added: DataFrame, merged: DataFrame | None) -> DataFrame:
+    rows = added.select(*DOCUMENT.names, "origin", F.lit(INSERTED).alias("action"))
+    return rows if merged is None else rows.join(merged, DOCUMENT_KEY.names, "left_anti").unionByName(merged)
 
 
 def _index_folder() -> Column:
     """The index's name where every file system allows it as a folder, and otherwise its digest."""
-    name = F.col("index_name")
+    name = F.coalesce("index_name", F.lit(""))
     return F.when(name.rlike(r"\A[a-z][a-z0-9_.-]{0,99}\z"), name).otherwise(F.concat(F.lit("x"), F.md5(name)))

@@ -1,66 +1,99 @@
-"""A Parquet table of aggregates or models whose rows are replaced by key."""
+"""A Parquet table of aggregates, models or documents whose rows are replaced by key."""
 
+import uuid
+from collections import defaultdict
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from meterline.operators.columns import conform, no_rows
+from meterline.functions.clock import SECONDS_PER_DAY, periods_since_epoch
+from meterline.operators.columns import conform, no_rows, partitions_of
 from meterline.operators.groups import join_groups
 from meterline.schemas import record
-from meterline.storage.delivery import Delivery, numbered_name, publish_folder, published_names
+from meterline.session import PARQUET_SETTINGS, default_settings
+from meterline.storage.delivery import Delivery, StoredCounter, numbered_name, publish_folder, published_names
 from meterline.storage.paths import OwnPath, PathLike, StoragePath
 
-_CHANGES = "changes"
-_SNAPSHOT = "snapshot"
+# Changes of this size are folded in at once, so that small batches need not read through a backfill.
+_FOLD_BYTES = 64 << 20
+_REVISIONS_PER_FOLD = 1 << 20
+
+
+def by_day(instant: str) -> Column:
+    """The part of a table that is keyed by time: the number of the UTC day."""
+    return periods_since_epoch(instant, SECONDS_PER_DAY)
 
 
 class KeyedTable:
     """One row per key, for a single writer and any number of readers.
 
-    Each delivery becomes a folder ``REVISION.KIND.LABEL`` with only the rows that changed, so an
-    upsert costs as much as its batch and cannot damage earlier rows. A read takes each key's latest
-    row since the last snapshot, and a new snapshot is taken every ``snapshot_every`` upserts.
+    Each delivery becomes a folder with only the rows that changed, so an upsert costs as much as its batch
+    and cannot damage earlier rows. After ``fold_every`` of them the changes are folded into new snapshots
+    of just those parts of the table that they touch. A row's ``part`` is an integer that follows from its
+    key. A read takes each key's latest row from the waiting changes and the snapshots of the parts it needs,
+    so neither reads nor writes grow with the table's history.
     """
 
     def __init__(
-        self, spark: SparkSession, path: PathLike, keys: StructType, values: StructType, snapshot_every: int = 30
+        self,
+        spark: SparkSession,
+        path: PathLike,
+        keys: StructType,
+        values: StructType,
+        part: Column | int = 0,
+        fold_every: int = 30,
     ):
         self.spark = spark
         self.path = StoragePath(spark, path)
         self.keys = keys.names
         self.values = values.names
         self.schema = record(keys, values)
-        self.snapshot_every = snapshot_every
-        self._written_here: dict[str, OwnPath] = {}
+        self.part = F.coalesce(F.lit(part), F.lit(0)).cast("long")
+        self.fold_every = fold_every
+        self._stored = record(self.schema, removed="boolean", revision="long")
+        self._folds = StoredCounter(self.path / "folds")
+        self._own_changes: dict[int, list[OwnPath]] = defaultdict(list)
+        self._own_snapshots: dict[str, list[OwnPath]] = {}
+        self._superseded: list[OwnPath] = []
 
     def read(self, among: DataFrame | None = None) -> DataFrame:
         """The current rows, or only those whose key occurs in ``among``."""
-        folders = _since_snapshot(published_names(self.path))
-        if not folders:
-            return no_rows(self.spark, self.schema)
-        reader = self.spark.read.schema(record(self.schema, revision="long"))
-        rows = reader.parquet(*((self.path / name).literal for name in folders))
-        if among is not None:
-            rows = join_groups(rows, among.select(*self.keys), self.keys, "left_semi")
-        if len(folders) == 1:
-            return rows.drop("revision")
-        return rows.groupBy(*self.keys).agg(*(F.max_by(name, "revision").alias(name) for name in self.values))
-
-    def latest_label(self) -> str | None:
-        """The label of the last delivery, or None for a new table."""
-        names = published_names(self.path)
-        return names[-1].split(".", 2)[2] if names else None
+        waiting = self._waiting()
+        if among is None:
+            return self._current(self._versions(waiting, self._parts()))
+        versions = self._versions(waiting, self._parts(among))
+        return self._current(join_groups(versions, among.select(*self.keys), self.keys, "left_semi"))
+
+    def read_from(self, first_part: int) -> DataFrame:
+        """The current rows of ``first_part`` and all higher parts."""
+        versions = self._versions(self._waiting(), [part for part in self._parts() if int(part) >= first_part])
+        return self._current(versions.where(self.part >= first_part))
+
+    def last_folded_part(self) -> int | None:
+        """The highest part that has a snapshot."""
+        return max(map(int, self._parts()), default=None)
+
+    def has_only(self, delivery: Delivery) -> bool:
+        """Whether the table has had no other delivery than this one."""
+        names = published_names(self._changes(0))
+        return not self._folds.value() and all(name.partition(".")[2] == delivery.label for name in names)
 
     def upsert(self, changes: DataFrame, delivery: Delivery | None = None) -> None:
-        """Insert or replace the rows of ``changes``, which holds each key at most once."""
-        delivery = delivery or Delivery()
-        self._publish(changes, _CHANGES, delivery.label)
-        names = published_names(self.path)
-        snapshot_to_finish = names[-1].endswith(f".{_SNAPSHOT}.{delivery.label}")
-        if snapshot_to_finish or len(_since_snapshot(names)) > self.snapshot_every:
-            self.replace(self.read(), delivery)
+        """Insert or replace the rows of ``changes``, which holds each key at most once.
+
+        A row whose column ``removed`` is true deletes its key.
+        """
+        label, folds = (delivery or Delivery()).label, self._folds.value()
+        folder = self._changes(folds)
+        number, name = numbered_name(folder, label)
+        if number and not (folder / name).exists() and (number >= self.fold_every or folder.size_bytes() > _FOLD_BYTES):
+            self._fold(folds)
+            return self.upsert(changes, Delivery(label))
+        revised = conform(changes.withColumn("revision", F.lit(folds * _REVISIONS_PER_FOLD + number)), self._stored)
+        if written := publish_folder(folder, name, revised.write.parquet):
+            self._own_changes[folds].append(written)
 
     def accumulate(self, increments: DataFrame, delivery: Delivery | None = None) -> None:
         """Add ``increments`` to the stored values; a new key starts from zero."""
@@ -72,26 +105,58 @@ class KeyedTable:
         totals = {name: F.col(name) + F.coalesce(F.col("stored")[name], F.lit(0)) for name in columns}
         return join_groups(increments, stored, self.keys).withColumns(totals).drop("stored")
 
-    def replace(self, rows: DataFrame, delivery: Delivery | None = None) -> None:
-        """Make ``rows`` the whole table."""
-        still_read = _since_snapshot(published_names(self.path))
-        if self._publish(rows, _SNAPSHOT, (delivery or Delivery()).label) and still_read:
-            self._remove_own_folders(before=still_read[0])
-
-    def _publish(self, rows: DataFrame, kind: str, label: str) -> bool:
-        revision, name = numbered_name(self.path, f"{kind}.{label}")
-        revised = conform(rows, self.schema).withColumn("revision", F.lit(revision).cast("long"))
-        written = publish_folder(self.path, name, revised.write.parquet)
-        if written:
-            self._written_here[name] = written
-        return written is not None
-
-    def _remove_own_folders(self, before: str) -> None:
-        """Keep a long run from filling the disk. Folders of other runs, and those in use, stay."""
-        for name in [name for name in self._written_here if name < before]:
-            self._written_here.pop(name).remove()
-
-
-def _since_snapshot(names: list[str]) -> list[str]:
-    snapshots = [place for place, name in enumerate(names) if name.split(".")[1] == _SNAPSHOT]
-    return names[max(snapshots, default=0) :]
+    def _changes(self, folds: int) -> StoragePath:
+        return self.path / "changes" / str(folds)
+
+    def _waiting(self) -> list[StoragePath]:
+        folder = self._changes(self._folds.value())
+        return [folder / name for name in published_names(folder)]
+
+    def _parts(self, touched_by: DataFrame | None = None) -> list[str]:
+        if not (self.path / "parts").exists():
+            return []
+        touched = None if touched_by is None else partitions_of(touched_by, self.part)
+        return published_names(self.path / "parts") if touched is None else touched
+
+    def _versions(self, waiting: list[StoragePath], parts: list[str]) -> DataFrame:
+        """The rows of change folders, and of the latest snapshot that each part's folder points to."""
+        latest = ((part, name) for part in parts for name in published_names(self.path / "parts" / part)[-1:])
+        folders = [*waiting, *(self.path / "snapshots" / name / f"part={part}" for part, name in latest)]
+        if not folders:
+            return no_rows(self.spark, self._stored)
+        paths = (folder.literal for folder in folders)
+        return self.spark.read.schema(self._stored).parquet(*paths, recursiveFileLookup=True)
+
+    def _latest(self, versions: DataFrame) -> DataFrame:
+        others = (name for name in self._stored.names if name not in self.keys)
+        return versions.groupBy(*self.keys).agg(*(F.max_by(name, "revision").alias(name) for name in others))
+
+    def _current(self, versions: DataFrame) -> DataFrame:
+        return self._latest(versions).where(_is_present()).select(*self.schema.names)
+
+    def _fold(self, folds: int) -> None:
+        """A job that stops midway has changed no result, since the changes count until the last step."""
+        waiting = self._waiting()
+        latest = self._latest(self._versions(waiting, self._parts(self._versions(waiting, []))))
+        # A deletion is kept for one snapshot, so that a part which it empties still gets a new one.
+        rows = latest.where(_is_present() | (F.col("revision") >= folds * _REVISIONS_PER_FOLD))
+        name = f"{folds:012d}.{uuid.uuid4().hex}"
+        snapshot = (self.path / "snapshots").new_child(name)
+        arranged = rows.withColumn("part", self.part).hint("rebalance", "part")
+        with default_settings(self.spark, PARQUET_SETTINGS):
+            arranged.write.partitionBy("part").parquet(str(snapshot))
+        superseded = self._own_changes.pop(folds, [])
+        for folder in published_names(snapshot):
+            pointer = (self.path / "parts" / folder.removeprefix("part=")).new_child(name)
+            pointer.touch()
+            superseded += self._own_snapshots.get(folder, [])
+            self._own_snapshots[folder] = [pointer, OwnPath(self.spark, snapshot / folder)]
+        self._folds.advance()
+        # What this run wrote goes one fold after it was superseded, which gives readers time. The rest stays.
+        for folder in self._superseded:
+            folder.remove()
+        self._superseded = superseded
+
+
+def _is_present() -> Column:
+    return ~F.col("removed").eqNullSafe(True)

@@ -32,8 +32,9 @@ class SearchCluster:
     """Posts documents from the executors and keeps ``receipts``, a table of ``RECEIPT`` rows.
 
     A document with an id and a version can be sent any number of times: the cluster answers a resend
-    or a stale version with a conflict, which counts as ``superseded``. One without an id is doubled if
-    its task is retried. Clusters from version 8 on have no types and need ``document_type=None``.
+    or a stale version with a conflict, which counts as ``superseded``. One without an id is named after its
+    delivery, its place there and its text, so that a request which is sent again doubles nothing.
+    Clusters from version 8 on have no types and need ``document_type=None``.
     """
 
     def __init__(self, client: BulkClient, receipts: LogTable, document_type: str | None = DOCUMENT_TYPE):
@@ -43,6 +44,9 @@ class SearchCluster:
 
     def add(self, documents: DataFrame, delivery: Delivery | None = None) -> None:
         """Send every document. The job fails if the cluster stays out of reach; nothing is dropped."""
+        delivery = delivery or Delivery()
+        own_name = F.md5(F.concat_ws(":", F.lit(delivery.label), F.monotonically_increasing_id(), "doc"))
+        named = conform(documents, DOCUMENT).withColumn("doc_id", F.coalesce("doc_id", own_name))
         action = bulk_action(F.col("index_name"), F.col("doc_id"), F.col("doc_version"), self.document_type)
         one_line_doc = F.translate("doc", "\r\n", "  ")
         breaks_request = (
@@ -50,7 +54,7 @@ class SearchCluster:
             .when(~F.octet_length("doc_id").between(1, _MAX_ID_BYTES), "bad_id")
             .when(F.col("doc_version") < 0, "bad_version")
         )
-        items = conform(documents, DOCUMENT).withColumns(
+        items = named.withColumns(
             {"reason": breaks_request, "lines": F.concat(action, F.lit("\n"), one_line_doc, F.lit("\n")).cast("binary")}
         )
         self.receipts.append(items.mapInArrow(_sender(self.client), RECEIPT), delivery)

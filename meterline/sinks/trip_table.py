@@ -3,18 +3,20 @@
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from meterline.functions.clock import utc_date
-from meterline.operators.columns import conform, in_partitions_of
+from meterline.operators.columns import conform, in_partitions_of, no_rows
 from meterline.schemas import POSITION, TRIP, record
 from meterline.session import PARQUET_SETTINGS, default_settings
-from meterline.storage.delivery import Delivery, own_pending_folder, published_names
+from meterline.sinks.catalog_table import CatalogTable, quoted_table_name
+from meterline.storage.delivery import OWN_FILE_PREFIX, Delivery, published_names, remove_own_files
 from meterline.storage.paths import PathLike, StoragePath
 
 # Where a row came from. Each loader fills in what it knows.
@@ -24,6 +26,8 @@ PARTITION = "pickup_date"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _VERSIONS = "_versions"
 _ACCEPTED = "_ACCEPTED"
+_REPLACED = "_replaced/files"
+_FILE = record(folder="string", file_name="string")
 _VERSION_PROPERTY = "meterline.version"
 _CATALOG_THREADS = 8
 
@@ -32,19 +36,14 @@ def with_pickup_date(trips: DataFrame) -> DataFrame:
     return trips.withColumn(PARTITION, utc_date("pickup_ts"))
 
 
-class TripTable:
+class TripTable(CatalogTable):
     """A table that streams append to and that batch jobs repair date by date."""
 
     def __init__(self, spark: SparkSession, name: str):
-        self.spark = spark
-        self.name = _quoted(name)
-        self.schema = spark.table(self.name).schema
+        super().__init__(spark, name)
         missing = [column for column in (*TRIP.names, PARTITION) if column not in self.schema.names]
         if missing:
-            raise ValueError(f"{name} is not a trip table: it lacks {', '.join(missing)}")
-        details = {row.col_name: row.data_type for row in spark.sql(f"DESCRIBE TABLE EXTENDED {self.name}").collect()}
-        self.location = StoragePath(spark, details["Location"])
-        self._is_parquet = details.get("Provider", "").lower() == "parquet"
+            raise ValueError(f"{name} lacks {', '.join(missing)}; trips can only be appended to it by position")
         self._known_version = ""
 
     @classmethod
@@ -57,7 +56,7 @@ class TripTable:
         ``extra`` declares the columns that a new table has besides those of a trip.
         """
         folder = StoragePath(spark, location)
-        name = _quoted(name or f"trips_{hashlib.sha256(folder.qualified.encode()).hexdigest()[:16]}")
+        name = quoted_table_name(name or f"trips_{hashlib.sha256(folder.qualified.encode()).hexdigest()[:16]}")
         if not spark.catalog.tableExists(name):
             folder.make_folder()
             columns = _stored_columns(folder) or record(TRIP, extra)
@@ -75,58 +74,83 @@ class TripTable:
 
     def read(self) -> DataFrame:
         self._catch_up()
-        self.spark.catalog.refreshTable(self.name)
-        return self.spark.table(self.name)
+        return super().read()
 
     def append(self, trips: DataFrame, delivery: Delivery | None = None) -> None:
-        """Add trips, matched to the table's columns by name. Their pickups choose the partitions.
-
-        Rebalancing gives a quiet date one file and spreads a busy date over many tasks.
-        """
+        """Add trips, matched to the table's columns by name. Their pickups choose the partitions."""
         self._catch_up()
-        rows = self._arranged(trips)
+        version_at_start, rows = self._known_version, self._arranged(trips)
         if delivery and delivery.repeated:
             rows = self._not_yet_stored(rows)
-        with default_settings(rows.sparkSession, PARQUET_SETTINGS), own_pending_folder(self.location) as options:
-            # In SQL, because ``insertInto`` ignores write options.
-            listed = ", ".join(f"'{key}' = '{value}'" for key, value in options.items())
-            statement = f"INSERT INTO {self.name} WITH ({listed}) SELECT /*+ REBALANCE({PARTITION}) */ * FROM {{rows}}"
-            rows.sparkSession.sql(statement, rows=rows)
+        self.insert(rows)
+        if _accepted_versions(self.location, after=version_at_start):
+            self._catch_up()
+            self._carry_over(after=version_at_start)
 
     def replace_dates(self, trips: DataFrame) -> None:
         """Replace every date that ``trips`` has by those trips, and leave the other dates alone."""
         self.replace_files(self._arranged(trips).hint("rebalance", PARTITION))
 
-    def replace_files(self, rows: DataFrame, check: Callable[[DataFrame], None] | None = None) -> None:
-        """Replace dates by ``rows``, which have the table's columns and the wanted partitioning.
+    def replace_files(
+        self, rows: DataFrame, check: Callable[[DataFrame], None] | None = None, replaced: DataFrame | None = None
+    ) -> None:
+        """Put ``rows``, which have the table's columns and the wanted partitioning, in the place of files.
+
+        These are the ``file_path`` values of ``replaced``, or else all files that the rows' dates have now.
+        The rows go to a new version folder, with the list of the files that they replace. It is accepted
+        once ``check`` has not raised on the copy, and then the catalog's partitions are pointed at it. A job
+        that stops before the acceptance has changed nothing; after it, the next use of the table does the rest.
 
-        The rows go to a new version folder, which is accepted once they are all written and ``check``
-        has not raised on the copy. Then the catalog's partitions are pointed at it. A job that stops
-        before the acceptance has changed nothing; after it, the next use of the table does the rest.
-        The old files are left in place.
+        Other jobs may append all the while. Their files are not on the list, and are moved to the new folder:
+        by this job if they land before the switch, and by the appending job otherwise. Of the replaced files,
+        those that this run appended are removed, and the others stay.
         """
-        partitions = [column.name for column in self.spark.catalog.listColumns(self.name) if column.isPartition]
-        if not self._is_parquet or partitions != [PARTITION]:
+        if self.provider != "parquet" or self.partitions != [PARTITION]:
             raise ValueError(f"dates can only be replaced in a Parquet table partitioned by {PARTITION} alone")
         versions = self.location / _VERSIONS
         version = versions / f"{max(map(int, versions.names()), default=0) + 1:08d}"
         with default_settings(rows.sparkSession, PARQUET_SETTINGS):
             rows.write.partitionBy(PARTITION).parquet(str(version), compression="snappy")
+        current = self._current_folders()
+        outdated = [current[name] for name in _date_folders(version) if name in current]
+        files = _files_in(self.spark, outdated) if replaced is None else _files_named(replaced)
+        files.write.parquet(str(version / _REPLACED))
         if check:
             check(self.spark.read.schema(self.schema).parquet(version.literal))
         (version / _ACCEPTED).touch()
         self._catch_up()
+        own_files = self._replaced_by(version).where(F.col("file_name").startswith(OWN_FILE_PREFIX))
+        for folder, names in own_files.groupBy("folder").agg(F.collect_list("file_name")).toLocalIterator():
+            remove_own_files(current[folder], names)
 
     def superseded_folders(self) -> list[str]:
-        """The date folders that later versions have replaced. They can go once their readers are done."""
-        current: dict[str, str] = {}
-        superseded = []
-        for root in (self.location, *_accepted_versions(self.location).values()):
+        """The date folders that later versions have replaced. They can go once their readers and writers are done."""
+        self._carry_over()
+        return [str(former) for *_, former in self._folder_history() if former and former.exists()]
+
+    def _folder_history(self) -> Iterator[tuple[str, str, StoragePath, StoragePath | None]]:
+        """In order of versions: a version's number, a date folder's name, that folder and the one it replaced."""
+        current: dict[str, StoragePath] = {}
+        for number, root in ({"": self.location} | _accepted_versions(self.location)).items():
             for name in _date_folders(root):
-                if name in current:
-                    superseded.append(current[name])
-                current[name] = str(root / name)
-        return superseded
+                # A job may be about to append a date's first file at the usual place.
+                yield number, name, root / name, current.get(name, self.location / name if number else None)
+                current[name] = root / name
+
+    def _current_folders(self) -> dict[str, StoragePath]:
+        return {name: folder for _, name, folder, _ in self._folder_history()}
+
+    def _replaced_by(self, version: StoragePath) -> DataFrame:
+        return self.spark.read.schema(_FILE).parquet((version / _REPLACED).literal)
+
+    def _carry_over(self, after: str = "") -> None:
+        """Move the files that landed in replaced folders, and are not replaced themselves, to their successors."""
+        history = list(self._folder_history())
+        for number, version in _accepted_versions(self.location, after).items():
+            formers = {name: former for own, name, _, former in history if own == number}
+            late = _files_in(self.spark, formers.values()).join(self._replaced_by(version), _FILE.names, "left_anti")
+            for folder, name in late.toLocalIterator():
+                _move_unless_moved(formers[folder] / name, version / folder / name)
 
     def _arranged(self, trips: DataFrame) -> DataFrame:
         return conform(with_pickup_date(trips), self.schema)
@@ -137,8 +161,9 @@ class TripTable:
         With the ``LINEAGE`` columns a row names its message or file, so equal rows are from the same
         delivery. They are matched one for one, which keeps the repeats that a file holds.
         """
-        # The first attempt may have stopped between writing a new date and entering it in the catalog.
-        self.spark.catalog.recoverPartitions(self.name)
+        # The first attempt may have stopped before it carried its files over, or entered a new date in the catalog.
+        self._carry_over()
+        self._add_partitions(self._current_folders())
         first, last = rows.agg(F.min("ingest_ts"), F.max("ingest_ts")).first()
         same_time = F.col("ingest_ts").between(F.lit(first), F.lit(last))
         return rows.exceptAll(self.read().where(in_partitions_of(rows, PARTITION) & same_time))
@@ -149,25 +174,50 @@ class TripTable:
             return
         properties = dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.name}").collect())
         self._known_version = properties.get(_VERSION_PROPERTY, "")
-        for number, version in _accepted_versions(self.location, after=self._known_version).items():
+        unknown = _accepted_versions(self.location, after=self._known_version)
+        for version in unknown.values():
             self._switch_to(version)
-            self.spark.sql(f"ALTER TABLE {self.name} SET TBLPROPERTIES ('{_VERSION_PROPERTY}' = '{number}')")
-            self._known_version = number
+        if unknown:
+            self._carry_over(after=self._known_version)
+            self.spark.sql(f"ALTER TABLE {self.name} SET TBLPROPERTIES ('{_VERSION_PROPERTY}' = '{max(unknown)}')")
+            self._known_version = max(unknown)
+
+    def _add_partitions(self, folders: Mapping[str, StoragePath]) -> dict[str, str]:
+        """Enter the dates that the catalog lacks, and return the SQL location of each partition."""
+        locations = {_partition_spec(name): _sql_text(folder.qualified) for name, folder in folders.items()}
+        if locations:
+            additions = " ".join(f"{spec} LOCATION {location}" for spec, location in locations.items())
+            self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {additions}")
+        return locations
 
     def _switch_to(self, version: StoragePath) -> None:
-        root = version.qualified
-        locations = {_partition_spec(name): _sql_text(f"{root}/{name}") for name in _date_folders(version)}
-        if not locations:
-            return
-        additions = " ".join(f"{spec} LOCATION {location}" for spec, location in locations.items())
-        self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {additions}")
+        locations = self._add_partitions({name: version / name for name in _date_folders(version)})
         switches = [f"ALTER TABLE {self.name} {spec} SET LOCATION {location}" for spec, location in locations.items()]
         with ThreadPoolExecutor(_CATALOG_THREADS) as pool:
             list(pool.map(self.spark.sql, switches))
 
 
-def _quoted(table_name: str) -> str:
-    return ".".join(f"`{part}`" for part in table_name.replace("`", "").split("."))
+def _files_named(paths: DataFrame) -> DataFrame:
+    """The date ``folder`` and the ``file_name`` of each ``file_path``."""
+    steps = F.split(F.url_decode(F.replace("file_path", F.lit("+"), F.lit("%2B"))), "/")
+    return paths.select(F.element_at(steps, -2).alias("folder"), F.element_at(steps, -1).alias("file_name"))
+
+
+def _files_in(spark: SparkSession, folders: Iterable[StoragePath]) -> DataFrame:
+    paths = [folder.literal for folder in folders if folder.exists()]
+    if not paths:
+        return no_rows(spark, _FILE)
+    listing = spark.read.load(paths, "binaryFile", recursiveFileLookup=True, ignoreMissingFiles=True)
+    return _files_named(listing.select("_metadata.file_path"))
+
+
+def _move_unless_moved(file: StoragePath, target: StoragePath) -> None:
+    """The job that appended a file and the one that replaced its folder may both try."""
+    try:
+        file.move_to(target)
+    except (OSError, Py4JJavaError):
+        if file.exists():
+            raise
 
 
 def _accepted_versions(location: StoragePath, after: str = "") -> dict[str, StoragePath]:

@@ -1,7 +1,10 @@
 """A bucket of raw text files: any folder that Spark can read, such as ``s3a://bucket/prefix``."""
 
-from collections.abc import Callable
+import time
+from collections.abc import Callable, Iterator, Sequence
+from fnmatch import fnmatchcase
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,27 +13,51 @@ from meterline.schemas import FILE_LINE
 from meterline.storage.delivery import watch_files
 from meterline.storage.paths import PathLike, StoragePath
 
+# The names that Hadoop and Spark give their markers, checksums and unfinished files.
+MARKERS = ("_SUCCESS", ".*.crc", "_temporary", "_spark_metadata", "*._COPYING_")
+
+_RECHECK_SECONDS = 60
+_KEYS_IN_MESSAGE = 20
+
+
+class UnreadableObjectsError(ValueError):
+    """A bucket holds objects that Spark's readers would pass over in silence."""
+
 
 class Bucket:
     """The objects under a path, through all folders. Reading a path that does not exist is an error.
 
     An object's key is its path below the bucket's; ``decode_key`` is for stores that encode keys in
-    their paths. Names that start with ``_`` or ``.`` are markers or checksums and are skipped, as are
-    files without a single byte.
+    their paths. Files and folders whose names match ``MARKERS`` or a pattern of ``ignore`` are not objects.
+    Spark cannot read any other name that starts with ``_`` or ``.``, so reading lines fails and names them.
     """
 
-    def __init__(self, spark: SparkSession, path: PathLike, decode_key: Callable[[Column], Column] | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: PathLike,
+        decode_key: Callable[[Column], Column] | None = None,
+        ignore: Sequence[str] = (),
+    ):
+        if not all(map(_is_hidden, ignore)):
+            raise ValueError("only names that start with _ or . can be ignored")
         self.spark = spark
         self.path = StoragePath(spark, path)
-        self.decode_key = decode_key
+        self.decode_key = decode_key or (lambda key: key)
+        self.ignore = ignore
+        self._checked_at = float("-inf")
 
     def objects(self) -> DataFrame:
-        """``object_key`` and ``size_bytes`` of every object. No content is read."""
-        files = self.spark.read.load(self.path.literal, "binaryFile", recursiveFileLookup=True)
-        return files.select(self._object_key(), F.col("length").alias("size_bytes"))
+        """``object_key`` and ``size_bytes`` of every object, empty and hidden ones too. No content is read."""
+        listed = pa.array(self._listing(), pa.struct({"key": pa.string(), "size_bytes": pa.int64()}))
+        files = self.spark.createDataFrame(pa.Table.from_struct_array(listed))
+        return files.select(self.decode_key(F.col("key")).alias("object_key"), "size_bytes")
 
     def lines(self) -> DataFrame:
-        """``object_key`` and ``line_text`` of every UTF-8 line. Large files are split among tasks."""
+        """``object_key`` and ``line_text`` of every UTF-8 line. Large files are split among tasks.
+
+        A byte order mark at the very start of a file is the encoding's signature and not part of a line.
+        """
         return self._keyed(self._text())
 
     def numbered_lines(self) -> DataFrame:
@@ -39,11 +66,37 @@ class Bucket:
         return number_slices(lines, ["object_key"], "line_no").select(*FILE_LINE.names)
 
     def stream_lines(self, max_files_per_batch: int | None = None) -> DataFrame:
-        """Like ``lines``, as a stream that takes up each file once. Files must appear complete."""
-        return self._keyed(watch_files(self.spark, max_files_per_batch).text(self.path.literal))
+        """Like ``lines``, as a stream that takes up each file once. Files must appear complete.
+
+        The stream's job should call ``recheck`` with each batch, since unreadable objects may land later.
+        """
+        text = watch_files(self.spark, max_files_per_batch).text(self.path.literal)
+        self._require_readable()
+        return self._keyed(text)
+
+    def recheck(self) -> None:
+        """Look for unreadable objects again, unless that was done within the last minute."""
+        if time.monotonic() - self._checked_at >= _RECHECK_SECONDS:
+            self._require_readable()
+
+    def _listing(self) -> Iterator[tuple[str, int]]:
+        if not self.path.exists():
+            raise FileNotFoundError(f"{self.path} does not exist")
+        return self.path.files(lambda name: any(fnmatchcase(name, pattern) for pattern in (*MARKERS, *self.ignore)))
+
+    def _require_readable(self) -> None:
+        hidden = sorted(key for key, size in self._listing() if size and any(map(_is_hidden, key.split("/"))))
+        if hidden:
+            raise UnreadableObjectsError(
+                f"Spark cannot read {len(hidden)} of the objects in {self.path}, because a name starts with _ or . "
+                f"in their keys. Rename them, or ignore them by a pattern: {', '.join(hidden[:_KEYS_IN_MESSAGE])}"
+            )
+        self._checked_at = time.monotonic()
 
     def _text(self) -> DataFrame:
-        return self.spark.read.text(self.path.literal, recursiveFileLookup=True)
+        text = self.spark.read.text(self.path.literal, recursiveFileLookup=True)
+        self._require_readable()
+        return text
 
     def _keyed(self, text: DataFrame, *more: Column) -> DataFrame:
         return text.select(self._object_key(), F.col("value").alias("line_text"), *more)
@@ -53,4 +106,9 @@ class Bucket:
         url, root = F.col("_metadata.file_path"), self.path.url
         relative = F.when(url == root, F.col("_metadata.file_name")).otherwise(F.substr(url, F.lit(len(root) + 2)))
         key = F.url_decode(F.replace(relative, F.lit("+"), F.lit("%2B")))
-        return (self.decode_key(key) if self.decode_key else key).alias("object_key")
+        return self.decode_key(key).alias("object_key")
+
+
+def _is_hidden(name: str) -> bool:
+    """Spark's rule, which takes ``_name=value`` for a partition."""
+    return name.startswith(".") or (name.startswith("_") and "=" not in name)

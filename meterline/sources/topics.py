@@ -1,7 +1,9 @@
 """Message topics, in Kafka or in a folder. Jobs read and write both through the same calls."""
 
 import json
+import re
 from collections.abc import Mapping
+from contextlib import closing
 from typing import Literal, Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,7 +13,7 @@ from pyspark.sql.types import DecimalType, StructType
 from meterline.operators.columns import MAX_ROWS_PER_TASK, conform, row_in_task
 from meterline.operators.messages import end_positions, unread_messages
 from meterline.schemas import MESSAGE, POSITION, record
-from meterline.storage.delivery import Delivery, numbered_name, publish_folder, published_names, watch_files
+from meterline.storage.delivery import Delivery, StoredCounter, publish_folder, published_names, watch_files
 from meterline.storage.paths import PathLike, StoragePath
 
 # Where a consumer without saved progress begins. A DataFrame gives ``partition_id`` and
@@ -52,14 +54,16 @@ def open_topic(
 ) -> Topic:
     """The topic at ``kafka://host:port[,host:port]/name``, or else in the folder ``address``.
 
+    A Kafka address may end in ``?partitions=N``; otherwise the brokers are asked when that number is needed.
     ``batch_limit`` bounds a micro-batch, in messages for Kafka and in files for a folder.
     """
     if not str(address).startswith(KAFKA_SCHEME):
         return FolderTopic(spark, address, headers, batch_limit)
-    brokers, _, name = str(address).removeprefix(KAFKA_SCHEME).partition("/")
-    if not brokers or not name:
+    parts = re.fullmatch(r"([^/]+)/([^?]+)(?:\?partitions=([1-9]\d*))?", str(address).removeprefix(KAFKA_SCHEME))
+    if not parts:
         raise ValueError(f"expected {KAFKA_SCHEME}host:port/topic, got {address}")
-    return KafkaTopic(spark, brokers, name, headers, batch_limit, options=kafka_options)
+    brokers, name, partitions = parts.groups()
+    return KafkaTopic(spark, brokers, name, headers, batch_limit, partitions and int(partitions), kafka_options)
 
 
 class FolderTopic:
@@ -96,18 +100,16 @@ class FolderTopic:
     def send(self, messages: DataFrame, delivery: Delivery | None = None) -> None:
         """Messages made from those of another topic keep their source's position and time stamp.
 
-        Others get their task as partition, and offsets that rise from one delivery to the next.
+        Others get their task as partition, and offsets that rise from one delivery to the next. A delivery's
+        folder follows from its label, so a send never lists the earlier ones.
         """
-        number, name = numbered_name(self.path, (delivery or Delivery()).label)
-        if "msg_offset" not in messages.columns:
-            messages = messages.withColumns(
-                {
-                    "partition_id": F.spark_partition_id(),
-                    "msg_offset": row_in_task() + number * MAX_ROWS_PER_TASK,
-                    "arrived_at": F.current_timestamp(),
-                }
-            )
-        publish_folder(self.path, name, conform(messages, self.schema).write.parquet)
+
+        def write(folder: str) -> None:
+            placed = messages if "msg_offset" in messages.columns else self._with_new_positions(messages)
+            conform(placed, self.schema).write.parquet(folder)
+
+        delivery = delivery or Delivery()
+        publish_folder(self.path / delivery.group, delivery.label, write)
 
     def send_in_order(self, messages: DataFrame) -> None:
         """The offsets carry the order, so many tasks can write one partition. The topic must be empty."""
@@ -116,6 +118,12 @@ class FolderTopic:
         rows = conform(messages, self.schema).withColumn("partition", F.col("partition_id"))
         publish_folder(self.path, Delivery().label, rows.write.partitionBy("partition").parquet)
 
+    def _with_new_positions(self, messages: DataFrame) -> DataFrame:
+        offset = row_in_task() + StoredCounter(self.path / "_sends").advance() * MAX_ROWS_PER_TASK
+        return messages.withColumns(
+            {"partition_id": F.spark_partition_id(), "msg_offset": offset, "arrived_at": F.current_timestamp()}
+        )
+
 
 class KafkaTopic:
     """A Kafka topic, through Spark's connector (the ``spark-sql-kafka-0-10`` package).
@@ -163,16 +171,14 @@ class KafkaTopic:
     def consumer_options(self, start: Start) -> dict[str, str]:
         """The connector's options for reading. ``minPartitions`` lets several tasks share a busy partition.
 
-        Seeking to given positions needs the number of partitions; without it the rest is filtered out.
+        To seek to given positions the connector needs one for every partition of the topic.
         """
-        if not isinstance(start, DataFrame):
-            offsets = start
-        elif self.partitions:
-            known = start.where(F.col("partition_id").between(0, self.partitions - 1)).collect()
+        offsets = start
+        if isinstance(start, DataFrame):
+            partitions = self.partitions or self._count_partitions()
+            known = start.where(F.col("partition_id").between(0, partitions - 1)).dropna().collect()
             positions = {row.partition_id: int(row.next_offset) for row in known}
-            offsets = json.dumps({self.name: dict.fromkeys(range(self.partitions), _KAFKA_EARLIEST) | positions})
-        else:
-            offsets = "earliest"
+            offsets = json.dumps({self.name: dict.fromkeys(range(partitions), _KAFKA_EARLIEST) | positions})
         cores = self.spark.sparkContext.defaultParallelism
         return {
             "subscribe": self.name,
@@ -215,6 +221,14 @@ class KafkaTopic:
             columns.append(F.col("partition_id").cast("int").alias("partition"))
         return conform(messages, record(MESSAGE, self.headers)).select(columns)
 
+    def _count_partitions(self) -> int:
+        """Ask the brokers, through the Kafka client that comes with the connector."""
+        java, prefix = self.spark._jvm, "kafka."
+        settings = {key.removeprefix(prefix): value for key, value in self.options.items() if key.startswith(prefix)}
+        as_bytes = java.org.apache.kafka.common.serialization.ByteArrayDeserializer()
+        with closing(java.org.apache.kafka.clients.consumer.KafkaConsumer(settings, as_bytes, as_bytes)) as consumer:
+            return consumer.partitionsFor(self.name).size()
+
 
 def _pinned(positions: DataFrame, checkpoint: PathLike) -> DataFrame:
     """Keep the positions of a consumer's first start, so that a restart cannot skip what came since."""

@@ -7,7 +7,7 @@ way overwrites or deletes what an earlier run wrote.
 
 import secrets
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 
@@ -25,6 +25,9 @@ _READY = ".ready"
 _ANY_FILE_AGE = "36500d"
 _BATCH_BYTES_PER_CORE = 128 * 1024 * 1024
 
+# The names of the files that this run appends start with this, which proves them its own.
+OWN_FILE_PREFIX = f"part-{uuid.uuid4().hex}"
+
 
 @dataclass(frozen=True)
 class Delivery:
@@ -33,6 +36,31 @@ class Delivery:
     label: str = field(default_factory=lambda: uuid.uuid4().hex)
     repeated: bool = False
 
+    @property
+    def group(self) -> str:
+        """A name that a thousand consecutive batches of a stream share."""
+        return f"{self.label[:-3]}xxx"
+
+
+class StoredCounter:
+    """A number in a folder that only rises. Reading it lists three folders of at most a thousand names."""
+
+    def __init__(self, folder: StoragePath):
+        self.folder = folder
+
+    def value(self) -> int:
+        digits = ""
+        for _ in range(3):
+            digits += "/" + max(published_names(self.folder / digits[1:]), default="000")
+        return int(digits.replace("/", ""))
+
+    def advance(self) -> int:
+        """Raise the number, and return a value that no other call gets."""
+        value = self.value() + 1
+        while not (self.folder / f"{value:011,d}".replace(",", "/")).touch():
+            value += 1
+        return value
+
 
 def publish_folder(parent: StoragePath, name: str, write: Callable[[str], None]) -> OwnPath | None:
     """Make ``parent/name`` from the files that ``write`` puts in a hidden draft, unless it exists.
@@ -81,18 +109,29 @@ def watch_files(spark: SparkSession, max_files_per_batch: int | None = None) ->
 
 
 @contextmanager
-def own_pending_folder(table: StoragePath) -> Iterator[dict[str, str]]:
+def own_pending_folder(table: StoragePath, mark: str = "") -> Iterator[dict[str, str]]:
     """Write options that keep an append's unfinished files apart from those of other appends.
 
     By default all appends to a folder wait in ``_temporary/0``, and whichever commits next takes all
-    that is there, including the files that a killed run left behind.
+    that is there, including the files that a killed run left behind. ``mark`` becomes part of the files' names.
     """
     attempt = str(secrets.randbelow(2**31 - 1) + 1)
     pending = (table / "_temporary").new_child(attempt)
-    yield {"mapreduce.job.application.attempt.id": attempt, "mapreduce.fileoutputcommitter.cleanup.skipped": "true"}
+    yield {
+        "mapreduce.job.application.attempt.id": attempt,
+        "mapreduce.fileoutputcommitter.cleanup.skipped": "true",
+        "mapreduce.output.basename": OWN_FILE_PREFIX + mark,
+    }
     pending.remove()
 
 
+def remove_own_files(folder: StoragePath, names: Iterable[str]) -> None:
+    """Remove those of the named files that this run appended itself. All others stay."""
+    for name in names:
+        if name.startswith(OWN_FILE_PREFIX):
+            OwnPath(folder.spark, folder / name).remove()
+
+
 def _move_files(draft: StoragePath, target: StoragePath) -> None:
     if not target.exists():
         draft.move_to(target)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import re
+from collections.abc import Callable, Iterator
 from contextlib import closing
 from functools import cached_property
 
@@ -62,12 +63,31 @@ class StoragePath:
 
     def names(self) -> list[str]:
         """The sorted names directly inside this folder; none if it does not exist."""
-        if not self.exists():
-            return []
-        # Joined inside the JVM, because fetching the entries one by one takes a call for each.
-        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(self._file_system.listStatus(self._path))
+        return sorted(self._names_of(self._file_system.listStatus(self._path))) if self.exists() else []
+
+    def files(self, skip: Callable[[str], bool]) -> Iterator[tuple[str, int]]:
+        """The relative path and size of every file below this folder, or the name and size of this file.
+
+        Unlike Spark's listing it leaves out only the files and folders whose name ``skip`` accepts.
+        """
+        own = self._file_system.getFileStatus(self._path)
+        return iter([(self._path.getName(), own.getLen())]) if own.isFile() else self._files_below("", skip)
+
+    def _files_below(self, prefix: str, skip: Callable[[str], bool]) -> Iterator[tuple[str, int]]:
+        entries = self._file_system.listStatus(self._path)
+        for name, entry in zip(self._names_of(entries), entries):
+            if skip(name):
+                continue
+            if entry.isDirectory():
+                yield from (self / name)._files_below(f"{prefix}{name}/", skip)
+            else:
+                yield prefix + name, entry.getLen()
+
+    def _names_of(self, entries) -> list[str]:
+        # Joined inside the JVM, because fetching the names one by one takes several calls for each.
+        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
         joined = "," + self._java("org.apache.commons.lang3.ArrayUtils").toString(paths)[1:-1]
-        return sorted(joined.split(f",{self.qualified}/")[1:])
+        return joined.split(f",{self.qualified}/")[1:]
 
     def size_bytes(self) -> int:
         """The size of this file, or of all files under this folder."""
@@ -76,8 +96,9 @@ class StoragePath:
     def make_folder(self) -> None:
         self._file_system.mkdirs(self._path)
 
-    def touch(self) -> None:
-        self._file_system.createNewFile(self._path)
+    def touch(self) -> bool:
+        """Create an empty file, and tell whether it is new."""
+        return self._file_system.createNewFile(self._path)
 
     def write_bytes(self, content: bytes) -> None:
         """Create this file, which must not exist yet."""

@@ -5,22 +5,57 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from meterline.functions.records import unarchivable_reason
+from meterline.operators.messages import committed_positions, end_positions, messages_before
 from meterline.schemas import POSITION
 from meterline.session import cached
 from meterline.sinks.archive import CsvArchive
 from meterline.sinks.log_table import LogTable
 from meterline.sources.topics import Start, Topic
 from meterline.storage.delivery import Delivery
+from meterline.storage.scratch import scratch_table
 from meterline.streaming.runner import StreamOptions, start_stream
 
 
+class Committer:
+    """Logs, as ``schemas.COMMIT`` rows, how far a consumer has read each partition of a batch.
+
+    A folder topic need not deliver in order of offsets, so the greatest positions so far are carried along.
+    The log itself is read only once, at the start.
+    """
+
+    def __init__(self, log: LogTable):
+        self.log = log
+        self._positions = scratch_table(committed_positions(log.read()), "positions")
+
+    def commit(self, messages: DataFrame, delivery: Delivery) -> None:
+        previous = self._positions
+        ends = end_positions(messages).select("partition_id", F.col("next_offset").try_cast("long"), F.lit(True))
+        both = ends.union(previous.rows.select("partition_id", "next_offset", F.lit(False)))
+        greatest = both.toDF("partition_id", "next_offset", "in_batch").groupBy("partition_id").agg(
+            F.max("next_offset").alias("next_offset"), F.bool_or("in_batch").alias("in_batch")
+        )
+        self._positions = scratch_table(greatest, "positions")
+        previous.release()
+        self.log.append(self._positions.rows.where("in_batch").withColumn("committed_at", F.now()), delivery)
+
+
 def start_archiver(
-    topic: Topic, archive: CsvArchive, quarantine: LogTable, options: StreamOptions, start: Start = "earliest"
+    topic: Topic,
+    archive: CsvArchive,
+    quarantine: LogTable,
+    options: StreamOptions,
+    start: Start = "earliest",
+    *,
+    commits: LogTable | None = None,
+    stop: DataFrame | None = None,
 ) -> StreamingQuery:
     """Archive each message once; one whose value cannot be a row goes to the quarantine instead.
 
-    To take over from another consumer, pass its ``committed_positions`` as ``start``.
+    Once a batch is archived, its positions are added to ``commits``. That log shows the archiver's backlog,
+    and to take over from it, or from any other consumer's log, pass its ``committed_positions`` as ``start``.
+    With ``stop`` only the messages before those positions are read, and the rest is left to a successor.
     """
+    committer = commits and Committer(commits)
 
     def deliver(batch: DataFrame, delivery: Delivery) -> None:
         with cached(batch) as messages:
@@ -29,7 +64,10 @@ def start_archiver(
                 archive.append(messages.where(F.isnull("reason")), delivery)
             if unfit:
                 quarantine.append(messages.where(F.isnotnull("reason")), delivery)
+            if committer and records + unfit:
+                committer.commit(messages, delivery)
 
+    subscribed = topic.subscribe(options.checkpoint, start)
+    wanted = subscribed if stop is None else messages_before(subscribed, stop)
     reason = unarchivable_reason(F.col("msg_value")).alias("reason")
-    messages = topic.subscribe(options.checkpoint, start).select(*POSITION.names, "msg_value", reason)
-    return start_stream(messages, deliver, options)
+    return start_stream(wanted.select(*POSITION.names, "msg_value", reason), deliver, options)

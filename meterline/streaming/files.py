@@ -1,5 +1,6 @@
 """Jobs that watch a bucket and take up each raw file once, across restarts."""
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -8,7 +9,8 @@ from meterline.sinks.log_table import LogTable
 from meterline.sinks.trip_table import TripTable
 from meterline.sources.bucket import Bucket
 from meterline.sources.topics import Topic
-from meterline.streaming.runner import StreamOptions, start_stream
+from meterline.storage.delivery import Delivery
+from meterline.streaming.runner import Deliver, StreamOptions, start_stream
 from meterline.streaming.trip_etl import TripSinks, ready_for_sinks
 
 
@@ -16,8 +18,8 @@ def start_publisher(
     bucket: Bucket, topic: Topic, options: StreamOptions, max_files_per_batch: int | None = None
 ) -> StreamingQuery:
     """Send every line of every file, untouched and without a key, to the input topic."""
-    lines = bucket.stream_lines(max_files_per_batch)
-    return start_stream(lines.select(F.col("line_text").alias("msg_value")), topic.send, options)
+    values = bucket.stream_lines(max_files_per_batch).select(F.col("line_text").alias("msg_value"))
+    return start_stream(values, _after_recheck(bucket, topic.send), options)
 
 
 def start_file_loader(
@@ -33,4 +35,13 @@ def start_file_loader(
     """Append the trips of each new file to the table, with the file's ``object_key``."""
     lines = classify_lines(bucket.stream_lines(max_files_per_batch), "line_text", zone=zone, lenient=lenient)
     sinks = TripSinks(quarantine, table=table)
-    return start_stream(ready_for_sinks(stamp_clock(lines), "line_text", "files"), sinks.deliver, options)
+    rows = ready_for_sinks(stamp_clock(lines), "line_text", "files")
+    return start_stream(rows, _after_recheck(bucket, sinks.deliver), options)
+
+
+def _after_recheck(bucket: Bucket, deliver: Deliver) -> Deliver:
+    def checked(batch: DataFrame, delivery: Delivery) -> None:
+        bucket.recheck()
+        deliver(batch, delivery)
+
+    return checked

@@ -18,7 +18,7 @@ from meterline.operators.trips import classify_lines, enrich_messages, parse_tri
 from meterline.operators.volumes import hourly_volumes
 from meterline.schemas import POSITION, TRIP, record
 from meterline.session import cached
-from meterline.sinks.keyed_table import KeyedTable
+from meterline.sinks.keyed_table import KeyedTable, by_day
 from meterline.sinks.log_table import LogTable
 from meterline.sources.topics import Topic
 from meterline.storage.delivery import Delivery
@@ -34,7 +34,7 @@ _SURGE_MARGIN = 0.001
 
 
 def volume_table(spark: SparkSession, path: PathLike) -> KeyedTable:
-    return KeyedTable(spark, path, record(LOCATION, HOUR), record(volume="long"))
+    return KeyedTable(spark, path, record(LOCATION, HOUR), record(volume="long"), by_day("hour_start"))
 
 
 def start_hourly_volumes(source: Topic, table: KeyedTable, options: StreamOptions) -> StreamingQuery:
@@ -44,7 +44,7 @@ def start_hourly_volumes(source: Topic, table: KeyedTable, options: StreamOption
 
 
 def closed_hour_table(spark: SparkSession, path: PathLike) -> KeyedTable:
-    return KeyedTable(spark, path, HOUR, record(volume="long", late_trips="long"))
+    return KeyedTable(spark, path, HOUR, record(volume="long", late_trips="long"), by_day("hour_start"))
 
 
 def start_closed_hours(
@@ -72,7 +72,8 @@ def start_closed_hours(
 
 
 def alert_table(spark: SparkSession, path: PathLike) -> KeyedTable:
-    return KeyedTable(spark, path, record(LOCATION, HOUR), record(volume="long", expected="double", surge="boolean"))
+    values = record(volume="long", expected="double", surge="boolean")
+    return KeyedTable(spark, path, record(LOCATION, HOUR), values, by_day("hour_start"))
 
 
 def start_volume_alerts(
@@ -94,7 +95,8 @@ def start_volume_alerts(
 
 
 def speed_table(spark: SparkSession, path: PathLike) -> KeyedTable:
-    return KeyedTable(spark, path, record(window_start="timestamp"), record(trips="long", overall_speed="double"))
+    values = record(trips="long", overall_speed="double")
+    return KeyedTable(spark, path, record(window_start="timestamp"), values, by_day("window_start"))
 
 
 def start_sliding_speed(
@@ -105,33 +107,9 @@ def start_sliding_speed(
     return start_stream(windows, table.upsert, options, "update")
 
 
-def session_table(spark: SparkSession, path: PathLike) -> KeyedTable:
-    keys = record(partition_id="long", first_arrival="timestamp")
-    return KeyedTable(spark, path, keys, record(last_arrival="timestamp", messages="long"))
-
-
-def start_feed_sessions(
-    source: Topic, table: KeyedTable, options: StreamOptions, gap: str = "30 minutes"
-) -> StreamingQuery:
-    """The stretches in which each partition was fed with no break longer than ``gap``.
-
-    A message out of order can join two sessions, so each batch writes all of them: one row per outage.
-    """
-    sessions = (
-        source.subscribe(options.checkpoint)
-        .groupBy("partition_id", F.session_window("arrived_at", gap))
-        .agg(
-            F.min("arrived_at").alias("first_arrival"),
-            F.max("arrived_at").alias("last_arrival"),
-            F.count("*").alias("messages"),
-        )
-    )
-    return start_stream(sessions, table.replace, options, "complete")
-
-
 def ledger_table(spark: SparkSession, path: PathLike) -> KeyedTable:
     counts = record(messages="long", headers="long", rejects="long", trips="long", skipped="boolean")
-    return KeyedTable(spark, path, record(interval_start="timestamp"), counts)
+    return KeyedTable(spark, path, record(interval_start="timestamp"), counts, by_day("interval_start"))
 
 
 def start_feed_ledger(

@@ -1,22 +1,20 @@
 """Jobs that pass messages or documents on without enriching them."""
 
-from collections.abc import Iterator
-
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from meterline.functions.clock import SECONDS_PER_DAY, period_start
 from meterline.operators.documents import incomplete_updates
 from meterline.operators.trips import classify_lines, is_trip
-from meterline.schemas import MESSAGE
+from meterline.schemas import MESSAGE, record
 from meterline.session import cached
 from meterline.sinks.document_index import DocumentIndex
+from meterline.sinks.keyed_table import KeyedTable, by_day
 from meterline.sinks.log_table import LogTable
 from meterline.sources.topics import Start, Topic
 from meterline.storage.delivery import Delivery
+from meterline.storage.paths import PathLike, StoragePath
 from meterline.streaming.runner import StreamOptions, start_stream
 
 
@@ -25,22 +23,30 @@ def start_value_relay(source: Topic, target: Topic, options: StreamOptions, star
     return start_stream(source.subscribe(options.checkpoint, start).drop("msg_key"), target.send, options)
 
 
-def start_resend_filter(
-    source: Topic, target: Topic, options: StreamOptions, remember_days: int | None = None
-) -> StreamingQuery:
-    """Pass on each trip line once per arrival date, however often producers send it.
+def seen_lines(spark: SparkSession, checkpoint: PathLike) -> KeyedTable:
+    """The memory of a resend filter: the SHA-256 of every line that it has passed on, by arrival date."""
+    keys = record(arrival_day="timestamp", digest="binary")
+    return KeyedTable(spark, StoragePath(spark, checkpoint) / "seen", keys, record(), by_day("arrival_day"))
+
+
+def start_resend_filter(source: Topic, target: Topic, options: StreamOptions) -> StreamingQuery:
+    """Pass on each trip line once per arrival date, however often and however late producers send it.
 
-    The state holds a 32-byte SHA-256 digest per line instead of its text. By default it is kept for
-    good, so no message is ever too late. ``remember_days`` bounds it, at the price of dropping messages
-    whose arrival date is that many days behind the newest.
+    A batch is reduced to its distinct lines before any shuffle, and compared with ``seen_lines`` of its own
+    dates only. Lines are noted after they are sent, so a failure in between cannot lose one.
     """
-    day = period_start("arrived_at", SECONDS_PER_DAY)
-    digest = F.unhex(F.sha2(F.concat_ws(" ", F.unix_seconds(day), "msg_value"), 256))
     lines = classify_lines(source.subscribe(options.checkpoint)).where(is_trip())
-    marked = _thin_copies(lines.select(*MESSAGE.names, day.alias("arrival_day"), digest.alias("digest")), "digest")
-    if remember_days:
-        marked = marked.withWatermark("arrival_day", f"{remember_days} days")
-    return start_stream(marked.dropDuplicates(["arrival_day", "digest"]), target.send, options)
+    seen = seen_lines(lines.sparkSession, options.checkpoint)
+
+    def deliver(batch: DataFrame, delivery: Delivery) -> None:
+        firsts = batch.groupBy(*seen.keys).agg(F.min(F.struct(*MESSAGE.names)).alias("message"))
+        with cached(firsts), cached(firsts.join(seen.read(among=firsts), seen.keys, "left_anti")) as unseen:
+            target.send(unseen.select("message.*"), delivery)
+            seen.upsert(unseen, delivery)
+
+    day = period_start("arrived_at", SECONDS_PER_DAY).alias("arrival_day")
+    digest = F.unhex(F.sha2("msg_value", 256)).alias("digest")
+    return start_stream(lines.select(*MESSAGE.names, day, digest), deliver, options)
 
 
 def start_document_upserts(
@@ -56,17 +62,3 @@ def start_document_upserts(
                 quarantine.append(incomplete, delivery)
 
     return start_stream(updates, deliver, options)
-
-
-def _thin_copies(rows: DataFrame, key: str) -> DataFrame:
-    """Keep the first row of each key in every Arrow batch.
-
-    A stream's ``dropDuplicates`` has no step before its shuffle, so without this all copies of a line
-    that a stuck producer repeats would meet in one task.
-    """
-
-    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.take(pc.index_in(pc.unique(batch[key]), batch[key]))
-
-    return rows.mapInArrow(thin, rows.schema)

@@ -12,6 +12,8 @@ from meterline.session import PARQUET_SETTINGS, default_settings, shuffle_settin
 from meterline.storage.delivery import Delivery
 from meterline.storage.paths import PathLike, StoragePath
 
+Deliver = Callable[[DataFrame, Delivery], None]
+
 BATCH_INTERVAL = "3 seconds"
 
 # State goes to disk instead of the heap, and sessions are merged before they are shuffled.
@@ -39,9 +41,7 @@ class StreamOptions:
     state_partitions: int | None = None
 
 
-def start_stream(
-    rows: DataFrame, deliver: Callable[[DataFrame, Delivery], None], options: StreamOptions, mode: str = "append"
-) -> StreamingQuery:
+def start_stream(rows: DataFrame, deliver: Deliver, options: StreamOptions, mode: str = "append") -> StreamingQuery:
     """Call ``deliver`` with every micro-batch of ``rows``, under a label that a retry will have too."""
     spark = rows.sparkSession
     unfinished = _unfinished_batches(StoragePath(spark, options.checkpoint))

@@ -11,7 +11,7 @@ from meterline.operators.trips import parse_trips
 from meterline.operators.volumes import hourly_volumes, located_pickups
 from meterline.schemas import record
 from meterline.session import cached
-from meterline.sinks.keyed_table import KeyedTable
+from meterline.sinks.keyed_table import KeyedTable, by_day
 from meterline.sinks.log_table import LogTable
 from meterline.sources.topics import Topic
 from meterline.storage.delivery import Delivery
@@ -47,7 +47,7 @@ class TrendStore:
 
     def load_history(self, trips: DataFrame) -> None:
         """Start a new store from stored trips. A store that has been started is left as it is."""
-        if self.volumes.latest_label() in (None, _HISTORY.label):
+        if self.volumes.has_only(_HISTORY):
             self.absorb(trips, _HISTORY, as_new=False)
 
     def absorb(self, trips: DataFrame, delivery: Delivery, as_new: bool = True) -> None:
@@ -83,7 +83,8 @@ class ProvisionalForecasts:
 
     def __init__(self, spark: SparkSession, path: PathLike):
         root = StoragePath(spark, path)
-        self.minutes = KeyedTable(spark, root / "minutes", record(minute_start="timestamp"), record(volume="long"))
+        minute = record(minute_start="timestamp")
+        self.minutes = KeyedTable(spark, root / "minutes", minute, record(volume="long"), by_day("minute_start"))
         self.log = LogTable(spark, root / "forecasts", _PROVISIONAL_FORECAST)
 
     def read(self) -> DataFrame:
@@ -91,8 +92,10 @@ class ProvisionalForecasts:
         return self.log.read()
 
     def publish(self, changed_minutes: DataFrame, delivery: Delivery) -> None:
+        """The forecast looks back a few hours, so it needs nothing from before the last two days."""
         self.minutes.upsert(changed_minutes, delivery)
-        forecast = next_hour_forecast(self.minutes.read())
+        last_day = self.minutes.last_folded_part()
+        forecast = next_hour_forecast(self.minutes.read() if last_day is None else self.minutes.read_from(last_day - 1))
         self.log.append(forecast.withColumn("published_at", F.current_timestamp()), delivery)
 
 

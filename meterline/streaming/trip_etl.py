@@ -22,6 +22,7 @@ from meterline.operators.trips import (
 )
 from meterline.schemas import REJECTED_MESSAGE
 from meterline.session import cached, run_together
+from meterline.sinks.catalog_table import TripSink
 from meterline.sinks.document_index import DocumentIndex, DocumentSink
 from meterline.sinks.log_table import LogTable
 from meterline.sinks.trip_table import TripTable
@@ -43,7 +44,7 @@ class TripSinks:
 
     quarantine: LogTable
     topic: Topic | None = None
-    table: TripTable | None = None
+    table: TripSink | None = None
     index: DocumentSink | None = None
     index_prefix: str = INDEX_PREFIX
 

@@ -11,7 +11,7 @@ from meterline.schemas import record
 from meterline.sinks.archive import CsvArchive
 from meterline.sinks.keyed_table import KeyedTable
 from meterline.sinks.log_table import LogTable
-from meterline.storage.delivery import Delivery, published_names
+from meterline.storage.delivery import Delivery
 from meterline.storage.paths import StoragePath
 from tests.samples import Outage, frame, rows_of, values_of
 
@@ -61,20 +61,20 @@ def test_the_latest_row_of_each_key_wins(spark, tmp_path):
     table.upsert(counts(spark, {"a": 1, "b": 2, None: 3}))
     table.upsert(counts(spark, {"b": None, None: 0, "": 5}))
     assert rows_of(table.read()) == [(None, 0), ("", 5), ("a", 1), ("b", None)]
-    table.replace(counts(spark, {"z": 9}))
-    assert rows_of(table.read()) == [("z", 9)]
+    table.upsert(counts(spark, {"z": 9, "a": 0, None: 0}).withColumn("removed", F.col("count") == 0))
+    assert rows_of(table.read()) == [("", 5), ("b", None), ("z", 9)]
 
 
 def test_increments_count_once_and_snapshots_bound_the_folders(spark, tmp_path):
     KeyedTable(spark, tmp_path, KEY, COUNT).upsert(counts(spark, {"old": 1}), Delivery("earlier-run"))
-    table = KeyedTable(spark, tmp_path, KEY, COUNT, snapshot_every=2)
+    table = KeyedTable(spark, tmp_path, KEY, COUNT, fold_every=2)
     for batch in range(7):
         for repeated in (False, True):
             table.accumulate(counts(spark, {"a": 1, None: batch}), Delivery(f"batch-{batch}", repeated))
     assert rows_of(table.read()) == [(None, 21), ("a", 7), ("old", 1)]
-    folders = published_names(table.path)
+    folders = sorted({file.parent for file in tmp_path.rglob("*.parquet")})
     assert len(folders) <= 7
-    assert folders[0].endswith("earlier-run")
+    assert folders[0].name.endswith("earlier-run")
 
 
 def test_the_archive_repeats_its_header_and_ends_lines_with_crlf(spark, tmp_path):
@@ -82,7 +82,7 @@ def test_the_archive_repeats_its_header_and_ends_lines_with_crlf(spark, tmp_path
     archive = CsvArchive(spark, tmp_path, headers_per_file=2)
     archive.append(values)
     blocks_by_file = []
-    for file in tmp_path.glob("*/part-*.csv"):
+    for file in tmp_path.glob("*/part-*"):
         before, *blocks = file.read_bytes().decode().split(RECORD_HEADER + "\r\n")
         assert before == ""
         assert all(block.count("\n") == block.count("\r\n") and block.endswith("\r\n") for block in blocks)

@@ -6,10 +6,13 @@ No cluster runs here: its answers and the access token are made up for the tests
 import io
 import json
 import urllib.error
+from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from meterline.jobs import indexing
+from meterline.operators.documents import trip_documents
 from meterline.schemas import DOCUMENT, TRIP
 from meterline.sinks import bulk_client
 from meterline.sinks.bulk_client import BulkClient, DeliveryError, Item
@@ -19,7 +22,7 @@ from meterline.sinks.log_table import LogTable
 from meterline.sinks.search_cluster import RECEIPT, SearchCluster
 from meterline.sources.datasets import read_table
 from meterline.storage.delivery import Delivery
-from tests.samples import frame, rows_of, stored_trip
+from tests.samples import Outage, fail, frame, rows_of, stored_trip, values_of
 
 
 def documents(spark, *rows):
@@ -44,13 +47,49 @@ def test_a_repeated_delivery_adds_only_the_missing_documents(spark, tmp_path):
 
 
 def test_the_unfinished_files_of_a_killed_run_stay_out(spark, tmp_path):
-    leftovers = tmp_path / "_temporary/0/task_202403050000_0001_m_000000/action=inserted/index_folder=day"
+    leftovers = tmp_path / "_temporary/0/task_202403050000_0001_m_000000/index_folder=day"
     documents(spark, ("a", 1, "text")).write.parquet(str(leftovers))
     index = DocumentIndex(spark, tmp_path)
     index.add(documents(spark, ("a", 1, "text")), Delivery("batch", repeated=True))
     assert index.read().count() == 1
 
 
+def test_an_equal_version_is_compared_with_the_text_that_was_added(spark, tmp_path):
+    index = DocumentIndex(spark, tmp_path / "index")
+    index.add(documents(spark, ("a", 2, "m"), ("b", 2, "m"), ("c", 2, None)))
+    index.merge(documents(spark, ("a", 2, "z"), ("b", 2, "a"), ("c", 2, "")), text_breaks_ties=True)
+    assert rows_of(index.read(), "doc_id", "doc") == [("a", "z"), ("b", "m"), ("c", "")]
+
+
+@pytest.mark.parametrize("stop", ["copy", "files", "merged"])
+def test_expiry_moves_each_old_document_once_wherever_it_stops(spark, tmp_path, monkeypatch, stop):
+    old = ["trip_info_20240229", "trip_info_00010101"]
+    kept = ["trip_info_20240301", "trip_info_20240230", "trip_info_00000101", old[0].title(), old[0] + " "]
+    index, cold = DocumentIndex(spark, tmp_path / "index"), LogTable(spark, tmp_path / "cold", DOCUMENT)
+    index.add(frame(spark, [(name, doc_id, 1, None) for name in old + kept for doc_id in "ab"], DOCUMENT))
+    index.merge(frame(spark, [(name, doc_id, 2, "new") for name in (old[0], kept[0]) for doc_id in "bc"], DOCUMENT))
+    before = rows_of(index.read(), *DOCUMENT.names)
+    steps = {"copy": (cold, "append"), "files": (index._dropped, "append"), "merged": (index.merged, "upsert")}
+    with monkeypatch.context() as patch, pytest.raises(Outage):
+        patch.setattr(*steps[stop], fail)
+        indexing.expire(index, cold, date(2024, 3, 1))
+    indexing.expire(index, cold, date(2024, 3, 1))
+    assert rows_of(cold.read()) == [row for row in before if row[0] in old]
+    assert rows_of(index.read(), *DOCUMENT.names) == [row for row in before if row[0] in kept]
+    files = sorted(tmp_path.rglob("*.parquet"))
+    assert not any(old[0] in str(file) for file in files)
+    indexing.expire(index, cold, date(2024, 3, 1))
+    assert sorted(tmp_path.rglob("*.parquet")) == files
+
+
+def test_expiry_leaves_the_files_of_other_runs_and_documents_added_meanwhile(spark, tmp_path):
+    index = DocumentIndex(spark, tmp_path)
+    documents(spark, ("earlier run", 1, "")).coalesce(1).write.parquet(str(tmp_path / "index_folder=day"))
+    index.drop(F.lit(True), save=lambda rows: index.add(documents(spark, ("meanwhile", 1, ""))))
+    assert values_of(index.read(), "doc_id") == ["meanwhile"]
+    assert index.dropped_files().count() == 1
+
+
 def test_a_request_file_pairs_each_document_with_an_action(spark, tmp_path):
     trips = frame(spark, [stored_trip(vendor_id="two\nlines")] * 5 + [stored_trip(ingest_ts=0)], TRIP).coalesce(1)
     assert indexing.rebuild(trips, BulkRequestFiles(spark, tmp_path / "bulk", documents_per_request=2)) == 6
@@ -157,3 +196,22 @@ def test_executors_post_versioned_documents_and_keep_receipts(spark, tmp_path):
         cluster.merge(documents(spark, *rows), Delivery("batch", repeated))
     assert rows_of(cluster.outcomes()) == [("day", "indexed", 1), ("day", "refused", 3), ("day", "superseded", 1)]
     assert rows_of(cluster.refused(), "doc_id", "reason") == [("", "bad_id"), ("c", "400 null"), ("d", "empty_doc")]
+
+
+def test_a_request_that_times_out_after_it_was_taken_doubles_no_document(spark, tmp_path):
+    received = tmp_path / "received"
+
+    def answer_too_late_once(url, body, headers, timeout):
+        is_first = not received.exists()
+        with received.open("ab") as log:
+            log.write(body)
+        if is_first:
+            raise TimeoutError
+        return 200, json.dumps({"items": [{"index": {"status": 200}}] * (body.count(b"\n") // 2)}).encode()
+
+    client = BulkClient("http://search.invalid", first_pause_seconds=0, transport=answer_too_late_once)
+    trips = frame(spark, [stored_trip()] * 3, TRIP).coalesce(1)
+    SearchCluster(client, LogTable(spark, tmp_path / "receipts", RECEIPT)).add(trip_documents(trips))
+    targets = [json.loads(line)["index"] for line in received.read_text().splitlines()[::2]]
+    assert all(set(target) == {"_index", "_type", "_id"} for target in targets)
+    assert targets[:3] == targets[3:] and len({target["_id"] for target in targets}) == 3

@@ -58,7 +58,7 @@ def connector(spark, tmp_path, monkeypatch):
 
 
 def test_the_main_job_goes_from_topic_to_topic(spark, tmp_path, connector, drain):
-    source, target = (open_topic(spark, f"kafka://a.invalid:9092/{name}") for name in ("raw", "trips"))
+    source, target = (open_topic(spark, f"kafka://a.invalid:9092/{name}") for name in ("raw?partitions=4", "trips"))
     sinks = TripSinks(LogTable(spark, tmp_path / "rejects", REJECTED_MESSAGE), target)
     positions = frame(spark, [(3, 11)], record(partition_id="long", next_offset="long"))
     start_trip_etl(source, sinks, drain, start=positions).awaitTermination()
@@ -98,10 +98,13 @@ def test_an_address_chooses_the_kind_of_topic(spark, tmp_path):
         open_topic(spark, "kafka://a.invalid:9092")
 
 
-def test_kafka_seeks_to_given_positions_and_otherwise_to_the_earliest(spark):
+def test_kafka_seeks_to_given_positions_and_otherwise_to_the_earliest(spark, monkeypatch):
     positions = frame(spark, [(1, 2**40), (9, 5)], record(partition_id="long", next_offset="long"))
-    options = KafkaTopic(spark, "a.invalid:9092", "out", partitions=3).consumer_options(positions)
+    options = open_topic(spark, "kafka://a.invalid:9092/out?partitions=3").consumer_options(positions)
     assert json.loads(options["startingOffsets"]) == {"out": {"0": -2, "1": 2**40, "2": -2}}
+    monkeypatch.setattr(KafkaTopic, "_count_partitions", lambda topic: 2)
+    options = open_topic(spark, "kafka://a.invalid:9092/out").consumer_options(positions)
+    assert json.loads(options["startingOffsets"]) == {"out": {"0": -2, "1": 2**40}}
 
 
 def test_messages_survive_the_kafka_connectors_row_format(spark):

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from meterline.operators.messages import KEYED_HEADERS, keyed_messages
 from meterline.operators.trips import parse_trips
 from meterline.schemas import record
-from meterline.sources.bucket import Bucket
+from meterline.sources.bucket import Bucket, UnreadableObjectsError
 from meterline.sources.hourly_csv import HourlyCsv
 from meterline.sources.topics import FolderTopic
 from meterline.storage.paths import StoragePath
@@ -19,12 +19,23 @@ from tests.samples import at, frame, messages, raw_line, rows_of, values_of, wri
 
 def test_objects_keep_their_keys_and_markers_are_skipped(spark, tmp_path):
     objects = {"trip exports/a (retry) [1].csv": "ab\n", "50% + 1/x=y#?.csv": "é\n", "top.csv": "\n"}
-    root = write_files(tmp_path / "raw files [new]", objects | {"_SUCCESS": "done", ".top.csv.part": "x"})
-    bucket = Bucket(spark, root)
+    markers = ["_SUCCESS", ".gone.csv.crc", "_temporary/0/a.csv", ".top.csv.part"]
+    root = write_files(tmp_path / "raw files [new]", objects | dict.fromkeys(markers, "x"))
+    bucket = Bucket(spark, root, ignore=[".*.part"])
     assert rows_of(bucket.objects()) == sorted((key, len(text.encode())) for key, text in objects.items())
     assert rows_of(bucket.lines()) == sorted((key, text[:-1]) for key, text in objects.items())
 
 
+def test_hidden_and_empty_objects_are_listed_and_never_skipped_in_silence(spark, tmp_path):
+    objects = {"a.csv": "a\n", "_2024.csv": "b\n", "_late/c.csv": "c\n", "empty.csv": "", "_day=1/d.csv": "d\n"}
+    bucket = Bucket(spark, write_files(tmp_path, objects))
+    assert rows_of(bucket.objects()) == sorted((key, len(text)) for key, text in objects.items())
+    for read in (bucket.lines, bucket.numbered_lines, bucket.stream_lines):
+        with pytest.raises(UnreadableObjectsError, match=": _2024.csv, _late/c.csv$"):
+            read()
+    assert values_of(Bucket(spark, tmp_path, ignore=["_2*", "_late"]).lines(), "line_text") == ["a", "d"]
+
+
 def test_a_bucket_may_be_a_url_or_one_compressed_file(spark, tmp_path):
     (tmp_path / "day one.csv.gz").write_bytes(gzip.compress(b"first\r\nsecond"))
     for path in (f"file://{tmp_path}/", tmp_path / "day one.csv.gz"):
@@ -54,7 +65,7 @@ def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path, with_se
 
 @pytest.mark.parametrize("read", [Bucket.objects, Bucket.lines, Bucket.stream_lines])
 def test_a_missing_bucket_is_an_error(spark, tmp_path, read):
-    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+    with pytest.raises((AnalysisException, FileNotFoundError), match="does not exist"):
         read(Bucket(spark, tmp_path / "missing"))
 
 

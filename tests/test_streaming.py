@@ -1,6 +1,7 @@
 """Streaming jobs across batches, stops and failures. The faulty lines are made up for these tests."""
 
 import os
+import re
 import time
 from datetime import timedelta
 
@@ -9,9 +10,10 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from meterline.operators.messages import committed_positions, consumer_backlog
 from meterline.operators.reconciliation import sink_totals
 from meterline.plans import live_sql
-from meterline.schemas import DOCUMENT, MESSAGE, REJECTED_DOCUMENT, REJECTED_LINE, REJECTED_MESSAGE, record
+from meterline.schemas import COMMIT, DOCUMENT, MESSAGE, REJECTED_DOCUMENT, REJECTED_LINE, REJECTED_MESSAGE, record
 from meterline.sinks.archive import CsvArchive
 from meterline.sinks.document_index import DocumentIndex
 from meterline.sinks.log_table import LogTable
@@ -19,11 +21,11 @@ from meterline.sinks.trip_table import TripTable
 from meterline.sources.bucket import Bucket
 from meterline.sources.datasets import read_table
 from meterline.sources.topics import FolderTopic
-from meterline.streaming import live_tables, trends
+from meterline.streaming import live_tables, sessions, trends
 from meterline.streaming.archiver import start_archiver
 from meterline.streaming.chain import DeliveryChain
-from meterline.streaming.files import start_file_loader
-from meterline.streaming.relays import start_document_upserts, start_resend_filter, start_value_relay
+from meterline.streaming.files import start_file_loader, start_publisher
+from meterline.streaming.relays import seen_lines, start_document_upserts, start_resend_filter, start_value_relay
 from meterline.streaming.runner import StreamOptions, start_stream
 from meterline.streaming.supervision import keep_running
 from meterline.streaming.trip_etl import TripSinks, start_trip_etl
@@ -119,6 +121,33 @@ def test_the_archiver_continues_from_given_positions_and_after_a_failure(spark,
     assert rows_of(quarantine.read(), "msg_offset", "reason") == [(3, "line_break"), (5, "null_value")]
 
 
+def test_the_archivers_own_log_shows_no_backlog_and_lets_another_take_over(spark, tmp_path, source, drain, crash):
+    archive, quarantine = CsvArchive(spark, tmp_path / "archive"), LogTable(spark, tmp_path / "unfit", REJECTED_MESSAGE)
+    commits = LogTable(spark, tmp_path / "commits", COMMIT)
+
+    def start(options=drain, position="earliest"):
+        return start_archiver(source, archive, quarantine, options, position, commits=commits)
+
+    source.send(messages(spark, ["a", None], first_offset=10))
+    crash(start, commits, "append", after_writing=False)
+    source.send(messages(spark, ["out of order"], first_offset=3))
+    start().awaitTermination()
+    assert rows_of(consumer_backlog(source.read(), commits.read()), "committed_offset", "backlog") == [(12, 0)]
+    source.send(messages(spark, ["b"], first_offset=20))
+    start(StreamOptions(tmp_path / "successor", drain=True), committed_positions(commits.read())).awaitTermination()
+    assert values_of(archive.read(), "archive_line") == ["a", "b", "out of order"]
+    assert values_of(commits.read(), "next_offset") == [12, 12, 21]
+
+
+def test_a_publisher_stops_at_an_unreadable_object_that_lands_while_it_runs(spark, tmp_path, target, monkeypatch):
+    monkeypatch.setattr("meterline.sources.bucket._RECHECK_SECONDS", 0)
+    root = write_files(tmp_path / "bucket", {"_SUCCESS": ""})
+    query = start_publisher(Bucket(spark, root), target, StreamOptions(tmp_path / "progress", "100 milliseconds"))
+    write_files(root, {"_2024.csv": "hidden\n", "a.csv": "seen\n"})
+    with pytest.raises(StreamingQueryException, match="_2024.csv"):
+        query.awaitTermination(60)
+
+
 def test_each_file_is_loaded_once_however_old(spark, tmp_path, drain, crash):
     root, text = tmp_path / "bucket", f"{RAW_HEADER}\n{raw_line()}\n{raw_line()}\ncut\n"
     table, quarantine = TripTable.at(spark, tmp_path / "table"), LogTable(spark, tmp_path / "bad", REJECTED_LINE)
@@ -153,21 +182,13 @@ def test_seen_lines_are_remembered_across_a_failure(spark, source, target, drain
     ]
 
 
-def test_the_copies_of_a_stuck_producer_do_not_reach_the_state(spark, source, target, drain):
+def test_the_copies_of_a_stuck_producer_are_thinned_without_python_or_state(spark, source, target, drain):
     source.send(spark.range(0, 40_000, 1, 4).select(F.lit(raw_line()).alias("msg_value")))
     query = start_resend_filter(source, target, drain)
     query.awaitTermination()
-    assert target.read().count() == 1
-    assert query.lastProgress.stateOperators[0].customMetrics["numDroppedDuplicateRows"] < 10
-
-
-def test_a_limited_memory_forgets_old_dates(spark, source, target, drain):
-    for offset, day in enumerate(["01", "02", "09"]):
-        source.send(messages(spark, [raw_line()], first_offset=offset, arrived=f"2024-03-{day} 12:00:00"))
-    query = start_resend_filter(source, target, drain, remember_days=3)
-    query.awaitTermination()
-    assert target.read().count() == 3
-    assert query.lastProgress.stateOperators[0].numRowsTotal == 1
+    assert target.read().count() == seen_lines(spark, drain.checkpoint).read().count() == 1
+    assert not query.lastProgress.stateOperators
+    assert not re.search("Python|Arrow|Pandas", query._jsq.explainInternal(False))
 
 
 @pytest.mark.parametrize(
@@ -175,7 +196,7 @@ def test_a_limited_memory_forgets_old_dates(spark, source, target, drain):
     [
         (live_tables.volume_table, live_tables.start_hourly_volumes, live_sql.STREAMED_HOURLY_VOLUMES),
         (live_tables.speed_table, live_tables.start_sliding_speed, live_sql.STREAM_SLIDING_SPEED),
-        (live_tables.session_table, live_tables.start_feed_sessions, live_sql.STREAM_FEED_SESSIONS),
+        (sessions.FeedSessions, sessions.start_feed_sessions, live_sql.STREAM_FEED_SESSIONS),
         (live_tables.ledger_table, live_tables.start_feed_ledger, live_sql.STREAM_BATCH_LEDGER),
     ],
     ids=["volumes", "speed", "sessions", "ledger"],
@@ -184,18 +205,18 @@ def test_live_tables_ignore_batch_boundaries(spark, awkward_data, tmp_path, drai
     source = FolderTopic(spark, tmp_path / "source", max_files_per_batch=1)
     table = open_table(spark, tmp_path / "table")
     source.send(read_table(spark, awkward_data, "trip_messages").repartition(3))
-    crash(lambda: start(source, table, drain), table, "_publish")
+    crash(lambda: start(source, table, drain), getattr(table, "table", table), "upsert")
     start(source, table, drain).awaitTermination()
     assert_matches_sql(table.read(), sql, awkward_data)
 
 
 def test_a_message_out_of_order_joins_sessions_exactly_a_gap_apart(spark, tmp_path, source, drain):
-    table = live_tables.session_table(spark, tmp_path / "table")
+    table = sessions.FeedSessions(spark, tmp_path / "table")
     noon, gap = at("2024-03-05 12:00"), timedelta(minutes=30)
     apart = noon + 3 * gap + timedelta(microseconds=1)
     for arrivals in ([noon, noon + 2 * gap, apart], [noon + gap]):
         source.send(frame(spark, [(0, int(time.timestamp()), time, None, None) for time in arrivals], MESSAGE))
-        live_tables.start_feed_sessions(source, table, drain).awaitTermination()
+        sessions.start_feed_sessions(source, table, drain).awaitTermination()
     assert rows_of(table.read()) == [(0, noon, noon + 2 * gap, 3), (0, apart, apart, 1)]
 
 

@@ -12,6 +12,7 @@ from meterline.jobs import loading, maintenance
 from meterline.operators.trips import classify_lines, rejected_lines
 from meterline.schemas import TRIP, record
 from meterline.session import run_together
+from meterline.sinks.catalog_table import PositionalTable
 from meterline.sinks.exports import CompressedCopy
 from meterline.sinks.trip_table import TripTable
 from meterline.sources.datasets import read_table
@@ -167,20 +168,74 @@ def test_a_stopped_compaction_loses_no_rows(fragmented, monkeypatch, step):
     assert [files for _, files, _ in layout(table)] == [1, 1, 1]
 
 
-def test_compaction_gives_up_if_rows_arrive_meanwhile(spark, fragmented, monkeypatch):
-    replace_files = fragmented.replace_files
+@pytest.mark.parametrize("writer_name", [None, "trips_of_a_stream"], ids=["one catalog", "two catalogs"])
+def test_rows_that_arrive_during_a_compaction_are_there_exactly_once(spark, fragmented, monkeypatch, writer_name):
+    writer, replace_files = TripTable.at(spark, fragmented.location, writer_name), fragmented.replace_files
+    insert = writer.insert
 
-    def replace_beside_a_writer(rows, check):
-        def append_and_check(copy):
-            fragmented.append(trips_on(spark, MONDAY))
+    def replace_beside_a_writer(rows, check, replaced):
+        def check_and_append(copy):
             check(copy)
+            writer.append(trips_on(spark, MONDAY, None, vendor_id="before the switch"))
 
-        replace_files(rows, append_and_check)
+        def insert_across_the_switch(late_rows):
+            monkeypatch.setattr(writer, "insert", insert)
+            replace_files(rows, check_and_append, replaced)
+            late_rows.drop("pickup_date").write.parquet(str(writer.location / f"pickup_date={MONDAY}"), mode="append")
+
+        writer.append(trips_on(spark, MONDAY, vendor_id="before the copy"))
+        monkeypatch.setattr(writer, "insert", insert_across_the_switch)
+        writer.append(trips_on(spark, MONDAY, vendor_id="across the switch"))
 
     monkeypatch.setattr(fragmented, "replace_files", replace_beside_a_writer)
-    with pytest.raises(maintenance.CopyMismatchError):
-        maintenance.compact(fragmented)
-    assert layout(fragmented) == [(None, 3, 3), (MONDAY, 4, 61), (TUESDAY, 3, 3)]
+    maintenance.compact(fragmented)
+    writer.append(trips_on(spark, MONDAY, vendor_id="right after"))
+    expected = [("2", 66), ("across the switch", 1), ("before the copy", 1), ("before the switch", 2)]
+    expected.append(("right after", 1))
+    assert rows_of(writer.read().groupBy("vendor_id").count()) == expected
+    assert rows_of(reopened(fragmented).read().groupBy("vendor_id").count()) == expected
+
+
+def test_a_repeated_delivery_finds_the_rows_that_it_left_in_a_replaced_folder(spark, fragmented):
+    maintenance.compact(fragmented)
+    late = trips_on(spark, MONDAY, vendor_id="late")
+    late.write.parquet(str(fragmented.location / f"pickup_date={MONDAY}"), mode="append")
+    fragmented.append(late, Delivery("batch", repeated=True))
+    assert rows_of(fragmented.read().groupBy("vendor_id").count()) == [("2", 66), ("late", 1)]
+    assert reopened(fragmented).read().count() == 67
+
+
+def test_compaction_removes_the_small_files_of_its_own_run_only(spark, fragmented, tmp_path):
+    earlier = set(tmp_path.rglob("*.parquet"))
+    trips_on(spark, MONDAY).coalesce(1).write.parquet(str(fragmented.location / f"pickup_date={MONDAY}"), mode="append")
+    of_another_run = set(tmp_path.rglob("*.parquet")) - earlier
+    maintenance.compact(fragmented)
+    assert set(tmp_path.glob("*/pickup_date=*/*.parquet")) == of_another_run
+    assert layout(fragmented) == [(None, 1, 3), (MONDAY, 1, 61), (TUESDAY, 1, 3)]
+
+
+def test_a_users_table_takes_trips_by_position_once_per_delivery(spark, tmp_path, with_settings):
+    with_settings({"spark.sql.orc.compression.codec": "zlib"})
+    columns = "cab string, miles double, day date"
+    spark.sql(f"CREATE TABLE own_rides ({columns}) USING orc PARTITIONED BY (day) LOCATION '{tmp_path}'")
+    definition = spark.sql("SHOW CREATE TABLE own_rides").first()
+    with pytest.raises(ValueError, match="has 3 columns"):
+        PositionalTable(spark, "own_rides")
+    table = PositionalTable(spark, "own_rides", ["vendor_id", "distance", "pickup_date"])
+    table.append(trips_on(spark, MONDAY, distance=0.5), Delivery("first"))
+    table.append(trips_on(spark, MONDAY, MONDAY, None, distance=0.5), Delivery("first", repeated=True))
+    table.append(trips_on(spark, MONDAY, distance=0.5), Delivery("second", repeated=True))
+    assert rows_of(table.read()) == [("2", 0.5, None)] + [("2", 0.5, MONDAY)] * 3
+    assert {codec_in_footer(spark, file) for file in tmp_path.glob("day=*/*.orc")} == {"SNAPPY"}
+    assert spark.sql("SHOW CREATE TABLE own_rides").first() == definition
+
+
+def test_the_settings_for_a_hive_table_hold_during_its_insert_only(spark, table, monkeypatch):
+    mode, seen = "hive.exec.dynamic.partition.mode", []
+    monkeypatch.setattr(table, "provider", "hive")
+    monkeypatch.setattr(spark, "sql", lambda statement, rows: seen.append(spark.conf.get(mode)))
+    table.append(trips_on(spark, MONDAY))
+    assert (seen, spark.conf.get(mode, None)) == (["nonstrict"], None)
 
 
 def test_deduplicating_again_removes_nothing(spark, tmp_path):
