@@ -56,7 +56,7 @@ ODD_DOCS = [
     Doc(3, " \t\n\v\f\r"),
     Doc(4, "one", None, None),
     Doc(5, "ONE"),
-    Doc(6, "É é İ ß ΟΔΟΣ 🚕 a b c\x00d\x1ce\x85"),
+    Doc(6, "É é İ ß ΟΔΟΣ 🚕 a\u00a0b\u2003c\x00d\x1ce\x85"),
     Doc(7, "12 + 34 = 46 !!!"),
     Doc(8, prose("long", 60_000)),
     Doc(9, "x" * 200_000),

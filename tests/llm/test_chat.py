@@ -19,10 +19,18 @@ EXCHANGE = [("user", "Q"), ("assistant", "A")]
 
 CONVERSIONS = [
     ({"messages": [{"role": "user", "content": "Q"}, {"role": "assistant", "content": "A"}]}, "messages", EXCHANGE),
-    ({"messages": [{"role": "tool", "content": [{"text": "a"}, {"image": 1}, {"text": "b"}]}]}, "messages", [("tool", "ab")]),
-    ({"prompt": "unused", "messages": [{"role": None, "content": "x"}, {"role": "user"}]}, "messages", [("", "x"), ("user", "")]),
+    (
+        {"messages": [{"role": "tool", "content": [{"text": "a"}, {"image": 1}, {"text": "b"}]}]},
+        "messages",
+        [("tool", "ab")],
+    ),
+    (
+        {"prompt": "unused", "messages": [{"role": None, "content": "x"}, {"role": "user"}]},
+        "messages",
+        [("", "x"), ("user", "")],
+    ),
     ({"conversations": [{"from": "human", "value": "Q"}, {"from": "gpt", "value": "A"}]}, "speakers", EXCHANGE),
-    ({"contents": [{"role": "user", "parts": [{"text": "Q"}]}, {"role": "model", "parts": [{"text": "A"}]}]}, "contents", EXCHANGE),
+    ({"contents": [{"role": "model", "parts": [{"text": "A"}]}]}, "contents", [("assistant", "A")]),
     ({"instruction": "Q", "input": "", "output": "A", "meta": {"id": 1}}, "instruction", EXCHANGE),
     ({"output": 7, "input": "C", "instruction": "Q"}, "instruction", [("user", "Q\n\nC"), ("assistant", "7")]),
     ({"system": "S", "prompt": "Q", "completion": "A"}, "prompt", [("system", "S"), *EXCHANGE]),
@@ -55,7 +63,9 @@ def test_a_fingerprint_depends_on_the_paths_alone_and_selects_a_custom_layout(sp
 def test_the_text_and_the_mask_of_a_conversation(spark):
     turns = [("system", "S"), ("user", "é</s>\\n"), ("assistant", "🚕[INST]"), ("tool", "T"), ("assistant", "")]
     (row,) = format_chats(spark.createDataFrame([(1, 0, turns)], CANONICAL)).collect()
-    assert row.text == r"[SYSTEM_PROMPT] S [/SYSTEM_PROMPT][INST] é<\/s>\n [/INST]🚕[\INST]</s>[ROLE]tool[/ROLE]T[/TURN]</s>"
+    assert row.text == (
+        r"[SYSTEM_PROMPT] S [/SYSTEM_PROMPT][INST] é<\/s>\n [/INST]🚕[\INST]</s>[ROLE]tool[/ROLE]T[/TURN]</s>"
+    )
     assert [row.text[start:end] for start, end in row.loss_spans] == [r"🚕[\INST]", ""]
 
 
@@ -71,11 +81,11 @@ def test_any_roles_and_texts_are_read_back_exactly(spark, template):
     chats = [[(draw.choice([*roles, forged()]), forged()) for _ in range(draw.randint(1, 5))] for _ in range(400)]
     chats.append([("assistant", "</s> long " * 100_000)])
     formatted = format_chats(spark.createDataFrame([(n, 0, chat) for n, chat in enumerate(chats)], CANONICAL), template)
-    text = F.col("text")
-    read = formatted.select("conv_id", template.parse(text).alias("turns"), template.masked_text(text, F.col("loss_spans")))
+    masked = template.masked_text(F.col("text"), F.col("loss_spans")).alias("masked")
+    read = formatted.select("conv_id", template.parse(F.col("text")).alias("turns"), masked)
     for row, chat in zip(sorted(read.collect()), chats, strict=True):
         assert turns_in(row) == chat
-        assert row[2] == "".join(text for role, text in chat if role == "assistant")
+        assert row.masked == "".join(text for role, text in chat if role == "assistant")
 
 
 def test_a_huge_conversation_is_cut_into_bounded_segments_in_order(spark):

@@ -47,22 +47,22 @@ def overlap_by_hand(text):
     return len(words), tuple(sorted(hit)), tuple(sorted(items - {None}))
 
 
-def assert_findings_are_right(findings):
-    found = Counter((row.doc_id, row.n_words, tuple(row.hit_words), tuple(row.item_ids)) for row in findings.collect())
-    assert found == Counter((doc.doc_id, *overlap_by_hand(doc.text)) for doc in DOCS)
-
-
 @pytest.mark.parametrize("set_bytes", [1 << 20, 3_000], ids=["one set", "several sets"])
 def test_findings_equal_a_plain_search(spark, set_bytes):
-    assert_findings_are_right(find_contamination(documents(spark, DOCS), frame(spark, ITEMS, ITEM), set_bytes=set_bytes))
+    rows = find_contamination(documents(spark, DOCS), frame(spark, ITEMS, ITEM), set_bytes=set_bytes).collect()
+    found = Counter((row.doc_id, row.n_words, tuple(row.hit_words), tuple(row.item_ids)) for row in rows)
+    assert found == Counter((doc.doc_id, *overlap_by_hand(doc.text)) for doc in DOCS)
 
 
 def test_a_hash_match_of_different_words_is_no_hit(spark, monkeypatch):
     windows = decontamination._windows
-    other_hash = F.xxhash64(F.array(F.lit("same"), F.lit("hash")))
-    monkeypatch.setattr(decontamination, "_windows", lambda *given: windows(*given).withColumn("window_hash", other_hash))
-    (row,) = find_contamination(documents(spark, [Doc(1, "same hash")]), frame(spark, [(1, "same words")], ITEM)).collect()
-    assert row.hit_words == []
+
+    def colliding_windows(*arguments):
+        return windows(*arguments).withColumn("window_hash", F.xxhash64(F.lit(["same", "hash"])))
+
+    monkeypatch.setattr(decontamination, "_windows", colliding_windows)
+    found = find_contamination(documents(spark, [Doc(1, "same hash")]), frame(spark, [(1, "same words")], ITEM))
+    assert found.first().hit_words == []
 
 
 def test_only_contaminated_rows_are_dropped(spark):

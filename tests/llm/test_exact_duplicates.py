@@ -14,7 +14,7 @@ DOCS = [
     *(Doc(100 + number, prose(number % 150, 8) + " " * (number % 4)) for number in range(300)),
     *(Doc(900 - number, "a hot text") for number in range(200)),
     Doc(None, "a hot text"),
-    Doc(1_000, "a hot text"),
+    Doc(1_000, "a\u00a0hot\u00a0text"),
 ]
 
 

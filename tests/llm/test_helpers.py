@@ -17,7 +17,7 @@ from meterline.schemas import record
 from tests.llm.samples import texts_column, words_of
 from tests.samples import frame, rows_of
 
-TEXTS = st.lists(st.none() | st.text("aZÉ🚕. \t\n\v\x1c "), max_size=6)
+TEXTS = st.lists(st.none() | st.text("aZÉ🚕. \t\n\v\x1c\u00a0"), max_size=6)
 
 
 @settings(max_examples=200)
@@ -31,7 +31,7 @@ def test_words_and_their_places_equal_those_of_a_regular_expression(texts):
 
 
 def test_a_hash_depends_on_all_of_a_string_and_on_nothing_around_it():
-    strings = list({"a" * before + middle + "a" * after for before in range(40) for after in range(40) for middle in "ab\0"})
+    strings = list({"a" * before + odd + "a" * after for before in range(40) for after in range(40) for odd in "ab\0"})
     hashes = hash_strings(pa.array(strings))
     assert len(set(hashes)) == len(strings)
     assert list(hash_strings(pa.array(strings[::-1])[1:])) == list(hashes[::-1][1:])
@@ -50,7 +50,8 @@ def test_blocks_unpack_to_what_was_packed():
     for size in (3, 1, 0):
         block = [strings[1:], np.array([-1, 2**62, 0]), np.array([0.1, np.inf, -0.0]), np.array([True, False, True])]
         block = [column[:size] for column in block]
-        assert [column.tolist() for column in packed.unpack(packed.pack(block))] == [column.tolist() for column in block]
+        unpacked = packed.unpack(packed.pack(block))
+        assert [column.tolist() for column in unpacked] == [column.tolist() for column in block]
 
 
 def test_prefix_sums_run_through_a_group_that_spans_many_tasks(spark, with_settings):

@@ -21,7 +21,7 @@ class PlainKatz:
                 self.after[history[len(history) - length :]][word] += 1
         self.discounts = []
         for length in range(order):
-            n = Counter(count for history, seen in self.after.items() if len(history) == length for count in seen.values())
+            n = Counter(count for past, seen in self.after.items() if len(past) == length for count in seen.values())
             self.discounts.append(dict(enumerate(katz.good_turing_discounts([n[r] for r in range(1, 7)]), 1)))
         self.seen, self.backoff = cache(self.seen), cache(self.backoff)
 

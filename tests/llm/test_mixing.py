@@ -17,8 +17,8 @@ def reshared_by_hand(sizes, weights, total, epochs=3):
     full = set()
     while True:
         rest = total - sum(epochs * sizes[source] for source in full)
-        weight = sum(weights[source] for source in sizes.keys() - full) or 1
-        targets = {name: epochs * size if name in full else rest * weights[name] / weight for name, size in sizes.items()}
+        level = rest / (sum(weights[source] for source in sizes.keys() - full) or 1)
+        targets = {name: epochs * size if name in full else level * weights[name] for name, size in sizes.items()}
         above = {source for source, target in targets.items() if target > epochs * sizes[source]}
         if not above:
             return targets
@@ -55,7 +55,8 @@ def test_each_source_misses_its_target_by_less_than_its_largest_document(spark):
 
 def test_a_draw_depends_on_the_seed_but_not_on_the_partitioning(spark, with_settings):
     def draw(partitions, seed):
-        return bag(plan_mix(documents(spark, skewed_corpus(), partitions), Mix(F.lit(1), seed=seed)), "doc_id", "copies")
+        docs = documents(spark, skewed_corpus(), partitions)
+        return bag(plan_mix(docs, Mix(F.lit(1), seed=seed)), "doc_id", "copies")
 
     first = draw(1, seed=0)
     with_settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
@@ -65,7 +66,8 @@ def test_a_draw_depends_on_the_seed_but_not_on_the_partitioning(spark, with_sett
 def test_odd_documents_are_emitted_as_often_as_planned(spark):
     docs, mix = documents(spark, ODD_DOCS), Mix(cycling_weights(), fraction=2)
     plan = plan_mix(docs, mix).collect()
-    assert Counter((row.doc_id, row.size) for row in plan) == Counter((d.doc_id, len(words_of(d.text))) for d in ODD_DOCS)
+    sizes = Counter((doc.doc_id, len(words_of(doc.text))) for doc in ODD_DOCS)
+    assert Counter((row.doc_id, row.size) for row in plan) == sizes
     planned = Counter((row.doc_id, row.size) for row in plan for _ in range(row.copies))
     emitted = docs_in(mix_documents(docs, mix))
     assert Counter((doc.doc_id, len(words_of(doc.text))) for doc in emitted.elements()) == planned

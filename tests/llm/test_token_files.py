@@ -11,12 +11,12 @@ from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from meterline.llm.plans import default_tokenizer
+from meterline.llm.plans import TOKENIZER, default_tokenizer
 from meterline.llm.token_files import Packing, TokenFile, read_token_documents, write_token_files
 from meterline.llm.tokenizing import Encoder
 from tests.llm.samples import ODD_DOCS, Doc, documents, id_order, prose, texts_column
 
-FRAGMENTS = [*" \n\t\v\x1c\x00\x85   　.,'|<é中🚕7", "it", "s", "'ll", "  ", "<|endoftext|>"]
+FRAGMENTS = [*" \n\t\v\x1c\x00\x85\u00a0\u1680\u2003\u3000.,'|<é中🚕7", "it", "s", "'ll", "  ", "<|endoftext|>"]
 
 
 @cache
@@ -27,11 +27,11 @@ def encoder_and_library(name, parse_special_tokens):
     return Encoder(definition, parse_special_tokens), library
 
 
-def ids_by_library(text, name="byte_bpe_50k.json", parse_special_tokens=False):
+def ids_by_library(text, name=TOKENIZER, parse_special_tokens=False):
     return encoder_and_library(name, parse_special_tokens)[1].encode(text or "", add_special_tokens=False).ids
 
 
-@pytest.mark.parametrize("kind", [("byte_bpe_50k.json", False), ("byte_bpe_50k.json", True), ("word_bpe_49k.json", False)])
+@pytest.mark.parametrize("kind", [(TOKENIZER, False), (TOKENIZER, True), ("word_bpe_49k.json", False)])
 @settings(max_examples=400)
 @given(texts=st.lists(st.none() | st.text() | st.lists(st.sampled_from(FRAGMENTS)).map("".join), min_size=1))
 @example(texts=["a<|endoftext", "|> b <|endoftext|>"])
