@@ -88,7 +88,8 @@ def train_lm(spark: SparkSession, args: Namespace) -> Outcome:
 @command(_DOCUMENTS, option("model", "folder of a model that train-lm saved"), OUTPUT)
 def score(spark: SparkSession, args: Namespace) -> Outcome:
     """Give each document its log probability and perplexity."""
-    scores = katz.KatzModel.load(spark, args.model).score(katz.tokenize_corpus(spark.read.parquet(args.documents)))
+    model, corpus = katz.KatzModel.load(spark, args.model), katz.tokenize_corpus(spark.read.parquet(args.documents))
+    scores = model.score(corpus, unseen_words=model.levels[0].tokens + 1)
     return scores.drop("learned").withColumn("perplexity", F.pow(10, -F.col("score") / F.col("n_tokens")))
 
 

@@ -18,6 +18,7 @@ things that are collected are a few counts of counts.
 from __future__ import annotations
 
 import json
+import math
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 from functools import partial
@@ -86,17 +87,24 @@ class KatzModel:
     counts: Sequence[ShardedTable]
     histories: Sequence[ShardedTable]
 
-    def score(self, corpus: Corpus) -> DataFrame:
+    def score(self, corpus: Corpus, unseen_words: int = 1) -> DataFrame:
         """``doc_id, learned, n_tokens, n_known, unigram_score, score`` for each row of the corpus.
 
         ``score`` is the log10 probability of the text with its end token, and ``n_known`` counts the tokens
         seen in training. ``unigram_score`` is a baseline: the same under word counts plus one half.
         A model that has learned from nothing gives every text the score 0.
+
+        The class of unknown words is shared evenly by ``unseen_words``. One is usual for comparing models, but
+        makes gibberish look likely; to rank texts by quality, take about the number of training tokens.
         """
-        questions = [Question(table, partial(_gram_keys, range(k, -1, -1))) for k, table in enumerate(self.counts)]
-        questions += [Question(table, partial(_gram_keys, range(k, 0, -1))) for k, table in enumerate(self.histories, 1)]
+        questions = [
+            *(Question(table, partial(_gram_keys, range(k, -1, -1))) for k, table in enumerate(self.counts)),
+            *(Question(table, partial(_gram_keys, range(k + 1, 0, -1))) for k, table in enumerate(self.histories)),
+        ]
         work = partial(_score_block, self.levels)
-        return packed.map_answered(corpus.blocks, questions, corpus.shards, work, _SCORES, "lm-scores").rows
+        scores = packed.map_answered(corpus.blocks, questions, corpus.shards, work, _SCORES, "lm-scores").rows
+        unknown_tokens = F.col("n_tokens") - F.col("n_known")
+        return scores.withColumn("score", F.col("score") - unknown_tokens * math.log10(unseen_words))
 
     def save(self, folder: PathLike) -> None:
         """Write the model to a new folder. Its description comes last and marks it complete."""
@@ -111,11 +119,11 @@ class KatzModel:
     def load(spark: SparkSession, folder: PathLike) -> KatzModel:
         source = StoragePath(spark, folder)
         description = json.loads((source / "model.json").read_bytes())
-        levels = [Level(**level) for level in description["levels"]]
+        shards, levels = description["shards"], [Level(**level) for level in description["levels"]]
 
         def tables(name: str, orders: int, width: int) -> list[ShardedTable]:
             paths = ((source / name / f"order={order + 1}").literal for order in range(orders))
-            return [ShardedTable(spark.read.schema(BLOCKS).parquet(path), description["shards"], width) for path in paths]
+            return [ShardedTable(spark.read.schema(BLOCKS).parquet(path), shards, width) for path in paths]
 
         return KatzModel(levels, tables("counts", len(levels), 1), tables("histories", len(levels) - 1, 2))
 

@@ -142,7 +142,8 @@ def _lexicons(labelled: DataFrame, languages: Sequence[str], most_words: int) ->
 
 def _splice(excerpt_of_word: np.ndarray, random: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
     """An order of the words that chains random runs of the excerpts, and where its sequences start."""
-    opens_run = (np.diff(excerpt_of_word, prepend=-1) != 0) | (random.random(len(excerpt_of_word)) < 1 / _MEAN_RUN_WORDS)
+    opens_excerpt = np.diff(excerpt_of_word, prepend=-1) != 0
+    opens_run = opens_excerpt | (random.random(len(excerpt_of_word)) < 1 / _MEAN_RUN_WORDS)
     place_of_word = random.permutation(opens_run.sum())[np.cumsum(opens_run) - 1]
     order = np.argsort(place_of_word, kind="stable")
     return order, np.diff(place_of_word[order] // _RUNS_PER_SEQUENCE, prepend=-1) != 0

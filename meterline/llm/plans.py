@@ -152,8 +152,8 @@ def language_predictions(spark: SparkSession, data_dir: PathLike) -> DataFrame:
     """The language of each document according to a model of two thirds of the corpus."""
     docs = read_corpus_table(spark, data_dir)
     predictions = identify_languages(docs, train_language_model(docs.where(~is_held_out(3))))
-    switches = F.greatest(F.size("segments") - 1, F.lit(0)).cast("long")
-    return predictions.select("doc_id", is_held_out(3).alias("held_out"), "lang_pred", "score", switches.alias("switches"))
+    switches = F.greatest(F.size("segments") - 1, F.lit(0)).cast("long").alias("switches")
+    return predictions.select("doc_id", is_held_out(3).alias("held_out"), "lang_pred", "score", switches)
 
 
 def packed_tokens(spark: SparkSession, data_dir: PathLike) -> DataFrame:
@@ -162,8 +162,9 @@ def packed_tokens(spark: SparkSession, data_dir: PathLike) -> DataFrame:
 
 
 def shuffled_shards(spark: SparkSession, data_dir: PathLike) -> DataFrame:
-    """The place of each document in 40 shuffled shards. They are balanced by rows, so none is kept when one is added."""
-    written = write_shuffled_shards(read_corpus_table(spark, data_dir), scratch_folder(spark, "shards") / "rows", SHARDS)
+    """The place of each document in 40 shuffled shards. They are balanced by rows, and not stable as they grow."""
+    folder = scratch_folder(spark, "shards") / "rows"
+    written = write_shuffled_shards(read_corpus_table(spark, data_dir), folder, SHARDS)
     return written.select(
         "doc_id",
         record_size().alias("size"),
