@@ -62,6 +62,10 @@ def test_from_files_to_the_archive_and_back(spark, tmp_path, bucket, run):
     run("recover ~/bad ~/trips")
     run("reconcile ~/trips ~/out ~/index --output ~/report")
     assert rows_of(spark.read.parquet(str(tmp_path / "report")).drop("pickup_date")) == [(5, 4, 4, 4, 0, 1, 1)]
+    assert "UTC 2024" not in run("repair-topic ~/trips ~/out --retained-from 99999999999")
+    for sent in (1, 0):
+        assert run("repair-topic ~/trips ~/out --retained-from 0").count("07:00:00 UTC 2024") == sent
+    assert FolderTopic(spark, tmp_path / "out").read().count() == 5
     assert run("rebuild-index ~/trips ~/requests") == "5 documents written\n"
     for _ in range(2):
         run("post-requests ~/requests ~/rebuilt")
@@ -143,6 +147,15 @@ def test_maintaining_indexes(spark, tmp_path, bucket, run):
     assert rows_of(DocumentIndex(spark, tmp_path / "by-trip").read(), "index_name") == [("trip_info_20240305",)]
     run("load ~/bucket ~/trips --quarantine ~/lines --clock 0")
     assert run("repair-index ~/trips ~/updates ~/requests").count("trip_info_19700101") == 3
+    run("expire-indexes ~/index ~/cold --keep-from 2024-01-01")
+    assert DocumentIndex(spark, tmp_path / "index").read().isEmpty()
+
+
+def test_streaming_into_a_table_of_ones_own(spark, tmp_path, run):
+    spark.sql(f"CREATE TABLE own_legs (origin string, minutes long) USING parquet LOCATION '{tmp_path}/legs'")
+    FolderTopic(spark, tmp_path / "in").send(messages(spark, [RAW_HEADER, raw_line()]))
+    run("append-to ~/in own_legs --columns pickup_location_id trip_minutes --quarantine ~/bad --checkpoint ~/c --drain")
+    assert rows_of(spark.table("own_legs")) == [("41", 4)]
 
 
 @pytest.mark.parametrize("name", TABLE_REPORTS)
@@ -175,7 +188,9 @@ def test_checks_before_a_load_and_after_a_stop(spark, tmp_path, bucket, run):
     frame(spark, [(0, 1, at("2024-03-05 08:00"))], COMMIT).write.parquet(str(tmp_path / "commits"))
     run("backlog ~/out ~/commits --output ~/backlog")
     assert values_of(spark.read.parquet(str(tmp_path / "backlog")), "backlog") == [2]
-    run("archive ~/out ~/csv --resume-from ~/commits --quarantine ~/unfit --checkpoint ~/c --drain")
+    run("archive ~/out ~/csv --resume-from ~/commits --commits ~/own --quarantine ~/unfit --checkpoint ~/c --drain")
+    run("backlog ~/out ~/own --output ~/drained")
+    assert values_of(spark.read.parquet(str(tmp_path / "drained")), "backlog") == [0]
     assert values_of(CsvArchive(spark, tmp_path / "csv").read(), "archive_line") == ["b", "c"]
 
 
@@ -202,4 +217,4 @@ def test_the_program_ends_with_status_1_if_its_source_cannot_be_read(tmp_path):
     root = Path(meterline.__file__).parents[1]
     result = subprocess.run([sys.executable, "-m", "meterline", *command], cwd=root, capture_output=True, timeout=120)
     assert result.returncode == 1
-    assert b"meterline: [PATH_NOT_FOUND]" in result.stderr
+    assert f"meterline: {tmp_path / 'missing'} does not exist" in result.stderr.decode()
