@@ -107,15 +107,21 @@ def sanitise(spark: SparkSession, args: Namespace) -> Outcome:
     return privacy.sanitise(spark.read.parquet(args.documents), policy, taxonomy)
 
 
+@command(option("labelled", "Parquet files with text and lang"), option("model", "new file for the model"))
+def train_languages(spark: SparkSession, args: Namespace) -> Outcome:
+    """Learn to tell the languages of labelled documents apart, and save the model."""
+    language.train_language_model(spark.read.parquet(args.labelled)).save(spark, args.model)
+
+
 @command(
     _DOCUMENTS,
-    option("labelled", "Parquet files with text and lang to learn from"),
+    option("model", "file of a model that train-languages saved"),
     option("--keep", "return the documents of this language instead of a report", action="append", metavar="LANG"),
     OUTPUT,
 )
 def identify(spark: SparkSession, args: Namespace) -> Outcome:
     """Report the language of each document and of its stretches."""
-    docs, model = spark.read.parquet(args.documents), language.train_language_model(spark.read.parquet(args.labelled))
+    docs, model = spark.read.parquet(args.documents), language.LanguageModel.load(spark, args.model)
     if args.keep:
         return language.keep_identified(docs, model, args.keep)
     return language.identify_languages(docs, model).drop("row_key")

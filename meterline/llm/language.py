@@ -8,20 +8,23 @@ language, and a document has the language with the greatest expected share of it
 Words are runs of characters between ASCII white space and punctuation; only those with a letter count.
 """
 
+import io
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, fields
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterline.llm import crf
 from meterline.llm.frames import ROW_KEY_TYPE, broadcast_if_small, row_key, store, stored, whole_text, wrapped
 from meterline.llm.tasks import CHUNK_BYTES, Columns, map_texts
 from meterline.llm.words import Words, bounds_of, hash_strings, owners_of, partial_term_counts, split_terms
+from meterline.storage.paths import PathLike, StoragePath
 
 UNDETERMINED = "und"
 MIN_SCORE = 0.4
@@ -63,6 +66,20 @@ class LanguageModel:
     weights: np.ndarray
     transitions: np.ndarray
 
+    def save(self, spark: SparkSession, file: PathLike) -> None:
+        """Write a new Parquet file with one row per language."""
+        columns = {field.name: list(getattr(self, field.name)) for field in fields(self)}
+        content = io.BytesIO()
+        pq.write_table(pa.table(columns), content)
+        StoragePath(spark, file).write_bytes(content.getvalue())
+
+    @staticmethod
+    def load(spark: SparkSession, file: PathLike) -> "LanguageModel":
+        columns = pq.read_table(io.BytesIO(StoragePath(spark, file).read_bytes())).to_pydict()
+        lexicons = [pa.array(words, pa.large_string()) for words in columns["lexicons"]]
+        weights = np.array(columns["weights"], np.float32)
+        return LanguageModel(columns["languages"], lexicons, weights, np.array(columns["transitions"]))
+
 
 def train_language_model(docs: DataFrame, training: Training = Training()) -> LanguageModel:
     """Learn from the ``text`` of the rows whose ``lang`` is not null. Without such words it knows no language."""

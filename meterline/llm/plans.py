@@ -74,9 +74,9 @@ def chat_digests(turns: DataFrame, template: Template = BRACKET_TEMPLATE) -> Dat
     )
 
 
-def token_digests(docs: DataFrame) -> DataFrame:
-    """Write the documents as token files, and describe each one as it is read back from them."""
-    folder = scratch_folder(docs.sparkSession, "tokens")
+def token_digests(docs: DataFrame, folder: PathLike | None = None) -> DataFrame:
+    """Write the documents as token files, by default to scratch space, and describe each as it is read back."""
+    folder = folder or scratch_folder(docs.sparkSession, "tokens")
     write_token_files(docs, folder, default_tokenizer(), PACKING)
     written = read_token_documents(docs.sparkSession, folder)
     return written.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from meterline.llm import crf
-from meterline.llm.language import Training, identify_languages, keep_identified, train_language_model
+from meterline.llm.language import LanguageModel, Training, identify_languages, keep_identified, train_language_model
 from tests.llm.samples import ODD_DOCS, SYLLABLES, Doc, bag, docs_in, documents, prose
 
 LABELLED = [Doc(number, prose(number, 50, lang), lang) for number, lang in enumerate([*SYLLABLES] * 20 + ["aa"] * 100)]
@@ -74,6 +74,12 @@ def test_a_model_is_the_same_for_any_partitioning(spark, model):
     assert np.array_equal(again.weights, model.weights)
 
 
+def test_a_saved_model_predicts_the_same(spark, model, tmp_path):
+    model.save(spark, tmp_path / "model.parquet")
+    docs, loaded = documents(spark, LABELLED), LanguageModel.load(spark, tmp_path / "model.parquet")
+    assert sorted(identify_languages(docs, loaded).collect()) == sorted(identify_languages(docs, model).collect())
+
+
 def test_without_labels_nothing_is_learned_and_no_text_with_a_letter_is_rejected(spark):
     empty = train_language_model(documents(spark, []))
     assert identify_languages(documents(spark, []), empty).collect() == []
