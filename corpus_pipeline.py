@@ -4,6 +4,8 @@ A stage takes the session, the documents that the stage before it kept, and the
 last return the columns that they were given, whatever these are. Empty input gives empty output.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from meterline.llm.decontamination import drop_contaminated
@@ -44,9 +46,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return mix_documents(docs, Mix(cycling_weights()))
 
 
-def pack_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def pack_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str, output: str | None = None) -> DataFrame:
     """Write every row, repeated ones too, to token files; return ``doc_id, start, n_tokens, ids_crc32``."""
-    return token_digests(docs)
+    return token_digests(docs, output)
 
 
 STAGES = [
@@ -58,10 +60,14 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is written as Parquet, and the next stage reads that."""
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply the stages to ``documents``. Each result is written as Parquet, and the next stage reads that.
+
+    The token files go to the new folder ``output``, or else to scratch space that ends with the application.
+    """
     docs, previous = read_corpus_table(spark, sf_dir), None
     for name, stage in STAGES:
+        stage = partial(stage, output=output) if stage is pack_tokens else stage
         written = store(stage(spark, docs, sf_dir), name)
         if previous:
             previous.release()
