@@ -144,9 +144,14 @@ class TripTable(CatalogTable):
         return self.spark.read.schema(_FILE).parquet((version / _REPLACED).literal)
 
     def _carry_over(self, after: str = "") -> None:
-        """Move the files that landed in replaced folders, and are not replaced themselves, to their successors."""
+        """Move the files that landed in replaced folders, and are not replaced themselves, to their successors.
+
+        A version without a list replaces all files.
+        """
         history = list(self._folder_history())
         for number, version in _accepted_versions(self.location, after).items():
+            if not (version / _REPLACED).exists():
+                continue
             formers = {name: former for own, name, _, former in history if own == number}
             late = _files_in(self.spark, formers.values()).join(self._replaced_by(version), _FILE.names, "left_anti")
             for folder, name in late.toLocalIterator():
