@@ -10,7 +10,7 @@ Words are runs of characters between ASCII white space and punctuation; only tho
 
 import io
 from collections.abc import Sequence
-from dataclasses import dataclass, fields
+from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
@@ -68,7 +68,8 @@ class LanguageModel:
 
     def save(self, spark: SparkSession, file: PathLike) -> None:
         """Write a new Parquet file with one row per language."""
-        columns = {field.name: list(getattr(self, field.name)) for field in fields(self)}
+        arrays = {"lexicons": self.lexicons, "weights": self.weights, "transitions": self.transitions}
+        columns = {"languages": self.languages} | {name: [row.tolist() for row in arrays[name]] for name in arrays}
         content = io.BytesIO()
         pq.write_table(pa.table(columns), content)
         StoragePath(spark, file).write_bytes(content.getvalue())

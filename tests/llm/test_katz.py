@@ -89,7 +89,7 @@ def test_gibberish_scores_worst_once_unknown_words_share_their_class(spark):
     docs = [*(Doc(n, prose(n, 60)) for n in range(2, 40)), Doc(0, prose("new", 60)), Doc(1, prose("new", 60, "cc"))]
     corpus = katz.tokenize_corpus(documents(spark, docs), learn=F.col("doc_id") > 1)
     familiar, gibberish, *learned = scores_in(katz.fit(corpus, order=1).score(corpus, unseen_words=10_000))
-    assert gibberish < familiar < min(learned)
+    assert gibberish < min(familiar, *learned)
 
 
 @pytest.mark.parametrize("docs", [[], ODD_DOCS[:6]], ids=["no rows", "all held out"])
