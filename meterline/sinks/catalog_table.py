@@ -101,6 +101,8 @@ class PositionalTable(CatalogTable):
                 self.spark.catalog.recoverPartitions(self.name)
             rows = rows.to(self.schema).exceptAll(self.read().where(F.input_file_name().contains(mark)))
         self.insert(rows, mark, {} if self.declares_codec else {"compression": "snappy"})
+        # A stream writes in a session of its own, so the caller's would keep its old list of the table's files.
+        self.spark.catalog.refreshTable(self.name)
 
 
 def quoted_table_name(name: str) -> str:
