@@ -126,6 +126,7 @@ class OwnPath(StoragePath):
 
     def remove(self) -> None:
         self._file_system.delete(self._path, True)
+        self._file_system.cancelDeleteOnExit(self._path)
 
     def remove_on_exit(self) -> None:
         self._file_system.deleteOnExit(self._path)
