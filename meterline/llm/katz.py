@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 
 from meterline.llm import packed
 from meterline.llm.frames import whole_text
-from meterline.llm.packed import BLOCKS, SHARD_ENTRIES, Block, Question, ShardedTable
+from meterline.llm.packed import BLOCKS, FAN_OUT, SHARD_ENTRIES, Block, Question, Routing, ShardedTable
 from meterline.llm.tasks import Columns, map_texts
 from meterline.llm.words import bounds_of, distinct, split_words
 from meterline.storage.paths import PathLike, StoragePath
@@ -106,24 +106,34 @@ class KatzModel:
         unknown_tokens = F.col("n_tokens") - F.col("n_known")
         return scores.withColumn("score", F.col("score") - unknown_tokens * math.log10(unseen_words))
 
+    def ngrams(self, order: int) -> DataFrame:
+        """Every ``ngram`` of so many words with its ``count``, and that count as it is ``discounted``."""
+        level = self.levels[order - 1]
+        schema = "ngram string, count long, discounted double"
+        return packed.map_blocks(self.counts[order - 1].blocks, lambda own: [*own, level.discounted(own[1])], schema)
+
+    def backoffs(self, order: int) -> DataFrame:
+        """Every ``history`` of so many words with its ``total`` and its ``backoff`` weight."""
+        return packed.map_blocks(self.histories[order - 1].blocks, list, "history string, total double, backoff double")
+
     def save(self, folder: PathLike) -> None:
         """Write the model to a new folder. Its description comes last and marks it complete."""
         target = StoragePath(self.counts[0].blocks.sparkSession, folder)
         for name, tables in (("counts", self.counts), ("histories", self.histories)):
             for order, table in enumerate(tables, 1):
                 packed.write_blocks(table.blocks, str(target / name / f"order={order}"))
-        description = {"shards": self.counts[0].shards, "levels": [asdict(level) for level in self.levels]}
+        description = {"routing": asdict(self.counts[0].routing), "levels": [asdict(level) for level in self.levels]}
         (target / "model.json").write_bytes(json.dumps(description).encode())
 
     @staticmethod
     def load(spark: SparkSession, folder: PathLike) -> KatzModel:
         source = StoragePath(spark, folder)
         description = json.loads((source / "model.json").read_bytes())
-        shards, levels = description["shards"], [Level(**level) for level in description["levels"]]
+        routing, levels = Routing(**description["routing"]), [Level(**level) for level in description["levels"]]
 
         def tables(name: str, orders: int, width: int) -> list[ShardedTable]:
             paths = ((source / name / f"order={order + 1}").literal for order in range(orders))
-            return [ShardedTable(spark.read.schema(BLOCKS).parquet(path), shards, width) for path in paths]
+            return [ShardedTable(spark.read.schema(BLOCKS).parquet(path), routing, width) for path in paths]
 
         return KatzModel(levels, tables("counts", len(levels), 1), tables("histories", len(levels) - 1, 2))
 
@@ -139,15 +149,15 @@ def tokenize_corpus(
     return Corpus(table, table.rows.agg(F.sum("n_tokens")).first()[0] or 0, shard_entries)
 
 
-def fit(corpus: Corpus, order: int = ORDER) -> KatzModel:
+def fit(corpus: Corpus, order: int = ORDER, fan_out: int = FAN_OUT) -> KatzModel:
     """Learn a model of n-grams up to ``order`` words. Each order adds work in proportion to the corpus."""
     if order < 1:
         raise ValueError("the order must be at least 1")
-    model = KatzModel([], [], [])
+    model, routing = KatzModel([], [], []), Routing(corpus.shards, fan_out)
     for length in range(1, order + 1):
-        dealt = packed.map_blocks(corpus.blocks, partial(_count_block, length, corpus.shards), BLOCKS)
-        summed = packed.sum_by_key(dealt, _as_block, BLOCKS)
-        counts = ShardedTable(packed.store_blocks(summed, "lm-counts").rows, corpus.shards, 1)
+        dealt = packed.map_blocks(corpus.blocks, partial(_count_block, length, routing), BLOCKS)
+        summed = packed.sum_by_key(dealt, routing, _as_block, BLOCKS)
+        counts = ShardedTable(packed.store_blocks(summed, "lm-counts").rows, routing, 1)
         level = _measure(counts)
         histories = [_weigh_histories(counts, level, model)] if length > 1 else []
         model = KatzModel([*model.levels, level], [*model.counts, counts], [*model.histories, *histories])
@@ -189,14 +199,15 @@ def _weigh_histories(counts: ShardedTable, level: Level, lower: KatzModel) -> Sh
     questions = [Question(lower.counts[-1], lambda block: _without_first(block[0])[0])]
     if lower.histories:
         questions.append(Question(lower.histories[-1], lambda block: _without_last(_without_first(block[0])[0])[0]))
-    work = partial(_history_sums, level, lower.levels[-1], counts.shards)
-    sums = packed.map_answered(counts.blocks, questions, counts.shards, work, BLOCKS, "lm-history-sums")
-    weights = packed.store_blocks(packed.sum_by_key(sums.rows, _backoff_weights, BLOCKS), "lm-histories")
+    routing = counts.routing
+    work = partial(_history_sums, level, lower.levels[-1], routing)
+    sums = packed.map_answered(counts.blocks, questions, routing.shards, work, BLOCKS, "lm-history-sums")
+    weights = packed.store_blocks(packed.sum_by_key(sums.rows, routing, _backoff_weights, BLOCKS), "lm-histories")
     sums.release()
-    return ShardedTable(weights.rows, counts.shards, 2)
+    return ShardedTable(weights.rows, routing, 2)
 
 
-def _history_sums(level: Level, lower: Level, shards: int, block: Block, answers: list[np.ndarray]) -> Columns:
+def _history_sums(level: Level, lower: Level, routing: Routing, block: Block, answers: list[np.ndarray]) -> Columns:
     """For each history: its count, the count freed, and the lower order's probability of its seen words."""
     grams, counts = block
     suffixes, suffix_of_gram = _without_first(grams)
@@ -207,7 +218,7 @@ def _history_sums(level: Level, lower: Level, shards: int, block: Block, answers
     lower_probability = (lower.discounted(answers[0][0]) / lower_totals)[suffix_of_gram]
     histories, history_of_gram = _without_last(grams)
     amounts = (counts, counts - level.discounted(counts), lower_probability)
-    return packed.deal([histories, *(np.bincount(history_of_gram, amount) for amount in amounts)], shards)
+    return packed.deal([histories, *(np.bincount(history_of_gram, amount) for amount in amounts)], routing)
 
 
 def _backoff_weights(shard: int, sums: Block) -> Columns:
@@ -254,13 +265,13 @@ def _tokenize(chunk: pa.Table) -> Columns:
     return [[len(tokens)], [packed.pack([vocabulary, tokens, np.diff(words.bounds) + 1, *documents])]]
 
 
-def _count_block(length: int, shards: int, block: Block) -> Columns:
+def _count_block(length: int, routing: Routing, block: Block) -> Columns:
     _, _, lengths, learned, *_ = block
     distances = range(length - 1, -1, -1)
     gram_of_token = _gram_of_token(distances, block)
     counts = np.bincount(gram_of_token[np.repeat(learned, lengths)])
     seen = np.flatnonzero(counts)
-    return packed.deal([_spell(distances, block, _examples(gram_of_token)[seen]), counts[seen]], shards)
+    return packed.deal([_spell(distances, block, _examples(gram_of_token)[seen]), counts[seen]], routing)
 
 
 def _gram_keys(distances: Sequence[int], block: Block) -> pa.Array:

@@ -142,9 +142,9 @@ def _privacy_grades(texts: DataFrame, similarity: Similarity) -> DataFrame:
     A private shingle is in one text only. It adds to the union of any pair and never to the overlap, so
     the ratios of private to other shingles of two linked texts sum to at most ``(100 - percent) / percent``.
     """
-    shards = packed.shards_for(texts.agg(F.sum("n_shingles")).first()[0] or 0)
-    dealt = map_texts(texts.select("node", "text"), partial(_deal_shingles, similarity, shards), packed.BLOCKS)
-    counts = packed.sum_by_key(dealt, _count_private, "node long, private long")
+    routing = packed.Routing(packed.shards_for(texts.agg(F.sum("n_shingles")).first()[0] or 0))
+    dealt = map_texts(texts.select("node", "text"), partial(_deal_shingles, similarity, routing), packed.BLOCKS)
+    counts = packed.sum_by_key(dealt, routing, _count_private, "node long, private long")
     counts = counts.groupBy("node").agg(F.sum("private").alias("private"))
     sized = texts.select("node", "n_shingles").join(counts, "node", "left").fillna(0, ["private"])
     spent = F.col("private") * similarity.percent
@@ -191,12 +191,12 @@ def _connect_tile(similarity: Similarity, tile: pa.Table) -> Columns:
     return [labels[moved], least[moved]]
 
 
-def _deal_shingles(similarity: Similarity, shards: int, chunk: pa.Table) -> Columns:
+def _deal_shingles(similarity: Similarity, routing: packed.Routing, chunk: pa.Table) -> Columns:
     """For each shingle, how many texts hold it and, if that is one, its node."""
     shingles, bounds = shingle_sets(chunk["text"], similarity.shingle_words)
     unique, first, holders = np.unique(shingles, return_index=True, return_counts=True)
     nodes = chunk["node"].to_numpy()[owners_of(bounds)[first]]
-    return packed.deal([unique, holders, np.where(holders == 1, nodes, 0)], shards)
+    return packed.deal([unique, holders, np.where(holders == 1, nodes, 0)], routing)
 
 
 def _count_private(_shard: int, sums: packed.Block) -> Columns:

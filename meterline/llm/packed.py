@@ -4,11 +4,17 @@ A row per n-gram or shingle would make a shuffle several times as large as the c
 *block*: a number and a few compressed columns. Keys are dealt to shards by their hash, a task sends one
 block to each shard, and Spark shuffles and groups these. A block names a key only once, so a hot key
 costs one entry per block. Keys are integers or strings without line feeds, and are compared exactly.
+
+With very many shards a block would crumble into pieces of a few entries. So it is only ever cut into a
+bounded number, each for a range of shards, and *relays* merge such pieces and cut them again.
 """
 
+from __future__ import annotations
+
 from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial, reduce
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +33,9 @@ Block = list[pa.Array | np.ndarray]
 
 BLOCKS = "block long, columns array<binary>"
 SHARD_ENTRIES = 1 << 20
+FAN_OUT = 256
 
+_REPLIES = "block long, shard long, columns array<binary>"
 _STRINGS = b"s"
 # Blocks are large and already compressed, and by default Parquet would buffer a hundred of them.
 _PARQUET_OPTIONS = {
@@ -39,12 +47,40 @@ _PARQUET_OPTIONS = {
 }
 
 
+@dataclass(frozen=True)
+class Routing:
+    """How keys reach one of ``shards``: in hops that each cut a block into about ``fan_out`` pieces at most."""
+
+    shards: int
+    fan_out: int = FAN_OUT
+    hop: int = 1
+
+    @property
+    def span(self) -> int:
+        """The number of shards that a piece of this hop is meant for. It is 1 on the last hop."""
+        return -(-self.shards // self.fan_out**self.hop)
+
+    @property
+    def onward(self) -> Routing:
+        return replace(self, hop=self.hop + 1)
+
+    def route(self, keys: pa.Array | np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The order that groups keys into pieces, the numbers of these pieces, and their bounds."""
+        hashes = hash_strings(keys) if isinstance(keys, pa.Array) else scramble(keys.astype(np.uint64))
+        piece = hashes % np.uint64(self.shards) // np.uint64(self.span)
+        first = int(piece.min(initial=self.shards))
+        piece = (piece - np.uint64(first)).astype(np.min_scalar_type(2 * self.fan_out))
+        sizes = np.bincount(piece)
+        used = np.flatnonzero(sizes)
+        return np.argsort(piece, kind="stable"), first + used, bounds_of(sizes[used])
+
+
 @dataclass(frozen=True)
 class ShardedTable:
     """Entries with distinct keys and ``width`` numbers each. Block ``n`` holds the keys of shard ``n``."""
 
     blocks: DataFrame
-    shards: int
+    routing: Routing
     width: int
 
 
@@ -80,25 +116,19 @@ def map_blocks(blocks: DataFrame, work: Callable[[Block], Columns], schema: str)
     return map_partitions(blocks, lambda batches: (work(block) for _, block in _each_block(batches)), schema)
 
 
-def deal(entries: Block, shards: int) -> Columns:
-    """Inside a task: cut entries into rows of ``BLOCKS``, one for each shard that gets any."""
-    order, used, bounds = _route(entries[0], shards)
-    ordered = [column.take(order) for column in entries]
-    return [used, [pack([column[start:end] for column in ordered]) for start, end in zip(bounds, bounds[1:])]]
+def deal(entries: Block, routing: Routing) -> Columns:
+    """Inside a task: cut entries into rows of ``BLOCKS``, one for each piece."""
+    order, pieces, bounds = routing.route(entries[0])
+    return [pieces, _pack_between([column.take(order) for column in entries], bounds)]
 
 
-def sum_by_key(dealt: DataFrame, finish: Callable[[int, Block], Columns], schema: str) -> DataFrame:
+def sum_by_key(dealt: DataFrame, routing: Routing, finish: Callable[[int, Block], Columns], schema: str) -> DataFrame:
     """Add up the values of equal keys, and give each shard's number and entries to ``finish``."""
-
-    def add_up(group: pa.Table) -> Columns:
-        keys, *values = _concatenate([unpack(columns) for columns in group["columns"].to_pylist()])
-        unique_keys, key_of_entry = distinct(keys)
-        sums = [np.zeros(len(unique_keys), column.dtype) for column in values]
-        for total, column in zip(sums, values):
-            np.add.at(total, key_of_entry, column)
-        return finish(group["block"][0].as_py(), [unique_keys, *sums])
-
-    return map_groups(dealt, ["block"], add_up, schema)
+    while routing.span > 1:
+        spread = dealt.withColumn("relay", F.spark_partition_id() % routing.span)
+        routing = routing.onward
+        dealt = map_groups(spread, ["block", "relay"], partial(_add_up_and_deal, routing), BLOCKS)
+    return map_groups(dealt, ["block"], lambda pieces: finish(pieces["block"][0].as_py(), _add_up(pieces)), schema)
 
 
 def map_answered(
@@ -112,75 +142,100 @@ def map_answered(
     """Store the results of ``work`` on each stored block and the answers to its questions.
 
     An answer has a row for each value of the table and a column for each key; an unknown key has zeros.
-    The keys of a question are spread over at least ``readers`` groups, for which shards are copied if need be.
+    The keys of a question are spread over about ``readers`` groups, for which shards are copied if need be.
     """
-    replies = [store_blocks(_look_up(blocks, question, readers), f"{purpose}-answers") for question in questions]
+    replies = [_look_up(blocks, question, readers) for question in questions]
     numbered = (reply.rows.withColumn("question", F.lit(number)) for number, reply in enumerate(replies))
+    layouts = [(question.keys_of, question.table.routing, question.table.width) for question in questions]
 
     def answer(own: pa.Table, received: pa.Table) -> Columns:
         block = unpack(own["columns"][0].as_py())
         per_question = (received.filter(pc.field("question") == number) for number in range(len(layouts)))
         return work(block, [_in_asked_order(block, *layout, rows) for layout, rows in zip(layouts, per_question)])
 
-    layouts = [(question.keys_of, question.table.shards, question.table.width) for question in questions]
     result = store_blocks(map_cogroups(blocks, reduce(DataFrame.union, numbered), ["block"], answer, schema), purpose)
     for reply in replies:
         reply.release()
     return result
 
 
-def _look_up(blocks: DataFrame, question: Question, readers: int) -> DataFrame:
-    table = question.table
-    copies = -(-readers // (2 * table.shards))
-    ask = partial(_ask, question.keys_of, table.shards)
-    requests = map_partitions(blocks, ask, "shard long, columns array<binary>, block long")
-    shards = table.blocks.select(F.col("block").alias("shard"), "columns")
-    return map_cogroups(
-        shards.withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(copies - 1)))),
-        requests.withColumn("copy", F.pmod(F.hash("block"), F.lit(copies))),
-        ["shard", "copy"],
-        partial(_reply, table.width),
-        "block long, shard long, columns array<binary>",
-    )
+def _add_up(pieces: pa.Table) -> Block:
+    keys, *values = _concatenate([unpack(columns) for columns in pieces["columns"].to_pylist()])
+    unique_keys, key_of_entry = distinct(keys)
+    sums = [np.zeros(len(unique_keys), column.dtype) for column in values]
+    for total, column in zip(sums, values):
+        np.add.at(total, key_of_entry, column)
+    return [unique_keys if isinstance(keys, pa.Array) else unique_keys.to_numpy(), *sums]
 
 
-def _ask(keys_of: Callable[[Block], pa.Array], shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    for number, block in _each_block(batches):
-        used, packed = deal([keys_of(block)], shards)
-        yield [used, packed, np.full(len(used), number)]
+def _add_up_and_deal(routing: Routing, pieces: pa.Table) -> Columns:
+    return deal(_add_up(pieces), routing)
 
 
-def _reply(width: int, shard: pa.Table, requests: pa.Table) -> Columns:
-    """The values of each request's keys, in its order. The keys themselves do not travel back."""
+def _look_up(blocks: DataFrame, question: Question, readers: int) -> ScratchTable:
+    """A reply to each piece of each block's keys: their values, in order. The keys do not travel back."""
+    table, routing = question.table, question.table.routing
+    copies = max(round(readers * routing.span / routing.shards), 1)
+    requests = map_partitions(blocks, partial(_ask, question.keys_of, routing), _REPLIES)
+    requests = requests.withColumn("copy", F.pmod(F.hash("block"), F.lit(copies)))
+    if routing.span > 1:
+        merged = map_groups(requests, ["shard", "copy"], _merge_requests, "columns array<binary>")
+        relays = store_blocks(merged.withColumn("block", F.monotonically_increasing_id()), "relays")
+        onward = Question(replace(table, routing=routing.onward), itemgetter(0))
+        replies = map_answered(relays.rows, [onward], readers, _split_answer, _REPLIES, "replies")
+        relays.release()
+        return replies
+    every_copy = F.explode(F.sequence(F.lit(0), F.lit(copies - 1)))
+    shards = table.blocks.select(F.col("block").alias("shard"), "columns", every_copy.alias("copy"))
+    replies = map_cogroups(shards, requests, ["shard", "copy"], partial(_reply, table.width), _REPLIES)
+    return store_blocks(replies, "replies")
+
+
+def _ask(keys_of: Callable[[Block], pa.Array], routing: Routing, blocks: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    for number, block in _each_block(blocks):
+        pieces, packed = deal([keys_of(block)], routing)
+        yield [np.full(len(pieces), number), pieces, packed]
+
+
+def _asked_keys(requests: pa.Table) -> tuple[pa.Array, np.ndarray]:
     asked = [unpack(columns)[0] for columns in requests["columns"].to_pylist()]
-    bounds = bounds_of([len(keys) for keys in asked])
-    found = [np.zeros(bounds[-1], np.int8)] * width
-    if asked and len(shard):
+    return pa.chunked_array(asked, pa.large_string()).combine_chunks(), bounds_of([len(keys) for keys in asked])
+
+
+def _merge_requests(requests: pa.Table) -> Columns:
+    """A relay's block: the distinct keys, and what it takes to split their answer among the askers."""
+    keys, bounds = _asked_keys(requests)
+    return [[pack([*distinct(keys), bounds, requests["block"].to_numpy(), requests["shard"].to_numpy()])]]
+
+
+def _split_answer(relay: Block, answers: list[np.ndarray]) -> Columns:
+    _, key_of_entry, bounds, askers, pieces = relay
+    return [askers, pieces, _pack_between([values[key_of_entry] for values in answers[0]], bounds)]
+
+
+def _reply(width: int, shard: pa.Table, requests: pa.Table) -> Columns:
+    asked, bounds = _asked_keys(requests)
+    found = [np.zeros(len(asked), np.int8)] * width
+    if len(asked) and len(shard):
         keys, *values = unpack(shard["columns"][0].as_py())
-        position = pc.index_in(pa.concat_arrays(asked), keys).fill_null(len(keys)).to_numpy()
+        position = pc.index_in(asked, keys).fill_null(len(keys)).to_numpy()
         found = [np.append(column, 0)[position] for column in values]
-    replies = [pack([column[start:end] for column in found]) for start, end in zip(bounds, bounds[1:])]
-    return [requests["block"], requests["shard"], replies]
+    return [requests["block"], requests["shard"], _pack_between(found, bounds)]
 
 
 def _in_asked_order(
-    block: Block, keys_of: Callable[[Block], pa.Array], shards: int, width: int, replies: pa.Table
+    block: Block, keys_of: Callable[[Block], pa.Array], routing: Routing, width: int, replies: pa.Table
 ) -> np.ndarray:
-    order, _, _ = _route(keys_of(block), shards)
+    order, _, _ = routing.route(keys_of(block))
     answer = np.zeros((width, len(order)))
-    by_shard = [unpack(columns) for columns in replies.sort_by("shard")["columns"].to_pylist()]
-    for row, values in zip(answer, _concatenate(by_shard)):
+    by_piece = [unpack(columns) for columns in replies.sort_by("shard")["columns"].to_pylist()]
+    for row, values in zip(answer, _concatenate(by_piece)):
         row[order] = values
     return answer
 
 
-def _route(keys: pa.Array | np.ndarray, shards: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The order that groups keys by shard, the shards that get any, and the bounds of their groups."""
-    hashes = hash_strings(keys) if isinstance(keys, pa.Array) else scramble(keys.astype(np.uint64))
-    shard = (hashes % np.uint64(shards)).astype(np.min_scalar_type(shards))
-    sizes = np.bincount(shard)
-    used = np.flatnonzero(sizes)
-    return np.argsort(shard, kind="stable"), used, bounds_of(sizes[used])
+def _pack_between(columns: Block, bounds: np.ndarray) -> list[list[bytes]]:
+    return [pack([column[start:end] for column in columns]) for start, end in zip(bounds, bounds[1:])]
 
 
 def _each_block(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, Block]]:

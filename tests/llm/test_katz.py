@@ -77,6 +77,24 @@ def test_scores_over_many_blocks_and_shards_equal_the_plain_model(spark, order):
         assert sum(plain.probability(history, word) for word in [*plain.after[()], UNKNOWN]) == pytest.approx(1)
 
 
+def test_relayed_counts_give_the_same_model_and_its_stored_weights_are_normalised(spark):
+    docs = [Doc(n, prose(n, 50)) for n in range(120)]
+    corpus = katz.tokenize_corpus(documents(spark, docs), F.col("doc_id") >= 20, block_bytes=5_000, shard_entries=500)
+    model = katz.fit(corpus, fan_out=3)
+    assert model.counts[0].routing.onward.span > 1
+    plain = PlainKatz([doc.text for doc in docs[20:]], 2)
+    assert scores_in(model.score(corpus)) == pytest.approx(scores_by(plain, docs), rel=1e-9)
+
+    unigrams = {row.ngram: row.discounted / model.levels[0].tokens for row in model.ngrams(1).collect()}
+    seen, lower = Counter(), Counter()
+    for row in model.ngrams(2).collect():
+        history, word = row.ngram.split()
+        seen[history] += row.discounted
+        lower[history] += unigrams[word]
+    sums = [seen[past] / total + backoff * (1 - lower[past]) for past, total, backoff in model.backoffs(1).collect()]
+    assert sums == pytest.approx([1] * len(seen), rel=1e-12)
+
+
 def test_a_saved_model_scores_a_much_larger_corpus(spark, tmp_path):
     learned, scored = ([Doc(n, prose(n, 40)) for n in ids] for ids in (range(20), range(10, 300)))
     katz.fit(katz.tokenize_corpus(documents(spark, learned))).save(tmp_path / "model")
