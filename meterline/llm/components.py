@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterline.llm.frames import store
+from meterline.llm.frames import broadcast_if_few, store
 from meterline.operators.groups import join_groups
 
 
@@ -11,12 +11,13 @@ def connected_components(links: DataFrame) -> DataFrame:
     """Reduce links from a ``node`` to a lesser ``root`` until each node has one: to the least of its component.
 
     The least node itself gets no row. Large-star and small-star steps alternate (Kiveris and others, 2014),
-    so even a long chain takes few passes. Both are an aggregation and a join, and no task ever gathers the
-    neighbours of a node.
+    so even a long chain takes few passes. Both are an aggregation and a join, neither adds to the number of
+    links, and no task ever gathers the neighbours of a node.
     """
     current = store(links.distinct(), "links")
     while not _is_star_forest(current.rows):
-        previous, current = current, store(_small_star(_large_star(current.rows)), "links")
+        count = current.rows.count()
+        previous, current = current, store(_small_star(_large_star(current.rows, count), count), "links")
         previous.release()
     return current.rows
 
@@ -28,14 +29,17 @@ def _is_star_forest(links: DataFrame) -> bool:
     return roles.where("has_root = 1 AND links > 1").count() == 0
 
 
-def _large_star(links: DataFrame) -> DataFrame:
+def _large_star(links: DataFrame, count: int) -> DataFrame:
     """Move each link from its root to the least root that this root has itself."""
-    least = links.groupBy(F.col("node").alias("root")).agg(F.min("root").alias("least"))
-    return join_groups(links, least, ["root"]).select("node", F.coalesce("least", "root").alias("root"))
+    return _with_least_root(links, "root", count).select("node", F.coalesce("least", "root").alias("root"))
 
 
-def _small_star(links: DataFrame) -> DataFrame:
+def _small_star(links: DataFrame, count: int) -> DataFrame:
     """Link each node and all its roots to the least of these roots."""
-    least = links.groupBy("node").agg(F.min("root").alias("least"))
     moved = F.when(F.col("root") == F.col("least"), F.col("node")).otherwise(F.col("root"))
-    return join_groups(links, least, ["node"]).select(moved.alias("node"), F.col("least").alias("root")).distinct()
+    return _with_least_root(links, "node", count).select(moved.alias("node"), F.col("least").alias("root")).distinct()
+
+
+def _with_least_root(links: DataFrame, end: str, count: int) -> DataFrame:
+    least = links.groupBy(F.col("node").alias(end)).agg(F.min("root").alias("least"))
+    return join_groups(links, broadcast_if_few(least, count, 32), [end])

@@ -71,6 +71,11 @@ def broadcast_if_small(rows: DataFrame, row_bytes: Column | int) -> DataFrame:
     return F.broadcast(rows) if hash_table_bytes(rows, row_bytes) <= BROADCAST_BYTES else rows
 
 
+def broadcast_if_few(rows: DataFrame, most_rows: int, row_bytes: int) -> DataFrame:
+    """Like ``broadcast_if_small``, for rows of a fixed width whose number has been counted or bounded."""
+    return F.broadcast(rows) if most_rows * (row_bytes + _HASH_TABLE_BYTES_PER_ROW) <= BROADCAST_BYTES else rows
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """Compute ``value`` once. Spark would otherwise inline it into a lambda and compute it per element."""
     return F.transform(F.array(value), body)[0]

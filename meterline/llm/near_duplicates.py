@@ -27,6 +27,7 @@ from meterline.llm import packed
 from meterline.llm.components import connected_components
 from meterline.llm.frames import (
     ROW_KEY_TYPE,
+    broadcast_if_few,
     broadcast_if_small,
     keep_once,
     row_key,
@@ -63,13 +64,17 @@ def find_near_duplicates(
     nodes = sketches.where("n_shingles > 0").groupBy("digest").agg(
         F.min("row_key").alias("row_key"), F.first("n_shingles").alias("n_shingles"), F.first("bands").alias("bands")
     )
-    nodes = stored(nodes.withColumn("node", F.monotonically_increasing_id()), "distinct-texts")
+    # Nodes are numbered in order of their ids, so the root of a component is the text that stays.
+    nodes = stored(nodes.orderBy("row_key").withColumn("node", F.monotonically_increasing_id()), "distinct-texts")
 
-    roots = _link_nodes(nodes, texts, similarity, block_texts)
-    labelled = _with_labels(nodes.select("node", "digest", "row_key"), roots)
-    keepers = labelled.groupBy("label").agg(F.min("row_key").alias("keeper"))
-    keeper_of_text = join_groups(labelled, keepers, ["label"]).select("digest", "keeper")
+    candidates = store(_candidates(nodes, texts, block_texts), "candidates")
+    roots = _link_candidates(candidates.rows, similarity)
+    candidates.release()
+
+    small = partial(broadcast_if_few, most_rows=roots.count(), row_bytes=128)
+    kept_rows = nodes.select(F.col("node").alias("root"), F.col("row_key").alias("keeper")).join(small(roots), "root")
     keeper = F.coalesce("keeper", "row_key")
+    keeper_of_text = nodes.join(small(kept_rows), "node", "left").select("digest", keeper.alias("keeper"))
     return join_groups(sketches, keeper_of_text, ["digest"]).select(
         "row_key.doc_id",
         "n_shingles",
@@ -84,92 +89,95 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     return keep_once(docs, find_near_duplicates(docs, similarity))
 
 
-def _link_nodes(nodes: DataFrame, texts: DataFrame, similarity: Similarity, block_texts: int) -> DataFrame:
-    """The ``root`` of each linked ``node`` other than the least of its component."""
-    members = stored(_candidate_groups(nodes), "candidates")
-    wanted = stored(nodes.join(members, "node", "left_semi").select("row_key", "node", "n_shingles"), "wanted-texts")
-    candidates = store(texts.join(broadcast_if_small(wanted, 128), "row_key").dropDuplicates(["node"]), "candidate-texts")
-
-    def verify(tiles: DataFrame) -> DataFrame:
-        return map_groups(tiles, ["group", "tile"], partial(_connect_tile, similarity), "node long, root long")
+def _candidates(nodes: DataFrame, texts: DataFrame, block_texts: int) -> DataFrame:
+    """Each ``node`` that shares a band, with its ``groups``, its ``text`` and the ``load`` that it puts on a block."""
+    bands = nodes.select("node", "row_key", "n_shingles", F.explode("bands").alias("band"))
+    buckets = bands.groupBy("band").agg(F.min("node").alias("group"), F.count("*").alias("size"))
+    shared = stored(buckets.where("size > 1").drop("size"), "buckets")
+    members = bands.join(broadcast_if_small(shared, 16), "band").groupBy("node", "row_key", "n_shingles")
+    members = stored(members.agg(F.collect_set("group").alias("groups")), "memberships")
+    with_text = texts.join(broadcast_if_small(members, 128 + 8 * F.size("groups")), "row_key").drop("row_key")
+    places = F.least(F.ceil(F.col("n_shingles") / _SHINGLES_PER_PLACE), F.lit(block_texts))
+    return with_text.dropDuplicates(["node"]).withColumn("load", places / block_texts)
 
-    def in_tiles(placed: DataFrame) -> DataFrame:
-        with_text = placed.join(candidates.rows.select("node", "text"), "node")
-        return with_text.select("group", F.explode("tiles").alias("tile"), "label", "text")
 
-    places = F.least(F.ceil(F.col("n_shingles") / _SHINGLES_PER_PLACE), F.lit(block_texts))
-    weighed = members.join(wanted, "node").select("group", "node", (places / block_texts).alias("load"))
-    sizes = weighed.groupBy("group").agg(F.ceil(F.sum("load")).alias("blocks"))
-    members = stored(join_groups(weighed, sizes, ["group"]), "groups")
-    is_crowded = F.col("blocks") > 2
+def _link_candidates(candidates: DataFrame, similarity: Similarity) -> DataFrame:
+    """The ``root`` of each linked ``node`` other than the least of its component."""
+    sizes = _members(candidates).groupBy("group").agg(F.ceil(F.sum("load")).alias("blocks"))
+    crowded = broadcast_if_small(stored(sizes.where("blocks > 2"), "crowded-groups"), 16)
 
     # Each member of a crowded group joins two random tiles, which ties the tiles' findings together.
-    lots = F.array_distinct(F.array(*(F.pmod(F.xxhash64("group", "node", F.lit(draw)), "blocks") for draw in (1, 2))))
-    placed = members.withColumns({"tiles": F.when(is_crowded, lots).otherwise(F.array(F.lit(0))), "label": F.col("node")})
-    roots = connected_components(verify(in_tiles(placed)))
-
-    if not members.where(is_crowded).isEmpty():
-        unsettled = stored(_unsettled(_with_labels(members.where(is_crowded).drop("blocks"), roots)), "unsettled")
-        grades = _privacy_grades(candidates.rows.join(unsettled, "node", "left_semi"), similarity)
-        graded = stored(unsettled.join(grades, "node"), "graded")
-        roots = connected_components(roots.unionByName(verify(in_tiles(_remaining_tiles(graded)))))
-    candidates.release()
-    return roots
+    lots = (F.pmod(F.xxhash64("group", "node", F.lit(draw)), F.coalesce("blocks", F.lit(1))) for draw in (1, 2))
+    placed = _members(candidates).join(crowded, "group", "left").withColumn("tiles", F.array_distinct(F.array(*lots)))
+    roots = connected_components(_verify(placed.withColumn("label", F.col("node")), similarity))
+    if crowded.isEmpty():
+        return roots
 
+    labelled = candidates.join(broadcast_if_small(roots, 16), "node", "left")
+    members = _members(labelled.withColumn("label", F.coalesce("root", "node")))
+    unsettled = members.join(_unsettled_groups(members.join(crowded, "group", "left_semi")), "group")
+    grades = _privacy_grades(unsettled.select("node", "n_shingles", "text"), similarity)
+    graded = unsettled.join(grades, "node").withColumn("in_main", F.col("label") == F.col("main"))
+    return connected_components(roots.unionByName(_verify(_remaining_tiles(graded), similarity)))
 
-def _candidate_groups(nodes: DataFrame) -> DataFrame:
-    bands = nodes.select("node", F.explode("bands").alias("band"))
-    buckets = bands.groupBy("band").agg(F.min("node").alias("group"), F.count("*").alias("size"))
-    shared = stored(buckets.where("size > 1").drop("size"), "buckets")
-    return bands.join(broadcast_if_small(shared, 16), "band").select("group", "node").distinct()
+
+def _members(candidates: DataFrame) -> DataFrame:
+    return candidates.withColumn("group", F.explode("groups"))
 
 
-def _with_labels(rows: DataFrame, roots: DataFrame) -> DataFrame:
-    return rows.join(roots, "node", "left").withColumn("label", F.coalesce("root", "node")).drop("root")
+def _verify(members: DataFrame, similarity: Similarity) -> DataFrame:
+    tiles = members.select("group", F.explode("tiles").alias("tile"), "label", "text")
+    return map_groups(tiles, ["group", "tile"], partial(_connect_tile, similarity), "node long, root long")
 
 
-def _unsettled(members: DataFrame) -> DataFrame:
-    """The members of groups that are not yet one component, and whether each is ``in_main``, the largest."""
+def _unsettled_groups(members: DataFrame) -> DataFrame:
+    """Each ``group`` that is not yet one component, with the label of its ``main`` one."""
     parts = members.groupBy("group", "label").count()
-    groups = parts.groupBy("group").agg(F.max(F.struct("count", "label")).alias("main"), F.count("*").alias("parts"))
-    split = join_groups(members, groups.where("parts > 1"), ["group"], "inner")
-    return split.select(*members.columns, (F.col("label") == F.col("main.label")).alias("in_main"))
+    groups = parts.groupBy("group").agg(F.max_by("label", "count").alias("main"), F.count("*").alias("parts"))
+    return broadcast_if_small(stored(groups.where("parts > 1"), "unsettled-groups"), 24)
 
 
-def _privacy_grades(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """The ``grade`` of each node that can be linked with any of ``texts``; those of a link sum to under ``_GRADES``.
+def _privacy_grades(members: DataFrame, similarity: Similarity) -> DataFrame:
+    """The ``grade`` of each node that can be linked with any member; those of a link sum to under ``_GRADES``.
 
     A private shingle is in one text only. It adds to the union of any pair and never to the overlap, so
     the ratios of private to other shingles of two linked texts sum to at most ``(100 - percent) / percent``.
     """
-    routing = packed.Routing(packed.shards_for(texts.agg(F.sum("n_shingles")).first()[0] or 0))
-    dealt = map_texts(texts.select("node", "text"), partial(_deal_shingles, similarity, routing), packed.BLOCKS)
+    texts = store(members.dropDuplicates(["node"]), "crowded-texts")
+    routing = packed.Routing(packed.shards_for(texts.rows.agg(F.sum("n_shingles")).first()[0] or 0))
+    dealt = map_texts(texts.rows, partial(_deal_shingles, similarity, routing), packed.BLOCKS)
     counts = packed.sum_by_key(dealt, routing, _count_private, "node long, private long")
-    counts = counts.groupBy("node").agg(F.sum("private").alias("private"))
-    sized = texts.select("node", "n_shingles").join(counts, "node", "left").fillna(0, ["private"])
+    counts = counts.unionByName(texts.rows.select("node", "n_shingles", F.lit(0).alias("private")), True)
+    sized = counts.groupBy("node").agg(F.sum("private").alias("private"), F.max("n_shingles").alias("n_shingles"))
     spent = F.col("private") * similarity.percent
     allowed = (F.col("n_shingles") - F.col("private")) * (100 - similarity.percent)
     grade = F.call_function("div", spent * _GRADES, allowed + 1)
-    return sized.where(spent <= allowed).select("node", grade.alias("grade"))
+    grades = stored(sized.where(spent <= allowed).select("node", grade.alias("grade")), "grades")
+    texts.release()
+    return broadcast_if_small(grades, 16)
 
 
 def _remaining_tiles(members: DataFrame) -> DataFrame:
     """Add ``tiles``: the pairs of the member's own block with each block in which it may find a new link."""
-    kind = ["group", "in_main", "grade"]
-    kinds = members.groupBy(*kind).agg(F.ceil(F.sum("load")).alias("blocks"))
-    kinds = stored(kinds.withColumn("first", sum_before("blocks", ["group"], kind[1:])), "blocks")
-    layouts = kinds.groupBy("group").agg(F.collect_list(F.struct(*kind[1:], "first", "blocks")).alias("kinds"))
-    own = F.col("first") + F.pmod(F.xxhash64("node"), "blocks")
+    kind = ["in_main", "grade"]
+    kinds = members.groupBy("group", *kind).agg(F.ceil(F.sum("load")).alias("blocks"))
+    numbered = kinds.withColumn("first", sum_before("blocks", ["group"], kind))
+    layouts = numbered.groupBy("group").agg(F.collect_list(F.struct(*kind, "first", "blocks")).alias("kinds"))
+    placed = members.join(broadcast_if_small(stored(layouts, "blocks"), 48 * F.size("kinds")), "group")
+
+    def is_own(other: Column) -> Column:
+        return (other["in_main"] == F.col("in_main")) & (other["grade"] == F.col("grade"))
 
     def may_link(other: Column) -> Column:
         return ~(other["in_main"] & F.col("in_main")) & (other["grade"] + F.col("grade") < _GRADES)
 
     def tiles_with(other: Column) -> Column:
         blocks = F.sequence(other["first"], other["first"] + other["blocks"] - 1)
-        return F.transform(blocks, lambda block: F.shiftleft(F.least(own, block), 32) + F.greatest(own, block))
+        return F.transform(blocks, lambda block: F.shiftleft(F.least("block", block), 32) + F.greatest("block", block))
 
-    placed = join_groups(join_groups(members, kinds, kind), layouts, ["group"])
-    return placed.withColumn("tiles", F.flatten(F.transform(F.filter("kinds", may_link), tiles_with)))
+    own = F.filter("kinds", is_own)[0]
+    blocked = placed.withColumn("block", own["first"] + F.pmod(F.xxhash64("node"), own["blocks"]))
+    return blocked.withColumn("tiles", F.flatten(F.transform(F.filter("kinds", may_link), tiles_with)))
 
 
 def _sketch(similarity: Similarity, chunk: pa.Table) -> Columns:
