@@ -122,7 +122,7 @@ def keep_identified(
 ) -> DataFrame:
     """The documents of which ``min_score`` or more is in one language, and that one among ``languages`` if given.
 
-    A model without languages has no ground to judge, and rejects only the texts without a letter.
+    A model without languages can tell nothing, and rejects only the texts without a letter.
     """
     accepted = F.col("n_words") > 0
     if model.languages:

@@ -60,8 +60,8 @@ def test_the_baseline_matches_its_sql_and_the_model_beats_it_on_held_out_texts(s
 
 def test_held_out_documents_get_their_language(spark, ordinary_data):
     predictions = plans.language_predictions(spark, ordinary_data).where("held_out")
-    judged = predictions.join(plans.read_corpus_table(spark, ordinary_data), "doc_id")
-    assert judged.agg(F.avg((F.col("lang") == F.col("lang_pred")).cast("int"))).first()[0] >= 0.98
+    compared = predictions.join(plans.read_corpus_table(spark, ordinary_data), "doc_id")
+    assert compared.agg(F.avg((F.col("lang") == F.col("lang_pred")).cast("int"))).first()[0] >= 0.98
 
 
 def test_personal_data_is_listed_by_kind_and_clean_documents_have_none(spark, ordinary_data):
