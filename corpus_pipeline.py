@@ -19,7 +19,7 @@ from meterline.llm.plans import read_corpus_table, token_digests
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that are null, have no letter, or are in no one language to at least 40%.
 
-    The languages are learned from the documents' own ``lang`` labels. A row without a label is judged like
+    The languages are learned from the documents' own ``lang`` labels. A row without a label is treated like
     any other; if no row has one, every text with a letter stays. Repeated rows stay or go together.
     """
     return keep_identified(docs, train_language_model(docs))
