@@ -9,18 +9,17 @@ Any other kind of tokenizer gets the texts uncut.
 import json
 import os
 import string
-from array import array
 from functools import lru_cache
-from itertools import batched
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from meterline.llm.words import bounds_of, distinct, string_bytes, strings_from
+from meterline.llm.words import distinct, string_bytes, strings_from
 
-_REMEMBERED_PIECES = 1 << 20
-_REMEMBERED_PIECE_CHARS = 24
+_MEMORY = pa.schema({"piece": pa.large_string(), "ids": pa.list_(pa.uint32())})
+_MEMORY_BYTES = 48 << 20
 _PIECES_PER_CALL = 2048
 
 _SPACE, _PUNCTUATION, _ALPHANUMERIC, _NON_ASCII = 1, 2, 3, 4
@@ -46,7 +45,7 @@ class Encoder:
         self._tokenizer.encode_special_tokens = not parse_special_tokens
         self._added_tokens = [token.content.encode() for token in self._tokenizer.get_added_tokens_decoder().values()]
         self._can_cut = _is_plain_byte_level(json.loads(definition))
-        self._remembered: dict[str, bytes] = {}
+        self._memory = _MEMORY.empty_table()
 
     def encode(self, texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and the bounds of each text among them."""
@@ -55,22 +54,28 @@ class Encoder:
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
         pieces, piece_at = distinct(strings_from(data, cuts))
-        encoded = self._encode_pieces(pieces.to_numpy(zero_copy_only=False).tolist())
-        id_bounds = bounds_of(np.fromiter(map(len, encoded), np.int64, len(encoded)) // 4)
-        in_order = pa.LargeListArray.from_arrays(id_bounds, np.frombuffer(b"".join(encoded), np.uint32)).take(piece_at)
-        return in_order.values.to_numpy(), in_order.offsets.to_numpy()[np.searchsorted(cuts, offsets)]
-
-    def _encode_pieces(self, pieces: list[str]) -> list[bytes]:
-        if len(self._remembered) > _REMEMBERED_PIECES:
-            self._remembered.clear()
-        encoded = list(map(self._remembered.get, pieces))
-        for unknown in batched([index for index, ids in enumerate(encoded) if ids is None], _PIECES_PER_CALL):
-            results = self._tokenizer.encode_batch_fast([pieces[index] for index in unknown], add_special_tokens=False)
-            for index, result in zip(unknown, results):
-                encoded[index] = array("I", result.ids).tobytes()
-                if len(pieces[index]) <= _REMEMBERED_PIECE_CHARS:
-                    self._remembered[pieces[index]] = encoded[index]
-        return encoded
+        in_order = self._encode_pieces(pieces).take(piece_at)
+        return in_order.values.to_numpy(), in_order.offsets.to_numpy()[np.searchsorted(cuts, offsets)].astype(np.int64)
+
+    def _encode_pieces(self, pieces: pa.Array) -> pa.ListArray:
+        """The ids of distinct pieces. Those that the memory lacks go through the library and join it."""
+        memory = self._memory if self._memory.nbytes <= _MEMORY_BYTES else _MEMORY.empty_table()
+        piece_of_row = pc.index_in(memory["piece"], pieces).fill_null(-1).to_numpy()
+        row_of_piece = np.full(len(pieces), -1)
+        row_of_piece[piece_of_row[piece_of_row >= 0]] = np.flatnonzero(piece_of_row >= 0)
+        unknown = np.flatnonzero(row_of_piece < 0)
+        row_of_piece[unknown] = len(memory) + np.arange(len(unknown))
+        self._memory = pa.concat_tables([memory, self._ask_library(pieces.take(unknown))])
+        return self._memory["ids"].take(row_of_piece).combine_chunks()
+
+    def _ask_library(self, pieces: pa.Array) -> pa.Table:
+        def encoded(some: pa.Array) -> pa.RecordBatch:
+            texts = some.to_numpy(zero_copy_only=False).tolist()
+            results = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+            return pa.record_batch([some, [result.ids for result in results]], _MEMORY)
+
+        calls = (pieces[first : first + _PIECES_PER_CALL] for first in range(0, len(pieces), _PIECES_PER_CALL))
+        return pa.Table.from_batches(map(encoded, calls), _MEMORY).combine_chunks()
 
     def _safe_cuts(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """Mark where white space follows something else, and where punctuation follows a letter or digit."""
