@@ -253,7 +253,7 @@ def _pack_column(column: pa.Array | np.ndarray) -> bytes:
     if isinstance(column, pa.Array):
         nothing, line_feed = pa.scalar("", column.type), pa.scalar("\n", column.type)
         lines = pc.binary_join_element_wise(column, nothing, line_feed).buffers()[2]
-        return _STRINGS + zstandard.compress(lines or b"", 1)
+        return _STRINGS + zstandard.compress(lines or b"", 3)
     planes = np.ascontiguousarray(column).view(np.uint8).reshape(-1, column.itemsize).T
     return column.dtype.char.encode() + zstandard.compress(np.ascontiguousarray(planes).ravel(), 1)
 
