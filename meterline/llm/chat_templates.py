@@ -60,8 +60,10 @@ class Template:
 
     def _control_pattern(self, escapes: str) -> str:
         """Captures the first character of a control that has at least ``escapes`` after it."""
-        starts = (rf"{re.escape(control[0])}(?={escapes}\\*+{re.escape(control[1:])})" for control in self.controls)
-        return f"({'|'.join(starts)})"
+        firsts = re.escape("".join(sorted({control[0] for control in self.controls})))
+        halves = (map(re.escape, (control[0], control[1:])) for control in self.controls)
+        rests = "|".join(rf"(?<={first}){escapes}\\*+{rest}" for first, rest in halves)
+        return f"([{firsts}])(?={rests})"
 
     def _parse_turn(self, piece: Column) -> Column:
         def turn(role: Column, text: Column) -> Column:
@@ -98,11 +100,11 @@ def format_chats(
     loss_roles: Sequence[str] = ("assistant",),
     segment_turns: int = SEGMENT_TURNS,
 ) -> DataFrame:
-    """Render the result of ``canonical_turns`` as ``conv_id, segment, text, loss_spans``.
+    """Render the result of ``canonical_turns`` as ``conv_id, turn_range, segment, text, loss_spans``.
 
     ``loss_spans`` are the ``start`` and exclusive ``end``, in code points, of each text of the ``loss_roles``.
-    A conversation is cut into segments of at most ``segment_turns`` turns and turn numbers, so that a
-    huge one fills neither one row nor one task. Its text is that of its segments, sorted by ``segment``.
+    So that a huge conversation fills neither one task nor one row, it is cut into ranges of ``segment_turns``
+    turn numbers, and these into segments of at most so many turns. Sorted by both, the rows give its text.
 
     Records follow each other by ``turn``, null last, and tied ones by role and text. Repeated records are
     repeated turns, a null ``conv_id`` is a conversation like any other, and a record without turns adds nothing.
@@ -123,14 +125,13 @@ def format_chats(
         template.escape(F.col("content.text")).alias("body"),
         template.closing(role).alias("closing"),
     ).withColumn("piece", F.concat("opening", "body", "closing"))
-    chunk = F.floor((F.row_number().over(in_range.orderBy("position")) - 1) / segment_turns)
-    placed = rendered.withColumns({"chunk": chunk, "length": F.length("piece")}).withColumn(
-        "start", sum_before("length", [*keys, "chunk"], ["position"]) + F.length("opening")
+    segment = F.floor((F.row_number().over(in_range.orderBy("position")) - 1) / segment_turns)
+    placed = rendered.withColumns({"segment": segment, "length": F.length("piece")}).withColumn(
+        "start", sum_before("length", [*keys, "segment"], ["position"]) + F.length("opening")
     )
 
     span = F.struct("start", (F.col("start") + F.length("body")).alias("end"))
-    segments = placed.groupBy(*keys, "chunk").agg(
+    return placed.groupBy(*keys, "segment").agg(
         F.array_join(F.sort_array(F.collect_list(F.struct("position", "piece")))["piece"], "").alias("text"),
         F.sort_array(F.collect_list(F.when(F.col("learned"), span))).alias("loss_spans"),
     )
-    return segments.select("conv_id", F.struct("turn_range", "chunk").alias("segment"), "text", "loss_spans")

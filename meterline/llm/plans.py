@@ -4,6 +4,7 @@ Each returns one row per document, with digests in place of bulky outputs so tha
 """
 
 import os
+from collections.abc import Sequence
 from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,10 +12,10 @@ from pyspark.sql import functions as F
 
 from meterline.llm import identifiers, katz
 from meterline.llm.chat_layouts import canonical_turns
-from meterline.llm.chat_templates import BRACKET_TEMPLATE, Template, format_chats
+from meterline.llm.chat_templates import BRACKET_TEMPLATE, SEGMENT_TURNS, Template, format_chats
 from meterline.llm.decontamination import find_contamination
 from meterline.llm.exact_duplicates import build_index
-from meterline.llm.frames import whole_text
+from meterline.llm.frames import broadcast_if_small, stored, whole_text
 from meterline.llm.language import identify_languages, train_language_model
 from meterline.llm.mixing import Mix, cycling_weights, plan_mix
 from meterline.llm.near_duplicates import find_near_duplicates
@@ -22,6 +23,7 @@ from meterline.llm.privacy import find_private_spans, revealing_terms
 from meterline.llm.sharding import record_size, write_shuffled_shards
 from meterline.llm.shingles import Similarity
 from meterline.llm.token_files import Packing, read_token_documents, write_token_files
+from meterline.operators.groups import join_groups
 from meterline.storage.paths import PathLike, StoragePath
 from meterline.storage.scratch import scratch_folder
 
@@ -48,30 +50,19 @@ def chat_digests(turns: DataFrame, template: Template = BRACKET_TEMPLATE) -> Dat
     """Format rows of ``conv_id, turn, role, text``, and describe each conversation from its formatted text alone.
 
     A SHA-256 cannot be made from parts, so this report, unlike the formatting, joins a conversation's segments.
+    Only those of a conversation that spans several ranges of turns have to be shuffled for that.
     """
     message = F.struct(*(F.col(name).cast("string").alias(name) for name in ("role", "text")))
-    segments = format_chats(canonical_turns(turns.select("conv_id", "turn", message.alias("record"))), template)
-    parsed = segments.withColumn("turns", template.parse(F.col("text")))
-    lines = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
-    read_back = F.struct(
-        "segment",
-        F.array_join(lines, "").alias("turns"),
-        template.masked_text(F.col("text"), F.col("loss_spans")).alias("loss"),
-    )
-    whole = parsed.groupBy("conv_id").agg(
-        F.sum(F.size("turns")).alias("n_turns"),
-        F.sum(F.length("text")).alias("formatted_chars"),
-        F.sort_array(F.collect_list(read_back)).alias("parts"),
-    )
-    loss = F.array_join("parts.loss", "")
-    return whole.select(
-        "conv_id",
-        "n_turns",
-        F.sha2(F.array_join("parts.turns", ""), 256).alias("turns_sha256"),
-        F.length(loss).cast("long").alias("loss_chars"),
-        F.sha2(loss, 256).alias("loss_sha256"),
-        "formatted_chars",
-    )
+    canonical = canonical_turns(turns.select("conv_id", "turn", message.alias("record")))
+    in_first_range = F.col("turn").between(0, SEGMENT_TURNS - 1).eqNullSafe(True)
+    spread = broadcast_if_small(stored(turns.where(~in_first_range).select("conv_id").distinct(), "long-chats"), 16)
+
+    def digests(how: str, *keys: str) -> DataFrame:
+        segments = format_chats(join_groups(canonical, spread, ["conv_id"], how), template)
+        return _read_back(segments, template, keys)
+
+    compact = digests("left_anti", "conv_id", "turn_range")
+    return compact if spread.isEmpty() else compact.union(digests("left_semi", "conv_id"))
 
 
 def token_digests(docs: DataFrame, folder: PathLike | None = None) -> DataFrame:
@@ -174,3 +165,28 @@ def shuffled_shards(spark: SparkSession, data_dir: PathLike) -> DataFrame:
         "slot",
         F.lit(None).cast("int").alias("grown_shard"),
     )
+
+
+def _read_back(segments: DataFrame, template: Template, keys: Sequence[str]) -> DataFrame:
+    parsed = segments.withColumn("turns", template.parse(F.col("text")))
+    lines = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
+    read_back = F.struct(
+        "turn_range",
+        "segment",
+        F.array_join(lines, "").alias("turns"),
+        template.masked_text(F.col("text"), F.col("loss_spans")).alias("loss"),
+    )
+    whole = parsed.groupBy(*keys).agg(
+        F.sum(F.size("turns")).alias("n_turns"),
+        F.sum(F.length("text")).alias("formatted_chars"),
+        F.sort_array(F.collect_list(read_back)).alias("parts"),
+    )
+    loss = F.array_join("parts.loss", "")
+    return whole.select(
+        "conv_id",
+        "n_turns",
+        F.sha2(F.array_join("parts.turns", ""), 256).alias("turns_sha256"),
+        F.length(loss).cast("long").alias("loss_chars"),
+        F.sha2(loss, 256).alias("loss_sha256"),
+        "formatted_chars",
+    )

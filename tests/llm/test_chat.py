@@ -92,11 +92,17 @@ def test_a_huge_conversation_is_cut_into_bounded_segments_in_order(spark):
     numbers = [-3, *range(20), *[25] * 9, None, None]
     rows = [(None, number, [("assistant", f"{place:02d}")]) for place, number in enumerate(numbers)]
     segments = format_chats(spark.createDataFrame([*rows[::-1], (5, 0, None)], CANONICAL), segment_turns=4)
-    ordered = segments.orderBy("segment").collect()
+    ordered = segments.orderBy("turn_range", "segment").collect()
     assert max(len(row.loss_spans) for row in ordered) == 4
     assert [int(row.text[start:end]) for row in ordered for start, end in row.loss_spans] == list(range(len(numbers)))
 
 
+def test_ordinary_conversations_are_shuffled_once_and_never_meet_python(spark, capsys):
+    chat_digests(frame(spark, [(1, 0, "user", "Q"), (1, 1, "assistant", "A")], TURN)).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange hashpartitioning") == 1 and "Python" not in plan
+
+
 def test_no_conversations_give_no_rows(spark):
     assert chat_digests(frame(spark, [], TURN)).collect() == []
 
