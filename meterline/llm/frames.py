@@ -51,8 +51,9 @@ def wrapped(docs: DataFrame, *more_key_columns: str) -> DataFrame:
 
 def keep_once(docs: DataFrame, report: DataFrame) -> DataFrame:
     """The documents that ``report`` marks as ``kept``. Of repeated rows one stays."""
-    keys = report.where("kept").select("row_key")
-    return wrapped(docs).dropDuplicates(["row_key"]).join(keys, "row_key", "left_semi").select("row.*")
+    # Spark would push a semi-join below the aggregation, where the two no longer share one shuffle.
+    keys = report.where("kept").select("row_key").distinct()
+    return wrapped(docs).dropDuplicates(["row_key"]).join(keys, "row_key").select("row.*")
 
 
 def repeat_rows(rows: DataFrame, times: str) -> DataFrame:
