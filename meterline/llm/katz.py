@@ -33,7 +33,7 @@ from meterline.llm import packed
 from meterline.llm.frames import whole_text
 from meterline.llm.packed import BLOCKS, FAN_OUT, SHARD_ENTRIES, Block, Question, Routing, ShardedTable
 from meterline.llm.tasks import Columns, map_texts
-from meterline.llm.words import bounds_of, distinct, split_words
+from meterline.llm.words import bounds_of, distinct, ranked, split_words
 from meterline.storage.paths import PathLike, StoragePath
 from meterline.storage.scratch import ScratchTable
 
@@ -266,25 +266,30 @@ def _tokenize(chunk: pa.Table) -> Columns:
 
 
 def _count_block(length: int, routing: Routing, block: Block) -> Columns:
-    _, _, lengths, learned, *_ = block
-    distances = range(length - 1, -1, -1)
-    gram_of_token = _gram_of_token(distances, block)
+    vocabulary, _, lengths, learned, *_ = block
+    words, gram_of_token = _grams(range(length - 1, -1, -1), block)
     counts = np.bincount(gram_of_token[np.repeat(learned, lengths)])
     seen = np.flatnonzero(counts)
-    return packed.deal([_spell(distances, block, _examples(gram_of_token)[seen]), counts[seen]], routing)
+    return packed.deal([_spell(vocabulary, [column[seen] for column in words]), counts[seen]], routing)
 
 
 def _gram_keys(distances: Sequence[int], block: Block) -> pa.Array:
-    """The block's distinct n-grams, in the order in which ``_gram_of_token`` numbers them."""
-    return _spell(distances, block, _examples(_gram_of_token(distances, block)))
+    return _spell(block[0], _grams(distances, block)[0])
 
 
 def _gram_of_token(distances: Sequence[int], block: Block) -> np.ndarray:
-    """Number the distinct n-grams that the words at ``distances`` before each token form."""
-    numbers = np.zeros(len(block[1]), np.int64)
-    for distance in distances:
-        _, numbers = distinct(numbers * len(block[0]) + _words_before(distance, block))
-    return numbers
+    return _grams(distances, block)[1]
+
+
+def _grams(distances: Sequence[int], block: Block) -> tuple[list[np.ndarray], np.ndarray]:
+    """The distinct n-grams of the words at ``distances`` before a token, a column per word, and each token's."""
+    size = len(block[0])
+    words, gram_of_token = [np.arange(size)], _words_before(distances[0], block)
+    for distance in distances[1:]:
+        pairs, gram_of_token = ranked(gram_of_token.astype(np.int64) * size + _words_before(distance, block))
+        shorter = pairs // size
+        words = [*(column[shorter] for column in words), pairs - shorter * size]
+    return words, gram_of_token
 
 
 def _words_before(distance: int, block: Block) -> np.ndarray:
@@ -296,17 +301,8 @@ def _words_before(distance: int, block: Block) -> np.ndarray:
     return words
 
 
-def _examples(numbers: np.ndarray) -> np.ndarray:
-    """A position of each of the numbers 0, 1, 2, ..."""
-    positions = np.empty(numbers.max() + 1, np.int64)
-    positions[numbers] = np.arange(len(numbers))
-    return positions
-
-
-def _spell(distances: Sequence[int], block: Block, positions: np.ndarray) -> pa.Array:
-    vocabulary = block[0]
-    words = (vocabulary.take(_words_before(distance, block)[positions]) for distance in distances)
-    return pc.binary_join_element_wise(*words, pa.scalar(" ", vocabulary.type))
+def _spell(vocabulary: pa.Array, words: Sequence[np.ndarray]) -> pa.Array:
+    return pc.binary_join_element_wise(*map(vocabulary.take, words), pa.scalar(" ", vocabulary.type))
 
 
 def _without_first(grams: pa.Array) -> tuple[pa.Array, np.ndarray]:

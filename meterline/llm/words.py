@@ -20,6 +20,7 @@ _ASCII_LOWER = bytes.maketrans(string.ascii_uppercase.encode(), string.ascii_low
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 # Longer strings are rare, and quicker to hash one at a time.
 _SHORT_STRING_BYTES = 64
+_STRINGS_IN_CACHE = 1 << 14
 
 
 @dataclass(frozen=True)
@@ -84,9 +85,22 @@ def distinct(values: pa.Array | np.ndarray) -> tuple[pa.Array, np.ndarray]:
 
 def sorted_distinct(values: np.ndarray) -> np.ndarray:
     ordered = np.sort(values)
-    is_new = np.ones(len(ordered), bool)
-    np.not_equal(ordered[1:], ordered[:-1], out=is_new[1:])
-    return ordered[is_new]
+    return ordered[_opens_run(ordered)]
+
+
+def ranked(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct ones of non-negative integers in ascending order, and the index of each value among them.
+
+    Where a value and its position fit into one integer, a plain sort is several times as quick as an indirect one.
+    """
+    bits = len(values).bit_length()
+    if int(values.max(initial=0)).bit_length() + bits > 63:
+        return np.unique(values, return_inverse=True)
+    tagged = np.sort(values << bits | np.arange(len(values)))
+    ordered = tagged >> bits
+    is_new, ranks = _opens_run(ordered), np.empty(len(values), np.int32)
+    ranks[tagged & ((1 << bits) - 1)] = np.cumsum(is_new, dtype=np.int32) - 1
+    return ordered[is_new], ranks
 
 
 def bounds_of(sizes: np.ndarray | list[int]) -> np.ndarray:
@@ -109,7 +123,8 @@ def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
 
 def string_bytes(strings: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all strings, and the bounds of each string in them. Null is empty."""
-    strings = strings.cast(pa.large_string()).fill_null("")
+    strings = strings.cast(pa.large_string())
+    strings = strings.fill_null("") if strings.null_count else strings
     if isinstance(strings, pa.ChunkedArray):
         strings = strings.combine_chunks()
     if not len(strings):
@@ -137,6 +152,11 @@ def scramble(values: np.ndarray) -> np.ndarray:
 
 def hash_strings(strings: pa.Array) -> np.ndarray:
     """An unsigned 64-bit hash of each string. Short ones are folded together, eight bytes at a time."""
+    firsts = range(0, max(len(strings), 1), _STRINGS_IN_CACHE)
+    return np.concatenate([_hash_some(strings[first : first + _STRINGS_IN_CACHE]) for first in firsts])
+
+
+def _hash_some(strings: pa.Array) -> np.ndarray:
     data, offsets = string_bytes(strings)
     eight_bytes_at = np.ndarray(len(data) + 1, "<u8", np.append(data, np.zeros(8, np.uint8)), strides=(1,))
     lengths = np.diff(offsets)
@@ -153,6 +173,12 @@ def hash_strings(strings: pa.Array) -> np.ndarray:
     return hashes
 
 
+def _opens_run(ordered: np.ndarray) -> np.ndarray:
+    is_new = np.ones(len(ordered), bool)
+    np.not_equal(ordered[1:], ordered[:-1], out=is_new[1:])
+    return is_new
+
+
 def _count_terms(chunk: pa.Table) -> list:
     words, terms, term_of_word = split_terms(chunk["text"])
     groups, group_of_text = distinct(chunk["group"].combine_chunks())

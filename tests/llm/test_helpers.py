@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from meterline.llm import frames, packed
 from meterline.llm.components import connected_components
 from meterline.llm.tasks import text_chunks
-from meterline.llm.words import hash_strings, split_words
+from meterline.llm.words import hash_strings, ranked, split_words
 from meterline.schemas import record
 from tests.llm.samples import texts_column, words_of
 from tests.samples import frame, rows_of
@@ -37,6 +37,13 @@ def test_a_hash_depends_on_all_of_a_string_and_on_nothing_around_it():
     assert list(hash_strings(pa.array(strings[::-1])[1:])) == list(hashes[::-1][1:])
 
 
+@given(st.lists(st.integers(0, 9) | st.integers(0, 2**63 - 1)))
+@settings(max_examples=200)
+def test_ranks_lead_back_to_the_values(numbers):
+    values, ranks = ranked(np.array(numbers, np.int64))
+    assert (values.tolist(), values[ranks].tolist()) == (sorted(set(numbers)), numbers)
+
+
 def test_chunks_keep_every_row_and_end_once_they_are_full():
     texts = ["x" * size for size in (10, 5_000, 0, 400, 400, 400, 90_000, 1)]
     batches = pa.table({"text": texts}).to_batches(3)
@@ -71,6 +78,14 @@ def test_only_a_side_that_is_measured_to_be_small_is_broadcast(spark):
     assert is_hinted(8) and not is_hinted(frames.BROADCAST_BYTES // 1_000)
 
 
+def test_keeping_documents_shuffles_them_once(spark, with_settings, capsys):
+    with_settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    docs = spark.range(9).selectExpr("id AS doc_id", "string(id) AS text")
+    frames.keep_once(docs, docs.select(frames.row_key(), F.expr("doc_id > 3 AS kept"))).explain()
+    one_for_each_side = 2
+    assert capsys.readouterr().out.count("Exchange ") == one_for_each_side
+
+
 def test_components_of_a_shuffled_chain_and_a_hub(spark):
     chain = random.Random(1).sample(range(1, 65), 64)
     pairs = [*zip(chain, chain[1:]), *((500, spoke) for spoke in range(100, 400)), (901, 900), (901, 900)]
