@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterline.llm.frames import broadcast_if_few, store
+from meterline.llm.frames import fits_broadcast, join_salted, store
 from meterline.operators.groups import join_groups
 
 
@@ -42,4 +42,6 @@ def _small_star(links: DataFrame, count: int) -> DataFrame:
 
 def _with_least_root(links: DataFrame, end: str, count: int) -> DataFrame:
     least = links.groupBy(F.col("node").alias(end)).agg(F.min("root").alias("least"))
-    return join_groups(links, broadcast_if_few(least, count, 32), [end])
+    if fits_broadcast(count, 32):
+        return join_groups(links, F.broadcast(least), [end])
+    return join_salted(links, least, [end])

@@ -13,9 +13,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterline.llm.frames import WHITE_SPACE, broadcast_if_small, keep_once, row_key, store, stored, whole_text
+from meterline.llm.frames import WHITE_SPACE, join_salted, keep_once, look_up, row_key, store, stored, whole_text
 from meterline.operators.columns import with_columns_once
-from meterline.operators.groups import join_groups
 
 KEY_BITS = 60
 BUCKET_KEYS = 1024
@@ -46,7 +45,7 @@ class HashIndex:
         Of equal texts, the row with the most code points in its original text stays, and then the one
         with the least id. Repeated rows count in ``group_size`` and are all reported as kept or not.
         """
-        found = join_groups(self.probes, self.chains, _ENTRY, "inner")
+        found = join_salted(self.probes, self.chains, _ENTRY, "inner")
         return found.select(
             "row_key.doc_id",
             F.col("keeper.row_key.doc_id").alias("keep_id"),
@@ -65,13 +64,11 @@ def build_index(docs: DataFrame, bucket_keys: int = BUCKET_KEYS, key_bits: int =
     keys = store(keyed.groupBy("key").agg(F.count("*").alias("key_rows")), "index-keys")
     global_depth, directory = _grow_directory(keys.rows, bucket_keys, key_bits)
 
-    shared_keys = broadcast_if_small(keys.rows.where("key_rows > 1"), 16)
-    probes = (
-        keyed.join(shared_keys, "key", "left")
-        .withColumn("content", F.when(F.isnotnull("key_rows"), F.col("content")))
-        .withColumn("slot", F.shiftright("key", key_bits - global_depth))
-        .join(broadcast_if_small(directory.select("slot", "bucket"), 16), "slot")
-    )
+    slot = F.shiftright("key", key_bits - global_depth)
+    census = keys.rows.select("key", slot.alias("slot"), F.col("key_rows").alias("count"))
+    counted = look_up(keyed, keys.rows.where("key_rows > 1"), ["key"], 16, census=census)
+    slotted = counted.withColumns({"content": F.when(F.isnotnull("key_rows"), F.col("content")), "slot": slot})
+    probes = look_up(slotted, directory.select("slot", "bucket"), ["slot"], 16, "inner", census)
     probes = stored(probes.drop("slot"), "index-probes")
     keys.release()
     return HashIndex(global_depth, directory, stored(_chains(probes), "index-chains"), probes)

@@ -17,6 +17,11 @@ ROW_KEY_TYPE = "struct<no_id:boolean,doc_id:bigint,content:bigint>"
 BROADCAST_BYTES = 32 << 20
 _HASH_TABLE_BYTES_PER_ROW = 32
 
+# A key with fewer rows is not worth spreading over several tasks.
+ROWS_PER_SALT = 1 << 14
+# Hot keys are found by counting rows in so many hash slots, which bounds the counts and their broadcast.
+_KEY_SLOTS = 1 << 16
+
 # Once a step's rows are in a table its shuffle files are useless, but Spark would keep them until the
 # application's next garbage collection.
 _FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
@@ -72,9 +77,57 @@ def broadcast_if_small(rows: DataFrame, row_bytes: Column | int) -> DataFrame:
     return F.broadcast(rows) if hash_table_bytes(rows, row_bytes) <= BROADCAST_BYTES else rows
 
 
+def fits_broadcast(most_rows: int, row_bytes: int) -> bool:
+    return most_rows * (row_bytes + _HASH_TABLE_BYTES_PER_ROW) <= BROADCAST_BYTES
+
+
 def broadcast_if_few(rows: DataFrame, most_rows: int, row_bytes: int) -> DataFrame:
     """Like ``broadcast_if_small``, for rows of a fixed width whose number has been counted or bounded."""
-    return F.broadcast(rows) if most_rows * (row_bytes + _HASH_TABLE_BYTES_PER_ROW) <= BROADCAST_BYTES else rows
+    return F.broadcast(rows) if fits_broadcast(most_rows, row_bytes) else rows
+
+
+def look_up(
+    rows: DataFrame,
+    per_key: DataFrame,
+    keys: Sequence[str],
+    row_bytes: Column | int,
+    how: str = "left",
+    census: DataFrame | None = None,
+) -> DataFrame:
+    """Join rows to a stored table with one row per key: broadcast if it is measured to be small, else salted."""
+    if hash_table_bytes(per_key, row_bytes) <= BROADCAST_BYTES:
+        return join_groups(rows, F.broadcast(per_key), keys, how)
+    return join_salted(rows, per_key, keys, how, census)
+
+
+def join_salted(
+    rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "left", census: DataFrame | None = None
+) -> DataFrame:
+    """Like ``join_groups``, but hot keys are spread whether or not adaptive execution would notice them.
+
+    The rows of a slot with over four times the mean load get one of several salts, and that slot's part of
+    ``per_key`` is repeated for each, so this side grows by about a quarter at most. A salt follows from the
+    row's input partition: equal rows are spread too, and a retried task deals its rows as before.
+
+    A ``census`` of the keys with their ``count`` of rows saves a pass over ``rows``.
+    """
+    slot = F.pmod(F.xxhash64(*keys), F.lit(_KEY_SLOTS))
+    census = rows.select(*keys, F.lit(1).alias("count")) if census is None else census
+    loads = stored(census.groupBy(slot.alias("key_slot")).agg(F.sum("count").alias("load")), "key-loads")
+    total, greatest = (figure or 0 for figure in loads.agg(F.sum("load"), F.max("load")).first())
+    fair_load = max(ROWS_PER_SALT, 4 * total // _KEY_SLOTS)
+    if greatest <= fair_load:
+        return join_groups(rows, per_key, keys, how)
+    hot = loads.where(F.col("load") > fair_load).select("key_slot", F.ceil(F.col("load") / fair_load).alias("salts"))
+    salts = F.coalesce("salts", F.lit(1))
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        slotted = side.withColumn("key_slot", slot).join(F.broadcast(hot), "key_slot", "left")
+        return slotted.withColumn("salt", salt).drop("key_slot", "salts")
+
+    spread = salted(rows, F.pmod(F.spark_partition_id(), salts))
+    repeated = salted(per_key, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return join_groups(spread, repeated, [*keys, "salt"], how).drop("salt")
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:

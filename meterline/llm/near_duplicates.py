@@ -29,7 +29,9 @@ from meterline.llm.frames import (
     ROW_KEY_TYPE,
     broadcast_if_few,
     broadcast_if_small,
+    join_salted,
     keep_once,
+    look_up,
     row_key,
     store,
     stored,
@@ -39,7 +41,6 @@ from meterline.llm.frames import (
 from meterline.llm.shingles import Similarity, band_keys, linked_texts, shingle_sets, sketch_sets
 from meterline.llm.tasks import Columns, map_groups, map_texts
 from meterline.llm.words import owners_of
-from meterline.operators.groups import join_groups
 
 BLOCK_TEXTS = 256
 
@@ -75,7 +76,7 @@ def find_near_duplicates(
     kept_rows = nodes.select(F.col("node").alias("root"), F.col("row_key").alias("keeper")).join(small(roots), "root")
     keeper = F.coalesce("keeper", "row_key")
     keeper_of_text = nodes.join(small(kept_rows), "node", "left").select("digest", keeper.alias("keeper"))
-    return join_groups(sketches, keeper_of_text, ["digest"]).select(
+    return join_salted(sketches, keeper_of_text, ["digest"]).select(
         "row_key.doc_id",
         "n_shingles",
         keeper["doc_id"].alias("component_id"),
@@ -94,7 +95,7 @@ def _candidates(nodes: DataFrame, texts: DataFrame, block_texts: int) -> DataFra
     bands = nodes.select("node", "row_key", "n_shingles", F.explode("bands").alias("band"))
     buckets = bands.groupBy("band").agg(F.min("node").alias("group"), F.count("*").alias("size"))
     shared = stored(buckets.where("size > 1").drop("size"), "buckets")
-    members = bands.join(broadcast_if_small(shared, 16), "band").groupBy("node", "row_key", "n_shingles")
+    members = look_up(bands, shared, ["band"], 16, "inner").groupBy("node", "row_key", "n_shingles")
     members = stored(members.agg(F.collect_set("group").alias("groups")), "memberships")
     with_text = texts.join(broadcast_if_small(members, 128 + 8 * F.size("groups")), "row_key").drop("row_key")
     places = F.least(F.ceil(F.col("n_shingles") / _SHINGLES_PER_PLACE), F.lit(block_texts))

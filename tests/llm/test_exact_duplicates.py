@@ -53,5 +53,10 @@ def test_one_row_of_each_group_stays(spark):
     assert kept == Counter(docs[0] for docs in groups_by_hand().values())
 
 
+def test_the_same_rows_stay_when_nothing_fits_a_broadcast(spark, without_broadcasts):
+    kept = docs_in(drop_exact_duplicates(documents(spark, DOCS)))
+    assert kept == Counter(docs[0] for docs in groups_by_hand().values())
+
+
 def test_no_documents_give_an_empty_index(spark):
     assert not docs_in(drop_exact_duplicates(documents(spark, [])))

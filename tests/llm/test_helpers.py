@@ -5,6 +5,7 @@ from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -13,8 +14,9 @@ from meterline.llm import frames, packed
 from meterline.llm.components import connected_components
 from meterline.llm.tasks import text_chunks
 from meterline.llm.words import hash_strings, ranked, split_words
+from meterline.operators.groups import join_groups
 from meterline.schemas import record
-from tests.llm.samples import texts_column, words_of
+from tests.llm.samples import bag, texts_column, words_of
 from tests.samples import frame, rows_of
 
 TEXTS = st.lists(st.none() | st.text("aZÉ🚕. \t\n\v\x1c\u00a0"), max_size=6)
@@ -78,6 +80,22 @@ def test_only_a_side_that_is_measured_to_be_small_is_broadcast(spark):
     assert is_hinted(8) and not is_hinted(frames.BROADCAST_BYTES // 1_000)
 
 
+@pytest.mark.parametrize("how", ["left", "inner", "left_semi"])
+def test_a_salted_join_equals_a_plain_one(spark, without_broadcasts, how):
+    rare_hot_unmatched_or_null = "CASE id % 4 WHEN 0 THEN id WHEN 1 THEN 3 WHEN 2 THEN -1 END AS k"
+    rows = spark.range(0, 600, 1, 6).selectExpr("id", rare_hot_unmatched_or_null)
+    per_key = spark.range(300).selectExpr("nullif(id, 0) AS k", "-id AS value")
+    assert bag(frames.look_up(rows, per_key, ["k"], 16, how)) == bag(join_groups(rows, per_key, ["k"], how))
+
+
+def test_a_salted_join_spreads_equal_rows_of_a_hot_key(spark, without_broadcasts, with_settings):
+    with_settings({"spark.sql.adaptive.enabled": "false"})
+    rows = spark.range(0, 3_200, 1, 32).selectExpr("IF(id % 10 = 0, id, 1) AS k")
+    joined = frames.join_salted(rows, spark.range(3_200).toDF("k"), ["k"])
+    loads = bag(joined.select(F.spark_partition_id().alias("task"))).values()
+    assert sum(loads) == 3_200 and max(loads) < 3_200 / 3
+
+
 def test_keeping_documents_shuffles_them_once(spark, with_settings, capsys):
     with_settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     docs = spark.range(9).selectExpr("id AS doc_id", "string(id) AS text")

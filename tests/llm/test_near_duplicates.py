@@ -66,6 +66,12 @@ def test_classes_equal_those_of_comparing_all_pairs(spark):
     assert bag(found, "doc_id", "n_shingles", "component_id") == classes_by_hand(docs, 85)
 
 
+def test_classes_are_the_same_when_nothing_fits_a_broadcast(spark, without_broadcasts):
+    docs = [*families(), *(Doc(number, prose("copied", 30) if number % 2 else "") for number in range(80))]
+    found = find_near_duplicates(documents(spark, docs))
+    assert bag(found, "doc_id", "n_shingles", "component_id") == classes_by_hand(docs, 80)
+
+
 def test_crowded_groups_lose_no_link_and_fill_no_tile(spark, monkeypatch):
     base, passage = prose("crowd", 150), prose("passage", 80)
     texts = [edited(base, number, 2 + number % 3) for number in range(120)]

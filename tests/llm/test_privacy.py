@@ -87,6 +87,15 @@ def test_terms_are_removed_or_generalised_and_clean_documents_stay(spark):
     }
 
 
+def test_the_same_terms_go_when_nothing_fits_a_broadcast(spark, without_broadcasts):
+    changes = docs_in(sanitise(documents(spark, people())))
+    assert changes.total() == len(people())
+    assert {doc.text for doc in changes - Counter(people())} == {
+        *(f"Note n{n}: the  of [WORD] writes from [EMAIL]" for n in range(5)),
+        "the copied quux of [EMAIL]",
+    }
+
+
 def test_a_strict_policy_also_changes_documents_without_the_entity(spark):
     texts = {doc.text for doc in docs_in(sanitise(documents(spark, people()), Policy(everywhere=True)))}
     assert "the road to [WORD]" in texts
