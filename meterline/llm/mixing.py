@@ -12,34 +12,36 @@ text and source are drawn together, like one document of their joint size.
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterline.llm.frames import (
     WHITE_SPACE,
     broadcast_if_small,
+    look_up,
     repeat_rows,
     row_key,
     stored,
-    sum_before,
     whole_text,
     with_prefix_sums,
     wrapped,
 )
-from meterline.operators.groups import join_groups
+from meterline.operators.groups import number_rows
 
-# Expected copies are summed as decimals, so that no result depends on the order of additions.
+# Expected copies and weights are summed as decimals, so that no result depends on the order of additions.
 _DIGITS = 9
 _COPIES = f"decimal(16,{_DIGITS})"
+_WEIGHT = "decimal(38,18)"
 
 
 @dataclass(frozen=True)
 class Mix:
     """What to draw.
 
-    ``weight`` is evaluated on a table with one row per ``source`` and its ``source_size`` in words; a null
-    or negative weight is 0. The sources share ``fraction`` of all words by weight. A target stops at
-    ``max_epochs`` times its source's size, and the excess goes to the other sources, again by weight.
+    ``weight`` is evaluated on a table with one row per ``source``, its ``source_size`` in words and its
+    ``source_rank`` from 1 by code point, null last; a null or negative weight is 0. The sources share
+    ``fraction`` of all words by weight. A target stops at ``max_epochs`` times its source's size, and the
+    excess goes to the other sources, again by weight.
     """
 
     weight: Column
@@ -56,7 +58,7 @@ def fixed_weights(weights: Mapping[str | None, float]) -> Column:
 
 def cycling_weights(period: int = 3) -> Column:
     """Weights 1, 2, ... ``period``, 1, 2, ... for the sources in order of code points, null last."""
-    return (F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last())) - 1) % period + 1
+    return (F.col("source_rank") - 1) % period + 1
 
 
 def plan_mix(docs: DataFrame, mix: Mix) -> DataFrame:
@@ -75,22 +77,29 @@ def mix_documents(docs: DataFrame, mix: Mix) -> DataFrame:
 def source_targets(sources: DataFrame, mix: Mix) -> DataFrame:
     """Add ``target`` to the table of ``source`` and ``source_size``, which has one row per source.
 
-    Resharing ends at some level of words per weight, with the sources of least capacity per weight full.
-    Taking any other number of those for full gives a lower level, so the true one is the greatest.
+    No task sees all sources, so there may be as many as there are hosts in a crawl.
     """
-    everything = Window.partitionBy()
-    order = [F.try_divide("capacity", "weight").asc_nulls_last(), F.col("source")]
-    weight_so_far = F.sum("weight").over(Window.orderBy(F.desc("place")))
-    weighed = sources.withColumn("weight", F.greatest(mix.weight.cast("double"), F.lit(0.0)))
-    ranked = weighed.withColumn("capacity", F.col("source_size") * mix.max_epochs).withColumns(
-        {
-            "place": F.row_number().over(Window.orderBy(*order)),
-            "unshared": F.sum("source_size").over(everything) * mix.fraction - sum_before("capacity", [], order),
-        }
-    )
-    levels = ranked.withColumn("level", F.try_divide("unshared", weight_so_far))
-    share = F.coalesce(F.max("level").over(everything) * F.col("weight"), F.lit(0.0))
-    return levels.select("source", "source_size", F.least(F.col("capacity").cast("double"), share).alias("target"))
+    ranked = number_rows(sources.withColumn("unnamed", F.isnull("source")), [], ["unnamed", "source"], "source_rank")
+    weight, capacity = F.greatest(mix.weight.cast("double"), F.lit(0.0)), F.col("source_size") * mix.max_epochs
+    weighed = stored(ranked.withColumns({"weight": weight, "capacity": capacity}), "mix-weights")
+    share = F.col("weight") * _words_per_weight(weighed, mix.fraction)
+    return weighed.select("source", "source_size", F.least(F.col("capacity").cast("double"), share).alias("target"))
+
+
+def _words_per_weight(sources: DataFrame, fraction: float) -> float:
+    """Reshare what the full sources cannot take until no further one fills up.
+
+    This is Newton's method on a concave function, so few passes are needed however many sources fill.
+    """
+    level = 0.0
+    while True:
+        is_full = F.col("capacity") <= F.col("weight") * level
+        unshared = F.sum("source_size") * fraction - F.sum(F.when(is_full, F.col("capacity")).otherwise(0))
+        open_weight = F.sum(F.when(~is_full, F.col("weight").cast(_WEIGHT))).cast("double")
+        raised = sources.agg(F.try_divide(unshared, open_weight)).first()[0]
+        if raised is None or raised <= level:
+            return level
+        level = raised
 
 
 def _draw(docs: DataFrame, mix: Mix) -> DataFrame:
@@ -100,10 +109,9 @@ def _draw(docs: DataFrame, mix: Mix) -> DataFrame:
     units = units.withColumn("joint_size", F.col("size") * F.col("repeats"))
 
     sources = units.groupBy("source").agg(F.sum("joint_size").alias("source_size"))
-    targets = stored(source_targets(sources, mix), "mix-targets")
-    targets = broadcast_if_small(targets, 2 * F.coalesce(F.octet_length("source"), F.lit(0)) + 64)
+    target_bytes = 2 * F.coalesce(F.octet_length("source"), F.lit(0)) + 64
     rate = F.when(F.col("size") > 0, F.col("target") / F.col("source_size")).otherwise(0)
-    expected = join_groups(units, targets, ["source"]).withColumns(
+    expected = look_up(units, source_targets(sources, mix), ["source"], target_bytes).withColumns(
         {"expected": rate.cast(_COPIES), "lot": F.xxhash64(F.lit(mix.seed), "row_key")}
     )
 

@@ -41,6 +41,23 @@ def test_targets_equal_those_of_resharing_step_by_step(spark, fraction):
     assert found == pytest.approx(reshared_by_hand(sizes, weights, fraction * sum(sizes.values())))
 
 
+def test_sources_that_span_many_tasks_are_weighed_in_one_order(spark, with_settings):
+    with_settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    draw = random.Random(3)
+    sizes = {name: int(draw.lognormvariate(6, 2)) for name in [*(f"host{number:04d}" for number in range(2_000)), None]}
+    weights = {source: place % 3 + 1 for place, source in enumerate(sizes)}
+    sources = frame(spark, draw.sample(list(sizes.items()), len(sizes)), record(source="string", source_size="long"))
+    found = {row.source: row.target for row in source_targets(sources, Mix(cycling_weights())).collect()}
+    assert found == pytest.approx(reshared_by_hand(sizes, weights, sum(sizes.values())))
+
+
+def test_a_draw_is_the_same_when_nothing_fits_a_broadcast(spark, request):
+    docs, mix = documents(spark, skewed_corpus()), Mix(cycling_weights())
+    broadcast = bag(plan_mix(docs, mix))
+    request.getfixturevalue("without_broadcasts")
+    assert bag(plan_mix(docs, mix)) == broadcast
+
+
 def test_each_source_misses_its_target_by_less_than_its_largest_document(spark):
     rows = plan_mix(documents(spark, skewed_corpus()), Mix(cycling_weights())).collect()
     sizes = {row.source: row.source_size for row in rows}
