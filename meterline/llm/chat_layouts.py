@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType, VariantType
 
-from meterline.llm.frames import broadcast_if_small, stored
+from meterline.llm.frames import look_up, stored
 from meterline.operators.columns import with_columns_once
 
 _TURNS = "array<struct<role:string,text:string>>"
@@ -129,8 +129,9 @@ def canonical_turns(records: DataFrame, layouts: Sequence[Layout] = LAYOUTS) ->
 
     A null role or text becomes empty. A record that fits no layout stays, with null ``layout`` and ``turns``.
     """
-    catalogue = stored(schema_catalogue(records, layouts).select("fingerprint", "layout"), "chat-schemas")
-    assigned = _fingerprinted(records, layouts).join(broadcast_if_small(catalogue, 64), "fingerprint", "left")
+    catalogue = stored(schema_catalogue(records, layouts).drop("fields"), "chat-schemas")
+    census = catalogue.select("fingerprint", F.col("records").alias("count"))
+    assigned = look_up(_fingerprinted(records, layouts), catalogue.drop("records"), ["fingerprint"], 64, census=census)
     mapped = (F.when(F.col("layout") == layout.name, layout.turns(F.col("record"))) for layout in layouts)
     return assigned.select("conv_id", "turn", "fingerprint", "layout", F.coalesce(*mapped).alias("turns"))
 

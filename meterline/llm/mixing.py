@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from meterline.llm.frames import (
     WHITE_SPACE,
-    broadcast_if_small,
     look_up,
     repeat_rows,
     row_key,
@@ -69,8 +68,10 @@ def plan_mix(docs: DataFrame, mix: Mix) -> DataFrame:
 
 def mix_documents(docs: DataFrame, mix: Mix) -> DataFrame:
     """Each document as many times as ``plan_mix`` says."""
-    copies = stored(_draw(docs, mix).where("copies > 0").select("row_key", "copies"), "mix-copies")
-    drawn = wrapped(docs, "source").join(broadcast_if_small(copies, 96), "row_key")
+    draws = _draw(docs, mix)
+    copies = stored(draws.where("copies > 0").select("row_key", "copies"), "mix-copies")
+    census = draws.select("row_key", F.col("repeats").alias("count"))
+    drawn = look_up(wrapped(docs, "source"), copies, ["row_key"], 96, "inner", census)
     return repeat_rows(drawn, "copies").select("row.*")
 
 

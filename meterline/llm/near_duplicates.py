@@ -27,8 +27,8 @@ from meterline.llm import packed
 from meterline.llm.components import connected_components
 from meterline.llm.frames import (
     ROW_KEY_TYPE,
-    broadcast_if_few,
     broadcast_if_small,
+    fits_broadcast,
     join_salted,
     keep_once,
     look_up,
@@ -68,14 +68,12 @@ def find_near_duplicates(
     # Nodes are numbered in order of their ids, so the root of a component is the text that stays.
     nodes = stored(nodes.orderBy("row_key").withColumn("node", F.monotonically_increasing_id()), "distinct-texts")
 
-    candidates = store(_candidates(nodes, texts, block_texts), "candidates")
+    candidates = store(_candidates(nodes, texts, sketches, block_texts), "candidates")
     roots = _link_candidates(candidates.rows, similarity)
     candidates.release()
 
-    small = partial(broadcast_if_few, most_rows=roots.count(), row_bytes=128)
-    kept_rows = nodes.select(F.col("node").alias("root"), F.col("row_key").alias("keeper")).join(small(roots), "root")
     keeper = F.coalesce("keeper", "row_key")
-    keeper_of_text = nodes.join(small(kept_rows), "node", "left").select("digest", keeper.alias("keeper"))
+    keeper_of_text = nodes.join(_keepers(nodes, roots), "node", "left").select("digest", keeper.alias("keeper"))
     return join_salted(sketches, keeper_of_text, ["digest"]).select(
         "row_key.doc_id",
         "n_shingles",
@@ -90,14 +88,23 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     return keep_once(docs, find_near_duplicates(docs, similarity))
 
 
-def _candidates(nodes: DataFrame, texts: DataFrame, block_texts: int) -> DataFrame:
+def _keepers(nodes: DataFrame, roots: DataFrame) -> DataFrame:
+    """As a join side: each linked ``node`` with its ``keeper``, the row of its root. A root can have most nodes."""
+    rows = nodes.select(F.col("node").alias("root"), F.col("row_key").alias("keeper"))
+    if fits_broadcast(roots.count(), 128):
+        return F.broadcast(rows.join(F.broadcast(roots), "root"))
+    return join_salted(roots, rows, ["root"], "inner")
+
+
+def _candidates(nodes: DataFrame, texts: DataFrame, sketches: DataFrame, block_texts: int) -> DataFrame:
     """Each ``node`` that shares a band, with its ``groups``, its ``text`` and the ``load`` that it puts on a block."""
     bands = nodes.select("node", "row_key", "n_shingles", F.explode("bands").alias("band"))
     buckets = bands.groupBy("band").agg(F.min("node").alias("group"), F.count("*").alias("size"))
     shared = stored(buckets.where("size > 1").drop("size"), "buckets")
     members = look_up(bands, shared, ["band"], 16, "inner").groupBy("node", "row_key", "n_shingles")
     members = stored(members.agg(F.collect_set("group").alias("groups")), "memberships")
-    with_text = texts.join(broadcast_if_small(members, 128 + 8 * F.size("groups")), "row_key").drop("row_key")
+    census = sketches.select("row_key", F.lit(1).alias("count"))
+    with_text = look_up(texts, members, ["row_key"], 128 + 8 * F.size("groups"), "inner", census).drop("row_key")
     places = F.least(F.ceil(F.col("n_shingles") / _SHINGLES_PER_PLACE), F.lit(block_texts))
     return with_text.dropDuplicates(["node"]).withColumn("load", places / block_texts)
 
@@ -105,18 +112,19 @@ def _candidates(nodes: DataFrame, texts: DataFrame, block_texts: int) -> DataFra
 def _link_candidates(candidates: DataFrame, similarity: Similarity) -> DataFrame:
     """The ``root`` of each linked ``node`` other than the least of its component."""
     sizes = _members(candidates).groupBy("group").agg(F.ceil(F.sum("load")).alias("blocks"))
-    crowded = broadcast_if_small(stored(sizes.where("blocks > 2"), "crowded-groups"), 16)
+    crowded = stored(sizes.where("blocks > 2"), "crowded-groups")
 
     # Each member of a crowded group joins two random tiles, which ties the tiles' findings together.
     lots = (F.pmod(F.xxhash64("group", "node", F.lit(draw)), F.coalesce("blocks", F.lit(1))) for draw in (1, 2))
-    placed = _members(candidates).join(crowded, "group", "left").withColumn("tiles", F.array_distinct(F.array(*lots)))
+    placed = look_up(_members(candidates), crowded, ["group"], 16).withColumn("tiles", F.array_distinct(F.array(*lots)))
     roots = connected_components(_verify(placed.withColumn("label", F.col("node")), similarity))
     if crowded.isEmpty():
         return roots
 
     labelled = candidates.join(broadcast_if_small(roots, 16), "node", "left")
     members = _members(labelled.withColumn("label", F.coalesce("root", "node")))
-    unsettled = members.join(_unsettled_groups(members.join(crowded, "group", "left_semi")), "group")
+    in_crowds = look_up(members, crowded, ["group"], 16, "left_semi")
+    unsettled = look_up(members, _unsettled_groups(in_crowds), ["group"], 24, "inner")
     grades = _privacy_grades(unsettled.select("node", "n_shingles", "text"), similarity)
     graded = unsettled.join(grades, "node").withColumn("in_main", F.col("label") == F.col("main"))
     return connected_components(roots.unionByName(_verify(_remaining_tiles(graded), similarity)))
@@ -135,7 +143,7 @@ def _unsettled_groups(members: DataFrame) -> DataFrame:
     """Each ``group`` that is not yet one component, with the label of its ``main`` one."""
     parts = members.groupBy("group", "label").count()
     groups = parts.groupBy("group").agg(F.max_by("label", "count").alias("main"), F.count("*").alias("parts"))
-    return broadcast_if_small(stored(groups.where("parts > 1"), "unsettled-groups"), 24)
+    return stored(groups.where("parts > 1"), "unsettled-groups")
 
 
 def _privacy_grades(members: DataFrame, similarity: Similarity) -> DataFrame:
@@ -164,7 +172,7 @@ def _remaining_tiles(members: DataFrame) -> DataFrame:
     kinds = members.groupBy("group", *kind).agg(F.ceil(F.sum("load")).alias("blocks"))
     numbered = kinds.withColumn("first", sum_before("blocks", ["group"], kind))
     layouts = numbered.groupBy("group").agg(F.collect_list(F.struct(*kind, "first", "blocks")).alias("kinds"))
-    placed = members.join(broadcast_if_small(stored(layouts, "blocks"), 48 * F.size("kinds")), "group")
+    placed = look_up(members, stored(layouts, "blocks"), ["group"], 48 * F.size("kinds"), "inner")
 
     def is_own(other: Column) -> Column:
         return (other["in_main"] == F.col("in_main")) & (other["grade"] == F.col("grade"))

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterline.llm.frames import broadcast_if_small, repeat_rows, store, stored, whole_text, with_prefix_sums
+from meterline.llm.frames import look_up, repeat_rows, store, stored, whole_text, with_prefix_sums
 from meterline.llm.tasks import map_cogroups
 from meterline.session import PARQUET_SETTINGS, default_settings
 from meterline.storage.paths import PathLike, StoragePath
@@ -86,9 +86,10 @@ def _identity(docs: DataFrame) -> Column:
 
 def _merge_repeats(records: DataFrame, census: DataFrame) -> DataFrame:
     """Each distinct row once, with its ``repeats``. Only rows that do repeat are aggregated."""
-    repeated = broadcast_if_small(census.where("repeats > 1").select("identity", "repeats"), 96)
-    single = records.join(repeated, "identity", "left_anti").withColumn("repeats", F.lit(1))
-    return single.unionByName(records.join(repeated, "identity").dropDuplicates(["repeats", "identity"]))
+    repeated = census.where("repeats > 1").select("identity", "repeats")
+    counted = look_up(records, repeated, ["identity"], 96, census=census.withColumnRenamed("repeats", "count"))
+    single = counted.where(F.isnull("repeats")).withColumn("repeats", F.lit(1))
+    return single.unionByName(counted.where(F.isnotnull("repeats")).dropDuplicates(["repeats", "identity"]))
 
 
 def _shuffle_bucket(seed: int, records: pa.Table, start: pa.Table) -> list:

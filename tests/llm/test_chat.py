@@ -110,3 +110,11 @@ def test_no_conversations_give_no_rows(spark):
 def test_overlapping_controls_are_refused():
     with pytest.raises(ValueError, match="overlap"):
         Template({}, ("<<a>>", "<b>", "<c>"), ["<<a>>", "<b>", "<c>"])
+
+
+def test_a_common_schema_finds_its_layout_when_the_catalogue_fits_no_broadcast(spark, without_broadcasts):
+    # Made-up records: two thirds share a schema, and each of the others has a key of its own.
+    common, own = """'{"prompt": "a", "completion": "b"}'""", """concat('{"key', id, '": 1}')"""
+    records = spark.range(0, 60, 1, 4).selectExpr("id conv_id", "0 turn", f"IF(id % 3 > 0, {common}, {own}) record")
+    found = sorted((row.conv_id, row.layout) for row in canonical_turns(records).collect())
+    assert found == [(number, "prompt" if number % 3 else None) for number in range(60)]

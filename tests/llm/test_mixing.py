@@ -58,6 +58,11 @@ def test_a_draw_is_the_same_when_nothing_fits_a_broadcast(spark, request):
     assert bag(plan_mix(docs, mix)) == broadcast
 
 
+def test_a_much_repeated_row_is_emitted_in_full_when_nothing_fits_a_broadcast(spark, without_broadcasts):
+    docs = [*(Doc(number, "a b") for number in range(1, 60)), *[Doc(0, "repeated")] * 40]
+    assert docs_in(mix_documents(documents(spark, docs), Mix(F.lit(1), fraction=2))) == Counter(docs * 2)
+
+
 def test_each_source_misses_its_target_by_less_than_its_largest_document(spark):
     rows = plan_mix(documents(spark, skewed_corpus()), Mix(cycling_weights())).collect()
     sizes = {row.source: row.source_size for row in rows}

@@ -72,7 +72,10 @@ def test_classes_are_the_same_when_nothing_fits_a_broadcast(spark, without_broad
     assert bag(found, "doc_id", "n_shingles", "component_id") == classes_by_hand(docs, 80)
 
 
-def test_crowded_groups_lose_no_link_and_fill_no_tile(spark, monkeypatch):
+@pytest.mark.parametrize("joins", ["broadcast", "salted"])
+def test_crowded_groups_lose_no_link_and_fill_no_tile(spark, monkeypatch, request, joins):
+    if joins == "salted":
+        request.getfixturevalue("without_broadcasts")
     base, passage = prose("crowd", 150), prose("passage", 80)
     texts = [edited(base, number, 2 + number % 3) for number in range(120)]
     texts += [edited(text, f"again{number}", 1) for number, text in enumerate(texts[::4])]

@@ -30,6 +30,13 @@ def test_shards_hold_every_row_once_in_gapless_and_nearly_equal_runs(spark, tmp_
         assert np.all(np.diff(pq.ParquetFile(file).read(["slot"])["slot"]) == 1)
 
 
+def test_repeated_rows_get_the_same_places_when_nothing_fits_a_broadcast(spark, tmp_path, request):
+    docs = documents(spark, [Doc(number % 70 if number % 3 else None, "text") for number in range(120)])
+    broadcast = bag(write_shuffled_shards(docs, tmp_path / "broadcast", 4))
+    request.getfixturevalue("without_broadcasts")
+    assert bag(write_shuffled_shards(docs, tmp_path / "salted", 4)) == broadcast
+
+
 def test_the_order_is_random_and_follows_the_seed_alone_even_for_a_much_repeated_row(spark, tmp_path):
     docs = [*(Doc(number, "text") for number in range(1, 2_001)), *[Doc(0, "repeated")] * 1_000]
 
