@@ -14,16 +14,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterline.llm.frames import (
-    broadcast_if_small,
-    hash_table_bytes,
-    let,
-    repeat_rows,
-    row_key,
-    stored,
-    whole_text,
-    wrapped,
-)
+from meterline.llm.frames import hash_table_bytes, let, look_up_sparse, repeat_rows, row_key, stored, whole_text
 from meterline.operators.columns import with_columns_once
 
 WINDOW_WORDS = 10
@@ -50,8 +41,8 @@ def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS, set_bytes: int = WINDOW_SET_BYTES
 ) -> DataFrame:
     """The documents without any benchmark window."""
-    hit = _contaminated(docs, benchmark, window_words, set_bytes).select("row_key")
-    return wrapped(docs).join(broadcast_if_small(hit, 96), "row_key", "left_anti").select("row.*")
+    hit = _contaminated(docs, benchmark, window_words, set_bytes).select("row_key", F.lit(True).alias("is_hit"))
+    return look_up_sparse(docs, hit, 96).where(F.isnull("is_hit")).select("row.*")
 
 
 def remove_contaminated_spans(
@@ -59,7 +50,7 @@ def remove_contaminated_spans(
 ) -> DataFrame:
     """All documents, with each hit word and the separators after it cut from ``text``."""
     hit = _contaminated(docs, benchmark, window_words, set_bytes)
-    joined = wrapped(docs).join(broadcast_if_small(hit, 96 + 4 * F.size("hit_words")), "row_key", "left")
+    joined = look_up_sparse(docs, hit, 96 + 4 * F.size("hit_words"))
     text = F.col("row.text")
 
     def without_hits(pieces: Column) -> Column:

@@ -22,6 +22,10 @@ ROWS_PER_SALT = 1 << 14
 # Hot keys are found by counting rows in so many hash slots, which bounds the counts and their broadcast.
 _KEY_SLOTS = 1 << 16
 
+# Spark's bitmaps have 2**15 bits. So many of them take 32 MB, however many keys they mark.
+_BITMAP_BITS = 1 << 15
+_BITMAPS = 1 << 13
+
 # Once a step's rows are in a table its shuffle files are useless, but Spark would keep them until the
 # application's next garbage collection.
 _FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
@@ -81,11 +85,6 @@ def fits_broadcast(most_rows: int, row_bytes: int) -> bool:
     return most_rows * (row_bytes + _HASH_TABLE_BYTES_PER_ROW) <= BROADCAST_BYTES
 
 
-def broadcast_if_few(rows: DataFrame, most_rows: int, row_bytes: int) -> DataFrame:
-    """Like ``broadcast_if_small``, for rows of a fixed width whose number has been counted or bounded."""
-    return F.broadcast(rows) if fits_broadcast(most_rows, row_bytes) else rows
-
-
 def look_up(
     rows: DataFrame,
     per_key: DataFrame,
@@ -100,6 +99,26 @@ def look_up(
     return join_salted(rows, per_key, keys, how, census)
 
 
+def look_up_sparse(docs: DataFrame, per_row: DataFrame, row_bytes: Column | int) -> DataFrame:
+    """Left-join ``wrapped(docs)`` to a stored table that has a ``row_key`` for only a small share of them.
+
+    If that table is too large to broadcast, a bitmap of its keys' hashes is broadcast instead. Only the
+    documents that the bitmap marks are shuffled for the exact join; all others stay where they are.
+    """
+    rows = wrapped(docs)
+    if hash_table_bytes(per_row, row_bytes) <= BROADCAST_BYTES:
+        return rows.join(F.broadcast(per_row), "row_key", "left")
+    page = F.pmod(F.xxhash64("row_key", F.lit("page")), F.lit(_BITMAPS))
+    bit = F.pmod(F.xxhash64("row_key", F.lit("bit")), F.lit(_BITMAP_BITS))
+    bitmaps = stored(per_row.groupBy(page.alias("page")).agg(F.bitmap_construct_agg(bit).alias("marks")), "bitmaps")
+    byte = F.substring("marks", F.shiftright(bit, 3).cast("int") + 1, 1)
+    is_marked = F.getbit(F.conv(F.hex(byte), 16, 10).cast("int"), (bit % 8).cast("int")).eqNullSafe(1)
+    paged = rows.withColumn("page", page).join(F.broadcast(bitmaps), "page", "left")
+    marked = stored(paged.where(is_marked).select(*rows.columns), "marked-rows")
+    unmarked = paged.where(~is_marked).select(*rows.columns)
+    return join_salted(marked, per_row, ["row_key"]).unionByName(unmarked, allowMissingColumns=True)
+
+
 def join_salted(
     rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "left", census: DataFrame | None = None
 ) -> DataFrame:

@@ -70,6 +70,11 @@ def test_only_contaminated_rows_are_dropped(spark):
     assert kept == Counter(doc for doc in DOCS if not overlap_by_hand(doc.text)[1])
 
 
+def test_the_same_rows_go_when_the_hits_fit_no_broadcast(spark, without_broadcasts):
+    kept = docs_in(drop_contaminated(documents(spark, DOCS), frame(spark, ITEMS, ITEM)))
+    assert kept == Counter(doc for doc in DOCS if not overlap_by_hand(doc.text)[1])
+
+
 def test_spans_are_cut_and_all_other_text_stays(spark):
     cleaned = docs_in(remove_contaminated_spans(documents(spark, DOCS), frame(spark, ITEMS, ITEM)))
     changed = [Doc(20, "Before: After"), Doc(22, "--short and é asy"), Doc(23, ""), Doc(23, ""), Doc(None, "a ")]

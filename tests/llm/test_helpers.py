@@ -96,6 +96,24 @@ def test_a_salted_join_spreads_equal_rows_of_a_hot_key(spark, without_broadcasts
     assert sum(loads) == 3_200 and max(loads) < 3_200 / 3
 
 
+@pytest.mark.parametrize("bits", [1 << 15, 64], ids=["roomy bitmap", "crowded bitmap"])
+def test_a_sparse_look_up_is_exact_and_shuffles_only_marked_rows(spark, without_broadcasts, monkeypatch, bits):
+    docs = spark.range(0, 900, 1, 4).selectExpr("IF(id % 3 = 0, 7, id) AS doc_id", "'text' AS text")
+    listed = docs.where("doc_id % 50 = 7").distinct().select(frames.row_key(), F.col("doc_id").alias("value"))
+    join, shuffled = frames.join_salted, []
+
+    def watched_join(rows, *others):
+        shuffled.append(rows.where("row.doc_id % 50 != 7").count())
+        return join(rows, *others)
+
+    for name, value in {"join_salted": watched_join, "_BITMAP_BITS": bits, "_BITMAPS": 2}.items():
+        monkeypatch.setattr(frames, name, value)
+    found = bag(frames.look_up_sparse(docs, listed, 16), "row.doc_id", "value")
+    assert found == bag(docs.selectExpr("doc_id", "IF(doc_id % 50 = 7, doc_id, NULL)"))
+    (marked_in_vain,) = shuffled
+    assert 0 < marked_in_vain < 120 if bits == 64 else marked_in_vain < 3
+
+
 def test_keeping_documents_shuffles_them_once(spark, with_settings, capsys):
     with_settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     docs = spark.range(9).selectExpr("id AS doc_id", "string(id) AS text")
