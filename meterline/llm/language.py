@@ -21,8 +21,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterline.llm import crf
-from meterline.llm.frames import ROW_KEY_TYPE, broadcast_if_small, row_key, store, stored, whole_text, wrapped
-from meterline.llm.tasks import CHUNK_BYTES, Columns, map_texts
+from meterline.llm.frames import ROW_KEY_TYPE, row_key, store, whole_text
+from meterline.llm.tasks import CHUNK_BYTES, Columns, filter_texts, map_texts
 from meterline.llm.words import Words, bounds_of, hash_strings, owners_of, partial_term_counts, split_terms
 from meterline.storage.paths import PathLike, StoragePath
 
@@ -110,10 +110,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     ``segments`` are the runs of words with one ``lang``, from ``start`` to an exclusive ``end`` in code points.
     A text without a letter, like any text under a model without languages, is ``und`` with score 0.
     """
-    # Forward-backward holds a few numbers per word and language.
-    chunk_bytes = 2 * CHUNK_BYTES // max(len(model.languages), 2)
     texts = docs.select(row_key(), whole_text().alias("text"))
-    predictions = map_texts(texts, partial(_predict, model), _PREDICTIONS, chunk_bytes)
+    predictions = map_texts(texts, partial(_keyed_predictions, model), _PREDICTIONS, _chunk_bytes(model))
     return predictions.select("row_key.doc_id", "n_words", "lang_pred", "score", "segments", "row_key")
 
 
@@ -122,13 +120,16 @@ def keep_identified(
 ) -> DataFrame:
     """The documents of which ``min_score`` or more is in one language, and that one among ``languages`` if given.
 
-    A model without languages can tell nothing, and rejects only the texts without a letter.
+    A model without languages can tell nothing, and rejects only the texts without a letter. Each row is
+    judged where it lies, so nothing is shuffled. Write the result if it is needed more than once.
     """
-    accepted = F.col("n_words") > 0
-    if model.languages:
-        accepted &= (F.col("score") >= min_score) & F.col("lang_pred").isin(list(languages or model.languages))
-    rejected = stored(identify_languages(docs, model).where(~accepted).select("row_key"), "rejected-languages")
-    return wrapped(docs).join(broadcast_if_small(rejected, 96), "row_key", "left_anti").select("row.*")
+    accepts = partial(_accepts, model, list(languages or model.languages), min_score)
+    return filter_texts(docs, whole_text(), accepts, _chunk_bytes(model))
+
+
+def _chunk_bytes(model: LanguageModel) -> int:
+    """Forward-backward holds a few numbers per word and language."""
+    return 2 * CHUNK_BYTES // max(len(model.languages), 2)
 
 
 def _sample(labelled: DataFrame, sizes: dict[str, int], training: Training) -> list[tuple[str, str]]:
@@ -206,12 +207,23 @@ def _features(terms: pa.Array, lexicons: Sequence[pa.Array]) -> crf.Features:
     return crf.Features(len(terms), *(np.concatenate(column, dtype=np.int64) for column in zip(*pairs)))
 
 
+def _keyed_predictions(model: LanguageModel, chunk: pa.Table) -> Columns:
+    return [chunk["row_key"], *_predict(model, chunk)]
+
+
+def _accepts(model: LanguageModel, languages: list[str], min_score: float, chunk: pa.Table) -> np.ndarray:
+    n_words, predicted, scores, _ = _predict(model, chunk)
+    if not model.languages:
+        return n_words > 0
+    return (n_words > 0) & (scores >= min_score) & np.isin(np.array(predicted, object), languages)
+
+
 def _predict(model: LanguageModel, chunk: pa.Table) -> Columns:
     words, terms, term_of_word, position = _lettered_words(chunk["text"])
     text_of_word = words.owners[position]
     n_words = np.bincount(text_of_word, minlength=len(chunk))
     if not model.languages or not len(position):
-        return [chunk["row_key"], n_words, [UNDETERMINED] * len(chunk), np.zeros(len(chunk)), [[]] * len(chunk)]
+        return [n_words, [UNDETERMINED] * len(chunk), np.zeros(len(chunk)), [[]] * len(chunk)]
 
     starts = np.diff(text_of_word, prepend=-1) != 0
     potentials = _features(terms, model.lexicons).potentials(model.weights).take(term_of_word, axis=1)
@@ -226,4 +238,4 @@ def _predict(model: LanguageModel, chunk: pa.Table) -> Columns:
     spans = words.char_spans(position[first], position[np.append(first[1:], len(labels)) - 1])
     runs = pa.StructArray.from_arrays([*spans, names.take(labels[first])], ["start", "end", "lang"])
     segments = pa.LargeListArray.from_arrays(np.searchsorted(text_of_word[first], np.arange(len(chunk) + 1)), runs)
-    return [chunk["row_key"], n_words, predicted, shares.max(axis=0), segments]
+    return [n_words, predicted, shares.max(axis=0), segments]

@@ -8,7 +8,8 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -44,6 +45,20 @@ def map_texts(
     return map_partitions(rows, lambda batches: map(work, text_chunks(batches, chunk_bytes)), schema)
 
 
+def filter_texts(
+    rows: DataFrame, text: Column, accepts: Callable[[pa.Table], np.ndarray], chunk_bytes: int = CHUNK_BYTES
+) -> DataFrame:
+    """The rows for which ``accepts``, given chunks of ``text``, says true. No other column leaves the JVM."""
+
+    @F.arrow_udf("boolean")
+    def is_accepted(texts: pa.Array) -> pa.Array:
+        chunks = text_chunks(pa.table({"text": texts}).to_batches(), chunk_bytes)
+        return pa.chunked_array(map(accepts, chunks), pa.bool_()).combine_chunks()
+
+    supply_library(rows.sparkSession)
+    return rows.where(is_accepted(text))
+
+
 def map_groups(rows: DataFrame, keys: Sequence[str], work: Callable[[pa.Table], Columns], schema: str) -> DataFrame:
     """Apply ``work`` to each group. The caller makes the groups small enough for memory."""
     build = _batch_builder(rows.sparkSession, schema)

@@ -69,6 +69,16 @@ def test_the_filter_rejects_mixtures_and_unwanted_languages(spark, model):
     assert docs_in(keep_identified(documents(spark, wanted + others), model, ["aa", "bb"])) == Counter(wanted)
 
 
+def test_the_filter_agrees_with_the_predictions_and_shuffles_nothing(spark, model, tmp_path, capsys):
+    documents(spark, ODD_DOCS).write.parquet(str(tmp_path / "docs"))
+    docs = spark.read.parquet(str(tmp_path / "docs"))
+    kept = keep_identified(docs, model, min_score=0.6)
+    assert bag(kept, "doc_id") == bag(identify_languages(docs, model).where("score >= 0.6"), "doc_id")
+    kept.explain()
+    plan = capsys.readouterr().out
+    assert "Exchange" not in plan and plan.count("ArrowEvalPython") == 1
+
+
 def test_a_model_is_the_same_for_any_partitioning(spark, model):
     again = train_language_model(documents(spark, [*ODD_DOCS, *LABELLED[::-1]], partitions=7))
     assert np.array_equal(again.weights, model.weights)
