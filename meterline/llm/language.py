@@ -34,6 +34,8 @@ _LONGEST_NGRAM, _LONGEST_AFFIX = 3, 4
 _LONGEST_LEXICON_WORD = 40
 _HASH_FACTOR = np.uint32(0x9E3779B1)
 _MEAN_RUN_WORDS, _RUNS_PER_SEQUENCE = 20, 4
+# The features of a chunk's words are given as much memory as so many more languages.
+_FEATURE_ROOM = 12
 _PREDICTIONS = (
     f"row_key {ROW_KEY_TYPE}, n_words long, lang_pred string, score double, "
     "segments array<struct<start:long,end:long,lang:string>>"
@@ -124,12 +126,12 @@ def keep_identified(
     judged where it lies, so nothing is shuffled. Write the result if it is needed more than once.
     """
     accepts = partial(_accepts, model, list(languages or model.languages), min_score)
-    return filter_texts(docs, whole_text(), accepts, _chunk_bytes(model))
+    return filter_texts(docs, accepts, _chunk_bytes(model))
 
 
 def _chunk_bytes(model: LanguageModel) -> int:
     """Forward-backward holds a few numbers per word and language."""
-    return 2 * CHUNK_BYTES // max(len(model.languages), 2)
+    return 2 * CHUNK_BYTES // (len(model.languages) + _FEATURE_ROOM)
 
 
 def _sample(labelled: DataFrame, sizes: dict[str, int], training: Training) -> list[tuple[str, str]]:

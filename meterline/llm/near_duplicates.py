@@ -48,6 +48,8 @@ BLOCK_TEXTS = 256
 _SHINGLES_PER_PLACE = 1024
 # The steps in which the share of a crowded text's private shingles is graded.
 _GRADES = 4
+# Sketching holds several 64-bit numbers per word, many times the size of the text.
+_SKETCH_CHUNK_BYTES = 1 << 20
 
 
 def find_near_duplicates(
@@ -61,7 +63,7 @@ def find_near_duplicates(
     texts = docs.select(row_key(), whole_text().alias("text"))
     digested = texts.withColumn("digest", F.unhex(F.sha2("text", 256)))
     schema = f"row_key {ROW_KEY_TYPE}, digest binary, n_shingles long, bands array<long>"
-    sketches = stored(map_texts(digested, partial(_sketch, similarity), schema), "sketches")
+    sketches = stored(map_texts(digested, partial(_sketch, similarity), schema, _SKETCH_CHUNK_BYTES), "sketches")
     nodes = sketches.where("n_shingles > 0").groupBy("digest").agg(
         F.min("row_key").alias("row_key"), F.first("n_shingles").alias("n_shingles"), F.first("bands").alias("bands")
     )

@@ -8,7 +8,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -33,7 +33,8 @@ def map_partitions(
     build = _batch_builder(rows.sparkSession, schema)
 
     def run_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return map(build, work(batches))
+        yield from map(build, work(batches))
+        _release_memory()
 
     return rows.mapInArrow(run_partition, schema)
 
@@ -46,17 +47,23 @@ def map_texts(
 
 
 def filter_texts(
-    rows: DataFrame, text: Column, accepts: Callable[[pa.Table], np.ndarray], chunk_bytes: int = CHUNK_BYTES
+    rows: DataFrame, accepts: Callable[[pa.Table], np.ndarray], chunk_bytes: int = CHUNK_BYTES
 ) -> DataFrame:
-    """The rows for which ``accepts``, given chunks of ``text``, says true. No other column leaves the JVM."""
+    """The rows for which ``accepts`` says true, given chunks whose ``text`` may be null.
 
-    @F.arrow_udf("boolean")
-    def is_accepted(texts: pa.Array) -> pa.Array:
-        chunks = text_chunks(pa.table({"text": texts}).to_batches(), chunk_bytes)
-        return pa.chunked_array(map(accepts, chunks), pa.bool_()).combine_chunks()
+    Whole rows stream through the worker. For a scalar UDF the JVM would queue them while it waits for the answers.
+    """
+
+    def run_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in text_chunks(batches, chunk_bytes):
+            yield from chunk.filter(accepts(chunk)).to_batches()
+        _release_memory()
 
     supply_library(rows.sparkSession)
-    return rows.where(is_accepted(text))
+    rows = rows.withColumn("text", F.col("text").cast("string"))
+    # ``mapInArrow`` takes a name with a dot for a nested field.
+    plain = rows.toDF(*(name if name == "text" else f"column_{place}" for place, name in enumerate(rows.columns)))
+    return plain.mapInArrow(run_partition, plain.schema).toDF(*rows.columns)
 
 
 def map_groups(rows: DataFrame, keys: Sequence[str], work: Callable[[pa.Table], Columns], schema: str) -> DataFrame:
@@ -116,6 +123,12 @@ def supply_library(spark: SparkSession) -> None:
     _supplied_applications.add(application)
 
 
+def _release_memory() -> None:
+    """Workers outlive their tasks, and the allocators of Arrow and NumPy would keep what the greediest one freed."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def _batch_builder(spark: SparkSession, schema: str) -> Callable[[Columns], pa.RecordBatch]:
     supply_library(spark)
     large_types = spark.conf.get("spark.sql.execution.arrow.useLargeVarTypes") == "true"

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from meterline.llm import frames, packed
 from meterline.llm.components import connected_components
-from meterline.llm.tasks import text_chunks
+from meterline.llm.tasks import filter_texts, text_chunks
 from meterline.llm.words import hash_strings, ranked, split_words
 from meterline.operators.groups import join_groups
 from meterline.schemas import record
@@ -54,6 +54,14 @@ def test_chunks_keep_every_row_and_end_once_they_are_full():
     assert [len(chunk) for chunk in chunks] == [2, 3, 2, 1]
 
 
+def test_a_filter_returns_columns_of_any_type_unchanged(spark):
+    others = ["timestamp_micros(id) AS `a.b`", "map(id, array(1.5)) AS column_0", "named_struct('n', id) AS nested"]
+    rows = spark.range(0, 6, 1, 2).selectExpr("IF(id = 0, NULL, string(id)) AS text", *others)
+    kept = filter_texts(rows, lambda chunk: np.array([text != "3" for text in chunk["text"].to_pylist()]), 1)
+    assert kept.dtypes == rows.dtypes
+    assert kept.collect() == rows.where("text IS DISTINCT FROM '3'").collect()
+
+
 def test_blocks_unpack_to_what_was_packed():
     strings = pa.array(["skipped", "", "é 🚕", ""], pa.large_string())
     for size in (3, 1, 0):

@@ -76,7 +76,7 @@ def test_the_filter_agrees_with_the_predictions_and_shuffles_nothing(spark, mode
     assert bag(kept, "doc_id") == bag(identify_languages(docs, model).where("score >= 0.6"), "doc_id")
     kept.explain()
     plan = capsys.readouterr().out
-    assert "Exchange" not in plan and plan.count("ArrowEvalPython") == 1
+    assert "Exchange" not in plan and plan.count("MapInArrow") == 1
 
 
 def test_a_model_is_the_same_for_any_partitioning(spark, model):
