@@ -24,6 +24,9 @@ CHUNK_BYTES = 4 << 20
 _ROW_BYTES = 256
 
 _supplied_applications: set[str] = set()
+# What ``kept_by_worker`` made, and which of it the running task has asked for.
+_kept: dict[tuple, object] = {}
+_asked_for: set[tuple] = set()
 
 
 def map_partitions(
@@ -107,6 +110,15 @@ def text_chunks(batches: Iterable[pa.RecordBatch], chunk_bytes: int = CHUNK_BYTE
         yield pa.Table.from_batches(held)
 
 
+def kept_by_worker[T](make: Callable[..., T], *arguments: object) -> T:
+    """``make(*arguments)``, shared by the tasks of a Python worker until one ends that did not ask for it."""
+    key = (make, *arguments)
+    _asked_for.add(key)
+    if key not in _kept:
+        _kept[key] = make(*arguments)
+    return _kept[key]
+
+
 def supply_library(spark: SparkSession) -> None:
     """Let the Python workers import this library, unless it came as an archive that Spark distributes."""
     package = Path(meterline.__file__).parent
@@ -124,7 +136,10 @@ def supply_library(spark: SparkSession) -> None:
 
 
 def _release_memory() -> None:
-    """Workers outlive their tasks, and the allocators of Arrow and NumPy would keep what the greediest one freed."""
+    """Workers outlive their tasks. Give back what earlier jobs left, and what Arrow and NumPy have freed."""
+    for key in _kept.keys() - _asked_for:
+        del _kept[key]
+    _asked_for.clear()
     pa.default_memory_pool().release_unused()
     pa.system_memory_pool().release_unused()
 

@@ -9,13 +9,13 @@ Any other kind of tokenizer gets the texts uncut.
 import json
 import os
 import string
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
+from meterline.llm.tasks import kept_by_worker
 from meterline.llm.words import distinct, string_bytes, strings_from
 
 _MEMORY = pa.schema({"piece": pa.large_string(), "ids": pa.list_(pa.uint32())})
@@ -96,11 +96,10 @@ class Encoder:
         return is_cut
 
 
-@lru_cache(maxsize=1)
 def worker_encoder(definition: str, parse_special_tokens: bool) -> Encoder:
     """The encoder that the tasks of one Python worker share. It uses one core, as a task should."""
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    return Encoder(definition, parse_special_tokens)
+    return kept_by_worker(Encoder, definition, parse_special_tokens)
 
 
 def greatest_id(definition: str) -> int:

@@ -10,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from meterline.llm import frames, packed
+from meterline.llm import frames, packed, tasks
 from meterline.llm.components import connected_components
 from meterline.llm.tasks import filter_texts, text_chunks
 from meterline.llm.words import hash_strings, ranked, split_words
@@ -62,6 +62,15 @@ def test_a_filter_returns_columns_of_any_type_unchanged(spark):
     assert kept.collect() == rows.where("text IS DISTINCT FROM '3'").collect()
 
 
+def test_a_worker_keeps_an_object_only_while_each_task_asks_for_it():
+    first = tasks.kept_by_worker(object)
+    tasks._release_memory()
+    assert tasks.kept_by_worker(object) is first
+    tasks._release_memory()
+    tasks._release_memory()
+    assert tasks.kept_by_worker(object) is not first
+
+
 def test_blocks_unpack_to_what_was_packed():
     strings = pa.array(["skipped", "", "é 🚕", ""], pa.large_string())
     for size in (3, 1, 0):
