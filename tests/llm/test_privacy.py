@@ -1,6 +1,7 @@
 """Identifiers and the terms that reveal them. All people, addresses and numbers are made up for the tests."""
 
 import math
+import random
 import re
 import time
 from collections import Counter
@@ -64,6 +65,34 @@ def test_disclosure_is_the_share_of_an_entitys_information(spark):
     assert found == {"zorblat": (pytest.approx(1), ""), "yxville": (pytest.approx(town), "[WORD]")}
 
 
+def test_a_term_discloses_an_entity_from_anywhere_in_its_documents(spark):
+    body = " ".join(f"w{n}" for n in range(100))
+    letters = [Doc(n, f"Dear Zorblat, n{n} {body} ann@example.test") for n in range(5)]
+    docs = [*letters, *(Doc(100 + n, f"Dear reader, n{n} {body}") for n in range(50))]
+    changes = docs_in(sanitise(documents(spark, docs))) - Counter(docs)
+    assert changes == Counter(Doc(n, f"Dear , n{n} {body} [EMAIL]") for n in range(5))
+
+
+def test_disclosures_equal_those_of_counting_every_pair(spark):
+    draw, policy, rows = random.Random(1), Policy(generalise_at=0.5), []
+    for _ in range(150):
+        owners = {int(draw.expovariate(0.2)) for _ in range(draw.randint(0, 2))}
+        words = [f"name{owner}" for owner in [*owners, draw.randrange(200)] if draw.random() < 0.8]
+        words += [f"w{int(draw.expovariate(0.01))}" for _ in range(60)]
+        rows.append((tuple(words), [f"{box}{owner}@example.test" for owner in owners for box in ("home", "work")]))
+    rows += [*draw.choices(rows, k=40), *((words, addresses[:1]) for words, addresses in rows[:20])]
+    with_term, expected = Counter(word for words, _ in rows for word in set(words)), {}
+    for address in {address for _, addresses in rows for address in addresses}:
+        own = [words for words, addresses in rows if address in addresses]
+        for term, together in Counter(word for words in own for word in set(words)).items():
+            share = 1 + math.log(together / with_term[term]) / math.log(len(rows) / len(own))
+            if share >= policy.generalise_at and sum(term in words for words in set(own)) >= policy.min_passages:
+                expected[term] = max(share, expected.get(term, 0))
+    docs = documents(spark, [Doc(n, " ".join([*words, *addresses])) for n, (words, addresses) in enumerate(rows)])
+    assert len(expected) > 20
+    assert {row.term: row.disclosure for row in revealing_terms(docs, policy).collect()} == pytest.approx(expected)
+
+
 def test_spans_count_code_points_and_each_row_is_reported(spark):
     text = f"🚕 Zorblat +1 (555) 010-0199, {CARD} é 10.0.0.1 ann@example.test"
     docs = [*ODD_DOCS, Doc(None, text), Doc(None, text), Doc(20, "Zorblat alone")]
