@@ -73,6 +73,13 @@ def test_a_term_discloses_an_entity_from_anywhere_in_its_documents(spark):
     assert changes == Counter(Doc(n, f"Dear , n{n} {body} [EMAIL]") for n in range(5))
 
 
+def test_two_different_passages_are_evidence_and_copies_of_one_are_not(spark):
+    texts = ["Zorblat wrote from ann@example.test", "ask Zorblat at ann@example.test"]
+    texts += ["the copied quux of bob@example.test"] * 5 + [f"note n{n}" for n in range(20)]
+    found = revealing_terms(documents(spark, [Doc(number, text) for number, text in enumerate(texts)]))
+    assert {row.term: row.disclosure for row in found.collect()} == {"zorblat": pytest.approx(1)}
+
+
 def test_disclosures_equal_those_of_counting_every_pair(spark):
     draw, policy, rows = random.Random(1), Policy(generalise_at=0.5), []
     for _ in range(150):
