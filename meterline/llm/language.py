@@ -87,7 +87,8 @@ class LanguageModel:
 def train_language_model(docs: DataFrame, training: Training = Training()) -> LanguageModel:
     """Learn from the ``text`` of the rows whose ``lang`` is not null. Without such words it knows no language."""
     labelled = docs.select(F.col("lang").cast("string").alias("lang"), "text").dropna()
-    sizes = dict(labelled.groupBy("lang").count().limit(training.max_languages + 1).collect())
+    distinct_texts = labelled.groupBy("lang").agg(F.count_distinct(F.xxhash64("text")))
+    sizes = dict(distinct_texts.limit(training.max_languages + 1).collect())
     if len(sizes) > training.max_languages:
         raise ValueError(f"there are more than {training.max_languages} languages; raise max_languages")
     sample = _sample(labelled, sizes, training)
@@ -135,7 +136,7 @@ def _chunk_bytes(model: LanguageModel) -> int:
 
 
 def _sample(labelled: DataFrame, sizes: dict[str, int], training: Training) -> list[tuple[str, str]]:
-    """Pairs of language and excerpt. Copies of a text share one lot and count once."""
+    """Pairs of language and excerpt. Copies of a text share one lot, and count once here and in ``sizes``."""
     if not sizes:
         return []
     lot = F.pmod(F.xxhash64(F.lit(training.seed), "text"), F.lit(1 << 40))

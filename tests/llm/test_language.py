@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from meterline.llm import crf
+from meterline.llm import crf, language
 from meterline.llm.language import LanguageModel, Training, identify_languages, keep_identified, train_language_model
 from tests.llm.samples import ODD_DOCS, SYLLABLES, Doc, bag, docs_in, documents, prose
 
@@ -84,6 +84,20 @@ def test_a_model_is_the_same_for_any_partitioning(spark, model):
     assert np.array_equal(again.weights, model.weights)
 
 
+def test_copies_do_not_thin_the_sample_of_their_language(spark, monkeypatch):
+    samples, draw = [], language._sample
+
+    def watched(*arguments):
+        samples.append(draw(*arguments))
+        return samples[-1]
+
+    monkeypatch.setattr(language, "_sample", watched)
+    copies = [next(doc for doc in LABELLED if doc.lang == "cc")] * 5_000
+    for docs in (LABELLED, LABELLED + copies):
+        assert train_language_model(documents(spark, docs), Training(sample_rows=30)).languages == [*SYLLABLES]
+    assert samples[0] == samples[1]
+
+
 def test_a_saved_model_predicts_the_same(spark, model, tmp_path):
     model.save(spark, tmp_path / "model.parquet")
     docs, loaded = documents(spark, LABELLED), LanguageModel.load(spark, tmp_path / "model.parquet")
