@@ -19,7 +19,7 @@ from meterline.llm.frames import broadcast_if_small, stored, whole_text
 from meterline.llm.language import identify_languages, train_language_model
 from meterline.llm.mixing import Mix, cycling_weights, plan_mix
 from meterline.llm.near_duplicates import find_near_duplicates
-from meterline.llm.privacy import find_private_spans, revealing_terms
+from meterline.llm.privacy import Policy, find_private_spans, revealing_terms
 from meterline.llm.sharding import record_size, write_shuffled_shards
 from meterline.llm.shingles import Similarity
 from meterline.llm.token_files import Packing, read_token_documents, write_token_files
@@ -30,6 +30,8 @@ from meterline.storage.scratch import scratch_folder
 SHARDS = 40
 TOKENIZER = "byte_bpe_50k.json"
 PACKING = Packing(end_id=2, parse_special_tokens=True)
+# Most identifiers occur in a single text. Asking for a second passage would leave all of these unscored.
+PRIVACY = Policy(min_passages=1)
 
 
 def read_corpus_table(spark: SparkSession, data_dir: PathLike, name: str = "documents") -> DataFrame:
@@ -126,7 +128,7 @@ def personal_data_spans(spark: SparkSession, data_dir: PathLike) -> DataFrame:
     def listed(spans: Column) -> Column:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
-    return find_private_spans(docs, revealing_terms(docs)).select(
+    return find_private_spans(docs, revealing_terms(docs, PRIVACY), PRIVACY).select(
         "doc_id",
         *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in identifiers.KINDS),
         F.sha2(listed(of_kinds(*identifiers.KINDS)), 256).alias("base_sha256"),

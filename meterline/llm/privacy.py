@@ -73,7 +73,7 @@ def revealing_terms(docs: DataFrame, policy: Policy = Policy(), taxonomy: DataFr
     contexts.release()
 
     pairs = look_up(candidates, passages, ["passage"], 64 * (F.size("entities") + 1), "inner")
-    pairs = pairs.select("term", "with_term", F.inline("entities")).where(_may_disclose(policy, total))
+    pairs = pairs.select("term", "with_term", F.inline(_entities_to_score())).where(_may_disclose(policy, total))
     pairs = pairs.groupBy("entity", "with_entity", "term", "with_term")
     pairs = pairs.agg(F.sum("copies").alias("together"), F.count("*").alias("passages"))
     supported = pairs.where(F.col("passages") >= policy.min_passages)
@@ -116,8 +116,18 @@ def _may_disclose(policy: Policy, total: int) -> Column:
     return _disclosure(F.least("with_entity", "with_term"), total) >= policy.generalise_at
 
 
+def _entities_to_score() -> Column:
+    """Those of a passage's ``entities`` that decide the greatest disclosure of one of its terms.
+
+    If the copies that mention the first entity are all of the term's documents, its disclosure is 1, and no other
+    entity can raise it. The words found only in an address list are thus not paired with each of its addresses.
+    """
+    first = F.col("entities")[0]
+    return F.when(first["copies"] == F.col("with_term"), F.array(first)).otherwise(F.col("entities"))
+
+
 def _candidate_entities(contexts: DataFrame, policy: Policy, total: int) -> DataFrame:
-    """Each ``passage`` with its ``entities`` that some term may disclose, as ``entity, with_entity, copies``.
+    """Each ``passage`` with its ``entities`` that some term may disclose: ``copies, entity, with_entity``, descending.
 
     Entities of exactly the same documents have the same counts with every term, so one stands for them all.
     Versions of an address list would otherwise pair each of its addresses with each of its words.
@@ -131,7 +141,7 @@ def _candidate_entities(contexts: DataFrame, policy: Policy, total: int) -> Data
     entities = entities.where((F.col("passages") >= policy.min_passages) & (F.col("with_entity") < total))
     entities = entities.groupBy("fingerprint", "with_entity").agg(F.min("entity").alias("entity"))
     counted = look_up(mentioned, stored(entities.drop("fingerprint"), "entity-counts"), ["entity"], 48, "inner")
-    listed = F.collect_list(F.struct("entity", "with_entity", "copies"))
+    listed = F.sort_array(F.collect_list(F.struct("copies", "entity", "with_entity")), asc=False)
     return stored(counted.groupBy("passage").agg(listed.alias("entities")), "candidate-entities")
 
 

@@ -76,6 +76,15 @@ def test_personal_data_is_listed_by_kind_and_clean_documents_have_none(spark, or
         assert row.spans.startswith(listed) and bool(row.spans) == bool(mentions)
 
 
+def test_terms_that_reveal_an_identifier_of_only_one_text_are_listed(spark, tmp_path):
+    # The names and addresses are made up for the test.
+    texts = ["ask Zorblat at ann@example.test", "ask Quux at 10.0.0.1", "ask Quux at 10.0.0.1", None]
+    texts += [f"ask n{n} at home" for n in range(20)]
+    pq.write_table(arrow_table([Doc(*entry) for entry in enumerate(texts)], DOCUMENT), tmp_path / "documents.parquet")
+    rows = plans.personal_data_spans(spark, str(tmp_path)).orderBy("doc_id").collect()
+    assert [row.spans for row in rows] == ["email:15:31,term:4:11", *["ip:12:20,term:4:8"] * 2, *[""] * 21]
+
+
 def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path, monkeypatch):
     languages, question = ["aa", "bb"], prose("question", 15)
     clean = [Doc(100 + n, prose(n, 80, languages[n % 2]), languages[n % 2], f"s{n % 3}") for n in range(60)]

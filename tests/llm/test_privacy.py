@@ -80,6 +80,14 @@ def test_two_different_passages_are_evidence_and_copies_of_one_are_not(spark):
     assert {row.term: row.disclosure for row in found.collect()} == {"zorblat": pytest.approx(1)}
 
 
+def test_each_word_of_an_address_list_gets_its_greatest_disclosure(spark):
+    texts = [f"ask name{n} at box{n}@example.test" for n in range(6)]
+    texts += [" ".join(f"entry{n} {text}" for n, text in enumerate(texts)), *["ask at home"] * 20]
+    docs = documents(spark, [Doc(number, text) for number, text in enumerate(texts)])
+    found = {row.term: row.disclosure for row in revealing_terms(docs, Policy(min_passages=1)).collect()}
+    assert found == {f"{word}{n}": pytest.approx(1) for word in ("entry", "name") for n in range(6)}
+
+
 def test_disclosures_equal_those_of_counting_every_pair(spark):
     draw, policy, rows = random.Random(1), Policy(generalise_at=0.5), []
     for _ in range(150):
